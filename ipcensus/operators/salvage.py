@@ -19,9 +19,11 @@ DELIMITERS = (",", ";", "\t", "|")
 # Titles that mean the source address, in lower case and reduced to their letters.
 ADDRESS_ALIASES = ("sourceip", "srcip", "sourceaddress", "sourceipaddress", "srcaddr", "ipsource")
 
-# A headerless file is taken if exactly one column holds addresses in more than this share of lines.
+# A headerless file is taken if exactly one column holds addresses in over this share of its lines.
 ADDRESS_COLUMN_SHARE = 0.5
 
+_FILE = ["file_path", "environment", "status"]
+
 
 def salvage(files: DataFrame) -> DataFrame:
     """One row per rejected log and valid address recovered from it.
@@ -32,41 +34,56 @@ def salvage(files: DataFrame) -> DataFrame:
     rejected = materialize(
         logs.inspect_logs(files)
         .where(F.col("status").isin("bad_encoding", "open_quote", "no_column"))
-        .select("file_path", "environment", "status", "file_bytes")
+        .select(*_FILE, "file_bytes")
     )
-    readable = _with_address_column(_with_rows(rejected))
-    address = F.get(F.col("fields"), F.col("position") - 1)
+    column = F.transform("rows", lambda row: F.get(row, F.col("position") - 1))
+    recovered = F.explode(F.filter(column, addresses.is_valid))
     return (
-        readable.withColumn("repairs", _repairs())
-        .withColumn("fields", F.explode(F.when(F.col("position").isNotNull(), F.col("rows"))))
-        .withColumn("source_ip", address)
-        .where(addresses.is_valid("source_ip"))
-        .groupBy("file_path", "environment", "status", "repairs", "source_ip")
+        _with_address_column(_with_rows(_with_text(rejected)))
+        .withColumn("repairs", _repairs())
+        .select(*_FILE, "repairs", recovered.alias("source_ip"))
+        .groupBy(*_FILE, "repairs", "source_ip")
         .agg(F.count("*").alias("records"))
     )
 
 
+def _with_text(files: DataFrame) -> DataFrame:
+    """Add the ASCII skeleton of each file as ``text``, which is all that addresses and titles need.
+
+    Latin-1 reads any bytes without failing. From UTF-16, known by its mark or by a zero byte in its
+    first character, the units are kept whose high byte is zero.
+    """
+    raw = F.col("raw")
+    is_little_endian = raw.rlike(r"\A(?:\xFF\xFE|[^\x00]\x00)")
+    is_big_endian = raw.rlike(r"\A(?:\xFE\xFF|\x00[^\x00])")
+    text = (
+        F.when(is_little_endian, F.regexp_replace(raw, r"(?s)(.)\x00|..?", "$1"))
+        .when(is_big_endian, F.regexp_replace(raw, r"(?s)\x00(.)|..?", "$1"))
+        .otherwise(F.regexp_replace(raw, r"\A\xEF\xBB\xBF", ""))
+    )
+    is_recoded = is_little_endian | is_big_endian | (F.col("status") == "bad_encoding")
+    with_raw = files.withColumn("raw", F.decode("file_bytes", "ISO-8859-1"))
+    return with_raw.withColumns({"text": text, "is_recoded": is_recoded})
+
+
 def _with_rows(files: DataFrame) -> DataFrame:
     """Add ``rows``, the trimmed fields of every line, and the ``delimiter`` that split them."""
-    content, lines, delimiter = F.col("file_bytes"), F.col("lines"), F.col("delimiter")
-    # Addresses, titles and delimiters are ASCII. Latin-1 reads that from any bytes, and from UTF-16
-    # or UTF-32 of either byte order as well once the zero bytes and the mark are gone.
-    narrowed = F.replace(F.decode(content, "ISO-8859-1"), F.lit("\0"), F.lit(""))
-    text = F.regexp_replace(narrowed, r"\A(?:\xFF\xFE|\xFE\xFF|\xEF\xBB\xBF)", "")
+    text, delimiter = F.col("text"), F.col("delimiter")
     # Once a quote is broken, no quote is trusted beyond its own line.
-    each_line = F.filter(F.split("text", r"[\r\n]"), csv_text.has_record)
-    split = F.when(csv_text.ends_in_quotes(F.col("text")), each_line)
+    each_line = F.filter(F.split(text, r"[\r\n]"), csv_text.has_record)
+    lines = F.when(F.col("has_open_quote"), each_line).otherwise(csv_text.records(text))
+    field_pattern = F.format_string(' *+("(?:[^"]++|"")*+"|[^%1$s]*+)[^%1$s]*+[%1$s]', delimiter)
 
     def fields(line: Column) -> Column:
-        pattern = F.format_string(r'\s*?("(?:[^"]++|"")*+"|[^%1$s]*+)[^%1$s]*+[%1$s]', delimiter)
-        raw = F.regexp_extract_all(F.concat(line, delimiter), pattern, 1)
+        raw = F.regexp_extract_all(F.concat(line, delimiter), F.col("field_pattern"), 1)
         return F.transform(raw, lambda field: F.btrim(field, F.lit('" \t\r\n\v\f')))
 
     return (
-        files.withColumns({"text": text, "is_wide": F.contains(content, F.lit(b"\0"))})
-        .withColumn("lines", split.otherwise(csv_text.records(F.col("text"))))
-        .withColumn("delimiter", _likeliest_delimiter(F.get(lines, 0)))
-        .withColumn("rows", F.transform(lines, fields))
+        files.withColumn("has_open_quote", csv_text.ends_in_quotes(text))
+        .withColumn("lines", lines)
+        .withColumn("delimiter", _likeliest_delimiter(F.get("lines", 0)))
+        .withColumn("field_pattern", field_pattern)
+        .withColumn("rows", F.transform("lines", fields))
     )
 
 
@@ -89,9 +106,8 @@ def _with_address_column(files: DataFrame) -> DataFrame:
 
     def means_address(title: Column) -> Column:
         letters = F.regexp_replace(F.lower(title), "[^a-z]", "")
-        usual = F.lit(ADDRESS_ALIASES[0])
         # The ending keeps "Source ID" from passing as a slip of the pen.
-        is_slip = letters.endswith("ip") & (F.levenshtein(letters, usual) <= 2)
+        is_slip = letters.endswith("ip") & (F.levenshtein(letters, F.lit(ADDRESS_ALIASES[0])) <= 2)
         return letters.isin(*ADDRESS_ALIASES) | is_slip
 
     def holds_addresses(place: Column) -> Column:
@@ -110,15 +126,14 @@ def _with_address_column(files: DataFrame) -> DataFrame:
 
 
 def _repairs() -> Column:
-    title = F.get("first_row", F.col("position") - 1)
     exact_title = F.format_string(
         r'(?:\A|[%1$s])"?%2$s"?(?:[%1$s]|\z)', "delimiter", F.lit(logs.ADDRESS_TITLES[0])
     )
     needed = {
-        "encoding": F.col("is_wide") | (F.col("status") == "bad_encoding"),
-        "quote": csv_text.ends_in_quotes(F.col("text")),
+        "encoding": F.col("is_recoded"),
+        "quote": F.col("has_open_quote"),
         "delimiter": F.col("delimiter") != DELIMITERS[0],
-        "no_header": addresses.is_valid(title),
-        "title": ~addresses.is_valid(title) & ~F.rlike(F.get("lines", 0), exact_title),
+        "no_header": F.col("is_headerless"),
+        "title": ~F.col("is_headerless") & ~F.rlike(F.get("lines", 0), exact_title),
     }
     return F.concat_ws("+", *[F.when(applies, name) for name, applies in needed.items()])

@@ -69,10 +69,15 @@ def similar_files(records: DataFrame, similarity: Similarity = Similarity()) ->
     )
 
 
-def copy_families(records: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Files connected by chains of similar files, with the family's earliest file and the ``hops`` to it."""
+def copy_families(
+    records: DataFrame, similarity: Similarity = Similarity(), crowd: int = 256
+) -> DataFrame:
+    """Files connected by chains of similar files, with the earliest of them and the ``hops`` to it.
+
+    Where more than ``crowd`` sets meet on one address, only the comparisons that can matter are made.
+    """
     index = _SetIndex(records, similarity)
-    members = materialize(_with_position(index.files, _positions_in_families(index)))
+    members = materialize(_with_position(index.files, _positions_in_families(index, crowd)))
     families = (
         members.groupBy("origin")
         .agg(
@@ -209,7 +214,7 @@ def _with_position(rows: DataFrame, positions: Lookup) -> DataFrame:
     )
 
 
-def _positions_in_families(index: _SetIndex) -> Lookup:
+def _positions_in_families(index: _SetIndex, crowd: int) -> Lookup:
     """Each linked set's origin and hops, without listing the links within a crowd of near copies.
 
     In a crowded bucket, sets are at first compared only with a few scouts. A link not yet found can
@@ -217,7 +222,6 @@ def _positions_in_families(index: _SetIndex) -> Lookup:
     those pairs are compared next, until none of them is a link; the positions are then exact.
     """
     entries = index.entries
-    crowd = max(2, math.isqrt(settings.GROUP_ROWS.of(entries.sparkSession)) // 4)
     crowded = Lookup.of(entries.groupBy(_BUCKET).count().where(F.col("count") > crowd))
     if crowded.is_empty:
         return Lookup.of(distances_from_origin(index.verified(index.candidates(entries, entries))))

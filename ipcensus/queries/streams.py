@@ -30,7 +30,8 @@ def stream_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in runner.deliveries(read_table(spark, data_dir, "log_files"), "modified_at"):
         restore_tree(delivery, job.input_dir)
         job.catch_up()
-    return job.publish(workspace.subfolder("output")).pairs
+    job.publish(workspace.subfolder("output"))
+    return job.pairs.read()
 
 
 STREAM_FILE_INVENTORY_SQL = IP_INVENTORY_SQL

@@ -138,13 +138,12 @@ class Table:
         before = self._state()
         folders = [kept for folder in before.folders for kept in keep(folder)]
         folders += self._write(rows, before.version + 1)
-        if folders == before.folders and before.schema is not None and batch is None:
-            return
-        if self._state() != before:
-            raise RuntimeError(f"another writer has changed {self.location}")
-        last_batch = before.batch if batch is None else batch
-        after = _State(before.version + 1, last_batch, rows.schema.jsonValue(), folders)
-        storage.write_json(storage.join(self.location, _POINTER), asdict(after))
+        if folders != before.folders or before.schema is None or batch is not None:
+            if self._state() != before:
+                raise RuntimeError(f"another writer has changed {self.location}")
+            last_batch = before.batch if batch is None else batch
+            after = _State(before.version + 1, last_batch, rows.schema.jsonValue(), folders)
+            storage.write_json(storage.join(self.location, _POINTER), asdict(after))
         self._discard_own_folders(still_needed=[*before.folders, *folders])
 
     def _write(self, rows: DataFrame, version: int) -> list[str]:

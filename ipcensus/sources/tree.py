@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ipcensus import settings, storage
 from ipcensus.errors import InputFolderMissing
 from ipcensus.tasks import for_each_row
-from ipcensus.workspace import materialize_measured
+from ipcensus.workspace import materialize_measured, small_frame
 
 # A null size marks a folder that is still to be listed.
 _ENTRIES = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64())])
@@ -55,14 +55,9 @@ def listing_of(root: str, files: DataFrame) -> Listing:
 
 def list_file(spark: SparkSession, location: str) -> Listing:
     """The listing of a single file."""
-    entry = storage.describe(location)
-    if not entry.is_file:
-        raise FileNotFoundError(location)
-    files = spark.range(1, numPartitions=1).select(
-        F.lit(entry.base_name).alias("file_path"),
-        F.lit(entry.size).cast("long").alias("size_bytes"),
-    )
-    return Listing(storage.parent(location), files, 1, entry.size, entry.size)
+    size = storage.file_size(location)
+    files = small_frame(spark, [(location.rpartition("/")[2], size)], LISTING_SCHEMA)
+    return Listing(storage.parent(location), files, 1, size, size)
 
 
 def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> Listing:

@@ -42,6 +42,11 @@ def is_mounted(system: fs.FileSystem) -> bool:
     return isinstance(system, fs.LocalFileSystem)
 
 
+def writes_at_offsets(location: str) -> bool:
+    """Whether several writers can fill different ranges of one file there."""
+    return is_mounted(locate(location)[0])
+
+
 def join(folder: str, *names: str) -> str:
     """The location of ``names`` below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])
@@ -58,6 +63,14 @@ def describe(location: str) -> fs.FileInfo:
     return system.get_file_info(path)
 
 
+def file_size(location: str) -> int:
+    """The length of a file in bytes."""
+    entry = describe(location)
+    if not entry.is_file:
+        raise FileNotFoundError(location)
+    return entry.size
+
+
 def exists(location: str) -> bool:
     """Whether a file or a folder is at the location."""
     return describe(location).type != fs.FileType.NotFound

@@ -1,11 +1,13 @@
 """Compare a query's rows with those of its DuckDB statement."""
 
 import math
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ipcensus.queries.sql_views import FEED
 from ipcensus.sources.tables import SCHEMAS
 
 
@@ -46,3 +48,24 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """All rows as tuples in a fixed order, with timestamps as UTC instants."""
+    table = frame.toArrow()
+    columns = [
+        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    return in_order(zip(*[column.to_pylist() for column in columns]))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted by value, nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def from_feed(select: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement over the views of the record feed."""
+    table = run_sql(f"WITH {FEED} {select}", data_dir)
+    return list(zip(*[column.to_pylist() for column in table.columns]))
