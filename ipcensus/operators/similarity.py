@@ -187,7 +187,11 @@ class _SetIndex:
             .where(is_reached(least_size, F.col("size_a"), F.col("size_b")))
             .where(is_reached(F.least("remaining_a", "remaining_b"), F.col("members_a"), F.col("members_b")))
             .where(F.col("slicing") == self._slicing(least_size))
-            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "slicing")
+            .select(
+                F.least("set_id_a", "set_id_b").alias("a"),
+                F.greatest("set_id_a", "set_id_b").alias("b"),
+                "slicing",
+            )
         )
 
     def verified(self, candidates: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import atexit
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,37 +16,47 @@ from ipcensus.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_schedule_removal = ContextVar("schedule_removal", default=atexit.register)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``.
+    """The application's folder below the one named by ``spark.checkpoint.dir``.
 
     A session on a single machine that names none gets a temporary folder for the life of the
     process. On a cluster the setting is required.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise SharedFolderMissing(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        temporary = OwnFolder(tempfile.gettempdir(), "ipcensus")
-        atexit.register(temporary.discard)
-        folder = temporary.location
-    if in_use is None:
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(context.master)
         context.setCheckpointDir(folder)
     # Spark's own form of the location says which file system a bare path belongs to.
     return context.getCheckpointDir()
 
 
+def _local_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise SharedFolderMissing(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
+    folder = OwnFolder(tempfile.gettempdir(), "ipcensus")
+    atexit.register(folder.discard)
+    return folder.location
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> OwnFolder:
     """An empty folder in the shared folder, for the files and tables of one job."""
     return OwnFolder(shared_folder(spark), purpose)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage with a reliable checkpoint."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once and cut its lineage, by writing it to the shared folder as Parquet.
+
+    A checkpoint would keep the estimated size of the plan behind it, which multiplies with every
+    join of a loop. A table has a true size, and its readers can skip columns. It is removed when
+    the process ends, or the enclosing :func:`short_lived_results`.
+    """
+    folder = new_workspace(frame.sparkSession, "intermediate")
+    _schedule_removal.get()(folder.discard)
+    frame.write.mode("append").parquet(folder.location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.location)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,6 +72,15 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what is materialized within the block at its end, as an endless stream must."""
+    with ExitStack() as removals:
+        token = _schedule_removal.set(removals.callback)
+        removals.callback(_schedule_removal.reset, token)
+        yield
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, or none, as literals in the plan, which need no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
