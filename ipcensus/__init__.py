@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few helpers that run inside tasks travel with those tasks, so executors need no installed copy.
+# The few helpers that run inside tasks travel with them, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

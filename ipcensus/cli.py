@@ -1,22 +1,32 @@
-"""The command line: build an inventory, keep one current, or run a ready-made query."""
+"""The command line: build an inventory, keep it current, check its input, or run a query."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ipcensus.errors import CensusError
-from ipcensus.operators import inventory
+from ipcensus.operators import file_audit, inventory
 from ipcensus.plans import publish, staged
 from ipcensus.queries.catalog import QUERIES
 from ipcensus.session import build_session
-from ipcensus.sources.logs import read_log_tree
-from ipcensus.streaming.file_inventory import FileInventory
+from ipcensus.sources import logs
+from ipcensus.sources.tree import list_tree
+from ipcensus.streaming.file_inventory import FILES_PER_BATCH, FileInventory
 
 MEASURES = {"none": (), "traffic": inventory.TRAFFIC_TOTALS, "files": inventory.FILE_COUNT}
 
+# Reports on a log tree: those that need only its listing, and those that read the logs.
+NAME_REPORTS = {"names": file_audit.classify_names, "gaps": file_audit.missing_parts}
+CONTENT_REPORTS = {
+    "files": file_audit.audit,
+    "headers": file_audit.header_variants,
+    "ragged": file_audit.ragged_records,
+    "funnel": file_audit.reduction_funnel,
+}
+
 # The exit status of sysexits.h for a bad command line; 2 already means a missing output folder.
 USAGE_STATUS = 64
 
@@ -36,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", choices=levels, default="INFO")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         return options
@@ -58,16 +68,23 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("input_dir")
         options.add_argument("result_dir", help="a folder that does not exist yet")
 
+    sites = command("sites", _sites)
     update = command("update", _update)
-    update.add_argument("input_dir")
-    update.add_argument("output_dir")
+    for options in (sites, update):
+        options.add_argument("input_dir")
+        options.add_argument("output_dir", help="an existing folder")
     update.add_argument("--state-dir", required=True, help="where progress and pairs are kept")
-    update.add_argument("--files-per-batch", type=int, default=1_000_000)
+    update.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    report = command("report", _report)
+    report.add_argument("name", choices=[*NAME_REPORTS, *CONTENT_REPORTS])
+    report.add_argument("input_dir")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     query.add_argument("data_dir", help="the folder that holds the Parquet tables")
-    query.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
+    for options in (report, query):
+        options.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
 
     command("queries", _list_queries)
     return parser
@@ -90,11 +107,18 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
-def _report(publication: publish.Publication | None) -> None:
+def _announce(publication: publish.Publication | None) -> None:
     if publication is not None:
         log.info("%s: %s", publication.location, publication.outcome)
 
 
+def _show_or_save(result: DataFrame, folder: str | None) -> None:
+    if folder is None:
+        result.show(truncate=False)
+    else:
+        result.write.parquet(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Publish the inventory of a log tree as Combined.csv, at once or in stages."""
     last = options.workers - 1 if options.last_worker is None else options.last_worker
@@ -107,12 +131,12 @@ def _run(options: argparse.Namespace) -> None:
         sharing=staged.Sharing(options.sharing),
         cycle=options.cycle,
     )
-    _report(staged.run_inventory(_session(options), run, options.mode))
+    _announce(staged.run_inventory(_session(options), run, options.mode))
 
 
 def _parts(options: argparse.Namespace) -> None:
     """Publish the inventory of a log tree as a folder of ordered CSV files."""
-    reduction = inventory.reduce_files(read_log_tree(_session(options), options.input_dir))
+    reduction = inventory.reduce_listing(logs.list_logs(_session(options), options.input_dir))
     publish.warn_about_ignored(reduction)
     publish.publish_parts(reduction.pairs, options.result_dir)
 
@@ -122,21 +146,35 @@ def _listing(options: argparse.Namespace) -> None:
     publish.export_listing(_session(options), options.input_dir, options.result_dir)
 
 
+def _sites(options: argparse.Namespace) -> None:
+    """Publish one inventory for each top-level folder of a log tree."""
+    publish.require_output_folder(options.output_dir)
+    files = logs.read_tree(_session(options), options.input_dir)
+    publish.publish_sites(files, options.output_dir).groupBy("outcome").count().show()
+
+
 def _update(options: argparse.Namespace) -> None:
     """Read only the logs that have landed since the last update, then publish."""
     publish.require_output_folder(options.output_dir)
     job = FileInventory(_session(options), options.input_dir, options.state_dir)
     job.catch_up(options.files_per_batch)
-    _report(job.publish(options.output_dir))
+    _announce(job.publish(options.output_dir))
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Show or save a report on the files of a log tree."""
+    spark = _session(options)
+    if options.name in NAME_REPORTS:
+        result = NAME_REPORTS[options.name](list_tree(spark, options.input_dir).files)
+    else:
+        files = logs.read_tree(spark, options.input_dir, numbered=options.name == "ragged")
+        result = CONTENT_REPORTS[options.name](files)
+    _show_or_save(result, options.save_to)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query and show or save its result."""
-    result = QUERIES[options.name](_session(options), options.data_dir)
-    if options.save_to is None:
-        result.show(truncate=False)
-    else:
-        result.write.parquet(options.save_to)
+    _show_or_save(QUERIES[options.name](_session(options), options.data_dir), options.save_to)
 
 
 def _list_queries(options: argparse.Namespace) -> None:

@@ -41,7 +41,8 @@ def file_clues(records: DataFrame) -> DataFrame:
 def train(labelled_clues: DataFrame) -> DataFrame:
     """The ``votes`` that each clue gives to each environment in which it was seen."""
     share = F.col("count") / F.sum("count").over(Window.partitionBy(_CLUE))
-    full_vote = F.map_from_arrays(F.lit(list(VOTES)), F.lit(list(VOTES.values())))[F.col("prefix_length")]
+    full_votes = F.map_from_arrays(F.lit(list(VOTES)), F.lit(list(VOTES.values())))
+    full_vote = full_votes[F.col("prefix_length")]
     return (
         labelled_clues.groupBy(*_CLUE, "environment")
         .count()

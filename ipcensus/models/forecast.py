@@ -23,9 +23,9 @@ def forecast_active_addresses(sightings: DataFrame, days_ahead: int = 7) -> Data
     """
     day, active = F.col("day"), F.col("active")
     daily, span = materialize_measured(
-        sightings.groupBy("environment", F.unix_date(dates.utc_date("written_at")).alias("day")).agg(
-            F.count_distinct("source_ip").alias("active")
-        ),
+        sightings.withColumn("day", F.unix_date(dates.utc_date("written_at")))
+        .groupBy("environment", day)
+        .agg(F.count_distinct("source_ip").alias("active")),
         first=F.coalesce(F.min(day), F.lit(0)),
         last=F.coalesce(F.max(day), F.lit(0)),
     )

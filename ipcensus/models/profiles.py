@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus.functions import dates
+from ipcensus.operators.inventory import PAIR
 from ipcensus.sinks.table import store
 from ipcensus.workspace import materialize_counted, small_frame
 
@@ -17,7 +18,7 @@ _CENTER_SCHEMA = ", ".join(["cluster int", *[f"{feature} double" for feature in
 def address_features(sightings: DataFrame) -> DataFrame:
     """Per address, logarithms of its active days, its environments and its greatest event count."""
     return (
-        sightings.groupBy("source_ip", "environment", dates.utc_date("written_at").alias("log_date"))
+        sightings.groupBy(*PAIR, dates.utc_date("written_at").alias("log_date"))
         .agg(F.max("event_count").alias("peak"))
         .groupBy("source_ip")
         .agg(

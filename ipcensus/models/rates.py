@@ -27,5 +27,11 @@ def fill_missing_rates(records: DataFrame, slopes: DataFrame) -> DataFrame:
     """The records with a count but no rate, each with its ``estimated_rate``."""
     lacking = records.where(F.col("events_per_second").isNull() & (F.col("event_count") >= 0))
     rows = join_lookup(without_redeliveries(from_logs(lacking)), slopes, ["environment"], "left")
-    estimate = (F.col("slope") * F.col("event_count")).alias("estimated_rate")
-    return rows.select("file_path", "written_at", "record_no", "environment", "event_count", estimate)
+    return rows.select(
+        "file_path",
+        "written_at",
+        "record_no",
+        "environment",
+        "event_count",
+        (F.col("slope") * F.col("event_count")).alias("estimated_rate"),
+    )

@@ -24,11 +24,15 @@ _MODEL_SCHEMA = ", ".join(f"{name} double" for name in ("intercept", *FEATURES))
 
 
 def predict_returns(
-    sightings: DataFrame, cutoff: datetime, model_table: str, horizon: timedelta = timedelta(days=14)
+    sightings: DataFrame,
+    cutoff: datetime,
+    model_table: str,
+    horizon: timedelta = timedelta(days=14),
 ) -> DataFrame:
-    """For each pair seen before the cutoff: the ``probability`` of a return, and if it ``returned``."""
+    """Each pair seen before the cutoff, the ``probability`` of a return, and if it ``returned``."""
     # Rows of one day are alike except where a period ends within the day.
-    period = sum((F.col("written_at") >= cutoff + step * horizon).cast("int") for step in (-2, -1, 0))
+    period_starts = (cutoff - 2 * horizon, cutoff - horizon, cutoff)
+    period = sum((F.col("written_at") >= start).cast("int") for start in period_starts)
     histories = materialize(
         sightings.where(F.col("written_at") < cutoff + horizon)
         .groupBy(*PAIR, dates.utc_date("written_at").alias("log_date"), period)
@@ -85,5 +89,5 @@ def fit(examples: DataFrame) -> DataFrame:
 def with_probability(histories: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``probability`` that a stored model gives to each row of features."""
     coefficients = model.first()
-    score = sum((F.log1p(name) * coefficients[name] for name in FEATURES), F.lit(coefficients.intercept))
+    score = sum(F.log1p(name) * coefficients[name] for name in FEATURES) + coefficients.intercept
     return histories.withColumn("probability", 1 / (1 + F.exp(-score)))

@@ -35,7 +35,7 @@ _FILE = ["file_path", "environment"]
 def file_traits(records: DataFrame) -> DataFrame:
     """The ``records`` and traits of each log.
 
-    An address is foreign if most of the other files that show its /24 belong to another environment.
+    An address is foreign if most of the files that show its /24 belong to another environment.
     A count is bad if it is missing or negative.
     """
     count, rows = F.col("event_count"), F.col("records")
@@ -89,13 +89,14 @@ def fit_norms(traits: DataFrame) -> DataFrame:
     def norm(trait: str) -> Column:
         quartiles = F.percentile_approx(trait, [0.25, 0.5, 0.75])
         spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(TRAITS[trait][0]))
-        return F.struct(quartiles[1].alias("center"), spread.alias("spread")).alias(f"usual_{trait}")
+        return F.struct(quartiles[1].alias("center"), spread.alias("spread"))
 
-    return traits.groupBy("environment").agg(*map(norm, TRAITS))
+    norms = [norm(trait).alias(f"usual_{trait}") for trait in TRAITS]
+    return traits.groupBy("environment").agg(*norms)
 
 
 def with_score(traits: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add the ``score``, the length of the file's standardized deviations, and their ``main_trait``."""
+    """Add the ``score``, the length of the standardized deviations, and their ``main_trait``."""
 
     def deviation(trait: str) -> Column:
         usual = F.col(f"usual_{trait}")

@@ -29,7 +29,7 @@ def address_dimension(records: DataFrame) -> DataFrame:
 
 
 def normalize_addresses(records: DataFrame) -> DataFrame:
-    """Every address text with its row count and, if the lenient check accepts it, its plain form."""
+    """Every address text with its rows and, if the lenient check accepts it, its plain form."""
     return (
         records.where(F.col("source_ip").isNotNull())
         .groupBy("source_ip")

@@ -16,10 +16,10 @@ def irredundant_cover(sightings: DataFrame) -> DataFrame:
     The retained files hold every pair, and each holds one that no other retained file holds.
 
     A file is retained once it is the only remaining holder of a pair that is not yet covered. Since
-    holders only ever drop out, that pair stays its own. In each pass, every uncovered pair nominates
-    its best holder and files without a nomination drop out. A nominee that ranks below all nominees
-    it shares a pair with is then a sole holder, and as ranks are drawn anew for each pass, long
-    chains of overlapping files are settled in few passes.
+    holders only ever drop out, that pair stays its own. In each pass, every uncovered pair
+    nominates its best holder and files without a nomination drop out. A nominee that ranks below
+    all nominees it shares a pair with is then a sole holder, and as ranks are drawn anew for each
+    pass, long chains of overlapping files are settled in few passes.
     """
     holdings = materialize(sightings.select("file_path", *PAIR).distinct())
     sole = materialize(_sole_holders(holdings))
@@ -33,15 +33,10 @@ def irredundant_cover(sightings: DataFrame) -> DataFrame:
         newly_retained = materialize(_sole_holders(contested).select("file_path"))
         retained = retained.union(newly_retained)
 
-    marks = [
-        holdings.select("file_path", F.lit(1).alias("pairs")),
-        sole,
-        retained.withColumn("retained", F.lit(True)),
-    ]
     return (
-        marks[0]
-        .unionByName(marks[1], allowMissingColumns=True)
-        .unionByName(marks[2], allowMissingColumns=True)
+        holdings.select("file_path", F.lit(1).alias("pairs"))
+        .unionByName(sole, allowMissingColumns=True)
+        .unionByName(retained.withColumn("retained", F.lit(True)), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             F.count("pairs").alias("pairs"),
@@ -63,7 +58,8 @@ def _sole_holders(holdings: DataFrame) -> DataFrame:
 
 def _uncovered(holdings: DataFrame, retained: DataFrame) -> DataFrame:
     """The holdings of the pairs that none of the retained files holds."""
-    marked = join_lookup(holdings, retained.withColumn("covers", F.lit(True)), ["file_path"], "left")
+    covering = retained.withColumn("covers", F.lit(True))
+    marked = join_lookup(holdings, covering, ["file_path"], "left")
     open_pairs = marked.groupBy(PAIR).agg(F.count("covers").alias("covers")).where("covers = 0")
     return join_lookup(holdings, open_pairs.select(PAIR), PAIR, "left_semi")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus import settings
-from ipcensus.operators.joins import Lookup, join_lookup
+from ipcensus.operators.joins import Lookup
 from ipcensus.workspace import materialize, materialize_measured
 
 _DISTANCES = pa.schema([("node", pa.int64()), ("origin", pa.int64()), ("hops", pa.int32())])
@@ -18,9 +18,9 @@ _DISTANCES = pa.schema([("node", pa.int64()), ("origin", pa.int64()), ("hops", p
 def distances_from_origin(links: DataFrame) -> DataFrame:
     """For undirected links between numbers ``a`` and ``b``: each ``node``, ``origin`` and ``hops``.
 
-    A group's origin is its lowest number. Groups are found in a number of passes that grows with the
-    logarithm of their size. Those of bounded size are then walked inside tasks, so a long chain does
-    not cost a Spark job per link; larger ones are walked by joins, a level at a time.
+    A group's origin is its lowest number. Groups are found in a number of passes that grows with
+    the logarithm of their size. Those of bounded size are then walked inside tasks, so a long chain
+    does not cost a Spark job per link; larger ones are walked by joins, a level at a time.
     """
     spark = links.sparkSession
     group_rows = settings.GROUP_ROWS.of(spark)
@@ -98,7 +98,8 @@ def _walk_by_joins(links: DataFrame, origins: DataFrame) -> DataFrame:
         neighbors = level.join(steps, ["node"]).select(F.col("neighbor").alias("node"), "origin")
         # A link never skips a level, so only the last two levels can be met again.
         met = previous.union(level.table).hint("merge")
-        previous, level = level.table, Lookup.of(neighbors.distinct().join(met, "node", "left_anti"))
+        previous = level.table
+        level = Lookup.of(neighbors.distinct().join(met, "node", "left_anti"))
         if level.is_empty:
             return reached
         reached = reached.union(level.table.withColumn("hops", F.lit(hops)))

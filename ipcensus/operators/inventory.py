@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses
 from ipcensus.sources import logs
+from ipcensus.sources.chunks import read_chunks
+from ipcensus.sources.tree import Listing
 from ipcensus.workspace import materialize_measured
 
 PAIR = ["source_ip", "environment"]
@@ -25,9 +27,9 @@ PAIR_TITLES = {"source_ip": "Source IP", "environment": "Environment"}
 class Measure:
     """A value kept for each pair. This is the one place where the aggregation is replaced.
 
-    ``aggregate`` computes it from the pair's records (see :func:`ipcensus.sources.logs.data_records`
-    for their columns). ``merge`` names the SQL aggregate that combines the values of disjoint sets
-    of files. Reducing, collecting and publishing all follow from these two.
+    ``aggregate`` computes it from the pair's records, which have the columns of
+    :func:`ipcensus.sources.logs.data_records`. ``merge`` names the SQL aggregate that combines the
+    values of disjoint sets of files. Reducing, collecting and publishing follow from these two.
     """
 
     name: str
@@ -97,17 +99,49 @@ def split_unpublishable(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return publishable, pairs.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def audit_partials(results: DataFrame, workers: int) -> DataFrame:
+    """One row for each of a run's ``workers`` and for any other that has stored pairs.
+
+    A collecting run passes over ``missing`` and ``leftover`` results, so this is where they show.
+    ``sole_pairs`` are the valid pairs that the inventory would lack without the worker.
+    """
+    worker, is_valid = F.col("worker_no"), addresses.is_valid("source_ip")
+    in_run = worker.between(0, workers - 1)
+    sole = (
+        results.where(in_run & is_valid)
+        .groupBy(PAIR)
+        .agg(F.min(worker).alias("worker_no"), (F.min(worker) == F.max(worker)).alias("is_sole"))
+    )
+    expected = results.sparkSession.range(workers).selectExpr("int(id) AS worker_no")
+    status = F.when(~in_run, "leftover").when(F.count("is_valid") > 0, "stored")
+    return (
+        results.select(worker, is_valid.alias("is_valid"))
+        .unionByName(sole.select(worker, "is_sole"), allowMissingColumns=True)
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy(worker)
+        .agg(
+            status.otherwise("missing").alias("status"),
+            F.count("is_valid").alias("pairs"),
+            F.count_if(~F.col("is_valid")).alias("rejected_pairs"),
+            F.count_if("is_sole").alias("sole_pairs"),
+        )
+    )
+
+
 def reduce_files(
     files: DataFrame, measures: Sequence[Measure] = (), group_by: Sequence[str] = ()
 ) -> Reduction:
     """Read log files once for both their inventory and the list of unusable files.
 
-    An unusable file passes through the aggregation as one entry under its path. Addresses are
-    checked after the aggregation, so once per pair and not once per record.
+    An unusable file passes through the aggregation as one entry under its path. Without measures,
+    addresses are checked after the aggregation, so once per pair and not once per record.
     """
+    lines = logs.all_lines(logs.inspect_logs(files))
+    if measures:
+        lines = _with_valid_values_only(lines)
     is_usable = F.col("status") == logs.USABLE
     entry = F.when(is_usable, F.coalesce("source_ip", F.lit(""))).otherwise(F.col("file_path"))
-    lines = logs.all_lines(logs.inspect_logs(files)).withColumn("entry", entry)
+    lines = lines.withColumn("entry", entry)
     keys = [*group_by, "entry", "environment", "status"]
     entries, counts = materialize_measured(
         _group(lines, keys, [measure.from_records() for measure in measures]),
@@ -127,6 +161,20 @@ def reduce_files(
     )
 
 
+def _with_valid_values_only(lines: DataFrame) -> DataFrame:
+    """Blank the headers and refused records, whose fields could make a measure fail."""
+    values = {name: F.when(F.col("is_valid"), F.col(name)) for name in logs.RECORD_VALUES}
+    return lines.withColumn("is_valid", addresses.is_valid("source_ip")).withColumns(values)
+
+
+def reduce_listing(
+    listing: Listing, measures: Sequence[Measure] = (), group_by: Sequence[str] = ()
+) -> Reduction:
+    """:func:`reduce_files` for files in a folder tree. Only measures need every record."""
+    files = read_chunks(listing) if measures else logs.read_addresses(listing, group_by)
+    return reduce_files(files, measures, group_by)
+
+
 def file_sightings(files: DataFrame) -> DataFrame:
     """The records of usable log files that have a valid address."""
     return logs.all_lines(logs.inspect_logs(files)).where(addresses.is_valid("source_ip"))
@@ -138,7 +186,8 @@ def count_files_by_source(**sources: DataFrame) -> DataFrame:
         sightings.select(*PAIR, "file_path", F.lit(place).alias("source"))
         for place, sightings in enumerate(sources.values())
     ]
-    counts = [F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(sources)]
+    source = F.col("source")
+    counts = [F.count_if(source == place).alias(name) for place, name in enumerate(sources)]
     return reduce(DataFrame.unionByName, holdings).distinct().groupBy(PAIR).agg(*counts)
 
 

@@ -16,7 +16,8 @@ from ipcensus import settings
 from ipcensus.functions.numbers import ceiling_quotient
 from ipcensus.workspace import materialize_measured
 
-# Any key outside the heaviest ten thousand holds less than a ten-thousandth of the rows.
+# This bounds the broadcast list of salted keys. A key outside the heaviest ten thousand holds less
+# than a ten-thousandth of the rows, and joins without salt.
 _SALTED_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
@@ -81,8 +82,9 @@ def join_salted(
     )
     if not measured["keys"]:
         return rows.join(lookup.hint("merge"), keys, how)
-    dealt = rows.join(F.broadcast(heavy), keys, "left").withColumn("_salt", _one_of("_shares", rows))
-    copied = lookup.join(F.broadcast(heavy), keys, "left").withColumn("_salt", _each_of("_shares"))
+    shares = F.broadcast(heavy)
+    dealt = rows.join(shares, keys, "left").withColumn("_salt", _one_of("_shares", rows))
+    copied = lookup.join(shares, keys, "left").withColumn("_salt", _each_of("_shares"))
     joined = dealt.drop("_shares").join(copied.drop("_shares").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
@@ -99,27 +101,24 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     both = left.select(*keys, F.lit(True).alias("_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_left"))
     )
-    grids, measured = materialize_measured(
+    grids = Lookup.of(
         both.groupBy(keys)
         .agg(
             ceiling_quotient(F.count_if("_left"), side).alias("_rows"),
             ceiling_quotient(F.count_if(~F.col("_left")), side).alias("_columns"),
         )
-        .where(F.col("_rows") * F.col("_columns") > 1),
-        keys=F.count("*"),
+        .where(F.col("_rows") * F.col("_columns") > 1)
     )
-    if measured["keys"]:
-        left = join_lookup(left, grids, keys, "left").select(
-            *left.columns, _one_of("_rows", left).alias("_row"), _each_of("_columns").alias("_column")
-        )
-        right = join_lookup(right, grids, keys, "left").select(
-            *right.columns, _each_of("_rows").alias("_row"), _one_of("_columns", right).alias("_column")
-        )
+    if not grids.is_empty:
+        left_tiles = {"_row": _one_of("_rows", left), "_column": _each_of("_columns")}
+        right_tiles = {"_row": _each_of("_rows"), "_column": _one_of("_columns", right)}
+        left = grids.join(left, keys, "left").withColumns(left_tiles).drop("_rows", "_columns")
+        right = grids.join(right, keys, "left").withColumns(right_tiles).drop("_rows", "_columns")
         keys += ["_row", "_column"]
     # A fixed number of tasks: few bytes go in, so adaptive execution would merge them into one.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
-    return joined.drop("_row", "_column")
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
 def _one_of(shares: str, rows: DataFrame) -> Column:

@@ -1,9 +1,9 @@
 """A membership summary of pairs that never denies a known pair.
 
 It is a blocked Bloom filter kept as a table of 64-bit words: a pair sets a few bits, all in one
-word. Building it is an aggregation and asking it is an equi-join on the word's number, so the filter
-can outgrow any one machine. It takes under three bytes per pair and errs on about 0.8% of unknown
-pairs.
+word. Building it is an aggregation and asking it is an equi-join on the word's number, so the
+filter can outgrow any one machine. It takes under three bytes per pair and errs on about 0.8% of
+unknown pairs.
 """
 
 import math

@@ -63,7 +63,7 @@ def _runs(numbers: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
 
 
 def address_ranges(sightings: DataFrame) -> DataFrame:
-    """The runs of consecutive numbers in all environments together, and the free space after each."""
+    """The runs of consecutive numbers over all environments, and the free space after each."""
     numbers = sightings.select(_ip_number(), "environment").distinct()
     runs = materialize(_runs(numbers, [], F.count_distinct("environment").alias("environments")))
     first, last, unseen = F.col("first_number"), F.col("last_number"), F.col("unseen_before")
@@ -96,7 +96,7 @@ def cidr_cover(sightings: DataFrame) -> DataFrame:
     first, end, length = F.col("first_number"), F.col("end"), F.col("prefix_length")
     size = addresses.block_size(length)
     shortest = ADDRESS_BITS + 1 - F.length(F.bin(end - first))
-    outermost = F.array(addresses.network(first + size - 1, length), addresses.network(end - size, length))
+    outermost = F.array(*[addresses.network(at, length) for at in (first + size - 1, end - size)])
 
     def fits(prefix_length: Column) -> Column:
         start = addresses.network(F.col("network_number"), prefix_length)
@@ -132,8 +132,12 @@ def heavy_prefixes(
     reports = []
     for length in sorted(prefix_lengths, reverse=True):
         level = (
-            level.groupBy(addresses.network(F.col("network_number"), length).alias("network_number"))
-            .agg(F.sum("total_count").alias("total_count"), F.sum("unreported").alias("residual_count"))
+            level.withColumn("network_number", addresses.network(F.col("network_number"), length))
+            .groupBy("network_number")
+            .agg(
+                F.sum("total_count").alias("total_count"),
+                F.sum("unreported").alias("residual_count"),
+            )
             .withColumn("unreported", F.when(is_heavy, 0).otherwise(F.col("residual_count")))
         )
         reports.append(level.where(is_heavy).withColumn("prefix_length", F.lit(length)))
@@ -185,8 +189,22 @@ def with_owner(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def unplanned_networks(pairs: DataFrame, blocks: DataFrame, prefix_length: int = 24) -> DataFrame:
+    """The networks with addresses that no block holds: how many, and in how many environments."""
+    return (
+        with_owner(pairs, blocks)
+        .where(F.col("block_id").isNull())
+        .select(_ip_number(), "environment")
+        .groupBy(addresses.network(F.col("ip_number"), prefix_length).alias("network_number"))
+        .agg(
+            F.count_distinct("ip_number").alias("addresses"),
+            F.count_distinct("environment").alias("environments"),
+        )
+    )
+
+
 def block_utilization(sightings: DataFrame, blocks: DataFrame) -> DataFrame:
-    """How many of each block's numbers have been seen, and when last. Unused blocks are included."""
+    """How many of each block's numbers have been seen, and when last, unused blocks included."""
     plan, lengths = _plan_and_lengths(blocks)
     hosts = sightings.groupBy(_ip_number()).agg(F.max("written_at").alias("last_seen"))
     probes = _in_networks(hosts, "ip_number", lengths)

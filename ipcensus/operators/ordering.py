@@ -60,7 +60,8 @@ def _with_carry(
     local = materialize(
         rows.withColumn("_bucket", _bucket(rows, position)).withColumn(name, rising_value(bucket))
     )
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         local.groupBy(bucket_keys)
         .agg(F.max(name).alias("_total"))

@@ -5,7 +5,9 @@ here puts a site or a publication into one window; windows run over a site's pub
 over one pair's appearances in them.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses
@@ -62,14 +64,22 @@ def _listing_runs(published: DataFrame) -> DataFrame:
 
 
 def validity_intervals(published: DataFrame) -> DataFrame:
-    """When each site listed each pair: from ``valid_from`` until before ``valid_to``, if that is set."""
-    return _listing_runs(published).select("site_id", *PAIR, "valid_from", "valid_to", "publications")
+    """When each site listed each pair: from ``valid_from`` until before ``valid_to``, if set."""
+    runs = _listing_runs(published)
+    return runs.select("site_id", *PAIR, "valid_from", "valid_to", "publications")
+
+
+def listed_at(intervals: DataFrame, instant: datetime) -> DataFrame:
+    """Each site's inventory as it stood at an instant, from the :func:`validity_intervals`."""
+    has_begun = F.col("valid_from") <= instant
+    has_not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > instant)
+    return intervals.where(has_begun & has_not_ended).select("site_id", *PAIR)
 
 
 def changes(published: DataFrame) -> DataFrame:
-    """The pairs ``added`` or ``removed`` by each publication, compared with the site's previous one."""
+    """The pairs that each publication ``added`` to or ``removed`` from the site's previous one."""
 
-    def change(name: str, previous_at: str, published_at: str):
+    def change(name: str, previous_at: str, published_at: str) -> Column:
         return F.struct(
             F.col(published_at).alias("published_at"),
             F.col(previous_at).alias("previous_at"),

@@ -127,7 +127,7 @@ def _with_address_column(files: DataFrame) -> DataFrame:
 
 def _repairs() -> Column:
     exact_title = F.format_string(
-        r'(?:\A|[%1$s])"?%2$s"?(?:[%1$s]|\z)', "delimiter", F.lit(logs.ADDRESS_TITLES[0])
+        r'(?:\A|[%1$s])"?%2$s"?(?:[%1$s]|\z)', "delimiter", F.lit(logs.ADDRESS_TITLE)
     )
     needed = {
         "encoding": F.col("is_recoded"),

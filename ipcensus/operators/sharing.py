@@ -1,6 +1,8 @@
 """Addresses that occur in several environments, at the same time or one after the other."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipcensus.functions import dates, names
@@ -15,7 +17,7 @@ def shared_addresses(sightings: DataFrame) -> DataFrame:
     Records are first reduced to pairs, so even a gateway's group has one row per environment.
     """
 
-    def distinct_pieces(piece):
+    def distinct_pieces(piece: Callable[[Column], Column]) -> Column:
         return F.size(F.array_distinct(F.transform("environments", piece))).cast("long")
 
     return (
@@ -54,7 +56,7 @@ def environment_overlap(sightings: DataFrame) -> DataFrame:
     sizes = Lookup.of(members.groupBy("environment").agg(F.sum("addresses").alias("size")))
     later = F.slice("environments", F.col("place") + 2, F.size("environments"))
     cells = (
-        members.select(F.col("environment").alias("environment_a"), later.alias("later"), "addresses")
+        members.withColumns({"environment_a": F.col("environment"), "later": later})
         .where(F.size("later") > 0)
         .groupBy("environment_a", "later")
         .agg(F.sum("addresses").alias("addresses"))

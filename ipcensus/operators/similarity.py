@@ -33,14 +33,18 @@ _SCOUTS_PER_BUCKET = 4
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two sets are similar if both have ``least_members`` and their Jaccard index reaches ``jaccard``."""
+    """Similar sets both have ``least_members``, and a Jaccard index of ``jaccard`` or more.
+
+    The index is a fraction, so that all comparisons with it are exact.
+    """
 
     jaccard: Fraction = Fraction(4, 5)
     least_members: int = 20
 
     def is_reached(self, shared: Column, size_a: Column, size_b: Column) -> Column:
-        """Whether sets of these sizes with so many shared members are similar, in exact arithmetic."""
-        return shared * self.jaccard.denominator >= (size_a + size_b - shared) * self.jaccard.numerator
+        """Whether sets of these sizes with so many shared members are similar."""
+        union = size_a + size_b - shared
+        return shared * self.jaccard.denominator >= union * self.jaccard.numerator
 
     def least_shared(self, size: Column) -> Column:
         """The fewest members that a set shares with any similar set."""
@@ -59,7 +63,7 @@ def similar_files(records: DataFrame, similarity: Similarity = Similarity()) ->
     pairs = index.verified(index.candidates(index.entries, index.entries)).unionByName(copied)
     # Here the result itself grows with the product of the copies on both sides.
     for side in "ab":
-        files = index.files.select(F.col("set_id").alias(side), F.col("file_path").alias(f"file_{side}"))
+        files = index.files.select("set_id", "file_path").toDF(side, f"file_{side}")
         pairs = join_tiled(materialize(pairs), files, [side])
     return pairs.where((F.col("a") != F.col("b")) | (F.col("file_a") < F.col("file_b"))).select(
         F.least("file_a", "file_b").alias("path_a"),
@@ -74,7 +78,7 @@ def copy_families(
 ) -> DataFrame:
     """Files connected by chains of similar files, with the earliest of them and the ``hops`` to it.
 
-    Where more than ``crowd`` sets meet on one address, only the comparisons that can matter are made.
+    Where more than ``crowd`` sets meet on one address, only comparisons that can matter are made.
     """
     index = _SetIndex(records, similarity)
     members = materialize(_with_position(index.files, _positions_in_families(index, crowd)))
@@ -103,9 +107,8 @@ class _SetIndex:
     def __init__(self, records: DataFrame, similarity: Similarity) -> None:
         self.similarity = similarity
         self.slice_members = max(2, settings.GROUP_ROWS.of(records.sparkSession) // 256)
-        members = materialize(
-            records.groupBy("file_path", "source_ip").agg(F.min("written_at").alias("first_written"))
-        )
+        first_written = F.min("written_at").alias("first_written")
+        members = materialize(records.groupBy("file_path", "source_ip").agg(first_written))
         files = materialize(self._digested(members))
         self.sets = with_row_number(
             files.groupBy(_CONTENT).agg(
@@ -121,11 +124,10 @@ class _SetIndex:
         self.slices = Lookup.of(self._sliced(join_lookup(texts, representatives, ["file_path"])))
 
         common = F.col("common")
-        rarest = F.greatest(F.size(common) - similarity.least_shared(F.col("members")) + 1, F.lit(0))
+        spare = F.size(common) - similarity.least_shared(F.col("members"))
+        rarest = F.slice(common, 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
         self.entries = (
-            self.slices.table.select(
-                "*", F.posexplode(F.slice(common, 1, rarest.cast("int"))).alias("place", "source_ip")
-            )
+            self.slices.table.select("*", F.posexplode(rarest).alias("place", "source_ip"))
             .withColumn("remaining", F.size(common) - F.col("place"))
             .select(*_BUCKET, *_ENTRY)
         )
@@ -133,13 +135,18 @@ class _SetIndex:
     def _digested(self, members: DataFrame) -> DataFrame:
         """Each large enough file with its set's size and a 128-bit digest that ignores order."""
         is_member = F.col("source_ip").isNotNull()
-        digests = [
-            F.bit_xor(F.when(is_member, F.xxhash64(F.lit(seed), "source_ip"))).alias(f"digest_{seed}")
-            for seed in (1, 2)
-        ]
+
+        def digest(seed: int) -> Column:
+            return F.bit_xor(F.when(is_member, F.xxhash64(F.lit(seed), "source_ip")))
+
         return (
             members.groupBy("file_path")
-            .agg(F.count_if(is_member).alias("size"), F.min("first_written").alias("first_written"), *digests)
+            .agg(
+                F.count_if(is_member).alias("size"),
+                F.min("first_written").alias("first_written"),
+                digest(1).alias("digest_1"),
+                digest(2).alias("digest_2"),
+            )
             .where(F.col("size") >= self.similarity.least_members)
         )
 
@@ -176,16 +183,17 @@ class _SetIndex:
         """Sets whose entries meet on the keys and leave room for enough shared members."""
 
         def side(entries: DataFrame, suffix: str) -> DataFrame:
-            return entries.select(*keys, *[F.col(name).alias(f"{name}_{suffix}") for name in _ENTRY])
+            own = [F.col(name).alias(f"{name}_{suffix}") for name in _ENTRY]
+            return entries.select(*keys, *own)
 
         is_reached, members = self.similarity.is_reached, F.col("members")
         promising = smaller.where(is_reached(F.col("remaining"), members, members))
-        least_size = F.least("size_a", "size_b")
+        least_size, most_shared = F.least("size_a", "size_b"), F.least("remaining_a", "remaining_b")
         return (
             join_tiled(side(promising, "a"), side(larger, "b"), keys)
             .where(F.array("members_a", "set_id_a") < F.array("members_b", "set_id_b"))
             .where(is_reached(least_size, F.col("size_a"), F.col("size_b")))
-            .where(is_reached(F.least("remaining_a", "remaining_b"), F.col("members_a"), F.col("members_b")))
+            .where(is_reached(most_shared, F.col("members_a"), F.col("members_b")))
             .where(F.col("slicing") == self._slicing(least_size))
             .select(
                 F.least("set_id_a", "set_id_b").alias("a"),
@@ -214,7 +222,8 @@ def _with_position(rows: DataFrame, positions: Lookup) -> DataFrame:
     return (
         positions.named("set_id", "origin", "hops")
         .join(rows, ["set_id"], "left")
-        .withColumns({"origin": F.coalesce("origin", "set_id"), "hops": F.coalesce("hops", F.lit(0))})
+        .withColumn("origin", F.coalesce("origin", "set_id"))
+        .fillna({"hops": 0})
     )
 
 
@@ -249,6 +258,7 @@ def _possible_shortcuts(index: _SetIndex, placed: DataFrame) -> DataFrame:
     """Candidates between the cells of a bucket that differ in origin or by two or more hops."""
     cell = [*_BUCKET, "origin", "hops"]
     own = placed.withColumnsRenamed({"origin": "own_origin", "hops": "own_hops"})
-    is_far = (F.col("origin") != F.col("own_origin")) | (F.abs(F.col("hops") - F.col("own_hops")) > 1)
+    hops_apart = F.abs(F.col("hops") - F.col("own_hops"))
+    is_far = (F.col("origin") != F.col("own_origin")) | (hops_apart > 1)
     visitors = join_tiled(own, placed.select(cell).distinct(), _BUCKET).where(is_far)
     return index.candidates(materialize(visitors), placed, cell)

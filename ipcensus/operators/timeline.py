@@ -71,7 +71,7 @@ def inventory_growth(sightings: DataFrame) -> DataFrame:
 
 
 def address_retention(sightings: DataFrame) -> DataFrame:
-    """Of the addresses that an environment first saw in a week, how many it saw in each later week."""
+    """Of the addresses that an environment first saw in a week, how many each later week had."""
     cohort = ["environment", "cohort_week"]
     weeks_later = quotient(F.datediff("week", "cohort_week"), 7).cast("int")
     cohort_size = F.max("addresses").over(Window.partitionBy(cohort))
@@ -127,9 +127,8 @@ def delivery_delays(records: DataFrame, late_seconds: int = dates.SECONDS_PER_DA
         F.count_if(F.col("delay") > late_seconds).alias("late_versions"),
         F.count_if("redelivered").alias("redelivered_versions"),
     )
-    histogram = with_running_total(
-        versions.groupBy("environment", "delay").count(), ["environment"], "delay", "count", "reached"
-    )
+    counts = versions.groupBy("environment", "delay").count()
+    histogram = with_running_total(counts, ["environment"], "delay", "count", "reached")
 
     def delay_at(percent: int) -> Column:
         place = ceiling_quotient(F.col("versions") * percent, 100)

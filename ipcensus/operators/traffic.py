@@ -43,7 +43,8 @@ def top_talkers(sightings: DataFrame, places: int = 10) -> DataFrame:
         _counted_events(sightings).groupBy(PAIR).agg(F.sum("event_count").alias("total_count"))
     )
     loudest_first = Window.partitionBy("environment").orderBy(F.desc("total_count"), "source_ip")
-    top = totals.withColumn("place", F.row_number().over(loudest_first)).where(F.col("place") <= places)
+    ranked = totals.withColumn("place", F.row_number().over(loudest_first))
+    top = ranked.where(F.col("place") <= places)
     overall = totals.groupBy("environment").agg(F.sum(widened("total_count")).alias("events"))
     share = F.col("total_count") / F.col("events").cast("double")
     return top.join(overall, "environment").select(
@@ -54,7 +55,7 @@ def top_talkers(sightings: DataFrame, places: int = 10) -> DataFrame:
 def traffic_spikes(
     sightings: DataFrame, factor: int = 10, history_days: int = 7, least_days: int = 3
 ) -> DataFrame:
-    """Days on which a pair sent over ``factor`` times the median of its latest earlier active days."""
+    """Days on which a pair sent over ``factor`` times the median of its preceding active days."""
     days = (
         _counted_events(sightings)
         .groupBy(*PAIR, dates.utc_date("written_at").alias("log_date"))

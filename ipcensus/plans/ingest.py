@@ -44,7 +44,7 @@ def load_records(
 
 
 def quarantine_files(files: DataFrame, quarantine_table: str) -> DataFrame:
-    """Audit an archive of files, store the rejected ones with their reason, and return the audit."""
+    """Audit files, store the rejected ones with their reason, and return the audit."""
     verdicts = materialize(file_audit.audit(files))
     rejected = verdicts.where(F.col("status") != logs.USABLE)
     store(rejected.select("file_path", F.col("status").alias("reason")), quarantine_table)

@@ -1,6 +1,6 @@
 """Jobs that keep stored inventories up to date without rebuilding them."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,18 +95,29 @@ def upsert_weeks(table: Table, sightings: DataFrame) -> DataFrame:
     ``sightings`` must hold the feed from its start, so that redeliveries are recognized, and end
     with a complete week, because a week is applied only once.
     """
-    spark = table.spark
-    with storage.staging(shared_folder(spark)) as stage:
+    with storage.staging(shared_folder(table.spark)) as stage:
         # Split once, so that each batch reads its own week only.
-        weekly_totals(sightings).write.partitionBy("landing_week").parquet(stage.path("weeks"))
+        totals = weekly_totals(_needed_after(table.last_batch(), sightings))
+        totals.write.partitionBy("landing_week").parquet(stage.path("weeks"))
         for entry in storage.children(stage.path("weeks")):
             column, _, monday = entry.base_name.partition("=")
             if column == "landing_week":
-                week = spark.read.schema(TOTALS_SCHEMA).parquet(stage.path("weeks", entry.base_name))
+                folder = stage.path("weeks", entry.base_name)
+                week = table.spark.read.schema(TOTALS_SCHEMA).parquet(folder)
                 upsert_totals(table, week, batch=date.fromisoformat(monday).toordinal())
     return table.read()
 
 
+def _needed_after(batch: int | None, sightings: DataFrame) -> DataFrame:
+    """Leave out what was written before anything that has landed since a week was applied."""
+    if batch is None:
+        return sightings
+    next_monday = datetime.fromordinal(batch).replace(tzinfo=UTC) + timedelta(weeks=1)
+    pending = sightings.where(F.col("landed_at") >= next_monday)
+    oldest = pending.agg(F.min(F.unix_micros("written_at"))).first()[0]
+    return sightings.where(F.col("written_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+
+
 def apply_rewrites(records: DataFrame, inventory_table: str, withdrawn_table: str) -> DataFrame:
     """Store the pairs that the files' current versions hold, and apart from them all other pairs.
 
@@ -115,7 +126,9 @@ def apply_rewrites(records: DataFrame, inventory_table: str, withdrawn_table: st
     """
     versions = records.groupBy("file_path").agg(F.max("written_at").alias("current_version"))
     holdings = (
-        feed.sightings(records).groupBy(*PAIR, "file_path").agg(F.max("written_at").alias("held_until"))
+        feed.sightings(records)
+        .groupBy(*PAIR, "file_path")
+        .agg(F.max("written_at").alias("held_until"))
     )
     is_active = F.col("current_files") > 0
     pairs = materialize(
@@ -140,16 +153,16 @@ def refresh_days(table: Table, sightings: DataFrame) -> list[date]:
     days = sightings.select(*PAIR, dates.utc_date("written_at").alias("log_date")).distinct()
     days, touched = materialize_with_partitions(days, "log_date")
     if table.folders():
-        days = table.read_partitions(touched).unionByName(days).distinct()
-    table.replace_partitions(days, lambda log_date: log_date in touched)
+        days = table.read(touched).unionByName(days).distinct()
+    table.replace(days, partitions=touched)
     return sorted(map(date.fromisoformat, touched))
 
 
 def last_sightings(sightings: DataFrame, published: DataFrame) -> DataFrame:
     """When each pair was ``last_seen``, in a log or in a publication."""
     logged = sightings.select(*PAIR, F.col("written_at").alias("seen_at"))
-    listed = publications.listed_pairs(published).select(*PAIR, F.col("published_at").alias("seen_at"))
-    return logged.unionByName(listed).groupBy(PAIR).agg(F.max("seen_at").alias("last_seen"))
+    listed = publications.listed_pairs(published).select(*PAIR, "published_at")
+    return logged.union(listed).groupBy(PAIR).agg(F.max("seen_at").alias("last_seen"))
 
 
 def expire_pairs(table: Table, archive: Table, keep_for: timedelta = timedelta(days=30)) -> None:

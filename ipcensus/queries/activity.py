@@ -11,14 +11,14 @@ counted AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM sightings WHERE event_cou
 
 
 def region_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, addresses, events and peak rate per environment, with subtotals by region and stage."""
+    """Records, addresses, events and peak rate per environment, region, stage and overall."""
     return traffic.region_stage_totals(read_sightings(spark, data_dir))
 
 
 REGION_STAGE_TOTALS_SQL = f"""
 WITH {FEED}
-SELECT ['environment', 'region', 'stage', 'all'][grouping(region, stage) + 1] AS level, region, stage,
-       count(*) AS records, count(DISTINCT source_ip) AS addresses,
+SELECT ['environment', 'region', 'stage', 'all'][grouping(region, stage) + 1] AS level,
+       region, stage, count(*) AS records, count(DISTINCT source_ip) AS addresses,
        sum(event_count)::BIGINT AS total_count, max(events_per_second) AS max_rate
 FROM (SELECT *, split_part(environment, ' ', 1) AS region, split_part(environment, ' ', 2) AS stage
       FROM sightings)
@@ -26,7 +26,7 @@ GROUP BY CUBE (region, stage) HAVING count(*) > 0"""
 
 
 def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten addresses with the most events in each environment, and their share of its traffic."""
+    """The ten addresses with the most events in each environment, with their share of them."""
     return traffic.top_talkers(read_sightings(spark, data_dir))
 
 
@@ -117,7 +117,8 @@ ADDRESS_RETENTION_SQL = f"""
 WITH {FEED},
 cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY environment, cohort_week) AS size
-    FROM (SELECT environment, source_ip, min(week_start) AS cohort_week FROM sightings GROUP BY ALL))
+    FROM (SELECT environment, source_ip, min(week_start) AS cohort_week
+          FROM sightings GROUP BY ALL))
 SELECT environment, cohort_week, ((week_start - cohort_week) // 7)::INT AS weeks_later,
        count(DISTINCT source_ip) AS addresses, addresses / size AS retention
 FROM sightings JOIN cohorts USING (environment, source_ip)

@@ -83,6 +83,20 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY source_ip, environment ORDER BY prefix_length DESC, block_id)"""
 
 
+def unplanned_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The /24 networks with traffic from addresses that the address plan does not know."""
+    pairs = build_inventory(read_sightings(spark, data_dir))
+    return networks.unplanned_networks(pairs, read_table(spark, data_dir, "address_blocks"))
+
+
+UNPLANNED_NETWORKS_SQL = f"""
+WITH {FEED}, {_PLAN}
+SELECT ip_number // 256 * 256 AS network_number, count(DISTINCT ip_number) AS addresses,
+       count(DISTINCT environment) AS environments
+FROM (SELECT DISTINCT ip_number, environment FROM sightings)
+ANTI JOIN blocks ON {_IN_BLOCK} GROUP BY ALL"""
+
+
 def block_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each block of the address plan is, unused blocks included."""
     blocks = read_table(spark, data_dir, "address_blocks")

@@ -39,7 +39,8 @@ def screen_known_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed's pairs against a stored membership summary of everything published."""
     published = publications.listed_pairs(read_table(spark, data_dir, "published_rows"))
     summary = _stored(membership.summarize_pairs(published))
-    return membership.screen_pairs(inventory.build_inventory(read_sightings(spark, data_dir)), summary)
+    incoming = inventory.build_inventory(read_sightings(spark, data_dir))
+    return membership.screen_pairs(incoming, summary)
 
 
 def sample_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,8 @@ DUPLICATE_FILES_SQL = """
 SELECT file_path,
        first(file_path) OVER (PARTITION BY file_bytes ORDER BY modified_at, file_path)
            AS original_path,
-       octet_length(file_bytes) AS size_bytes, count(*) OVER (PARTITION BY file_bytes) AS group_files
+       octet_length(file_bytes) AS size_bytes,
+       count(*) OVER (PARTITION BY file_bytes) AS group_files
 FROM log_files WHERE octet_length(file_bytes) > 0 QUALIFY file_path <> original_path"""
 
 
@@ -120,7 +121,8 @@ def missing_file_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_FILE_PARTS_SQL = rf"""
 WITH parts AS (
-    SELECT DISTINCT regexp_replace(file_path, '/?[^/]*$', '') AS folder, {ENVIRONMENT} AS environment,
+    SELECT DISTINCT regexp_replace(file_path, '/?[^/]*$', '') AS folder,
+           {ENVIRONMENT} AS environment,
            TRY_CAST(regexp_extract(file_path, '(?:^|/)[^./ ]* [^./ ]* ([0-9]{{1,9}})\.csv$', 1)
                     AS BIGINT) AS part
     FROM log_files)

@@ -14,6 +14,7 @@ from ipcensus.sources.feed import read_sightings
 from ipcensus.sources.tables import read_table
 from ipcensus.workspace import new_workspace
 
+# The daily table is first built from what landed before this instant, then refreshed with the rest.
 REFRESH_AT = datetime(2025, 4, 14, tzinfo=UTC)
 
 
@@ -70,7 +71,7 @@ def apply_file_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the pairs that only replaced versions of files held."""
     workspace = new_workspace(spark, "rewrites")
     records = read_table(spark, data_dir, "log_records")
-    return maintain.apply_rewrites(records, workspace.path("inventory"), workspace.path("withdrawn"))
+    return maintain.apply_rewrites(records, workspace.path("active"), workspace.path("withdrawn"))
 
 
 APPLY_FILE_REWRITES_SQL = f"""
@@ -196,5 +197,6 @@ stepped AS (
 SELECT site_id, published_at, count(*) AS records, count(*) - count(ip_number) AS bad_rows,
        count(ip_number) - count(DISTINCT (source_ip, environment)) FILTER (ip_number IS NOT NULL)
            AS repeated_rows,
-       count(*) FILTER (falls) AS order_breaks, bad_rows + repeated_rows + order_breaks = 0 AS passed
+       count(*) FILTER (falls) AS order_breaks,
+       bad_rows + repeated_rows + order_breaks = 0 AS passed
 FROM stepped GROUP BY site_id, published_at"""

@@ -28,6 +28,7 @@ from ipcensus.workspace import materialize, new_workspace, small_frame
 WORKERS = 18
 HOST_RANGES = (range(0, 6), range(6, 12), range(12, 18))
 
+# Files modified from this instant on arrive after the first publication.
 SECOND_DELIVERY = datetime(2025, 4, 1, tzinfo=UTC)
 
 
@@ -38,8 +39,8 @@ def _restored(spark: SparkSession, data_dir: str, purpose: str) -> tuple[OwnFold
 
 def ip_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted inventory of the archived log files, without writing any file."""
-    pairs = inventory.reduce_files(read_table(spark, data_dir, "log_files")).pairs
-    return pairs.orderBy(inventory.address_order())
+    sightings = inventory.file_sightings(read_table(spark, data_dir, "log_files"))
+    return inventory.build_inventory(sightings).orderBy(inventory.address_order())
 
 
 IP_INVENTORY_SQL = f"WITH {FILES} SELECT DISTINCT source_ip, environment FROM file_sightings"
@@ -71,10 +72,11 @@ FROM file_sightings GROUP BY ALL"""
 
 
 def reduce_to_partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the logs out to the workers in path order, store each one's pairs, and read them back."""
+    """Deal the logs out to the workers in path order, and store each worker's pairs."""
     workspace, tree = _restored(spark, data_dir, "reduce")
     output = workspace.subfolder("output")
-    run = staged.Run(tree, output, WORKERS, sharing=staged.Sharing.POSITION, remove=workspace.remove)
+    sharing = staged.Sharing.POSITION
+    run = staged.Run(tree, output, WORKERS, sharing=sharing, remove=workspace.remove)
     staged.run_inventory(spark, run, staged.Mode.REDUCE)
     partials = PartialStore(spark, output)
     rows = partials.read(partials.receipts(range(WORKERS)))
@@ -86,7 +88,8 @@ WITH {FILES},
 shares AS (
     SELECT file_path, ((row_number() OVER (ORDER BY file_path) - 1) % {WORKERS})::INT AS worker_no
     FROM files WHERE environment IS NOT NULL)
-SELECT DISTINCT worker_no, source_ip, environment FROM file_sightings JOIN shares USING (file_path)"""
+SELECT DISTINCT worker_no, source_ip, environment
+FROM file_sightings JOIN shares USING (file_path)"""
 
 
 def collect_partials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +107,25 @@ FROM (SELECT DISTINCT source_ip, environment FROM worker_results
       WHERE worker_no >= 0 AND worker_no < {WORKERS} AND {IS_VALID})"""
 
 
+def audit_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before collecting: which workers' results are missing or left over, and what each adds."""
+    return inventory.audit_partials(read_table(spark, data_dir, "worker_results"), WORKERS)
+
+
+AUDIT_PARTIALS_SQL = f"""
+WITH stored AS (
+    SELECT worker_no, worker_no >= 0 AND worker_no < {WORKERS} AS in_run, {IS_VALID} AS valid,
+           count(*) FILTER (in_run) OVER (PARTITION BY source_ip, environment) AS holders
+    FROM worker_results)
+SELECT worker_no,
+       CASE bool_or(in_run) WHEN true THEN 'stored' WHEN false THEN 'leftover' ELSE 'missing' END
+           AS status,
+       count(valid) AS pairs, count(*) FILTER (NOT valid) AS rejected_pairs,
+       count(*) FILTER (in_run AND valid AND holders = 1) AS sole_pairs
+FROM stored FULL JOIN (SELECT range::INT AS worker_no FROM range({WORKERS})) USING (worker_no)
+GROUP BY worker_no"""
+
+
 def staged_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: of three reducing runs one is stopped halfway and started again.
 
@@ -182,7 +204,8 @@ EXPORT_SORTED_LISTING_SQL = rf"""
 WITH {FILES},
 listed AS (
     SELECT source_ip, string_split(split_part(file_path, '.csv', 1), ' ') AS pieces,
-           [TRY_CAST(regexp_extract(piece, '^[ \t\n\v\f\r]*([0-9]{{1,9}})[ \t\n\v\f\r]*$', 1) AS INT)
+           [TRY_CAST(regexp_extract(piece, '^[ \t\n\v\f\r]*([0-9]{{1,9}})[ \t\n\v\f\r]*$', 1)
+                     AS INT)
             FOR piece IN string_split(source_ip, '.')] AS octets
     FROM any_records WHERE regexp_full_match(file_path, '[^._/][^/]*\.csv')),
 named AS (SELECT *, pieces[1] || ' ' || pieces[2] AS environment FROM listed)

@@ -45,7 +45,7 @@ FROM (SELECT DISTINCT source_ip, regexp_extract_all(source_ip, '[0-9]+')::INT[]
 
 
 def normalize_loose_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the short, octal and hexadecimal forms that ``inet_aton`` accepts into plain addresses."""
+    """Turn the short, octal and hex forms that ``inet_aton`` accepts into plain addresses."""
     return address_quality.normalize_addresses(read_table(spark, data_dir, "log_records"))
 
 
@@ -90,7 +90,8 @@ calendar AS (
                                                INTERVAL 1 DAY))::DATE AS log_date
     FROM active GROUP BY environment),
 silent AS (
-    SELECT *, log_date - (row_number() OVER (PARTITION BY environment ORDER BY log_date))::INT AS run
+    SELECT *,
+           log_date - (row_number() OVER (PARTITION BY environment ORDER BY log_date))::INT AS run
     FROM (FROM calendar EXCEPT FROM active))
 SELECT environment, min(log_date) AS first_date, max(log_date) AS last_date,
        count(*)::INT AS silent_days, last_date = (SELECT max(log_date) FROM active) AS ongoing

@@ -19,7 +19,8 @@ def _replayed(
 ) -> DataFrame:
     workspace = new_workspace(spark, "stream")
     job = make_job(spark, workspace.path("state"))
-    runner.replay_feed(read_table(spark, data_dir, "log_records"), workspace.path("inbox"), job.start)
+    records = read_table(spark, data_dir, "log_records")
+    runner.replay_feed(records, workspace.path("inbox"), job.start)
     return job.result()
 
 
@@ -30,7 +31,7 @@ def stream_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in runner.deliveries(read_table(spark, data_dir, "log_files"), "modified_at"):
         restore_tree(delivery, job.input_dir)
         job.catch_up()
-    job.publish(workspace.subfolder("output"))
+    job.publish(workspace.subfolder("output"), workspace.remove)
     return job.pairs.read()
 
 

@@ -11,17 +11,30 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, opening a file or starting a task is cheap, so even small inputs are shared among
+# the cores. Batch jobs do not mind pauses, so the collector with the best throughput is used.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("ipcensus").config(map={**DEFAULTS, **(options or {})})
-    if master is not None:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    is_local = master is not None and master.startswith("local")
+    settings = {**DEFAULTS, **(LOCAL_DEFAULTS if is_local else {}), **(options or {})}
+    builder = SparkSession.builder.appName("ipcensus").config(map=settings)
+    spark = (builder if master is None else builder.master(master)).getOrCreate()
+    if is_local and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -10,7 +10,8 @@ The pointer also holds the number of the last batch applied, which makes replays
 has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -20,6 +21,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ipcensus import storage
 from ipcensus.workspace import materialize_measured, small_frame
 
+# Picks partitions by their value as it stands in the folder name, such as "2025-03-03".
+PartitionFilter = Callable[[str], bool]
+
 _POINTER = "_current.json"
 _COMMIT = "commit"
 
@@ -32,6 +36,18 @@ class _State:
     folders: list[str] = field(default_factory=list)
 
 
+def _everything(partition: str) -> bool:
+    return True
+
+
+def _commit_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]
+
+
 class Table:
     """A table at ``location``, optionally split into folders by the column ``partition_by``.
 
@@ -58,64 +74,60 @@ class Table:
         """The folders that hold the current rows, relative to the table."""
         return self._state().folders
 
+    def last_batch(self) -> int | None:
+        """The number of the last batch committed, if any."""
+        return self._state().batch
+
     def has_applied(self, batch: int | None) -> bool:
         """Whether this batch or a later one has been committed."""
-        last = self._state().batch
+        last = self.last_batch()
         return batch is not None and last is not None and batch <= last
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, partitions: PartitionFilter = _everything) -> DataFrame:
+        """The current rows. The folders of other ``partitions`` are not even listed."""
         state = self._state()
         schema = self.schema if state.schema is None else StructType.fromJson(state.schema)
         if schema is None:
             raise FileNotFoundError(f"no table has been committed at {self.location}")
-        if not state.folders:
+        folders = [folder for folder in state.folders if partitions(_partition_of(folder))]
+        if not folders:
             return small_frame(self.spark, [], schema)
         rows = (
             self.spark.read.schema(StructType([*schema, StructField(_COMMIT, StringType())]))
             .option("basePath", self.location)
-            .parquet(*[storage.join(self.location, folder) for folder in state.folders])
+            .parquet(*[storage.join(self.location, folder) for folder in folders])
         )
-        if self.key and len(state.folders) > 1:
+        if self.key and len(set(map(_commit_of, folders))) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(schema.names)
 
-    def read_partitions(self, values: Collection[str]) -> DataFrame:
-        """The current rows of some partitions, named by their values as text."""
-        return self.read().where(F.col(self.partition_by).cast("string").isin(list(values)))
-
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
-        self._commit(rows, batch, keep=lambda folder: [folder])
+        self._commit(rows, batch, replaced=lambda partition: False)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the whole content. They may be derived from the table itself."""
-        self._commit(rows, batch, keep=lambda folder: [])
-
-    def replace_partitions(
-        self, rows: DataFrame, is_replaced: Callable[[str], bool], batch: int | None = None
+    def replace(
+        self, rows: DataFrame, batch: int | None = None, partitions: PartitionFilter = _everything
     ) -> None:
-        """Put ``rows`` in place of the partitions whose value, as text, ``is_replaced``.
+        """Put ``rows``, which may be derived from the table itself, in place of its content.
 
-        The files of all other partitions stay as they are.
+        The files of other ``partitions`` stay as they are.
         """
+        self._commit(rows, batch, replaced=partitions)
 
-        def keep(folder: str) -> list[str]:
-            partitions = [folder] if "/" in folder else self._partitions_of(folder)
-            kept = [name for name in partitions if not is_replaced(name.rpartition("=")[2])]
-            return [folder] if kept == partitions else kept
+    def compact(self, at_folders: int = 2) -> None:
+        """Rewrite as one folder each partition that consists of ``at_folders`` or more."""
+        folders = Counter(map(_partition_of, self.folders()))
 
-        self._commit(rows, batch, keep)
+        def is_scattered(partition: str) -> bool:
+            return folders[partition] >= at_folders
 
-    def compact(self, at_folders: int = 2) -> None:
-        """Rewrite the table as one folder once it consists of ``at_folders`` or more."""
-        if len(self.folders()) >= at_folders:
-            self.replace(self.read())
+        if any(map(is_scattered, folders)):
+            self.replace(self.read(is_scattered), partitions=is_scattered)
 
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned commits, which the table's owner may remove between runs."""
-        in_use = {folder.partition("/")[0] for folder in self.folders()}
+        in_use = set(map(_commit_of, self.folders()))
         return [
             storage.join(self.location, entry.base_name)
             for entry in storage.children(self.location)
@@ -125,18 +137,11 @@ class Table:
     def _state(self) -> _State:
         return _State(**(storage.read_json(storage.join(self.location, _POINTER)) or {}))
 
-    def _partitions_of(self, folder: str) -> list[str]:
-        return [
-            f"{folder}/{entry.base_name}"
-            for entry in storage.children(storage.join(self.location, folder))
-            if entry.base_name.startswith(f"{self.partition_by}=")
-        ]
-
-    def _commit(self, rows: DataFrame, batch: int | None, keep: Callable[[str], list[str]]) -> None:
+    def _commit(self, rows: DataFrame, batch: int | None, replaced: PartitionFilter) -> None:
         if self.has_applied(batch):
             return
         before = self._state()
-        folders = [kept for folder in before.folders for kept in keep(folder)]
+        folders = [folder for folder in before.folders if not replaced(_partition_of(folder))]
         folders += self._write(rows, before.version + 1)
         if folders != before.folders or before.schema is None or batch is not None:
             if self._state() != before:
@@ -147,21 +152,27 @@ class Table:
         self._discard_own_folders(still_needed=[*before.folders, *folders])
 
     def _write(self, rows: DataFrame, version: int) -> list[str]:
-        """Write a new commit folder and return its name, unless there are no rows."""
-        folder = storage.OwnFolder(self.location, f"{_COMMIT}={version:08d}")
-        self._written.append(folder)
-        partitions = [self.partition_by] if self.partition_by else []
-        if partitions:
-            # Gives each partition few files, yet splits a large one among several tasks.
-            rows = rows.hint("rebalance", *partitions)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.partitionBy(*partitions).mode("append").parquet(folder.location)
-        return [folder.name] if written.get["rows"] else []
+        """Write a new commit, and return its folders that hold rows."""
+        commit = storage.OwnFolder(self.location, f"{_COMMIT}={version:08d}")
+        self._written.append(commit)
+        if self.partition_by is None:
+            written = Observation()
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            counted.write.mode("append").parquet(commit.location)
+            return [commit.name] if written.get["rows"] else []
+
+        # Rebalancing gives each partition few files, yet splits a large one among several tasks.
+        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer.mode("append").parquet(commit.location)
+        return [
+            f"{commit.name}/{entry.base_name}"
+            for entry in storage.children(commit.location)
+            if entry.base_name.startswith(f"{self.partition_by}=")
+        ]
 
     def _discard_own_folders(self, still_needed: list[str]) -> None:
         """Remove what this object wrote and neither the current nor the previous version uses."""
-        needed = {folder.partition("/")[0] for folder in still_needed}
+        needed = set(map(_commit_of, still_needed))
         for folder in self._written:
             if folder.name not in needed:
                 folder.discard()
@@ -175,7 +186,15 @@ def store(rows: DataFrame, location: str, partition_by: str | None = None) -> Da
     return table.read()
 
 
-def materialize_with_partitions(rows: DataFrame, column: str) -> tuple[DataFrame, set[str]]:
-    """Compute rows once, and tell which values of a date ``column`` they have, as text."""
-    rows, measured = materialize_measured(rows, values=F.collect_set(F.col(column).cast("string")))
-    return rows, set(measured["values"])
+class Partitions(frozenset[str]):
+    """Some partitions of a table. As a :data:`PartitionFilter`, it picks exactly those."""
+
+    def __call__(self, partition: str) -> bool:
+        return partition in self
+
+
+def materialize_with_partitions(rows: DataFrame, column: str) -> tuple[DataFrame, Partitions]:
+    """Compute rows once, and tell which partitions by a date ``column`` they belong to."""
+    values = F.collect_set(F.col(column).cast("string"))
+    rows, measured = materialize_measured(rows, values=values)
+    return rows, Partitions(measured["values"])

@@ -10,8 +10,9 @@ Data Analytics", SIGMOD 2019, describe this two-pass approach.)
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,13 +21,18 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ipcensus import settings, storage
 from ipcensus.functions import csv_text
+from ipcensus.sources.combiner import is_utf8
 from ipcensus.sources.tree import Listing
 
+# Takes the chunks that one task has read for one group, and gives the chunks to pass on.
+Combiner = Callable[[Iterable[dict]], Iterable[dict]]
+
 _BLOCKS_PER_TASK = 8
 _OPEN_COST_BYTES = 8 << 10
 _ARROW_BATCH_BYTES = 4 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
 _LINE_BREAK = re.compile(rb"[\r\n]")
+_FIRST_PLAIN_RECORD = re.compile(rb"(?:%b)?[ \t\r\n]*[^\r\n]*[\r\n]?" % csv_text.BYTE_ORDER_MARK)
 
 # Errors that belong to one file. Any other error fails the task, so that Spark tries it again.
 _UNREADABLE = (FileNotFoundError, PermissionError)
@@ -34,38 +40,52 @@ _UNREADABLE = (FileNotFoundError, PermissionError)
 _RANGE_COLUMNS = ("header_start", "header_end", "start", "end")
 
 
-def read_chunks(listing: Listing, numbered: bool = False) -> DataFrame:
+def read_chunks(
+    listing: Listing,
+    numbered: bool = False,
+    group_by: Sequence[str] = (),
+    combine: Combiner = iter,
+) -> DataFrame:
     """The content of the listed files. The listing's own columns are repeated on every chunk.
 
     ``file_bytes``
         The header and a run of whole records; null if the file cannot be opened.
+    ``is_first``
+        True for exactly one chunk of each file.
     ``fault``
         Why a large file is unusable as a whole. Such a file has a single, empty chunk.
     ``records_before``
-        The file's data records in earlier chunks. Counting them costs time, so the column is there
-        only if ``numbered`` is set.
+        The file's data records in earlier chunks. Counting them costs time, so it is null unless
+        ``numbered`` is set.
+
+    Each task passes its chunks through ``combine``, once for each value of ``group_by``.
     """
     block_bytes = settings.BLOCK_BYTES.of(listing.files.sparkSession)
     tasks = _task_count(listing, block_bytes)
     is_small = F.col("size_bytes") <= block_bytes
-    zero = F.lit(0).cast("long")
+    whole = dict.fromkeys(_RANGE_COLUMNS, F.lit(0).cast("long")) | {"end": F.col("size_bytes")}
 
-    ranges = listing.files.where(is_small).withColumns(
-        {
-            "header_start": zero,
-            "header_end": zero,
-            "start": zero,
-            "end": F.col("size_bytes"),
-            "fault": F.lit(None).cast("string"),
-            "records_before": zero,
-        }
-    )
+    ranges = _as_only_chunks(listing.files.where(is_small)).withColumns(whole)
     if listing.largest_bytes > block_bytes:
-        blocks = _inspect_blocks(listing.where(~is_small), block_bytes, tasks)
+        blocks = _inspect_blocks(listing.where(~is_small), block_bytes, tasks, numbered)
         ranges = ranges.unionByName(_record_ranges(_settle_quotes(blocks)).select(ranges.columns))
     if not numbered:
-        ranges = ranges.drop("records_before")
-    return _fetch(ranges, listing.root, tasks, _read_records).drop(*_RANGE_COLUMNS)
+        ranges = ranges.withColumn("records_before", F.lit(None).cast("long"))
+    chunks = _fetch(ranges, listing.root, tasks, _read_records, group_by, combine)
+    return chunks.drop(*_RANGE_COLUMNS)
+
+
+def as_chunks(files: DataFrame) -> DataFrame:
+    """Give whole files from any other reader the columns of chunks. Chunks stay as they are."""
+    if "is_first" in files.columns:
+        return files
+    return _as_only_chunks(files).withColumn("size_bytes", F.length("file_bytes").cast("long"))
+
+
+def _as_only_chunks(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "*", "true AS is_first", "CAST(NULL AS STRING) AS fault", "0L AS records_before"
+    )
 
 
 def _task_count(listing: Listing, block_bytes: int) -> int:
@@ -76,14 +96,15 @@ def _task_count(listing: Listing, block_bytes: int) -> int:
     return max(1, min(waves * cores, listing.file_count + listing.total_bytes // block_bytes))
 
 
-def _inspect_blocks(listing: Listing, block_bytes: int, tasks: int) -> DataFrame:
+def _inspect_blocks(listing: Listing, block_bytes: int, tasks: int, numbered: bool) -> DataFrame:
     """Summarize each block of whole lines twice: begun ``outside`` quotes and begun ``inside``."""
     offsets = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes))
-    blocks = listing.files.withColumn("offset", F.explode(offsets))
+    blocks = listing.files.withColumn("offset", F.explode(offsets)).selectExpr("*", "0L AS skipped")
     content, text = F.col("file_bytes"), F.col("text")
-    decoded = F.when(F.col("offset") == 0, csv_text.decode(content)).otherwise(content.cast("string"))
+    begins_file = F.col("offset") == 0
+    decoded = F.when(begins_file, csv_text.decode(content)).otherwise(content.cast("string"))
     summary = {
-        "length": F.coalesce(F.length(content), F.lit(0)),
+        "length": F.coalesce(F.length(content), F.lit(0)) + F.col("skipped"),
         "mark_length": F.length(content) - F.octet_length(text),
         "unfetched": content.isNull(),
         "bad_encoding": ~F.is_valid_utf8(text),
@@ -98,10 +119,21 @@ def _inspect_blocks(listing: Listing, block_bytes: int, tasks: int) -> DataFrame
     summary["inside_ends_quoted"] = ~has_quote | summary["inside_ends_quoted"]
     summary["inside_first_end"] = F.when(has_quote, summary["inside_first_end"])
 
-    fetched = _fetch(blocks, listing.root, tasks, partial(_read_lines, block_bytes))
+    read = partial(_read_lines, block_bytes)
+    fetched = _fetch(blocks, listing.root, tasks, read, combine=iter if numbered else _skip_plain)
     return fetched.withColumn("text", decoded).withColumns(summary).drop("file_bytes", "text")
 
 
+def _skip_plain(blocks: Iterable[dict]) -> Iterator[dict]:
+    """Of sound text without quotes, a summary needs only the first record and the length."""
+    for block in blocks:
+        text = block["file_bytes"]
+        if text and b'"' not in text and is_utf8(text):
+            first_record = _FIRST_PLAIN_RECORD.match(text)[0]
+            block |= {"file_bytes": first_record, "skipped": len(text) - len(first_record)}
+        yield block
+
+
 def _settle_quotes(blocks: DataFrame) -> DataFrame:
     """Add whether each block really ``begins_quoted`` and ``ends_quoted``.
 
@@ -159,6 +191,7 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
     return (
         placed.withColumn("start", block_start + first_boundary)
         .where(start.isNotNull())
+        .withColumn("is_first", F.row_number().over(in_order) == 1)
         .withColumns({name: F.when(is_sound, at).otherwise(0) for name, at in extent.items()})
     )
 
@@ -193,25 +226,46 @@ def _read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
 
 
 def _fetch(
-    rows: DataFrame, root: str, tasks: int, read: Callable[[pa.NativeFile, dict], bytes]
+    rows: DataFrame,
+    root: str,
+    tasks: int,
+    read: Callable[[pa.NativeFile, dict], bytes],
+    group_by: Sequence[str] = (),
+    combine: Combiner = iter,
 ) -> DataFrame:
     """Add ``file_bytes``: what ``read`` takes from the file that each row names."""
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         system, base = storage.locate(root)
-        for batch in batches:
-            contents, held = [], 0
-            for done, row in enumerate(batch.to_pylist(), start=1):
-                try:
-                    with system.open_input_file(storage.join(base, row["file_path"])) as file:
-                        contents.append(read(file, row))
-                    held += len(contents[-1])
-                except _UNREADABLE:
-                    contents.append(None)
-                if held >= _ARROW_BATCH_BYTES or done == batch.num_rows:
-                    fetched = batch.slice(done - len(contents), len(contents))
-                    yield fetched.append_column("file_bytes", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    schema = StructType([*rows.schema.fields, StructField("file_bytes", BinaryType())])
-    return (rows.repartition(tasks) if tasks > 1 else rows).mapInArrow(fetch, schema)
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            try:
+                with system.open_input_file(storage.join(base, row["file_path"])) as file:
+                    row["file_bytes"] = read(file, row)
+            except _UNREADABLE:
+                row["file_bytes"] = None
+            yield row
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            chunks = with_bytes(chain([first], batches))
+            groups = groupby(chunks, lambda chunk: [chunk[name] for name in group_by])
+            combined = chain.from_iterable(combine(group) for _, group in groups)
+            yield from _batched(combined, first.schema.append(pa.field("file_bytes", pa.binary())))
+
+    if tasks > 1:
+        rows = rows.repartition(tasks)
+    if group_by:
+        rows = rows.sortWithinPartitions(*group_by)
+    schema = StructType([*rows.schema, StructField("file_bytes", BinaryType())])
+    return rows.mapInArrow(fetch, schema)
+
+
+def _batched(chunks: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, held_bytes = [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        held_bytes += len(chunk["file_path"]) + len(chunk["file_bytes"] or b"")
+        if held_bytes >= _ARROW_BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, held_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)

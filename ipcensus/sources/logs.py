@@ -5,25 +5,54 @@ folder tree, or the caller's own reader. Each row is judged and split where it l
 every file's own header takes neither a join nor a second pass.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipcensus.functions import csv_text, names
-from ipcensus.sources.chunks import read_chunks
+from ipcensus.sources.chunks import as_chunks, read_chunks
+from ipcensus.sources.combiner import distinct_column
 from ipcensus.sources.feed import from_logs
-from ipcensus.sources.tree import list_tree
+from ipcensus.sources.tree import Listing, list_tree
 
 USABLE = "usable"
 
 # Header titles of the columns that sensors export; the rate has two spellings.
-ADDRESS_TITLES = ("Source IP",)
-COUNT_TITLES = ("Count",)
+ADDRESS_TITLE = "Source IP"
+COUNT_TITLE = "Count"
 RATE_TITLES = ("Events per Second", "Events / Second")
 
+# The columns that come from a record itself and not from its file.
+RECORD_VALUES = ("record", "source_ip", "event_count", "events_per_second")
+
+
+def list_logs(spark: SparkSession, root: str) -> Listing:
+    """The files below ``root`` that are named like logs."""
+    return list_tree(spark, root).where(names.is_log("file_path"))
+
+
+def read_tree(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
+    """The chunks of all files below ``root``. Only logs are read; other files have no bytes."""
+    listing, is_log = list_tree(spark, root), names.is_log("file_path")
+    others = listing.files.where(~is_log).withColumn("is_first", F.lit(True))
+    chunks = read_chunks(listing.where(is_log), numbered)
+    return chunks.unionByName(others, allowMissingColumns=True)
 
-def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The content of all files below ``root`` that are named like logs."""
-    return read_chunks(list_tree(spark, root).where(names.is_log("file_path")))
+
+def read_addresses(listing: Listing, group_by: Sequence[str] = ()) -> DataFrame:
+    """Read logs for callers that need only the unusable files and the distinct addresses.
+
+    Usable files that agree in their environment and in ``group_by`` may come merged, and without
+    their other columns and repeats. That is many times faster than reading every record.
+    """
+    keys = ["environment", *group_by]
+    return read_chunks(
+        listing.with_files(from_logs(listing.files).select("file_path", "size_bytes", *keys)),
+        group_by=keys,
+        combine=partial(distinct_column, ADDRESS_TITLE),
+    )
 
 
 def inspect_content(files: DataFrame) -> DataFrame:
@@ -48,14 +77,15 @@ def inspect_content(files: DataFrame) -> DataFrame:
     )
     has_column = F.col("ip_position").isNotNull()
     return (
-        files.withColumn("text", csv_text.decode(F.col("file_bytes")))
+        as_chunks(files)
+        .withColumn("text", csv_text.decode(F.col("file_bytes")))
         .withColumn("first_record", csv_text.first_record(text))
-        .withColumn("fault", F.coalesce(fault, own_fault) if "fault" in files.columns else own_fault)
+        .withColumn("fault", F.coalesce(fault, own_fault))
         .withColumn("header", F.when(fault.isNull(), csv_text.fields(F.col("first_record"))))
         .withColumns(
             {
-                "ip_position": csv_text.position_of(header, ADDRESS_TITLES),
-                "count_position": csv_text.position_of(header, COUNT_TITLES),
+                "ip_position": csv_text.position_of(header, [ADDRESS_TITLE]),
+                "count_position": csv_text.position_of(header, [COUNT_TITLE]),
                 "rate_position": csv_text.position_of(header, RATE_TITLES),
             }
         )
@@ -85,11 +115,11 @@ def data_records(inspected: DataFrame) -> DataFrame:
     ``record`` is the unsplit text. ``source_ip``, ``event_count`` and ``events_per_second`` are
     bound by header position and null where empty, missing or, for the numbers, malformed.
     """
-    before = F.col("records_before") if "records_before" in inspected.columns else F.lit(0)
+    records = csv_text.records(F.col("text"))
     return _with_values(
-        inspected.select("*", F.posexplode(csv_text.records(F.col("text"))).alias("place", "record"))
+        inspected.select("*", F.posexplode(records).alias("place", "record"))
         .where(F.col("place") > 0)
-        .withColumn("record_no", F.col("place").cast("long") + before)
+        .withColumn("record_no", F.col("records_before") + F.col("place"))
         .drop("place", "records_before")
     )
 

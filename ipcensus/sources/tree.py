@@ -6,7 +6,7 @@ files, and it stays a DataFrame, so no single process holds the names of all fil
 
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 from ipcensus import settings, storage
 from ipcensus.errors import InputFolderMissing
 from ipcensus.tasks import for_each_row
-from ipcensus.workspace import materialize_measured, small_frame
+from ipcensus.workspace import materialize_measured
+
+LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
 # A null size marks a folder that is still to be listed.
-_ENTRIES = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64())])
-LISTING_SCHEMA = "file_path string, size_bytes bigint"
+_ENTRY = pa.struct(
+    {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
+_ENTRIES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
 class Listing:
-    """Files below ``root``: their relative ``file_path``, ``size_bytes`` and any further columns.
+    """Files below ``root``, with at least their relative ``file_path`` and their ``size_bytes``.
 
     The three numbers are upper bounds that size the job which reads the files.
     """
@@ -53,11 +57,17 @@ def listing_of(root: str, files: DataFrame) -> Listing:
     return Listing(storage.qualify(root), files, **sizes)
 
 
-def list_file(spark: SparkSession, location: str) -> Listing:
-    """The listing of a single file."""
-    size = storage.file_size(location)
-    files = small_frame(spark, [(location.rpartition("/")[2], size)], LISTING_SCHEMA)
-    return Listing(storage.parent(location), files, 1, size, size)
+def list_entries(spark: SparkSession, folder: str, entries: Sequence[fs.FileInfo]) -> Listing:
+    """The listing of a few files that have been looked up already, such as one job's parts."""
+    files = _entry_batch([_file_entry(entry.base_name, entry) for entry in entries])
+    sizes = [entry.size for entry in entries]
+    return Listing(
+        storage.qualify(folder),
+        spark.createDataFrame(pa.table(files)),
+        file_count=len(sizes),
+        total_bytes=sum(sizes),
+        largest_bytes=max(sizes, default=0),
+    )
 
 
 def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> Listing:
@@ -65,7 +75,7 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> Listing
 
     A task walks a bounded number of folders and returns those it has not reached, which the next
     pass shares out anew. A subtree that holds most of the files is thus listed by many tasks.
-    Each pass is checkpointed, so that retried tasks of later jobs see the same files.
+    Each pass is stored, so that retried tasks of later jobs see the same files.
     """
     if not storage.is_folder(root):
         raise InputFolderMissing(f"the input folder {root} does not exist")
@@ -114,21 +124,32 @@ def _walk(
     system, base = storage.locate(root)
     prefix = storage.join(base, "")
     waiting = deque(folder for batch in batches for folder in batch["file_path"].to_pylist())
-    paths, sizes = [], []
+    files = []
     while waiting and budget:
         budget -= 1
         selector = fs.FileSelector(prefix + waiting.popleft(), allow_not_found=True)
         for entry in system.get_file_info(selector):
             if entry.is_file:
-                paths.append(entry.path.removeprefix(prefix))
-                sizes.append(entry.size)
-            elif recursive and entry.type == fs.FileType.Directory:
-                if not (storage.is_mounted(system) and os.path.islink(entry.path)):
-                    waiting.append(entry.path.removeprefix(prefix))
-        if len(paths) >= 10_000:
-            yield pa.record_batch([paths, sizes], schema=_ENTRIES)
-            paths, sizes = [], []
-    yield pa.record_batch([[*paths, *waiting], sizes + [None] * len(waiting)], schema=_ENTRIES)
+                files.append(_file_entry(entry.path.removeprefix(prefix), entry))
+            elif recursive and _is_real_folder(system, entry):
+                waiting.append(entry.path.removeprefix(prefix))
+            if len(files) == _ENTRIES_PER_BATCH:
+                yield _entry_batch(files)
+                files = []
+    yield _entry_batch(files + [(folder, None, None) for folder in waiting])
+
+
+def _is_real_folder(system: fs.FileSystem, entry: fs.FileInfo) -> bool:
+    is_link = storage.is_mounted(system) and os.path.islink(entry.path)
+    return entry.type == fs.FileType.Directory and not is_link
+
+
+def _file_entry(file_path: str, entry: fs.FileInfo) -> tuple:
+    return file_path, entry.size, entry.mtime_ns // 1000
+
+
+def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
 
 
 def restore_tree(files: DataFrame, root: str) -> str:

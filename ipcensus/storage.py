@@ -63,12 +63,12 @@ def describe(location: str) -> fs.FileInfo:
     return system.get_file_info(path)
 
 
-def file_size(location: str) -> int:
-    """The length of a file in bytes."""
+def describe_file(location: str) -> fs.FileInfo:
+    """Like :func:`describe`, for a location that must hold a file."""
     entry = describe(location)
     if not entry.is_file:
         raise FileNotFoundError(location)
-    return entry.size
+    return entry
 
 
 def exists(location: str) -> bool:

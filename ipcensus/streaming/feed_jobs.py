@@ -7,20 +7,22 @@ micro-batch touches only the weeks that its rows can affect.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ipcensus import storage
 from ipcensus.functions import addresses, dates, names
 from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA, TRAFFIC_TOTALS
-from ipcensus.sinks.table import Table, materialize_with_partitions
+from ipcensus.sinks.table import Partitions, Table, materialize_with_partitions
 from ipcensus.sources import feed
 from ipcensus.sources.tables import SCHEMAS
 from ipcensus.streaming import runner
 from ipcensus.tasks import run_through
+from ipcensus.workspace import materialize
 
 
 class FeedJob(ABC):
@@ -33,8 +35,7 @@ class FeedJob(ABC):
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of records. Without an ``interval``, stop once caught up."""
         changes = self._aggregate(feed.sightings(records))
-        writer = changes.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-        return runner.start(self.spark, writer, self._path("progress"), interval)
+        return runner.start(changes, self.apply_batch, self._path("progress"), interval)
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -50,8 +51,8 @@ class FeedJob(ABC):
     def _path(self, name: str) -> str:
         return storage.join(self.state_dir, name)
 
-    def _weekly_table(self, name: str, schema: str) -> Table:
-        return Table(self.spark, self._path(name), f"{schema}, week date", partition_by="week")
+    def _weekly_table(self, name: str, schema: str, key: Sequence[str] = ()) -> Table:
+        return Table(self.spark, self._path(name), f"{schema}, week date", "week", key)
 
 
 class DistinctPairs(FeedJob):
@@ -81,17 +82,25 @@ class DistinctPairs(FeedJob):
 
 
 class UnknownAddresses(FeedJob):
-    """Keeps a running alert for each address that is not among the ``known`` ones."""
+    """Keeps a running alert for each address that is not among the ``known`` ones.
+
+    Those are condensed and stored once, so that micro-batches do not read all publications again.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str, known: DataFrame) -> None:
         super().__init__(spark, state_dir)
-        self.known = known.select("source_ip").distinct()
-        schema = "source_ip string, first_landed timestamp, first_environment string, records bigint"
-        self.alerts = Table(spark, self._path("alerts"), schema, key=["source_ip"])
+        self.known = materialize(known.select("source_ip").distinct())
+        self.alerts = Table(
+            spark,
+            self._path("alerts"),
+            "source_ip string, first_landed timestamp, first_environment string, records bigint",
+            key=["source_ip"],
+        )
 
     def _aggregate(self, sightings: DataFrame) -> DataFrame:
         return sightings.groupBy("source_ip").agg(
-            F.min(F.struct("landed_at", "environment")).alias("first"), F.count("*").alias("records")
+            F.min(F.struct("landed_at", "environment")).alias("first"),
+            F.count("*").alias("records"),
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -138,24 +147,29 @@ class DailyTotals(FeedJob):
         on_time = rows.where(~is_late).select(*feed.RECORD_IDENTITY)
         fresh, _ = _first_arrivals(self.counted, on_time, batch)
 
-        day = {"environment": names.environment("file_path"), "log_date": dates.utc_date("written_at")}
-        counted = fresh.withColumns(day).groupBy(*day).agg(
-            *[measure.from_records() for measure in TRAFFIC_TOTALS], F.lit(0).alias("late_rows")
-        )
-        late = self.late.read().where(F.col("batch") == batch).withColumns(day).groupBy(*day).agg(
-            F.lit(0).alias("records"), F.count("*").alias("late_rows")
-        )
-        merges = [measure.from_partials() for measure in TRAFFIC_TOTALS]
+        counted = self._per_day(fresh).agg(*[measure.from_records() for measure in TRAFFIC_TOTALS])
+        late = self._per_day(self.late.read().where(F.col("batch") == batch)).count()
         totals = (
             self.totals.read()
-            .unionByName(counted)
-            .unionByName(late, allowMissingColumns=True)
-            .groupBy(*day)
-            .agg(*merges, F.sum("late_rows").alias("late_rows"))
+            .unionByName(counted, allowMissingColumns=True)
+            .unionByName(late.withColumnRenamed("count", "late_rows"), allowMissingColumns=True)
+            .groupBy("environment", "log_date")
+            .agg(
+                *[measure.from_partials() for measure in TRAFFIC_TOTALS],
+                F.sum("late_rows").alias("late_rows"),
+            )
+            .fillna(0, ["records", "late_rows"])
         )
         self.totals.replace(totals, batch)
         self.late.compact(runner.COMPACT_AT_FOLDERS)
 
+    @staticmethod
+    def _per_day(records: DataFrame) -> GroupedData:
+        return records.groupBy(
+            names.environment("file_path").alias("environment"),
+            dates.utc_date("written_at").alias("log_date"),
+        )
+
     def result(self) -> DataFrame:
         return self.totals.read()
 
@@ -185,23 +199,28 @@ class PresenceSessions(FeedJob):
         reach = datetime.fromisoformat(min(weeks)) - self.gap
         first_week = (reach - timedelta(days=reach.weekday())).date()
 
+        def is_reachable(week: str) -> bool:
+            return week >= first_week.isoformat()
+
         # Sightings within one gap's length are one session, which leaves a gateway few rows.
-        slot = F.unix_micros("written_at") - F.pmod(F.unix_micros("written_at"), dates.micros(self.gap))
+        instant = F.unix_micros("written_at")
+        slot = instant - F.pmod(instant, dates.micros(self.gap))
         pieces = fresh.groupBy(*PAIR, slot.alias("slot")).agg(
             F.min("written_at").alias("session_start"),
             F.max("written_at").alias("session_end"),
             F.count("*").alias("sightings"),
         )
-        reachable = self.sessions.read().where(F.col("week") >= first_week)
-        merged = self._merged(pieces.drop("slot").unionByName(reachable.drop("week")))
-        self.sessions.replace_partitions(merged, lambda week: week >= first_week.isoformat(), batch)
+        stored = self.sessions.read(is_reachable)
+        merged = self._merged(pieces.drop("slot").unionByName(stored.drop("week")))
+        self.sessions.replace(merged, batch, is_reachable)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(PAIR).orderBy("session_start")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        begins_session = F.col("pause") > dates.micros(self.gap)
         return (
             pieces.withColumn("pause", dates.micros_between(reached, "session_start"))
-            .withColumn("session", F.count_if(F.col("pause") > dates.micros(self.gap)).over(in_order))
+            .withColumn("session", F.count_if(begins_session).over(in_order))
             .groupBy(*PAIR, "session")
             .agg(
                 F.min("session_start").alias("session_start"),
@@ -220,40 +239,46 @@ class SpreadAlerts(FeedJob):
     """Alerts for addresses seen in ``spread`` or more environments on one day.
 
     ``alert_at`` is when that many were reached in event time, so a late row may move it earlier.
+    A micro-batch writes only its own arrivals and the alerts of the addresses and days among them.
     """
 
+    _DAY = ("source_ip", "log_date")
+
     def __init__(self, spark: SparkSession, state_dir: str, spread: int = 3) -> None:
         super().__init__(spark, state_dir)
         self.spread = spread
-        self.arrivals = self._weekly_table("arrivals", f"{PAIR_SCHEMA}, written_at timestamp")
+        self.arrivals = self._weekly_table(
+            "arrivals", f"{PAIR_SCHEMA}, log_date date, written_at timestamp"
+        )
         self.alerts = self._weekly_table(
-            "alerts", "source_ip string, log_date date, environments bigint, alert_at timestamp"
+            "alerts",
+            "source_ip string, log_date date, environments bigint, alert_at timestamp",
+            key=self._DAY,
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        landed, weeks = materialize_with_partitions(self._earliest_per_day(rows), "week")
-        arrivals = self._earliest_per_day(self.arrivals.read_partitions(weeks).unionByName(landed))
-        self.arrivals.replace_partitions(arrivals, lambda week: week in weeks, batch)
-
-        by_time = Window.partitionBy("source_ip", "log_date").orderBy("written_at")
+        dated = rows.withColumn("log_date", dates.utc_date("written_at"))
+        landed = self._earliest(dated).select("*", _event_week())
+        landed, weeks = materialize_with_partitions(landed, "week")
+        self.arrivals.append(landed, batch)
+
+        touched = landed.select(*self._DAY).distinct()
+        arrivals = self._earliest(self.arrivals.read(weeks).join(touched, [*self._DAY], "semi"))
+        by_time = Window.partitionBy(*self._DAY).orderBy("written_at")
         alerts = (
-            self.arrivals.read_partitions(weeks)
-            .withColumn("log_date", dates.utc_date("written_at"))
-            .withColumn("reached", F.row_number().over(by_time))
+            arrivals.withColumn("reached", F.row_number().over(by_time).cast("long"))
             .where(F.col("reached") >= self.spread)
-            .groupBy("source_ip", "log_date")
-            .agg(F.max("reached").cast("long").alias("environments"), F.min("written_at").alias("alert_at"))
+            .groupBy(*self._DAY)
+            .agg(F.max("reached").alias("environments"), F.min("written_at").alias("alert_at"))
             .withColumn("week", dates.utc_week("alert_at"))
         )
-        self.alerts.replace_partitions(alerts, lambda week: week in weeks, batch)
+        self.alerts.append(alerts, batch)
+        for table in (self.arrivals, self.alerts):
+            table.compact(runner.COMPACT_AT_FOLDERS)
 
     @staticmethod
-    def _earliest_per_day(sightings: DataFrame) -> DataFrame:
-        return (
-            sightings.groupBy(*PAIR, dates.utc_date("written_at"))
-            .agg(F.min("written_at").alias("written_at"))
-            .select(*PAIR, "written_at", _event_week())
-        )
+    def _earliest(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*PAIR, "log_date").agg(F.min("written_at").alias("written_at"))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("week")
@@ -268,7 +293,7 @@ def _in_batch(rows: DataFrame, batch: int) -> DataFrame:
 
 
 def _append_changes(table: Table, changes: DataFrame, aggregated: DataFrame, batch: int) -> None:
-    """Append what a streaming aggregation has changed. A replay only brings its state up to date."""
+    """Append what a streaming aggregation has changed. A replay only updates its state."""
     if table.has_applied(batch):
         run_through(aggregated)
     else:
@@ -276,15 +301,15 @@ def _append_changes(table: Table, changes: DataFrame, aggregated: DataFrame, bat
         table.compact(runner.COMPACT_AT_FOLDERS)
 
 
-def _first_arrivals(ledger: Table, rows: DataFrame, batch: int) -> tuple[DataFrame, set[str]]:
+def _first_arrivals(ledger: Table, rows: DataFrame, batch: int) -> tuple[DataFrame, Partitions]:
     """The distinct rows that no earlier micro-batch brought, and the event weeks of all rows.
 
     They are entered into the ledger under the batch's number and read back from there, so a replay
     finds the same rows.
     """
     rows, weeks = materialize_with_partitions(rows.distinct().select("*", _event_week()), "week")
-    known = ledger.read_partitions(weeks)
+    known = ledger.read(weeks)
     same = [rows[name].eqNullSafe(known[name]) for name in rows.columns]
     ledger.append(_in_batch(rows.join(known, same, "left_anti"), batch), batch)
     ledger.compact(runner.COMPACT_AT_FOLDERS)
-    return ledger.read_partitions(weeks).where(F.col("batch") == batch), weeks
+    return ledger.read(weeks).where(F.col("batch") == batch), weeks

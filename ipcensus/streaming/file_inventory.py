@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ipcensus import storage
-from ipcensus.functions import names
-from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA, reduce_files
-from ipcensus.plans.publish import Publication, publish_pairs
+from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA, reduce_listing
+from ipcensus.plans.publish import Publication, publish_absence, publish_pairs, warn_about_ignored
 from ipcensus.sinks.table import Table
-from ipcensus.sources.chunks import read_chunks
-from ipcensus.sources.tree import LISTING_SCHEMA, list_tree, listing_of
+from ipcensus.sources.logs import list_logs
+from ipcensus.sources.tree import LISTING_SCHEMA, listing_of
 from ipcensus.streaming import runner
 
+FILES_PER_BATCH = 1_000_000
+
 
 class FileInventory:
     """The inventory of the logs below ``input_dir``, with all its state in ``state_dir``."""
@@ -31,12 +32,11 @@ class FileInventory:
         )
         self._notices = storage.make_folder(storage.join(self.state_dir, "notices"))
 
-    def announce_new_files(self, files_per_batch: int = 1_000_000) -> None:
+    def announce_new_files(self, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Look for logs that have no notice yet. Each notice becomes one micro-batch."""
-        found = list_tree(self.spark, self.input_dir).files.where(names.is_log("file_path"))
-        announced = self.spark.read.schema(LISTING_SCHEMA).parquet(self._notices)
+        found = list_logs(self.spark, self.input_dir).files
         (
-            found.join(announced, "file_path", "left_anti")
+            found.join(self._announced(), "file_path", "left_anti")
             .hint("rebalance")
             .write.option("maxRecordsPerFile", files_per_batch)
             .mode("append")
@@ -46,10 +46,10 @@ class FileInventory:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Read the announced files and append the pairs that are not stored yet."""
         reader = self.spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", 1)
-        writer = reader.parquet(self._notices).writeStream.foreachBatch(self.apply_batch)
-        return runner.start(self.spark, writer, storage.join(self.state_dir, "progress"), interval)
+        progress_dir = storage.join(self.state_dir, "progress")
+        return runner.start(reader.parquet(self._notices), self.apply_batch, progress_dir, interval)
 
-    def catch_up(self, files_per_batch: int = 1_000_000) -> None:
+    def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Take in everything that has landed since the last run, then stop."""
         self.announce_new_files(files_per_batch)
         self.start().awaitTermination()
@@ -58,13 +58,22 @@ class FileInventory:
         """Take in the files of one micro-batch."""
         if self.pairs.has_applied(batch):
             return
-        reduction = reduce_files(read_chunks(listing_of(self.input_dir, notices)))
+        reduction = reduce_listing(listing_of(self.input_dir, notices))
         if reduction.ignored_files:
+            warn_about_ignored(reduction)
             self.ignored.append(reduction.ignored, batch)
         self.pairs.append(reduction.pairs.join(self.pairs.read(), PAIR, "left_anti"), batch)
         for table in (self.pairs, self.ignored):
             table.compact(runner.COMPACT_AT_FOLDERS)
 
-    def publish(self, output_dir: str) -> Publication:
-        """Publish the stored pairs as one sorted file."""
-        return publish_pairs(self.pairs.read(), output_dir, set_aside=self.ignored.read())
+    def publish(
+        self, output_dir: str, remove: storage.Remover = storage.report_obsolete
+    ) -> Publication:
+        """Publish the stored pairs as one sorted file, with the outcome of a single batch run."""
+        pairs, ignored = self.pairs.read(), self.ignored.read()
+        if pairs.isEmpty() and self._announced().join(ignored, "file_path", "left_anti").isEmpty():
+            return publish_absence(pairs, output_dir, remove, ignored)
+        return publish_pairs(pairs, output_dir, set_aside=ignored)
+
+    def _announced(self) -> DataFrame:
+        return self.spark.read.schema(LISTING_SCHEMA).parquet(self._notices)

@@ -6,9 +6,10 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ipcensus.sources.tables import SCHEMAS
+from ipcensus.workspace import short_lived_results
 
 # Without a watermark the state only grows, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -18,7 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A table that a stream appends to is compacted when it has this many folders.
+# A table or partition that a stream appends to is compacted when it has this many folders.
 COMPACT_AT_FOLDERS = 200
 
 
@@ -31,11 +32,23 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, progress_dir: str, interval: str | None = None
+    changes: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    progress_dir: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume a query. Without an ``interval`` it stops once it has caught up."""
+    """Start or resume a query that hands the changed rows of each micro-batch to ``apply_batch``.
+
+    Without an ``interval`` it stops once it has caught up.
+    """
+
+    def apply_and_tidy_up(rows: DataFrame, batch: int) -> None:
+        with short_lived_results():
+            apply_batch(rows, batch)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    with _defaults(spark, _STATE_SETTINGS):
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy_up)
+    with _defaults(changes.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
@@ -53,7 +66,7 @@ def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
 
 
 def deliveries(rows: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
-    """Split rows by their ``arrival`` time into at most ``count`` deliveries of about equal size."""
+    """Split rows by their ``arrival`` time into up to ``count`` deliveries of similar size."""
     instant = F.unix_micros(arrival)
     shares = [place / count for place in range(1, count)]
     cuts = rows.agg(F.percentile_approx(instant, shares, 100)).first()[0] or []
@@ -69,7 +82,7 @@ def replay_feed(
 ) -> None:
     """Backfill a streaming job from stored records, in the order in which they landed.
 
-    After each delivery to ``inbox`` the job is started from its saved progress, catches up and stops.
+    After each delivery to ``inbox`` the job resumes from its saved progress, catches up and stops.
     """
     for delivery in deliveries(records, "landed_at", batches):
         delivery.write.mode("append").parquet(inbox)

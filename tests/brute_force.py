@@ -48,10 +48,14 @@ def read_log(content: bytes) -> tuple[str, list[str | None]]:
 
 
 def similar_pairs(sets: Mapping[str, set], jaccard: Fraction, least: int) -> list[tuple]:
-    """Every two similar sets by name, with the size of their intersection and their Jaccard index."""
+    """Every two similar sets by name, with their shared members and their Jaccard index."""
     large = sorted(name for name, members in sets.items() if len(members) >= least)
-    sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)]
-    return [(a, b, shared, shared / union) for a, b, shared, union in sizes if shared >= jaccard * union]
+    found = []
+    for a, b in combinations(large, 2):
+        shared, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if shared >= jaccard * union:
+            found.append((a, b, shared, shared / union))
+    return found
 
 
 def walk(links: Iterable[tuple], order: Iterable[Hashable]) -> dict[Hashable, tuple[Hashable, int]]:

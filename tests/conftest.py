@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Far from UTC, so that any use of the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

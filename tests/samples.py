@@ -46,7 +46,8 @@ ODD_CONTENTS = [
     b'\n \n"Note, long",Count,Source IP,Source IP\n"a\n\nb",1,10.9.0.5,10.9.0.6\nx\n,,,,\n',
     b'"Source "IP,Events / Second,Events per Second\n"10.9."0.7,1,2\n""\n10.9.0.8,1e3\n',
     b'Note,Source IP\n19" rack,10.9.0.9\n"spool\\",10.9.0.10\n "x,10.9.0.11\n',
-    b"Source IP,Count\n10.9.0.12,999999999999999999\n10.9.0.13,1000000000000000000\nSource IP,Count\n",
+    b"Source IP,Count\n10.9.0.12,999999999999999999\n10.9.0.13,1000000000000000000\n"
+    + b"Source IP,Count\n",
     b'Source IP,Note\n10.9.0.14,"cut off\n10.9.0.15,\n',
     b'Source IP,Note\n10.9.0.16,"ends with two""',
     b"Source IP,Note\n10.9.0.17,caf\xe9\n",
@@ -64,6 +65,12 @@ ODD_CONTENTS = [
     b'""\n',
 ]
 
+ODD_BLOCKS = [
+    None, "", "10.0.0.0", "10.0.0.0/33", "10.0.0.0/08", "010.0.0.0/8", " 10.0.0.0/8",
+    "10.0.0.0/8\n", "10.0.0.256/24", "0.0.0.0/0", "10.9.9.9/8", "10.0.0.0/8", "10.0.1.7/29",
+    "10.0.0.1/32", "10.0.0.0/23", "172.16.0.0/12", "255.255.255.255/31",
+]
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -147,13 +154,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "published_rows": _odd_publications(chance, hosts),
         "address_blocks": [
             (number, cidr, chance.choice([None, "blue", "red"]), chance.choice([None, "West Live"]))
-            for number, cidr in enumerate(
-                [
-                    None, "", "10.0.0.0", "10.0.0.0/33", "10.0.0.0/08", "010.0.0.0/8", " 10.0.0.0/8",
-                    "10.0.0.0/8\n", "10.0.0.256/24", "0.0.0.0/0", "10.9.9.9/8", "10.0.0.0/8",
-                    "10.0.1.7/29", "10.0.0.1/32", "10.0.0.0/23", "172.16.0.0/12", "255.255.255.255/31",
-                ]
-            )
+            for number, cidr in enumerate(ODD_BLOCKS)
         ],
     }
 
@@ -183,7 +184,9 @@ def _odd_records(chance: random.Random, hosts: list[str]) -> list[tuple]:
             version = [(one, chance.choice(counts), chance.choice(counts)) for one in listed]
             for delay in chance.sample([-0.5, 0, 1, 3, 9], chance.choice([1, 1, 2])):
                 landed = written + timedelta(days=delay) + chance.choice(nudges)
-                rows += [(path, place, *row, written, landed) for place, row in enumerate(version, 1)]
+                rows += [
+                    (path, place, *row, written, landed) for place, row in enumerate(version, 1)
+                ]
     for copy, first in enumerate([0, 0, 2, 4, 6, 6]):
         listed = enumerate([None, *hosts[first : first + 24]], 1)
         rows += [record(f"copy-{copy}", one, at(copy % 3), number=place) for place, one in listed]
@@ -191,12 +194,13 @@ def _odd_records(chance: random.Random, hosts: list[str]) -> list[tuple]:
 
 
 def _odd_publications(chance: random.Random, hosts: list[str]) -> list[tuple]:
+    environments = [None, "West Live", "WEST LIVE"]
     rows = [(1, at(-3), 1, None, None), (4, at(-30), 1, "10.0.0.1", "West Live")]
     for site in (1, 2, 3):
         for week in chance.sample(range(1, 8), 5):
             listed = chance.choices(hosts[:6], k=8) + chance.choices(ODD_ADDRESSES, k=8)
             rows += [
-                (site, at(-7 * week), 3 * place, one, chance.choice([None, "West Live", "WEST LIVE"]))
+                (site, at(-7 * week), 3 * place, one, chance.choice(environments))
                 for place, one in enumerate(listed, 1)
             ]
     return rows

@@ -50,6 +50,20 @@ def test_updates_add_to_the_publication(tmp_path, folder):
     assert (tmp_path / "Combined.csv").read_text() == RESULT + "10.0.0.2,East Live\n"
 
 
+def test_each_site_of_a_tree_is_published(tmp_path, folder):
+    write_files(tmp_path, {"north/West Live.csv": log_file("10.0.0.1"), "south/notes.txt": b""})
+    assert main(["sites", folder, folder]) == 0
+    published = {path.parent.name: path.read_text() for path in tmp_path.glob("*/Combined.csv")}
+    assert published == {"site=": RESULT, "site=north": RESULT}
+
+
+@pytest.mark.parametrize("report, finding", [("gaps", "East Lab"), ("files", "no_column")])
+def test_reports_on_a_tree_are_shown(tmp_path, folder, capsys, report, finding):
+    write_files(tmp_path, {"East Lab 3.csv": b"Count\n1\n"})
+    assert main(["report", report, folder]) == 0
+    assert finding in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_run(spark, tmp_path, odd_dir, capsys):
     assert main(["queries"]) == 0
     assert "top_talkers: The ten addresses" in capsys.readouterr().out

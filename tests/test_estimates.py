@@ -35,7 +35,8 @@ def folder(request) -> str:
 
 def test_address_counts(spark, folder):
     cube = "count(DISTINCT source_ip) FROM sightings GROUP BY CUBE (environment, week_start)"
-    exact = {row[:2]: row[2] for row in from_feed(f"SELECT environment, week_start, {cube}", folder)}
+    counted = from_feed(f"SELECT environment, week_start, {cube}", folder)
+    exact = {row[:2]: row[2] for row in counted}
     estimated = {row[:2]: row[2] for row in rows_of(estimates.approx_address_counts(spark, folder))}
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[group] - count) <= 0.05 * count + 2 for group, count in exact.items())
@@ -55,7 +56,8 @@ def test_traffic_quantiles(spark, folder):
         (environment, measure): sorted(found)
         for measure in ("event_count", "events_per_second")
         for environment, found in from_feed(
-            f"SELECT environment, list({measure}) FROM sightings WHERE {measure} NOTNULL GROUP BY 1",
+            f"""SELECT environment, list({measure}) FROM sightings
+                WHERE {measure} NOTNULL GROUP BY 1""",
             folder,
         )
     }
@@ -71,9 +73,10 @@ def test_traffic_quantiles(spark, folder):
 
 def test_frequent_addresses(spark, folder):
     counts = "count(*), (sum(count(*)) OVER (PARTITION BY environment))::BIGINT"
-    rows = from_feed(f"SELECT environment, source_ip, {counts} FROM sightings GROUP BY 1, 2", folder)
-    exact = {row[:2]: row[2:] for row in rows}
-    reported = {row[:2]: row[2:] for row in rows_of(estimates.approx_frequent_addresses(spark, folder))}
+    statement = f"SELECT environment, source_ip, {counts} FROM sightings GROUP BY 1, 2"
+    exact = {row[:2]: row[2:] for row in from_feed(statement, folder)}
+    result = estimates.approx_frequent_addresses(spark, folder)
+    reported = {row[:2]: row[2:] for row in rows_of(result)}
     assert {key for key, (count, total) in exact.items() if count * 100 >= total} <= reported.keys()
     for key, (estimate, total) in reported.items():
         count = exact[key][0]
@@ -81,8 +84,11 @@ def test_frequent_addresses(spark, folder):
 
 
 def test_known_pairs_are_never_denied(spark, folder):
-    listed = "EXISTS (FROM published_rows p WHERE p.source_ip = s.source_ip AND p.environment = s.environment)"
-    exact = in_order(from_feed(f"SELECT DISTINCT source_ip, environment, {listed} FROM sightings s", folder))
+    statement = """
+        SELECT DISTINCT source_ip, environment, EXISTS (
+            FROM published_rows p WHERE p.source_ip = s.source_ip AND p.environment = s.environment)
+        FROM sightings s"""
+    exact = in_order(from_feed(statement, folder))
     screened = rows_of(estimates.screen_known_pairs(spark, folder))
     assert [row[:2] for row in screened] == [row[:2] for row in exact]
     answers = [(truth[2], answer[2]) for truth, answer in zip(exact, screened)]
@@ -96,7 +102,8 @@ def test_the_membership_summary_is_small_and_seldom_wrong(spark, tmp_path, known
         "id", addresses.dotted("id").alias("source_ip"), F.lit("A b").alias("environment")
     )
     summary = store(membership.summarize_pairs(pairs.where(F.col("id") < known)), str(tmp_path))
-    assert sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()) <= 4 * known + 4096
+    stored_bytes = sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file())
+    assert stored_bytes <= 4 * known + 4096
     hits = membership.screen_pairs(pairs, summary).where("maybe_known")
     assert hits.where(F.col("id") < known).count() == known
     assert hits.count() - known <= 0.015 * 50_000

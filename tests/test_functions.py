@@ -70,8 +70,9 @@ def test_every_octet_of_up_to_four_digits_is_judged_like_the_c_library(spark, va
 def test_lenient_forms_are_read_like_the_c_library(spark, value):
     numbers = [
         "", "0", "00", "7", "08", "010", "255", "256", "0377", "0400", "65535", "65536", "16777215",
-        "16777216", "4294967295", "4294967296", "037777777777", "040000000000", "0x0", "0XfF", "0x100",
-        "0xffffffff", "0x100000000", "0xg", "0x" + "0" * 30 + "a", "0" * 30 + "17", "9" * 25, "+1", "１",
+        "16777216", "4294967295", "4294967296", "037777777777", "040000000000", "0x0", "0XfF",
+        "0x100", "0xffffffff", "0x100000000", "0xg", "0x" + "0" * 30 + "a", "0" * 30 + "17",
+        "9" * 25, "+1", "１",
     ]
     chance = random.Random(1)
     texts = set(filter(None, ODD_ADDRESSES)) | {
@@ -84,7 +85,8 @@ def test_lenient_forms_are_read_like_the_c_library(spark, value):
 
 
 def test_a_hexadecimal_number_needs_a_digit(spark, value):
-    assert set(evaluate(spark, ["0x", "1.0X.1"], addresses.lenient_number(value)).values()) == {None}
+    expected = {"0x": None, "1.0X.1": None}
+    assert evaluate(spark, expected, addresses.lenient_number(value)) == expected
 
 
 def test_the_sort_key_reads_octets_as_decimal(spark, value):
@@ -125,11 +127,13 @@ def test_single_fields_and_counts_agree_with_the_whole_record(spark, value):
 def test_a_field_of_megabytes_does_not_exhaust_the_stack(spark, value):
     text = 'a\n"' + 'x""\n' * 500_000 + '",b\n'
     length = F.length(csv_text.field(csv_text.records(value)[1], F.lit(1)))
-    assert evaluate(spark, [text], csv_text.ends_in_quotes(value), length)[text] == (False, 1_500_000)
+    found = evaluate(spark, [text], csv_text.ends_in_quotes(value), length)
+    assert found[text] == (False, 1_500_000)
 
 
 def test_counts_are_plain_integers(spark, value):
-    expected = {" -7 ": -7, "9" * 18: int("9" * 18), "1" * 19: None, "+1": None, "1.0": None, "\t1": None}
+    malformed = dict.fromkeys(["1" * 19, "+1", "1.0", "\t1"])
+    expected = {" -7 ": -7, "9" * 18: int("9" * 18), **malformed}
     assert evaluate(spark, expected, csv_text.integer(value)) == expected
 
 

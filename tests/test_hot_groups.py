@@ -46,7 +46,7 @@ def test_a_key_heavy_on_both_sides_is_tiled(rows):
 
 
 def test_bucketed_windows_equal_whole_ones(rows):
-    rows = rows.dropna().withColumns({"unique": F.col("id") * 3 - 900, "tied": F.expr("id div 9 - 50")})
+    rows = rows.dropna().selectExpr("*", "id * 3 - 900 AS unique", "id div 9 - 50 AS tied")
     by_tied, by_unique = (Window.partitionBy("key").orderBy(name) for name in ("tied", "unique"))
     for bucketed, whole in [
         (ordering.with_dense_rank(rows, ["key"], "tied", "x"), F.dense_rank().over(by_tied)),
@@ -58,5 +58,6 @@ def test_bucketed_windows_equal_whole_ones(rows):
 
 def test_all_rows_are_numbered_without_meeting_in_one_task(rows):
     numbered = ordering.with_row_number(rows, [F.desc("id")], "place")
-    assert rows_of(numbered.select("place", "id")) == [(place, 4000 - place) for place in range(1, 4001)]
+    expected = [(place, 4000 - place) for place in range(1, 4001)]
+    assert rows_of(numbered.select("place", "id")) == expected
     assert largest_task_share(numbered) < 0.25

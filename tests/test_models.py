@@ -42,10 +42,12 @@ def test_held_out_files_are_attributed_rightly(spark, data_dir):
 
 
 def test_attribution_ignores_the_path_and_answers_whenever_it_has_learned(spark, tmp_path):
-    training = [record(f"{name}.csv", f"10.{net}.0.1") for name, net in (("A b 1", 1), ("A b 2", 1), ("C d", 2))]
+    networks = {"A b 1": 1, "A b 2": 1, "C d": 2}
+    training = [record(f"{name}.csv", f"10.{network}.0.1") for name, network in networks.items()]
     others = [record("A b 3.csv", "10.2.0.7", at(9)), record("blank", None)]
     for records, expected in ((training + others, ["C d", "A b"]), (others, [None, None])):
-        result = attribution.attribute_files(frame(spark, "log_records", records), at(5), str(tmp_path))
+        rows = frame(spark, "log_records", records)
+        result = attribution.attribute_files(rows, at(5), str(tmp_path))
         assert [row[2] for row in rows_of(result)] == expected
 
 
@@ -66,12 +68,13 @@ def test_clusters_are_tight_and_use_the_stated_features(spark, tmp_path, folder)
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == clusters) >= 0.97
     fifths = np.array_split(points[points[:, 2].argsort(kind="stable")], 5)
-    assert ((points - means[clusters]) ** 2).sum() <= sum(len(one) * one.var(axis=0).sum() for one in fifths)
+    spread_in_fifths = sum(len(one) * one.var(axis=0).sum() for one in fifths)
+    assert ((points - means[clusters]) ** 2).sum() <= spread_in_fifths
 
 
 def test_fewer_addresses_than_clusters(spark, tmp_path):
-    sightings = feed.sightings(frame(spark, "log_records", [record("A b.csv", "10.0.0.1", count=None)]))
-    (row,) = rows_of(profiles.cluster_addresses(sightings, str(tmp_path)))
+    records = frame(spark, "log_records", [record("A b.csv", "10.0.0.1", count=None)])
+    (row,) = rows_of(profiles.cluster_addresses(feed.sightings(records), str(tmp_path)))
     assert row[1:] == pytest.approx((math.log(2), math.log(2), 0, 0))
 
 
@@ -124,7 +127,8 @@ def test_the_forecast_is_the_least_squares_fit(spark, folder):
 @pytest.mark.parametrize("last_day, has_forecast", [(12, False), (13, True)])
 def test_a_forecast_needs_fourteen_days(spark, last_day, has_forecast):
     records = [record("A b.csv", "10.0.0.1", at(day)) for day in (0, last_day)]
-    result = forecast.forecast_active_addresses(feed.sightings(frame(spark, "log_records", records)))
+    sightings = feed.sightings(frame(spark, "log_records", records))
+    result = forecast.forecast_active_addresses(sightings)
     assert [row[2] is not None for row in rows_of(result)] == [has_forecast] * 7
 
 
@@ -132,9 +136,10 @@ def test_planted_odd_files_lead_the_ranking_for_the_right_reason(spark, tmp_path
     chance = random.Random(6)
 
     def export(path: str, address: str, size: int = 60, scale: int = 1) -> list[tuple]:
+        draws = [(chance.randrange(200), chance.randrange(1, 999)) for _ in range(size)]
         return [
-            record(path, address.format(chance.randrange(200)), count=scale * chance.randrange(1, 999), number=n)
-            for n in range(size)
+            record(path, address.format(host), count=scale * count, number=number)
+            for number, (host, count) in enumerate(draws)
         ]
 
     records = export("A b tiny.csv", "nobody", size=1)
@@ -147,6 +152,7 @@ def test_planted_odd_files_lead_the_ranking_for_the_right_reason(spark, tmp_path
     records += export("A b mean_log_count.csv", "10.1.0.{}", scale=10**6)
     records += export("A b bad_count_share.csv", "10.1.0.{}", scale=-1)
 
-    ranked = rows_of(unusual_files.rank_unusual_files(frame(spark, "log_records", records), str(tmp_path)))
+    rows = frame(spark, "log_records", records)
+    ranked = rows_of(unusual_files.rank_unusual_files(rows, str(tmp_path)))
     assert [row[0] for row in ranked] == list(range(1, 67))
     assert all(path == f"A b {trait}.csv" for _, path, _, _, trait, *_ in ranked[:5])

@@ -25,8 +25,9 @@ def test_query_matches_its_statement(spark, request, name, folder):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_loose_addresses_are_normalized_like_the_c_library(spark, request, folder):
     folder = request.getfixturevalue(folder)
+    texts = Counter(from_feed("SELECT source_ip FROM feed WHERE source_ip NOTNULL", folder))
     expected = []
-    for (text,), records in Counter(from_feed("SELECT source_ip FROM feed WHERE source_ip NOTNULL", folder)).items():
+    for (text,), records in texts.items():
         try:
             expected.append((text, records, True, socket.inet_ntoa(socket.inet_aton(text))))
         except OSError:

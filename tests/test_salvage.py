@@ -4,7 +4,9 @@ from ipcensus.operators.salvage import salvage
 from tests.comparison import in_order, rows_of
 from tests.samples import archive
 
-SOUND = 'Note,Source IP,Count\r\n"a, b",10.0.0.1,5\r\nx,none,1\r\n\r\nx,10.0.0.2,7\r\nx,10.0.0.1,1\r\n'
+SOUND = (
+    'Note,Source IP,Count\r\n"a, b",10.0.0.1,5\r\nx,none,1\r\n\r\nx,10.0.0.2,7\r\nx,10.0.0.1,1\r\n'
+)
 
 DAMAGED = [
     ("encoding", SOUND.encode("utf-16")),

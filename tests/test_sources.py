@@ -1,13 +1,16 @@
 """Listing folder trees and reading their files in chunks."""
 
+import os
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ipcensus import settings
-from ipcensus.sources import logs
+from ipcensus.operators import file_audit
+from ipcensus.sources import combiner, logs
 from ipcensus.sources.chunks import read_chunks
 from ipcensus.sources.tree import list_tree, restore_tree
 from tests import brute_force, samples
@@ -19,21 +22,22 @@ def test_the_listing_holds_hidden_and_empty_files(spark, configure, tmp_path, fo
     configure(settings.FOLDERS_PER_TASK, folders_per_task)
     files = {path: b"x" * size for size, path in enumerate(samples.ODD_PATHS)}
     listing = list_tree(spark, samples.write_files(tmp_path, files))
-    assert rows_of(listing.files) == in_order((path, len(content)) for path, content in files.items())
+    sizes = in_order((path, len(content)) for path, content in files.items())
+    assert rows_of(listing.files.select("file_path", "size_bytes")) == sizes
     assert (listing.file_count, listing.largest_bytes) == (len(files), len(files) - 1)
 
 
 def test_links_to_folders_are_not_followed(spark, tmp_path):
     root = samples.write_files(tmp_path, {"a/West Live.csv": b"x"})
     (tmp_path / "a" / "loop").symlink_to(tmp_path)
-    assert rows_of(list_tree(spark, root).files) == [("a/West Live.csv", 1)]
+    assert rows_of(list_tree(spark, root).files.drop("modified_at")) == [("a/West Live.csv", 1)]
 
 
 def test_a_restored_tree_has_the_archived_bytes(spark, tmp_path):
     files = dict(zip(samples.ODD_PATHS, samples.ODD_CONTENTS))
     restore_tree(samples.archive(spark, files), str(tmp_path))
-    found = {str(path.relative_to(tmp_path)): path for path in tmp_path.rglob("*") if path.is_file()}
-    assert {name: path.read_bytes() for name, path in found.items()} == {
+    found = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert {str(path.relative_to(tmp_path)): path.read_bytes() for path in found} == {
         name: content or b"" for name, content in files.items()
     }
 
@@ -53,19 +57,31 @@ def test_a_file_that_vanishes_after_the_listing_is_unfetched(spark, tmp_path):
 def scrambled_logs() -> dict[str, bytes]:
     """Made-up logs with quotes and line breaks in all the wrong places."""
     chance = random.Random(3)
-    starts = ["", "﻿", "\n \r\n\t\n", "﻿\n\n\n\n\n\n", "\n\n\n\n\n﻿"]
+    starts = ["", "\ufeff", "\n \r\n\t\n", "\ufeff\n\n\n\n\n\n", "\n\n\n\n\n\ufeff"]
     headers = ["Source IP", 'x,"Source IP"', '"a\n\n""b\r\n",Source IP']
-    pieces = ['"', '""', ",", ',"', "\n", "\n", "\r\n", "\r", " ", "7", "é", "﻿"]
+    pieces = ['"', '""', ",", ',"', "\n", "\n", "\r\n", "\r", " ", "7", "é", "\ufeff"]
     texts = [
-        chance.choice(starts) + chance.choice(headers) + "\n" + "".join(chance.choices(pieces, k=30))
+        f"{chance.choice(starts)}{chance.choice(headers)}\n{''.join(chance.choices(pieces, k=30))}"
         for _ in range(300)
     ]
     contents = [*map(str.encode, texts), *samples.ODD_CONTENTS[1:]]
     return {f"West Live {number}.csv": content for number, content in enumerate(contents)}
 
 
+def is_telling(field: str | None) -> bool:
+    """Blank fields and the header's own never reach an inventory."""
+    return (field or "").strip(" \t") not in ("", logs.ADDRESS_TITLE)
+
+
+def verdict_and_addresses(content: bytes) -> tuple[str, set[str]]:
+    status, fields = brute_force.read_log(content)
+    return status, set(filter(is_telling, fields))
+
+
 @pytest.mark.parametrize("block_bytes", [1, 5, 23, 1 << 20])
-def test_records_and_verdicts_do_not_depend_on_the_block_size(spark, configure, tmp_path, block_bytes):
+def test_records_and_verdicts_do_not_depend_on_the_block_size(
+    spark, configure, tmp_path, block_bytes
+):
     configure(settings.BLOCK_BYTES, block_bytes)
     files = scrambled_logs()
     expected = {path: brute_force.read_log(content) for path, content in files.items()}
@@ -75,15 +91,78 @@ def test_records_and_verdicts_do_not_depend_on_the_block_size(spark, configure,
     assert rows_of(inspected.select("file_path", "status").distinct()) == in_order(
         (path, status) for path, (status, _) in expected.items()
     )
-    assert rows_of(logs.data_records(inspected).select("file_path", "record_no", "source_ip")) == in_order(
-        (path, *numbered) for path, (_, found) in expected.items() for numbered in enumerate(found, 1)
+    records = logs.data_records(inspected).select("file_path", "record_no", "source_ip")
+    assert rows_of(records) == in_order(
+        (path, *record) for path, (_, found) in expected.items() for record in enumerate(found, 1)
     )
 
 
+def test_the_combiner_keeps_each_files_verdict_and_distinct_addresses():
+    starts = ["Source IP\n", '"Source IP"\r', 'x,"y",Source IP,', '"Source "IP,Source IP\n']
+    texts = ["".join(letters) for size in range(7) for letters in product('a,"\n\r', repeat=size)]
+    contents = [*scrambled_logs().values(), *[(a + b).encode() for a in starts for b in texts]]
+    for content in contents:
+        (chunk,) = combiner.distinct_column(logs.ADDRESS_TITLE, [{"file_bytes": content}])
+        assert verdict_and_addresses(chunk["file_bytes"]) == verdict_and_addresses(content), content
+
+
+def test_the_combiner_merges_layouts_and_bounds_its_chunks(monkeypatch):
+    monkeypatch.setattr(combiner, "_PIECE_BYTES", 50)
+    monkeypatch.setattr(combiner, "_FIELDS_PER_CHUNK", 3)
+    contents = [samples.log_file("1", "2", "1"), b'Note,Source IP\r\n"a,\nb",2\r\nx,3\r\n'] * 20
+    chunks = combiner.distinct_column(logs.ADDRESS_TITLE, [{"file_bytes": one} for one in contents])
+    found = [brute_force.read_log(chunk["file_bytes"])[1] for chunk in chunks]
+    assert found == [["Source IP", "1", "2"], ["3"]]
+
+
+@pytest.mark.parametrize("block_bytes", [7, 1 << 20])
+def test_reading_only_addresses_loses_none(spark, configure, tmp_path, block_bytes):
+    configure(settings.BLOCK_BYTES, block_bytes)
+    contents = enumerate(scrambled_logs().values())
+    files = {f"West {number % 20} {number}.csv": content for number, content in contents}
+    listing = list_tree(spark, samples.write_files(tmp_path, files))
+    lines = logs.all_lines(logs.inspect_logs(logs.read_addresses(listing)))
+    rows = rows_of(lines.select("file_path", "status", "environment", "source_ip"))
+
+    expected = {path: verdict_and_addresses(content) for path, content in files.items()}
+    assert {row[:2] for row in rows if row[1] != logs.USABLE} == {
+        (path, status) for path, (status, _) in expected.items() if status != logs.USABLE
+    }
+    assert {row[2:] for row in rows if is_telling(row[3])} == {
+        (path.rpartition(" ")[0], one) for path, (_, found) in expected.items() for one in found
+    }
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        file_audit.classify_names,
+        file_audit.audit,
+        file_audit.header_variants,
+        file_audit.ragged_records,
+        file_audit.reduction_funnel,
+    ],
+)
+def test_reports_on_a_tree_of_split_files_equal_those_on_its_archive(
+    spark, configure, tmp_path, report
+):
+    configure(settings.BLOCK_BYTES, 23)
+    files = {**scrambled_logs(), "notes.txt": b"not a log, and longer than one block"}
+    root = samples.write_files(tmp_path, files)
+    for path in tmp_path.iterdir():
+        os.utime(path, (0, samples.MONDAY.timestamp()))
+    if report is file_audit.classify_names:
+        tree = list_tree(spark, root).files
+    else:
+        tree = logs.read_tree(spark, root, numbered=report is file_audit.ragged_records)
+    assert rows_of(report(tree)) == rows_of(report(samples.archive(spark, files)))
+
+
 def test_one_large_file_is_read_by_several_tasks_in_bounded_chunks(spark, configure, tmp_path):
     configure(settings.BLOCK_BYTES, 1000)
     content = b"Note,Source IP\n" + b'"a\nb\nc\nd\ne",10.0.0.1\n' * 2000
-    chunks = read_chunks(list_tree(spark, samples.write_files(tmp_path, {"West Live.csv": content})))
+    root = samples.write_files(tmp_path, {"West Live.csv": content})
+    chunks = read_chunks(list_tree(spark, root))
     spread = chunks.select(F.spark_partition_id(), F.length("file_bytes")).collect()
     assert len({task for task, _ in spread}) > 1
     assert max(length for _, length in spread) < 1100

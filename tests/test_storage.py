@@ -18,6 +18,11 @@ def rows(spark, *values: tuple):
     return workspace.small_frame(spark, values, SCHEMA)
 
 
+def days(spark, name: str, *numbers: int):
+    values = [(name, date(2025, 3, number)) for number in numbers]
+    return workspace.small_frame(spark, values, "name string, day date")
+
+
 @pytest.mark.parametrize("location", ["/a b/%20", "/a b/%20/", "file:/a b/%20", "file:///a b/%20"])
 def test_local_locations_are_taken_literally(location):
     assert storage.locate(location)[1] == "/a b/%20"
@@ -82,11 +87,26 @@ def test_only_its_own_superseded_folders_are_removed_by_a_writer(spark, tmp_path
 
 
 def test_partitions_are_replaced_and_emptied_separately(spark, tmp_path):
-    def days(name: str, *numbers: int):
-        values = [(name, date(2025, 3, number)) for number in numbers]
-        return workspace.small_frame(spark, values, "name string, day date")
+    table = Table(spark, str(tmp_path), partition_by="day")
+    table.replace(days(spark, "old", 1, 2, 3))
+    table.replace(days(spark, "new", 3, 4), partitions=lambda day: day >= "2025-03-02")
+    stored = [(name, day.day) for name, day in rows_of(table.read())]
+    assert stored == [("new", 3), ("new", 4), ("old", 1)]
+
 
+def test_compaction_rewrites_only_scattered_partitions(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by="day")
-    table.replace(days("old", 1, 2, 3))
-    table.replace_partitions(days("new", 3, 4), lambda day: day >= "2025-03-02")
-    assert [(name, day.day) for name, day in rows_of(table.read())] == [("new", 3), ("new", 4), ("old", 1)]
+    table.append(days(spark, "a", 1, 2))
+    table.append(days(spark, "b", 2))
+    before, settled = rows_of(table.read()), table.folders()[0]
+    table.compact()
+    assert rows_of(table.read()) == before
+    assert len(table.folders()) == 2 and settled in table.folders()
+
+
+def test_short_lived_results_are_removed_at_the_end_of_their_block(spark):
+    with workspace.short_lived_results():
+        (file,) = workspace.materialize(rows(spark, ("a", 1))).inputFiles()
+        assert storage.exists(file)
+    assert not storage.exists(file)
+    assert rows_of(workspace.materialize(rows(spark, ("b", 2)))) == [("b", 2)]

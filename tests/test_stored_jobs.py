@@ -27,10 +27,14 @@ def table_rows(spark, location) -> list[tuple]:
 def test_loading_twice_leaves_the_same_records_and_skipped_files(spark, tmp_path):
     files = {LOG: log_file("10.0.0.1", ""), "A b.csv": HEADER, "C d.csv": b'"', "notes.txt": b""}
     root = write_files(tmp_path / "logs", files)
+    skipped = tmp_path / "skipped"
     for _ in range(2):
-        loaded = ingest.load_records(spark, root, str(tmp_path / "records"), str(tmp_path / "skipped"))
-        assert rows_of(loaded) == [(LOG, 1, "West Live", "10.0.0.1", 3, 1), (LOG, 2, "West Live", None, 3, 1)]
-    assert table_rows(spark, tmp_path / "skipped") == [("C d.csv", "open_quote"), ("notes.txt", "bad_name")]
+        loaded = ingest.load_records(spark, root, str(tmp_path / "records"), str(skipped))
+        assert rows_of(loaded) == [
+            (LOG, 1, "West Live", "10.0.0.1", 3, 1),
+            (LOG, 2, "West Live", None, 3, 1),
+        ]
+    assert table_rows(spark, skipped) == [("C d.csv", "open_quote"), ("notes.txt", "bad_name")]
     assert list(tmp_path.glob("records/*/environment=West Live/*.parquet"))
 
 
@@ -53,17 +57,20 @@ def test_merged_sites_are_published_and_refused_rows_kept(spark, tmp_path):
         (2, at(0), 1, "10.0.0.9", "A b"),
         (2, at(0), 2, "10.0.0.8", None),
     ]
-    maintain.merge_sites(frame(spark, "published_rows", rows), str(tmp_path), str(tmp_path / "refused"))
-    assert (tmp_path / "Combined.csv").read_text() == "Source IP,Environment\n10.0.0.9,A b\n10.0.0.10,A b\n"
+    published = frame(spark, "published_rows", rows)
+    maintain.merge_sites(published, str(tmp_path), str(tmp_path / "refused"))
+    merged = (tmp_path / "Combined.csv").read_text()
+    assert merged == "Source IP,Environment\n10.0.0.9,A b\n10.0.0.10,A b\n"
     assert table_rows(spark, tmp_path / "refused") == [(*rows[3], "no_environment")]
 
 
 def test_merging_the_same_logs_again_inserts_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIR_SCHEMA)
     seen = sightings(spark, record(LOG, "10.0.0.1"), record(LOG, "10.0.0.1"))
-    assert rows_of(maintain.insert_new_pairs(table, seen)) == [("10.0.0.1", "West Live", "inserted")]
+    pair = ("10.0.0.1", "West Live")
+    assert rows_of(maintain.insert_new_pairs(table, seen)) == [(*pair, "inserted")]
     files = sorted(tmp_path.rglob("*"))
-    assert rows_of(maintain.insert_new_pairs(table, seen)) == [("10.0.0.1", "West Live", "matched")]
+    assert rows_of(maintain.insert_new_pairs(table, seen)) == [(*pair, "matched")]
     assert sorted(tmp_path.rglob("*")) == files
 
 
@@ -91,7 +98,8 @@ def test_an_older_version_that_lands_late_displaces_nothing(spark, tmp_path):
 
 def test_a_refresh_leaves_the_files_of_other_days_alone(spark, tmp_path):
     table = Table(spark, str(tmp_path), maintain.DAILY_SCHEMA, partition_by="log_date")
-    maintain.refresh_days(table, sightings(spark, *[record(LOG, "10.0.0.1", at(day)) for day in (0, 1)]))
+    early = sightings(spark, *[record(LOG, "10.0.0.1", at(day)) for day in (0, 1)])
+    maintain.refresh_days(table, early)
     before = set(table.read().inputFiles())
     late = sightings(spark, record(LOG, "10.0.0.1", at(1)), record(LOG, "10.0.0.2", at(1)))
     assert maintain.refresh_days(table, late) == [date(2025, 3, 4)]
@@ -101,7 +109,8 @@ def test_a_refresh_leaves_the_files_of_other_days_alone(spark, tmp_path):
 
 
 def test_expiry_survives_a_stop_between_archiving_and_deleting(spark, tmp_path, monkeypatch):
-    table, archived = (Table(spark, str(tmp_path / name), maintain.LAST_SEEN_SCHEMA) for name in "ab")
+    table = Table(spark, str(tmp_path / "inventory"), maintain.LAST_SEEN_SCHEMA)
+    archived = Table(spark, str(tmp_path / "archive"), maintain.LAST_SEEN_SCHEMA)
     pairs = [("1", "A b", at(microseconds=-1)), ("2", "A b", at(0)), ("3", "A b", at(30))]
     table.replace(small_frame(spark, pairs, maintain.LAST_SEEN_SCHEMA))
 

@@ -39,18 +39,21 @@ def deliver(job: feed_jobs.FeedJob, inbox, records) -> None:
 
 
 @pytest.mark.parametrize("kind", STATEMENTS, ids=lambda kind: kind.__name__)
-def test_disorder_and_a_crash_within_a_batch_change_nothing(spark, tmp_path, odd_dir, monkeypatch, kind):
+def test_disorder_and_a_crash_within_a_batch_change_nothing(
+    spark, tmp_path, odd_dir, monkeypatch, kind
+):
     new_job = partial(kind, spark, str(tmp_path / "state"))
     if kind is feed_jobs.UnknownAddresses:
         new_job = partial(new_job, known=read_table(spark, odd_dir, "published_rows"))
     records = read_table(spark, odd_dir, "log_records")
     comes_first = F.xxhash64(*records.columns) < 0
+    others = records.where(~comes_first)
 
     deliver(new_job(), tmp_path / "inbox", records.where(comes_first))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         crash_after_the_next_commit(patch)
-        deliver(new_job(), tmp_path / "inbox", records.where(~comes_first & (F.col("record_no") > 5)))
-    deliver(new_job(), tmp_path / "inbox", records.where(~comes_first & (F.col("record_no") <= 5)))
+        deliver(new_job(), tmp_path / "inbox", others.where(F.col("record_no") > 5))
+    deliver(new_job(), tmp_path / "inbox", others.where(F.col("record_no") <= 5))
     assert_matches_sql(new_job().result(), STATEMENTS[kind], odd_dir)
 
 
@@ -70,7 +73,7 @@ def test_an_alert_is_stored_when_complete_and_corrected_later(spark, tmp_path):
     job = feed_jobs.SpreadAlerts(spark, str(tmp_path / "state"))
 
     def alerts_after(**hours: int) -> list[tuple]:
-        records = [record(f"{name} x.csv", "10.0.0.1", at(hours=hour)) for name, hour in hours.items()]
+        records = [record(f"{name} x.csv", "10.0.0.1", at(hours=hours[name])) for name in hours]
         deliver(job, tmp_path / "inbox", frame(spark, "log_records", records))
         return [row[2:] for row in rows_of(job.result())]
 
@@ -100,4 +103,15 @@ def test_landing_files_are_read_once_across_a_crash(spark, tmp_path, monkeypatch
     job = FileInventory(spark, str(logs), state)
     job.catch_up()
     assert rows_of(job.ignored.read()) == [("C d.csv", "no_column")]
-    assert rows_of(job.publish(str(tmp_path)).read()) == [(1, "10.0.0.1", "_a b"), (2, "10.0.0.2", "_a b")]
+    published = job.publish(str(tmp_path)).read()
+    assert rows_of(published) == [(1, "10.0.0.1", "_a b"), (2, "10.0.0.2", "_a b")]
+
+
+def test_landing_files_without_pairs_end_like_a_batch_run(spark, tmp_path):
+    job = FileInventory(spark, str(tmp_path / "logs"), str(tmp_path / "state"))
+    outcomes = []
+    for landing in ({"A b.csv": b"Count\n1\n"}, {"C d.csv": log_file("none")}):
+        write_files(tmp_path / "logs", landing)
+        job.catch_up()
+        outcomes.append(job.publish(str(tmp_path)).outcome)
+    assert outcomes == ["absent", "header_only"]
