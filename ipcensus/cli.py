@@ -167,8 +167,7 @@ def _report(options: argparse.Namespace) -> None:
     if options.name in NAME_REPORTS:
         result = NAME_REPORTS[options.name](list_tree(spark, options.input_dir).files)
     else:
-        files = logs.read_tree(spark, options.input_dir, numbered=options.name == "ragged")
-        result = CONTENT_REPORTS[options.name](files)
+        result = CONTENT_REPORTS[options.name](logs.read_tree(spark, options.input_dir))
     _show_or_save(result, options.save_to)
 
 

@@ -56,7 +56,7 @@ def number(text: Column | str) -> Column:
 def unchecked_octets(text: Column | str) -> list[Column]:
     """The first four dotted pieces of any text as integers; null where a piece is no number."""
     pieces = F.split(text, r"\.", 5)
-    return [matched_integer(F.get(pieces, place), r"\A\s*+(\d{1,9})\s*+\z") for place in range(4)]
+    return [matched_integer(F.get(pieces, place), r"\A\s*\d{1,9}\s*\z") for place in range(4)]
 
 
 def lenient_number(text: Column | str) -> Column:
@@ -67,16 +67,15 @@ def lenient_number(text: Column | str) -> Column:
     """
     pieces = F.split(F.nullif(F.regexp_extract(text, _LENIENT_ADDRESS, 1), F.lit("")), r"\.")
 
-    def placed(piece: Column, place: Column) -> Column:
-        value = _c_number(piece)
-        room = block_size(place * 8)
-        is_last = place == F.size(pieces) - 1
-        return F.when(is_last & (value < room), value).when(
-            ~is_last & (value < 256), value * F.shiftright(room, 8)
+    def placed(place: int) -> Column:
+        value, room = _c_number(F.get(pieces, place)), ADDRESS_SPACE >> (8 * place)
+        return (
+            F.when(F.size(pieces) > place + 1, F.when(value < 256, value * (room >> 8)))
+            .when(F.size(pieces) == place + 1, F.when(value < room, value))
+            .when(pieces.isNotNull(), 0)
         )
 
-    zero = F.lit(0).cast("long")
-    return F.aggregate(F.transform(pieces, placed), zero, lambda total, value: total + value)
+    return placed(0) + placed(1) + placed(2) + placed(3)
 
 
 def _c_number(piece: Column) -> Column:

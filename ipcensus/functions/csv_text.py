@@ -25,12 +25,11 @@ BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _OPENED = r'(?<![^,\r\n])"(?:[^"]++|"")*+'
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
 _LINE = rf'(?:[^"\r\n]++|{_OPENED}"?+|")++'
-_CLOSED_LINE = rf'(?:[^"\r\n]++|{_OPENED}"|(?<=[^,\r\n])")++'
 _CLOSED_TEXT = rf'\A(?:[^"]++|{_OPENED}"|(?<=[^,\r\n])")*+\z'
 _FIELD_AND_COMMA = rf'((?:{_OPENED}")?+[^,]*+),'
 # A quoted field is a run of adjacent quoted sections; each but the first keeps its opening quote.
 _QUOTED_SECTION = r'(?:\A"|\G("))([^"]*+)"'
-_INTEGER = r"\A *+(-?\d{1,18}) *+\z"
+_INTEGER = r"\A *-?\d{1,18} *\z"
 
 
 def decode(content: Column) -> Column:
@@ -55,12 +54,6 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A{_BLANK_LINES}(?![ \t]*+\z)({_LINE})", 1)
 
 
-def first_record_end(text: Column) -> Column:
-    """The bytes up to the first record's end, line break included; null if it doesn't end."""
-    ended = F.regexp_extract(text, rf"\A{_BLANK_LINES}{_CLOSED_LINE}(?:[\r\n]|\z)", 0)
-    return F.nullif(F.octet_length(ended), F.lit(0))
-
-
 def lines(text: Column) -> Column:
     """The unsplit records in order, possibly with blank lines among them."""
     return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_LINE), 0)).otherwise(
@@ -73,30 +66,35 @@ def records(text: Column) -> Column:
     return F.filter(lines(text), lambda line: line.rlike(r"[^ \t]"))
 
 
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+def raw_fields(record: Column) -> Column:
+    """All fields of a record as they are written, quotes included."""
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
-def _unquote(raw_field: Column) -> Column:
-    return F.regexp_replace(raw_field, _QUOTED_SECTION, "$1$2")
+def unquote(raw_field: Column) -> Column:
+    """The text that a written field stands for."""
+    unquoted = F.regexp_replace(raw_field, _QUOTED_SECTION, "$1$2")
+    return F.when(raw_field.startswith('"'), unquoted).otherwise(raw_field)
 
 
 def fields(record: Column) -> Column:
     """All fields of a record, unquoted."""
-    return F.transform(_raw_fields(record), _unquote)
+    return F.transform(raw_fields(record), unquote)
 
 
 def field_count(record: Column) -> Column:
     """The number of fields in a record."""
-    return F.size(F.when(record.contains('"'), _raw_fields(record)).otherwise(F.split(record, ",")))
+    return F.size(raw_fields(record))
 
 
 def field(record: Column, position: Column) -> Column:
     """The unquoted field at a position counted from 1; null if the record is too short."""
+    raw_field = F.get(raw_fields(record), position - 1)
     return (
-        F.when(record.contains('"'), _unquote(F.get(_raw_fields(record), position - 1)))
+        F.when(record.contains('"'), F.regexp_replace(raw_field, _QUOTED_SECTION, "$1$2"))
         .when(position == 1, F.substring_index(record, ",", 1))
-        .otherwise(F.get(F.split(record, ","), position - 1))
+        .otherwise(raw_field)
     )
 
 

@@ -8,7 +8,7 @@ one source fall together. Names are taken literally: case, ``+`` and ``%20`` all
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOG_NAME = r"\A[^. ]*+ [^. ]*+(?: [^. ]*+)?\.csv\z"
+LOG_NAME = r"\A([^. ]* [^. ]*)(?: [^. ]*)?\.csv\z"
 
 
 def base_name(path: Column | str) -> Column:
@@ -51,6 +51,11 @@ def environment(path: Column | str) -> Column:
     return F.substring_index(_stem(path), " ", 2)
 
 
+def environment_if_log(path: Column | str) -> Column:
+    """An array with the environment of a log; an empty one for any other file."""
+    return F.regexp_extract_all(base_name(path), F.lit(LOG_NAME), 1)
+
+
 def part_id(path: Column | str) -> Column:
     """The third piece of a log's name; null if it has only two."""
     return F.get(F.split(_stem(path), " "), 2)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 
 def matched_integer(text: Column, pattern: str) -> Column:
-    """The number in a pattern's first group; null without a match.
+    """The text as a number if it matches a pattern of digits and white space; else null.
 
     Only matches reach the cast, because ``try_cast`` pays for an exception on every failure.
     """
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("long")
+    return F.when(text.rlike(pattern), text.try_cast("long"))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -1,14 +1,16 @@
 """Tell a file's environment from the addresses it lists.
 
 Hosts stay in their environment and lie in dense runs, so an address, its /24 and its /16 are all
-clues. The model is a table: for each clue, the share of its training files in each environment.
-A clue votes with the square of that share, so one that belongs to a single environment outweighs a
-gateway that shows up everywhere. Votes are integers, which makes every run predict the same.
+clues. The model is a table with one row per clue: the environment of most of the training files
+that show it. The clue votes for that environment with the square of its share, so one that belongs
+to a single environment outweighs a gateway that shows up everywhere. Predicting is then a lookup
+whose cost does not grow with the number of environments. Votes are integers, which makes every run
+predict the same.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses, names
@@ -17,7 +19,7 @@ from ipcensus.sinks.table import store
 from ipcensus.workspace import materialize
 
 # The full vote of a clue, by its prefix length. Every file has the clue /0, whose tiny vote for
-# the commonest environments decides only if the model knows none of the file's networks.
+# the commonest environment decides only if the model knows none of the file's networks.
 VOTES = {32: 4_000_000_000, 24: 2_000_000_000, 16: 1_000_000_000, 0: 1_000_000}
 
 _CLUE = ["prefix_length", "network_number"]
@@ -39,14 +41,17 @@ def file_clues(records: DataFrame) -> DataFrame:
 
 
 def train(labelled_clues: DataFrame) -> DataFrame:
-    """The ``votes`` that each clue gives to each environment in which it was seen."""
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(_CLUE))
+    """The ``environment`` that each clue stands for, and the ``votes`` that it gives."""
+    share = F.max("count") / F.sum("count")
     full_votes = F.map_from_arrays(F.lit(list(VOTES)), F.lit(list(VOTES.values())))
-    full_vote = full_votes[F.col("prefix_length")]
     return (
         labelled_clues.groupBy(*_CLUE, "environment")
         .count()
-        .select(*_CLUE, "environment", F.ceil(full_vote * F.pow(share, 2)).alias("votes"))
+        .groupBy(_CLUE)
+        .agg(
+            F.max(F.struct("count", "environment"))["environment"].alias("environment"),
+            F.ceil(full_votes[F.col("prefix_length")] * F.pow(share, 2)).alias("votes"),
+        )
     )
 
 

@@ -32,7 +32,8 @@ def address_features(sightings: DataFrame) -> DataFrame:
 def fit_centers(features: DataFrame, clusters: int, seed: int = 1) -> list[list[float]]:
     """The centers that k-means finds, from the quietest to the loudest."""
     vectors = features.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+    # The block solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(vectors)
     return sorted((center.tolist() for center in model.clusterCenters()), key=lambda one: one[::-1])
 
 

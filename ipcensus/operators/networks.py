@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses
 from ipcensus.functions.addresses import ADDRESS_BITS, ADDRESS_SPACE
-from ipcensus.functions.numbers import widened
+from ipcensus.functions.numbers import ceiling_quotient, widened
 from ipcensus.operators.inventory import PAIR
-from ipcensus.operators.joins import join_lookup
+from ipcensus.operators.joins import Lookup, join_lookup
 from ipcensus.operators.ordering import with_dense_rank
 from ipcensus.workspace import materialize, materialize_measured
 
 NETWORK = ["prefix_length", "network_number"]
 
+_OCTET_LENGTHS = (32, 24, 16, 8)
+
 
 def _ip_number() -> Column:
     return addresses.number("source_ip").alias("ip_number")
@@ -113,7 +115,7 @@ def cidr_cover(sightings: DataFrame) -> DataFrame:
 
 
 def heavy_prefixes(
-    sightings: DataFrame, one_in: int = 1000, prefix_lengths: Sequence[int] = (32, 24, 16, 8)
+    sightings: DataFrame, one_in: int = 1000, prefix_lengths: Sequence[int] = _OCTET_LENGTHS
 ) -> DataFrame:
     """Hierarchical heavy hitters: networks with at least one in ``one_in`` of all events.
 
@@ -154,38 +156,36 @@ def plan_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _plan_and_lengths(blocks: DataFrame) -> tuple[DataFrame, list[int]]:
-    plan, measured = materialize_measured(
-        plan_blocks(blocks),
-        sizes=F.coalesce(F.bit_or(addresses.block_size(F.col("prefix_length"))), F.lit(1)),
-    )
-    lengths = range(ADDRESS_BITS + 1)
-    return plan, [length for length in lengths if measured["sizes"] >> (ADDRESS_BITS - length) & 1]
-
-
 def with_owner(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Give each distinct pair the most specific block that holds it; of equal ones, the lowest id.
+    """Give each pair the most specific block that holds it; of equal ones, the lowest id.
 
-    ``misplaced`` tells whether that block is planned for another environment.
+    ``misplaced`` tells whether that block is planned for another environment. As in a router's
+    table, blocks are cut into networks of whole octets, so a pair needs four probes and no shuffle.
     """
-    plan, lengths = _plan_and_lengths(blocks)
-    owners = plan.groupBy(NETWORK).agg(
-        F.min(F.struct("prefix_length", "block_id", "team", "planned_environment")).alias("block")
+    length, first = F.col("prefix_length"), F.col("network_number")
+    whole_octets = F.greatest(ceiling_quotient(length, 8) * 8, F.lit(8)).cast("int")
+    last = first + addresses.block_size(length) - 1
+    networks = F.sequence(first, last, addresses.block_size(whole_octets))
+    block = F.struct((-length).alias("width"), "block_id", length, "team", "planned_environment")
+    owners = Lookup.of(
+        plan_blocks(blocks)
+        .withColumn("network", F.explode(networks))
+        .groupBy(whole_octets.alias("bits"), "network")
+        .agg(F.min(block).alias("block"))
     )
-    probes = _in_networks(pairs.select(*PAIR, _ip_number()), "ip_number", lengths)
-    # One probe per pair stays even without a match, so that pairs outside the plan are kept.
-    return (
-        join_lookup(probes, owners, NETWORK, "left")
-        .where(F.col("block").isNotNull() | (F.col("prefix_length") == lengths[0]))
-        .groupBy(PAIR)
-        .agg(F.max("block").alias("block"))
-        .select(
-            *PAIR,
-            "block.block_id",
-            "block.prefix_length",
-            "block.team",
-            (F.col("block.planned_environment") != F.col("environment")).alias("misplaced"),
-        )
+
+    rows = pairs.select(*PAIR, _ip_number())
+    for bits in _OCTET_LENGTHS:
+        probe = {"bits": F.lit(bits), "network": addresses.network(F.col("ip_number"), bits)}
+        table = owners.named(*probe, f"block_{bits}")
+        rows = table.join(rows.withColumns(probe), list(probe), "left")
+    owner = F.coalesce(*[f"block_{bits}" for bits in _OCTET_LENGTHS])
+    return rows.withColumn("block", owner).select(
+        *PAIR,
+        "block.block_id",
+        "block.prefix_length",
+        "block.team",
+        (F.col("block.planned_environment") != F.col("environment")).alias("misplaced"),
     )
 
 
@@ -205,9 +205,11 @@ def unplanned_networks(pairs: DataFrame, blocks: DataFrame, prefix_length: int =
 
 def block_utilization(sightings: DataFrame, blocks: DataFrame) -> DataFrame:
     """How many of each block's numbers have been seen, and when last, unused blocks included."""
-    plan, lengths = _plan_and_lengths(blocks)
+    plan, measured = materialize_measured(
+        plan_blocks(blocks), lengths=F.collect_set("prefix_length")
+    )
     hosts = sightings.groupBy(_ip_number()).agg(F.max("written_at").alias("last_seen"))
-    probes = _in_networks(hosts, "ip_number", lengths)
+    probes = _in_networks(hosts, "ip_number", measured["lengths"])
     usage = (
         join_lookup(probes, plan.select(NETWORK).distinct(), NETWORK, "left_semi")
         .groupBy(NETWORK)

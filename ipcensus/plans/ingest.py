@@ -32,8 +32,10 @@ def load_records(
     listing = list_tree(spark, input_dir)
     is_log = names.is_log("file_path")
     log_files = listing.where(is_log)
-    records = logs.data_records(logs.inspect_logs(read_chunks(log_files, numbered=True)))
-    loaded = store(records.select(*RECORD_COLUMNS), record_table, partition_by="environment")
+    records = logs.data_records(logs.inspect_logs(read_chunks(log_files)))
+    # Rebalancing gives each environment few files, yet splits a large one among several tasks.
+    records = records.select(*RECORD_COLUMNS).hint("rebalance", "environment")
+    loaded = store(records, record_table, partition_by="environment")
 
     fruitful = loaded.where(F.col("record_no") == 1).select("file_path")
     barren = log_files.with_files(log_files.files.join(fruitful, "file_path", "left_anti"))

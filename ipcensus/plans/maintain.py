@@ -154,7 +154,7 @@ def refresh_days(table: Table, sightings: DataFrame) -> list[date]:
     days, touched = materialize_with_partitions(days, "log_date")
     if table.folders():
         days = table.read(touched).unionByName(days).distinct()
-    table.replace(days, partitions=touched)
+    table.replace(days.hint("rebalance", "log_date"), partitions=touched)
     return sorted(map(date.fromisoformat, touched))
 
 

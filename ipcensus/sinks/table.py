@@ -161,9 +161,7 @@ class Table:
             counted.write.mode("append").parquet(commit.location)
             return [commit.name] if written.get["rows"] else []
 
-        # Rebalancing gives each partition few files, yet splits a large one among several tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.mode("append").parquet(commit.location)
+        rows.write.partitionBy(self.partition_by).mode("append").parquet(commit.location)
         return [
             f"{commit.name}/{entry.base_name}"
             for entry in storage.children(commit.location)

@@ -11,20 +11,23 @@ Data Analytics", SIGMOD 2019, describe this two-pass approach.)
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ipcensus import settings, storage
-from ipcensus.functions import csv_text
-from ipcensus.sources.combiner import is_utf8
+from ipcensus.functions.csv_text import BYTE_ORDER_MARK
+from ipcensus.sources import csv_bytes
 from ipcensus.sources.tree import Listing
+from ipcensus.workspace import materialize
 
-# Takes the chunks that one task has read for one group, and gives the chunks to pass on.
+# Takes the rows that one task has read for one group, and gives the rows to pass on.
 Combiner = Callable[[Iterable[dict]], Iterable[dict]]
 
 _BLOCKS_PER_TASK = 8
@@ -32,19 +35,17 @@ _OPEN_COST_BYTES = 8 << 10
 _ARROW_BATCH_BYTES = 4 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
 _LINE_BREAK = re.compile(rb"[\r\n]")
-_FIRST_PLAIN_RECORD = re.compile(rb"(?:%b)?[ \t\r\n]*[^\r\n]*[\r\n]?" % csv_text.BYTE_ORDER_MARK)
 
 # Errors that belong to one file. Any other error fails the task, so that Spark tries it again.
 _UNREADABLE = (FileNotFoundError, PermissionError)
 
 _RANGE_COLUMNS = ("header_start", "header_end", "start", "end")
+_READING = "struct<ends_quoted: boolean, records: bigint, first_end: bigint>"
+_BLOCK_SUMMARY = f"length bigint, is_utf8 boolean, outside {_READING}, inside {_READING}"
 
 
 def read_chunks(
-    listing: Listing,
-    numbered: bool = False,
-    group_by: Sequence[str] = (),
-    combine: Combiner = iter,
+    listing: Listing, group_by: Sequence[str] = (), combine: Combiner = iter
 ) -> DataFrame:
     """The content of the listed files. The listing's own columns are repeated on every chunk.
 
@@ -55,8 +56,7 @@ def read_chunks(
     ``fault``
         Why a large file is unusable as a whole. Such a file has a single, empty chunk.
     ``records_before``
-        The file's data records in earlier chunks. Counting them costs time, so it is null unless
-        ``numbered`` is set.
+        The file's data records in earlier chunks.
 
     Each task passes its chunks through ``combine``, once for each value of ``group_by``.
     """
@@ -67,11 +67,19 @@ def read_chunks(
 
     ranges = _as_only_chunks(listing.files.where(is_small)).withColumns(whole)
     if listing.largest_bytes > block_bytes:
-        blocks = _inspect_blocks(listing.where(~is_small), block_bytes, tasks, numbered)
-        ranges = ranges.unionByName(_record_ranges(_settle_quotes(blocks)).select(ranges.columns))
-    if not numbered:
-        ranges = ranges.withColumn("records_before", F.lit(None).cast("long"))
-    chunks = _fetch(ranges, listing.root, tasks, _read_records, group_by, combine)
+        blocks = _inspect_blocks(listing.where(~is_small), block_bytes, tasks)
+        cut = _record_ranges(_settle_quotes(blocks)).select(ranges.columns)
+        ranges = ranges.unionByName(materialize(cut))
+    if tasks > 1:
+        ranges = ranges.repartition(tasks)
+    if group_by:
+        ranges = ranges.sortWithinPartitions(*group_by)
+
+    def combine_groups(chunks: Iterable[dict]) -> Iterator[dict]:
+        for _, group in groupby(chunks, lambda chunk: [chunk[name] for name in group_by]):
+            yield from combine(group)
+
+    chunks = _fetch(ranges, listing.root, _read_records, "file_bytes binary", combine_groups)
     return chunks.drop(*_RANGE_COLUMNS)
 
 
@@ -96,42 +104,34 @@ def _task_count(listing: Listing, block_bytes: int) -> int:
     return max(1, min(waves * cores, listing.file_count + listing.total_bytes // block_bytes))
 
 
-def _inspect_blocks(listing: Listing, block_bytes: int, tasks: int, numbered: bool) -> DataFrame:
+def _inspect_blocks(listing: Listing, block_bytes: int, tasks: int) -> DataFrame:
     """Summarize each block of whole lines twice: begun ``outside`` quotes and begun ``inside``."""
     offsets = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes))
-    blocks = listing.files.withColumn("offset", F.explode(offsets)).selectExpr("*", "0L AS skipped")
-    content, text = F.col("file_bytes"), F.col("text")
-    begins_file = F.col("offset") == 0
-    decoded = F.when(begins_file, csv_text.decode(content)).otherwise(content.cast("string"))
-    summary = {
-        "length": F.coalesce(F.length(content), F.lit(0)) + F.col("skipped"),
-        "mark_length": F.length(content) - F.octet_length(text),
-        "unfetched": content.isNull(),
-        "bad_encoding": ~F.is_valid_utf8(text),
-        "has_record": csv_text.has_record(text),
+    blocks = listing.files.withColumn("offset", F.explode(offsets)).repartition(tasks)
+    return _fetch(blocks, listing.root, partial(_summarize_block, block_bytes), _BLOCK_SUMMARY)
+
+
+def _summarize_block(block_bytes: int, file: pa.NativeFile, block: dict) -> dict:
+    content = _read_lines(block_bytes, file, block)
+    text = content.removeprefix(BYTE_ORDER_MARK) if block["offset"] == 0 else content
+
+    def reading(opening: bytes) -> dict:
+        lines = csv_bytes.framed(opening + text)
+        # Where each finished record's line break ends, as an offset into the block.
+        ends = csv_bytes.record_ends(lines) - len(opening) + len(content) - len(text)
+        ends_quoted = csv_bytes.ends_in_quotes(lines)
+        return {
+            "ends_quoted": ends_quoted,
+            "records": len(ends) + ends_quoted,
+            "first_end": min(int(ends[0]), len(content)) if len(ends) else None,
+        }
+
+    return {
+        "length": len(content),
+        "is_utf8": csv_bytes.is_utf8(text),
+        "outside": reading(b""),
+        "inside": reading(b'"') if b'"' in text else {"ends_quoted": True, "records": 1},
     }
-    for begun, assumed in {"outside": text, "inside": F.concat(F.lit('"'), text)}.items():
-        summary[f"{begun}_ends_quoted"] = csv_text.ends_in_quotes(assumed)
-        summary[f"{begun}_first_end"] = csv_text.first_record_end(assumed)
-        summary[f"{begun}_records"] = F.size(csv_text.records(assumed))
-    # Without a quote in the block, a field that was open stays open; no pattern needs to tell that.
-    has_quote = text.contains('"')
-    summary["inside_ends_quoted"] = ~has_quote | summary["inside_ends_quoted"]
-    summary["inside_first_end"] = F.when(has_quote, summary["inside_first_end"])
-
-    read = partial(_read_lines, block_bytes)
-    fetched = _fetch(blocks, listing.root, tasks, read, combine=iter if numbered else _skip_plain)
-    return fetched.withColumn("text", decoded).withColumns(summary).drop("file_bytes", "text")
-
-
-def _skip_plain(blocks: Iterable[dict]) -> Iterator[dict]:
-    """Of sound text without quotes, a summary needs only the first record and the length."""
-    for block in blocks:
-        text = block["file_bytes"]
-        if text and b'"' not in text and is_utf8(text):
-            first_record = _FIRST_PLAIN_RECORD.match(text)[0]
-            block |= {"file_bytes": first_record, "skipped": len(text) - len(first_record)}
-        yield block
 
 
 def _settle_quotes(blocks: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _settle_quotes(blocks: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("file_path").orderBy("offset")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside = F.col("outside_ends_quoted"), F.col("inside_ends_quoted")
+    outside, inside = F.col("outside.ends_quoted"), F.col("inside.ends_quoted")
     swapped = F.col("swapped")
     forced = F.last(F.when(outside == inside, outside != swapped), ignorenulls=True).over(so_far)
     return (
@@ -158,12 +158,13 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
     in_order = whole_file.orderBy("offset")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     quoted, block_start = F.col("begins_quoted"), F.col("block_start")
-    records_begun = F.when(quoted, F.col("inside_records") - 1).otherwise(F.col("outside_records"))
+    records_begun = F.when(quoted, F.col("inside.records") - 1).otherwise(F.col("outside.records"))
+    has_record = F.col("outside.records") > 0
     fault = (
-        F.when(F.bool_or("unfetched").over(whole_file), "unfetched")
-        .when(F.bool_or("bad_encoding").over(whole_file), "bad_encoding")
+        F.when(F.bool_or(F.isnull("length")).over(whole_file), "unfetched")
+        .when(~F.bool_and("is_utf8").over(whole_file), "bad_encoding")
         .when(F.max_by("ends_quoted", "offset").over(whole_file), "open_quote")
-        .when(~F.bool_or("has_record").over(whole_file), "empty")
+        .when(~F.bool_or(has_record).over(whole_file), "empty")
     )
     placed = blocks.withColumns(
         {
@@ -171,14 +172,14 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
             "block_start": F.coalesce(F.sum("length").over(earlier), F.lit(0)),
             "records_before": F.greatest(F.sum(records_begun).over(earlier) - 1, F.lit(0)),
         }
-    ).withColumn("header_block", F.min(F.when(F.col("has_record"), block_start)).over(whole_file))
+    ).withColumn("header_block", F.min(F.when(has_record, block_start)).over(whole_file))
 
     header_block, start = F.col("header_block"), F.col("start")
     first_boundary = (
         F.when(F.col("fault").isNotNull(), F.when(F.col("offset") == 0, 0))
-        .when(~F.col("has_record"), F.lit(None))
-        .when(block_start == header_block, F.col("mark_length") + F.col("outside_first_end"))
-        .when(quoted, F.col("inside_first_end") - len('"'))
+        .when(~has_record, F.lit(None))
+        .when(block_start == header_block, F.col("outside.first_end"))
+        .when(quoted, F.col("inside.first_end"))
         .otherwise(0)
     )
     extent = {
@@ -196,9 +197,9 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _read_records(file: pa.NativeFile, row: dict) -> bytes:
+def _read_records(file: pa.NativeFile, row: dict) -> dict:
     header = _read_range(file, row["header_start"], row["header_end"])
-    return header + _read_range(file, row["start"], row["end"])
+    return {"file_bytes": header + _read_range(file, row["start"], row["end"])}
 
 
 def _read_lines(block_bytes: int, file: pa.NativeFile, row: dict) -> bytes:
@@ -228,44 +229,30 @@ def _read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
 def _fetch(
     rows: DataFrame,
     root: str,
-    tasks: int,
-    read: Callable[[pa.NativeFile, dict], bytes],
-    group_by: Sequence[str] = (),
+    read: Callable[[pa.NativeFile, dict], dict],
+    columns: str,
     combine: Combiner = iter,
 ) -> DataFrame:
-    """Add ``file_bytes``: what ``read`` takes from the file that each row names."""
+    """Add the ``columns`` that ``read`` takes from each row's file; null if it cannot be opened."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
 
-    def with_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    def completed(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         system, base = storage.locate(root)
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            try:
-                with system.open_input_file(storage.join(base, row["file_path"])) as file:
-                    row["file_bytes"] = read(file, row)
-            except _UNREADABLE:
-                row["file_bytes"] = None
+            path = storage.join(base, row["file_path"])
+            with suppress(*_UNREADABLE), system.open_input_file(path) as file:
+                row |= read(file, row)
             yield row
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            chunks = with_bytes(chain([first], batches))
-            groups = groupby(chunks, lambda chunk: [chunk[name] for name in group_by])
-            combined = chain.from_iterable(combine(group) for _, group in groups)
-            yield from _batched(combined, first.schema.append(pa.field("file_bytes", pa.binary())))
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for row in combine(completed(batches)):
+            held.append(row)
+            held_bytes += len(row["file_path"]) + len(row.get("file_bytes", b""))
+            if held_bytes >= _ARROW_BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    if tasks > 1:
-        rows = rows.repartition(tasks)
-    if group_by:
-        rows = rows.sortWithinPartitions(*group_by)
-    schema = StructType([*rows.schema, StructField("file_bytes", BinaryType())])
     return rows.mapInArrow(fetch, schema)
-
-
-def _batched(chunks: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    held, held_bytes = [], 0
-    for chunk in chunks:
-        held.append(chunk)
-        held_bytes += len(chunk["file_path"]) + len(chunk["file_bytes"] or b"")
-        if held_bytes >= _ARROW_BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(held, schema)
-            held, held_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(held, schema)

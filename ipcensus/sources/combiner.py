@@ -1,7 +1,7 @@
 """A map-side combiner that shrinks log text to its distinct addresses.
 
 Logs repeat the same hosts endlessly, and making a Spark row of a record costs many times more than
-reading it. So where only addresses matter, the reading task replaces a group's regular chunks by a
+reading it. So where only addresses matter, the reading task replaces a group's sound chunks by a
 CSV text with nothing but their distinct address fields. The fields stay exactly as written, and
 every other chunk passes unchanged, so all judging is still done by :mod:`ipcensus.sources.logs`.
 """
@@ -10,75 +10,54 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from ipcensus.functions.csv_text import BYTE_ORDER_MARK
+from ipcensus.sources import csv_bytes
 
 _PIECE_BYTES = 2 << 20
 _FIELDS_PER_CHUNK = 200_000
-_COMMA, _QUOTE, _LF, _CR = b',"\n\r'
+_BLANK_LINES = re.compile(rb"(?:[ \t]*+[\r\n])*+")
+_SIMPLE_TITLE = re.compile(rb'([^",\r\n]*+|"[^"]*+")([,\r\n])')
 
 
 def distinct_column(title: str, chunks: Iterable[dict]) -> Iterator[dict]:
-    """Replace the regular chunks by few that hold each field of the column ``title`` once.
+    """Replace the sound chunks by few that hold each field of the column ``title`` once.
 
     A new chunk takes its other columns from one of those it replaces.
     """
-    name = re.escape(title.encode())
-    header = re.compile(rb'((?:[^",\r\n]*,|"[^",\r\n]*",)*?)(?:%b|"%b")[,\r\n]' % (name, name))
     pieces, found, replaced = defaultdict(bytearray), [], None
     for chunk in chunks:
-        text = (chunk["file_bytes"] or b"").removeprefix(BYTE_ORDER_MARK)
-        titled = header.match(text)
-        if not (titled and is_utf8(text) and _quotes_alternate(text)):
+        lines = csv_bytes.framed(chunk.get("file_bytes", b"").removeprefix(BYTE_ORDER_MARK))
+        place = _place_in_header(title.encode(), lines)
+        if place is None or not csv_bytes.is_utf8(lines) or csv_bytes.ends_in_quotes(lines):
             yield chunk
             continue
-        replaced, place = chunk, titled[1].count(b",")
-        pieces[place].append(_LF)
-        pieces[place].extend(text)
+        replaced = chunk
+        pieces[place] += lines
         if len(pieces[place]) >= _PIECE_BYTES:
             found.append(_distinct_fields(place, pieces.pop(place)))
     found += [_distinct_fields(place, piece) for place, piece in pieces.items()]
 
     fields = pa.chunked_array(found, pa.large_binary()).unique()
     for first in range(0, len(fields), _FIELDS_PER_CHUNK):
-        lines = fields.slice(first, _FIELDS_PER_CHUNK).to_numpy(zero_copy_only=False)
-        yield {**replaced, "file_bytes": b"".join([title.encode(), *lines])}
+        records = fields.slice(first, _FIELDS_PER_CHUNK).to_numpy(zero_copy_only=False)
+        yield {**replaced, "file_bytes": b"".join([title.encode(), *records])}
 
 
-def is_utf8(text: bytes) -> bool:
-    """Whether the bytes are valid UTF-8 throughout."""
-    try:
-        return text.isascii() or bool(text.decode())
-    except UnicodeDecodeError:
-        return False
+def _place_in_header(title: bytes, lines: bytes) -> int | None:
+    """The title's place, from 0; None if it is missing or an unusually quoted title comes first."""
+    place, offset = 0, _BLANK_LINES.match(lines).end()
+    while field := _SIMPLE_TITLE.match(lines, offset):
+        if field[1].strip(b'"') == title:
+            return place
+        if field[2] != b",":
+            break
+        place, offset = place + 1, field.end()
+    return None
 
 
-def _quotes_alternate(text: bytes) -> bool:
-    """Whether quotes open and close in turn: none is plain text, and none stays open."""
-    if _QUOTE not in text:
-        return True
-    data = np.frombuffer(b"\n" + text, np.uint8)
-    quotes = np.flatnonzero(data == _QUOTE)
-    before_opening = data[quotes[::2] - 1].tobytes()
-    return len(quotes) % 2 == 0 and not before_opening.strip(b',"\n\r')
-
-
-def _distinct_fields(place: int, lines: bytearray) -> pa.Array:
-    """The records' distinct fields at ``place``, from 0, each behind a line break."""
-    lines.append(_LF)
-    data = np.frombuffer(lines, np.uint8)
-    separators = np.flatnonzero((data == _COMMA) | (data == _LF) | (data == _CR))
-    if _QUOTE in lines:
-        is_quoted = np.logical_xor.accumulate(data == _QUOTE)
-        separators = separators[~is_quoted[separators]]
-    # An array over the same bytes: every field together with the separator before it.
-    buffers = [None, pa.py_buffer(separators), pa.py_buffer(data)]
-    fields = pa.Array.from_buffers(pa.large_binary(), len(separators) - 1, buffers)
-
-    record_starts = np.flatnonzero(data[separators] != _COMMA)
-    wanted = record_starts[:-1] + place
-    distinct = fields.take(wanted[wanted < record_starts[1:]]).unique()
-    return pc.binary_replace_slice(distinct, 0, 1, b"\n")
+def _distinct_fields(place: int, lines: bytes) -> pa.Array:
+    """The records' distinct fields at ``place``, each behind a line break."""
+    return pc.binary_replace_slice(csv_bytes.fields_at(place, lines).unique(), 0, 1, b"\n")

@@ -1,6 +1,7 @@
 """Views of the record feed that most jobs start from. They apply to batches and streams alike."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses, names
 from ipcensus.sources.tables import read_table
@@ -18,9 +19,8 @@ RECORD_IDENTITY = (
 
 def from_logs(rows: DataFrame) -> DataFrame:
     """The rows whose ``file_path`` is named like a log, with that log's ``environment``."""
-    return rows.where(names.is_log("file_path")).withColumn(
-        "environment", names.environment("file_path")
-    )
+    # This reads each name once, where a filter and a projection would read it twice.
+    return rows.withColumn("environment", F.explode(names.environment_if_log("file_path")))
 
 
 def sightings(records: DataFrame) -> DataFrame:

@@ -33,11 +33,11 @@ def list_logs(spark: SparkSession, root: str) -> Listing:
     return list_tree(spark, root).where(names.is_log("file_path"))
 
 
-def read_tree(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
+def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """The chunks of all files below ``root``. Only logs are read; other files have no bytes."""
     listing, is_log = list_tree(spark, root), names.is_log("file_path")
     others = listing.files.where(~is_log).withColumn("is_first", F.lit(True))
-    chunks = read_chunks(listing.where(is_log), numbered)
+    chunks = read_chunks(listing.where(is_log))
     return chunks.unionByName(others, allowMissingColumns=True)
 
 
@@ -135,13 +135,16 @@ def all_lines(inspected: DataFrame) -> DataFrame:
 
 
 def _with_values(records: DataFrame) -> DataFrame:
-    def at(position: str) -> Column:
-        return csv_text.field(F.col("record"), F.col(position))
-
-    return records.drop("text", "file_bytes").withColumns(
-        {
-            "source_ip": F.nullif(at("ip_position"), F.lit("")),
-            "event_count": csv_text.integer(at("count_position")),
-            "events_per_second": csv_text.integer(at("rate_position")),
-        }
+    record = F.col("record")
+    numbers = {"event_count": F.col("count_position"), "events_per_second": F.col("rate_position")}
+    # Each step is a column of its own, because Spark would repeat it in every branch of a CASE.
+    return (
+        records.drop("text", "file_bytes")
+        .withColumn("source_ip", csv_text.field(record, F.col("ip_position")))
+        .withColumn("fields", csv_text.raw_fields(record))
+        .withColumns({name: F.get("fields", position - 1) for name, position in numbers.items()})
+        .withColumns({name: csv_text.unquote(F.col(name)) for name in numbers})
+        .withColumns({name: csv_text.integer(F.col(name)) for name in numbers})
+        .withColumn("source_ip", F.nullif("source_ip", F.lit("")))
+        .drop("fields")
     )

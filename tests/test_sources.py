@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ipcensus import settings
 from ipcensus.operators import file_audit
-from ipcensus.sources import combiner, logs
+from ipcensus.sources import combiner, csv_bytes, logs
 from ipcensus.sources.chunks import read_chunks
 from ipcensus.sources.tree import list_tree, restore_tree
 from tests import brute_force, samples
@@ -86,7 +86,7 @@ def test_records_and_verdicts_do_not_depend_on_the_block_size(
     files = scrambled_logs()
     expected = {path: brute_force.read_log(content) for path, content in files.items()}
     listing = list_tree(spark, samples.write_files(tmp_path, files))
-    inspected = logs.inspect_logs(read_chunks(listing, numbered=True).checkpoint())
+    inspected = logs.inspect_logs(read_chunks(listing).checkpoint())
 
     assert rows_of(inspected.select("file_path", "status").distinct()) == in_order(
         (path, status) for path, (status, _) in expected.items()
@@ -97,6 +97,15 @@ def test_records_and_verdicts_do_not_depend_on_the_block_size(
     )
 
 
+def test_raw_bytes_are_split_like_a_character_reader_does():
+    for size in range(7):
+        for letters in product('a,"\n ', repeat=size):
+            text = "".join(letters)
+            lines, records = csv_bytes.framed(text.encode()), brute_force.parse_csv(text)
+            assert csv_bytes.ends_in_quotes(lines) == (records is None), text
+            assert records is None or len(csv_bytes.record_ends(lines)) == len(records), text
+
+
 def test_the_combiner_keeps_each_files_verdict_and_distinct_addresses():
     starts = ["Source IP\n", '"Source IP"\r', 'x,"y",Source IP,', '"Source "IP,Source IP\n']
     texts = ["".join(letters) for size in range(7) for letters in product('a,"\n\r', repeat=size)]
@@ -154,7 +163,7 @@ def test_reports_on_a_tree_of_split_files_equal_those_on_its_archive(
     if report is file_audit.classify_names:
         tree = list_tree(spark, root).files
     else:
-        tree = logs.read_tree(spark, root, numbered=report is file_audit.ragged_records)
+        tree = logs.read_tree(spark, root)
     assert rows_of(report(tree)) == rows_of(report(samples.archive(spark, files)))
 
 

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ipcensus.operators import publications
 from ipcensus.operators.inventory import PAIR_SCHEMA
 from ipcensus.plans import ingest, maintain
 from ipcensus.sinks.table import Table
 from ipcensus.sources import feed
-from ipcensus.workspace import small_frame
+from ipcensus.workspace import materialize, small_frame
 from tests.comparison import rows_of
 from tests.samples import HEADER, archive, at, frame, log_file, record, write_files
 
@@ -64,6 +65,16 @@ def test_merged_sites_are_published_and_refused_rows_kept(spark, tmp_path):
     assert table_rows(spark, tmp_path / "refused") == [(*rows[3], "no_environment")]
 
 
+def test_the_history_gives_back_every_publication(spark, odd_dir):
+    published = feed.read_table(spark, odd_dir, "published_rows")
+    intervals = materialize(publications.validity_intervals(published))
+    rows = rows_of(published.where("site_id = 2"))
+    for instant in {row[1] for row in rows}:
+        listed = {(2, *row[3:]) for row in rows if row[1] == instant and None not in row}
+        found = publications.listed_at(intervals, instant).where("site_id = 2")
+        assert rows_of(found) == sorted(listed)
+
+
 def test_merging_the_same_logs_again_inserts_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIR_SCHEMA)
     seen = sightings(spark, record(LOG, "10.0.0.1"), record(LOG, "10.0.0.1"))

@@ -84,7 +84,8 @@ def test_an_alert_is_stored_when_complete_and_corrected_later(spark, tmp_path):
 
 def test_late_rows_go_to_the_side_output(spark, tmp_path):
     job = feed_jobs.DailyTotals(spark, str(tmp_path / "state"))
-    on_time, late = (record("A b.csv", "10.0.0.1", landed=at(3, microseconds=over)) for over in (0, 1))
+    on_time = record("A b.csv", "10.0.0.1", landed=at(3))
+    late = record("A b.csv", "10.0.0.1", landed=at(3, microseconds=1))
     deliver(job, tmp_path / "inbox", frame(spark, "log_records", [on_time, late, late]))
     assert rows_of(job.late.read().drop("batch")) == [late, late]
     assert rows_of(job.result().select("records", "late_rows")) == [(1, 2)]
