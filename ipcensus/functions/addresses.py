@@ -66,13 +66,17 @@ def lenient_number(text: Column | str) -> Column:
     the last fills the remaining bytes, so ``10.1.515`` is ``10.1.2.3``.
     """
     pieces = F.split(F.nullif(F.regexp_extract(text, _LENIENT_ADDRESS, 1), F.lit("")), r"\.")
+    # Inside a lambda the numbers are computed once; a CASE would compute them in every branch.
+    return F.get(F.transform(F.array(F.transform(pieces, _c_number)), _packed), 0)
 
+
+def _packed(numbers: Column) -> Column:
     def placed(place: int) -> Column:
-        value, room = _c_number(F.get(pieces, place)), ADDRESS_SPACE >> (8 * place)
+        value, room = F.get(numbers, place), ADDRESS_SPACE >> (8 * place)
         return (
-            F.when(F.size(pieces) > place + 1, F.when(value < 256, value * (room >> 8)))
-            .when(F.size(pieces) == place + 1, F.when(value < room, value))
-            .when(pieces.isNotNull(), 0)
+            F.when(F.size(numbers) > place + 1, F.when(value < 256, value * (room >> 8)))
+            .when(F.size(numbers) == place + 1, F.when(value < room, value))
+            .when(numbers.isNotNull(), 0)
         )
 
     return placed(0) + placed(1) + placed(2) + placed(3)

@@ -75,6 +75,12 @@ def address_order() -> list[Column | str]:
     return [addresses.number("source_ip"), "environment", "source_ip"]
 
 
+def in_address_order(pairs: DataFrame) -> DataFrame:
+    """Sort pairs as published. The number is computed once per row, not once per comparison."""
+    number, *ties = address_order()
+    return pairs.withColumn("_number", number).orderBy("_number", *ties).drop("_number")
+
+
 def _group(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
 
@@ -115,7 +121,8 @@ def audit_partials(results: DataFrame, workers: int) -> DataFrame:
     expected = results.sparkSession.range(workers).selectExpr("int(id) AS worker_no")
     status = F.when(~in_run, "leftover").when(F.count("is_valid") > 0, "stored")
     return (
-        results.select(worker, is_valid.alias("is_valid"))
+        results.distinct()
+        .select(worker, is_valid.alias("is_valid"))
         .unionByName(sole.select(worker, "is_sole"), allowMissingColumns=True)
         .unionByName(expected, allowMissingColumns=True)
         .groupBy(worker)
@@ -138,7 +145,7 @@ def reduce_files(
     """
     lines = logs.all_lines(logs.inspect_logs(files))
     if measures:
-        lines = _with_valid_values_only(lines)
+        lines = logs.with_numbers(_blanked_unless_valid(lines))
     is_usable = F.col("status") == logs.USABLE
     entry = F.when(is_usable, F.coalesce("source_ip", F.lit(""))).otherwise(F.col("file_path"))
     lines = lines.withColumn("entry", entry)
@@ -161,9 +168,9 @@ def reduce_files(
     )
 
 
-def _with_valid_values_only(lines: DataFrame) -> DataFrame:
+def _blanked_unless_valid(lines: DataFrame) -> DataFrame:
     """Blank the headers and refused records, whose fields could make a measure fail."""
-    values = {name: F.when(F.col("is_valid"), F.col(name)) for name in logs.RECORD_VALUES}
+    values = {name: F.when(F.col("is_valid"), F.col(name)) for name in ("record", "source_ip")}
     return lines.withColumn("is_valid", addresses.is_valid("source_ip")).withColumns(values)
 
 

@@ -74,7 +74,7 @@ def _with_carry(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str
 ) -> DataFrame:
-    """Add ``value`` of the group's preceding row; null for its first. Positions must be unique."""
+    """Add ``value`` of the group's preceding row; null for its first. Only copies may tie."""
     bucket = Window.partitionBy(*keys, "_bucket").orderBy(position)
     local = materialize(
         rows.withColumn("_bucket", _bucket(rows, position)).withColumns(
@@ -86,6 +86,6 @@ def with_previous(
         )
     )
     edges = local.where(F.col("_opens") | F.col("_closes"))
-    across = F.lag(value).over(Window.partitionBy(*keys).orderBy(position))
+    across = F.lag(value).over(Window.partitionBy(*keys).orderBy(position, F.desc("_opens")))
     openers = edges.withColumn(name, across).where("_opens")
     return local.where(~F.col("_opens")).unionByName(openers).select(*rows.columns, name)

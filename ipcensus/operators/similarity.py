@@ -26,7 +26,7 @@ from ipcensus.operators.ordering import with_row_number
 from ipcensus.workspace import materialize, materialize_counted
 
 _CONTENT = ["size", "digest_1", "digest_2"]
-_BUCKET = ["slicing", "source_ip"]
+_BUCKET = ["slicing", "address_id"]
 _ENTRY = ["set_id", "size", "members", "remaining"]
 _SCOUTS_PER_BUCKET = 4
 
@@ -127,7 +127,7 @@ class _SetIndex:
         spare = F.size(common) - similarity.least_shared(F.col("members"))
         rarest = F.slice(common, 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
         self.entries = (
-            self.slices.table.select("*", F.posexplode(rarest).alias("place", "source_ip"))
+            self.slices.table.select("*", F.posexplode(rarest).alias("place", "address_id"))
             .withColumn("remaining", F.size(common) - F.col("place"))
             .select(*_BUCKET, *_ENTRY)
         )
@@ -160,20 +160,26 @@ class _SetIndex:
         Two sets are compared in the slicing of the smaller, so a set is cut in every slicing that a
         similar smaller set can have.
         """
-        frequencies = members.groupBy("source_ip").count().where(F.col("count") > 1)
+        # Numbers intersect much faster than texts. The lookup is stored, so they stay fixed.
+        frequencies = Lookup.of(
+            members.groupBy("source_ip")
+            .count()
+            .where(F.col("count") > 1)
+            .withColumn("address_id", F.monotonically_increasing_id())
+        )
         size = F.col("size")
         coarsest, finest = self._slicing(self.similarity.least_shared(size)), self._slicing(size)
         halvings = range(math.ceil(math.log2(1 / self.similarity.jaccard)) + 1)
         slicings = F.array(*[F.greatest(F.shiftright(finest, step), coarsest) for step in halvings])
-        ranked = F.when(F.col("count").isNotNull(), F.struct("count", "source_ip"))
+        ranked = F.when(F.col("count").isNotNull(), F.struct("count", "address_id"))
         return (
-            join_lookup(members.drop("file_path"), frequencies, ["source_ip"], "left")
+            frequencies.join(members.drop("file_path"), ["source_ip"], "left")
             .withColumn("slicing", F.explode(F.array_distinct(slicings)))
             .withColumn("slice", F.pmod(F.xxhash64("source_ip"), "slicing"))
             .groupBy("set_id", "slicing", "slice", "size")
             .agg(
                 F.count("*").alias("members"),
-                F.sort_array(F.collect_list(ranked))["source_ip"].alias("common"),
+                F.sort_array(F.collect_list(ranked))["address_id"].alias("common"),
             )
         )
 

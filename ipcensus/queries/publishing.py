@@ -40,7 +40,7 @@ def _restored(spark: SparkSession, data_dir: str, purpose: str) -> tuple[OwnFold
 def ip_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted inventory of the archived log files, without writing any file."""
     sightings = inventory.file_sightings(read_table(spark, data_dir, "log_files"))
-    return inventory.build_inventory(sightings).orderBy(inventory.address_order())
+    return inventory.in_address_order(inventory.build_inventory(sightings))
 
 
 IP_INVENTORY_SQL = f"WITH {FILES} SELECT DISTINCT source_ip, environment FROM file_sightings"
@@ -116,7 +116,7 @@ AUDIT_PARTIALS_SQL = f"""
 WITH stored AS (
     SELECT worker_no, worker_no >= 0 AND worker_no < {WORKERS} AS in_run, {IS_VALID} AS valid,
            count(*) FILTER (in_run) OVER (PARTITION BY source_ip, environment) AS holders
-    FROM worker_results)
+    FROM (SELECT DISTINCT * FROM worker_results))
 SELECT worker_no,
        CASE bool_or(in_run) WHEN true THEN 'stored' WHEN false THEN 'leftover' ELSE 'missing' END
            AS status,

@@ -12,16 +12,26 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every restart of a stream would compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On one machine, opening a file or starting a task is cheap, so even small inputs are shared among
-# the cores. Batch jobs do not mind pauses, so the collector with the best throughput is used.
 LOCAL_DEFAULTS = {
+    # Opening a file or starting a task is cheap, so even small inputs are shared among the cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Hadoop's defaults start several helper processes for every local file that is written.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    # Batch jobs do not mind pauses, so the collector with the best throughput is used.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+    ),
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

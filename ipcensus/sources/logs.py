@@ -24,9 +24,6 @@ ADDRESS_TITLE = "Source IP"
 COUNT_TITLE = "Count"
 RATE_TITLES = ("Events per Second", "Events / Second")
 
-# The columns that come from a record itself and not from its file.
-RECORD_VALUES = ("record", "source_ip", "event_count", "events_per_second")
-
 
 def list_logs(spark: SparkSession, root: str) -> Listing:
     """The files below ``root`` that are named like logs."""
@@ -116,35 +113,39 @@ def data_records(inspected: DataFrame) -> DataFrame:
     bound by header position and null where empty, missing or, for the numbers, malformed.
     """
     records = csv_text.records(F.col("text"))
-    return _with_values(
+    return (
         inspected.select("*", F.posexplode(records).alias("place", "record"))
         .where(F.col("place") > 0)
         .withColumn("record_no", F.col("records_before") + F.col("place"))
         .drop("place", "records_before")
+        .transform(_with_address)
+        .transform(with_numbers)
     )
 
 
 def all_lines(inspected: DataFrame) -> DataFrame:
-    """A cheaper :func:`data_records` for callers that keep only valid addresses.
+    """A cheaper :func:`data_records`, without numbers, for callers that keep only valid addresses.
 
-    Rows are not numbered, and headers and blank lines stay, since neither holds a valid address.
-    An unusable file leaves one row of nulls, so that it can be accounted for in the same pass.
+    Headers and blank lines stay, since neither holds a valid address. An unusable file leaves one
+    row of nulls, so that it can be accounted for in the same pass.
     """
     lines = F.explode_outer(csv_text.lines(F.col("text")))
-    return _with_values(inspected.withColumn("record", lines))
+    return _with_address(inspected.withColumn("record", lines))
 
 
-def _with_values(records: DataFrame) -> DataFrame:
-    record = F.col("record")
+def with_numbers(records: DataFrame) -> DataFrame:
+    """Add each record's ``event_count`` and ``events_per_second``."""
     numbers = {"event_count": F.col("count_position"), "events_per_second": F.col("rate_position")}
     # Each step is a column of its own, because Spark would repeat it in every branch of a CASE.
     return (
-        records.drop("text", "file_bytes")
-        .withColumn("source_ip", csv_text.field(record, F.col("ip_position")))
-        .withColumn("fields", csv_text.raw_fields(record))
+        records.withColumn("fields", csv_text.raw_fields(F.col("record")))
         .withColumns({name: F.get("fields", position - 1) for name, position in numbers.items()})
         .withColumns({name: csv_text.unquote(F.col(name)) for name in numbers})
         .withColumns({name: csv_text.integer(F.col(name)) for name in numbers})
-        .withColumn("source_ip", F.nullif("source_ip", F.lit("")))
         .drop("fields")
     )
+
+
+def _with_address(records: DataFrame) -> DataFrame:
+    address = csv_text.field(F.col("record"), F.col("ip_position"))
+    return records.drop("text", "file_bytes").withColumn("source_ip", F.nullif(address, F.lit("")))

@@ -28,6 +28,9 @@ _ENTRY = pa.struct(
 )
 _ENTRIES_PER_BATCH = 10_000
 
+# Towards a task's bound, a crowded folder counts once more for every so many entries.
+_ENTRIES_PER_FOLDER = 100
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -125,10 +128,11 @@ def _walk(
     prefix = storage.join(base, "")
     waiting = deque(folder for batch in batches for folder in batch["file_path"].to_pylist())
     files = []
-    while waiting and budget:
-        budget -= 1
+    while waiting and budget > 0:
         selector = fs.FileSelector(prefix + waiting.popleft(), allow_not_found=True)
-        for entry in system.get_file_info(selector):
+        entries = system.get_file_info(selector)
+        budget -= 1 + len(entries) // _ENTRIES_PER_FOLDER
+        for entry in entries:
             if entry.is_file:
                 files.append(_file_entry(entry.path.removeprefix(prefix), entry))
             elif recursive and _is_real_folder(system, entry):

@@ -308,7 +308,8 @@ def _first_arrivals(ledger: Table, rows: DataFrame, batch: int) -> tuple[DataFra
     finds the same rows.
     """
     rows, weeks = materialize_with_partitions(rows.distinct().select("*", _event_week()), "week")
-    known = ledger.read(weeks)
+    # A ledger compresses so well that its size on disk would suggest a broadcast.
+    known = ledger.read(weeks).hint("merge")
     same = [rows[name].eqNullSafe(known[name]) for name in rows.columns]
     ledger.append(_in_batch(rows.join(known, same, "left_anti"), batch), batch)
     ledger.compact(runner.COMPACT_AT_FOLDERS)

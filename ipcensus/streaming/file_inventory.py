@@ -62,7 +62,8 @@ class FileInventory:
         if reduction.ignored_files:
             warn_about_ignored(reduction)
             self.ignored.append(reduction.ignored, batch)
-        self.pairs.append(reduction.pairs.join(self.pairs.read(), PAIR, "left_anti"), batch)
+        stored = self.pairs.read().hint("merge")
+        self.pairs.append(reduction.pairs.join(stored, PAIR, "left_anti"), batch)
         for table in (self.pairs, self.ignored):
             table.compact(runner.COMPACT_AT_FOLDERS)
 

@@ -150,7 +150,8 @@ def odd_tables() -> dict[str, list[tuple]]:
             for worker in (-1, 0, 3, 17, 18)
             for address in ODD_ADDRESSES[1:]
             for path in chance.sample(["", *ODD_PATHS[:22]], 3)
-        ],
+        ]
+        + [(3, "10.3.3.3", "West Live")] * 2,
         "published_rows": _odd_publications(chance, hosts),
         "address_blocks": [
             (number, cidr, chance.choice([None, "blue", "red"]), chance.choice([None, "West Live"]))

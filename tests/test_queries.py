@@ -5,12 +5,40 @@ from collections import Counter
 
 import pytest
 
+from ipcensus import settings
 from ipcensus.queries import record_feed
 from ipcensus.queries.catalog import QUERIES, sql_statement
+from ipcensus.queries.publishing import WORKERS
 from tests.comparison import assert_matches_sql, from_feed, in_order, rows_of
+from tests.samples import write_tables
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Queries that split files, salt joins or bucket windows once their data is large.
+SIZE_DEPENDENT = (
+    "publish_inventory",
+    "publish_pair_totals",
+    "reduce_to_partials",
+    "publish_sorted_parts",
+    "export_sorted_listing",
+    "load_record_table",
+    "duplicate_files",
+    "missing_file_parts",
+    "address_sort_keys",
+    "delivery_delays",
+    "merge_site_inventories",
+    "apply_file_rewrites",
+    "pair_history",
+    "verify_publications",
+    "address_ranges",
+    "cidr_allow_lists",
+    "block_owner_lookup",
+    "block_utilization",
+    "environment_overlap",
+    "similar_files",
+    "fill_missing_rates",
+)
+
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_statement(name)])
@@ -22,6 +50,22 @@ def test_query_matches_its_statement(spark, request, name, folder):
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_plan_for_large_data_gives_the_same_rows(spark, configure, many_parts, odd_dir, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(settings.BROADCAST_BYTES, 0)
+    configure(settings.GROUP_ROWS, 16)
+    configure(settings.BLOCK_BYTES, 200)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), sql_statement(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    folder = write_tables(tmp_path)
+    missing_workers = WORKERS if name == "audit_partials" else 0
+    assert QUERIES[name](spark, folder).count() == missing_workers
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_loose_addresses_are_normalized_like_the_c_library(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ipcensus import settings
 from ipcensus.operators import file_audit
-from ipcensus.sources import combiner, csv_bytes, logs
+from ipcensus.sources import chunks, combiner, csv_bytes, logs
 from ipcensus.sources.chunks import read_chunks
 from ipcensus.sources.tree import list_tree, restore_tree
 from tests import brute_force, samples
@@ -54,6 +54,12 @@ def test_a_file_that_vanishes_after_the_listing_is_unfetched(spark, tmp_path):
     assert rows_of(logs.inspect_logs(read_chunks(listing)).select("status")) == [("unfetched",)]
 
 
+@pytest.fixture
+def few_tasks(monkeypatch) -> None:
+    """Keep blocks of a few bytes from becoming thousands of tasks."""
+    monkeypatch.setattr(chunks, "_BLOCKS_PER_TASK", 200)
+
+
 def scrambled_logs() -> dict[str, bytes]:
     """Made-up logs with quotes and line breaks in all the wrong places."""
     chance = random.Random(3)
@@ -80,7 +86,7 @@ def verdict_and_addresses(content: bytes) -> tuple[str, set[str]]:
 
 @pytest.mark.parametrize("block_bytes", [1, 5, 23, 1 << 20])
 def test_records_and_verdicts_do_not_depend_on_the_block_size(
-    spark, configure, tmp_path, block_bytes
+    spark, configure, few_tasks, tmp_path, block_bytes
 ):
     configure(settings.BLOCK_BYTES, block_bytes)
     files = scrambled_logs()
@@ -119,13 +125,13 @@ def test_the_combiner_merges_layouts_and_bounds_its_chunks(monkeypatch):
     monkeypatch.setattr(combiner, "_PIECE_BYTES", 50)
     monkeypatch.setattr(combiner, "_FIELDS_PER_CHUNK", 3)
     contents = [samples.log_file("1", "2", "1"), b'Note,Source IP\r\n"a,\nb",2\r\nx,3\r\n'] * 20
-    chunks = combiner.distinct_column(logs.ADDRESS_TITLE, [{"file_bytes": one} for one in contents])
-    found = [brute_force.read_log(chunk["file_bytes"])[1] for chunk in chunks]
+    merged = combiner.distinct_column(logs.ADDRESS_TITLE, [{"file_bytes": one} for one in contents])
+    found = [brute_force.read_log(chunk["file_bytes"])[1] for chunk in merged]
     assert found == [["Source IP", "1", "2"], ["3"]]
 
 
 @pytest.mark.parametrize("block_bytes", [7, 1 << 20])
-def test_reading_only_addresses_loses_none(spark, configure, tmp_path, block_bytes):
+def test_reading_only_addresses_loses_none(spark, configure, few_tasks, tmp_path, block_bytes):
     configure(settings.BLOCK_BYTES, block_bytes)
     contents = enumerate(scrambled_logs().values())
     files = {f"West {number % 20} {number}.csv": content for number, content in contents}
@@ -153,7 +159,7 @@ def test_reading_only_addresses_loses_none(spark, configure, tmp_path, block_byt
     ],
 )
 def test_reports_on_a_tree_of_split_files_equal_those_on_its_archive(
-    spark, configure, tmp_path, report
+    spark, configure, few_tasks, tmp_path, report
 ):
     configure(settings.BLOCK_BYTES, 23)
     files = {**scrambled_logs(), "notes.txt": b"not a log, and longer than one block"}
@@ -171,7 +177,7 @@ def test_one_large_file_is_read_by_several_tasks_in_bounded_chunks(spark, config
     configure(settings.BLOCK_BYTES, 1000)
     content = b"Note,Source IP\n" + b'"a\nb\nc\nd\ne",10.0.0.1\n' * 2000
     root = samples.write_files(tmp_path, {"West Live.csv": content})
-    chunks = read_chunks(list_tree(spark, root))
-    spread = chunks.select(F.spark_partition_id(), F.length("file_bytes")).collect()
+    pieces = read_chunks(list_tree(spark, root))
+    spread = pieces.select(F.spark_partition_id(), F.length("file_bytes")).collect()
     assert len({task for task, _ in spread}) > 1
     assert max(length for _, length in spread) < 1100
