@@ -1,5 +1,7 @@
 """Size limits that decide how work is divided. They change plans, never results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,3 +30,17 @@ GROUP_ROWS = Limit("spark.ipcensus.groupRows", 1 << 20)
 
 # A task lists this many folders, then hands the rest of its subtree back to be shared out.
 FOLDERS_PER_TASK = Limit("spark.ipcensus.foldersPerTask", 2000)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -2,21 +2,26 @@
 
 import atexit
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ipcensus.errors import SharedFolderMissing
+from ipcensus.settings import setting
 from ipcensus.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _schedule_removal = ContextVar("schedule_removal", default=atexit.register)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,13 +55,40 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it to the shared folder as Parquet.
 
     A checkpoint would keep the estimated size of the plan behind it, which multiplies with every
-    join of a loop. A table has a true size, and its readers can skip columns. It is removed when
-    the process ends, or the enclosing :func:`short_lived_results`.
+    join of a loop. A table has a true size, and its readers can skip columns. It is removed by
+    :func:`release`, at the end of the enclosing :func:`short_lived_results`, or with the process.
     """
-    folder = new_workspace(frame.sparkSession, "intermediate")
-    _schedule_removal.get()(folder.discard)
-    frame.write.mode("append").parquet(folder.location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.location)
+    return _store(frame, _schedule_removal.get())
+
+
+def _store(frame: DataFrame, schedule_removal: Callable[[Callable], object]) -> DataFrame:
+    spark = frame.sparkSession
+    folder = new_workspace(spark, "intermediate")
+    schedule_removal(folder.discard)
+    # Nothing reads the shuffles behind a stored table again.
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        frame.write.mode("append").parquet(folder.location)
+    stored = spark.read.schema(frame.schema).parquet(folder.location)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind results of :func:`materialize` that will not be read again."""
+    for frame in frames:
+        _folders.pop(frame).discard()
+
+
+def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function: its result is stored, and what it stored on the way is removed."""
+
+    @wraps(compute)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        schedule_removal = _schedule_removal.get()
+        with short_lived_results():
+            return _store(compute(*arguments, **options), schedule_removal)
+
+    return run
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
