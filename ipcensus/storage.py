@@ -2,39 +2,52 @@
 
 Spark's own file sources skip names that start with a dot or an underscore, and cannot give a result
 a fixed file name. These helpers fill both gaps with Arrow's file systems, so a location may be a
-mounted path or an ``hdfs://``, ``s3a://``, ``gs://`` or ``abfs://`` URI.
+mounted path or an ``hdfs://``, ``s3a://``, ``gs://`` or ``abfs://`` URI. As in Spark, a path
+without a scheme belongs to the running application's default file system.
 """
 
 import json
 import logging
 import os
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
+from pyspark import SparkContext
 
 # What a job calls with each result of an earlier run that has become obsolete.
 Remover = Callable[[str], None]
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_REMOTE = re.compile(r"(?!file:)([a-z][a-z0-9]*)://([^/]*)(.*)", re.DOTALL)
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a location and the path within it. As in Spark, ``%`` is plain text."""
-    remote = re.fullmatch(r"(?!file:)([a-z][a-z0-9]*)://([^/]*)(.*)", location, re.DOTALL)
+    location = qualify(location)
+    remote = _REMOTE.fullmatch(location)
     if remote is None:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"\Afile:(//)?", "", location))
+        return fs.LocalFileSystem(), location.removeprefix("file:")
     scheme, authority, path = remote.groups()
     system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return system, base.rstrip("/") + path.rstrip("/")
+    return system, base.rstrip("/") + path
 
 
 def qualify(location: str) -> str:
     """A form of the location that means the same to Spark and to every task."""
-    system, path = locate(location)
-    return f"file:{path}" if is_mounted(system) else location.rstrip("/")
+    if _REMOTE.fullmatch(location):
+        return location.rstrip("/")
+    context = SparkContext._active_spark_context
+    if context is not None and not location.startswith("file:"):
+        default = _REMOTE.fullmatch(context._jsc.hadoopConfiguration().get("fs.defaultFS"))
+        if default is not None:
+            path = posixpath.normpath(posixpath.join("/user", context.sparkUser(), location))
+            return f"{default[1]}://{default[2]}{path}"
+    return "file:" + os.path.abspath(re.sub(r"\Afile:(//)?", "", location))
 
 
 def is_mounted(system: fs.FileSystem) -> bool:
@@ -47,6 +60,28 @@ def writes_at_offsets(location: str) -> bool:
     return is_mounted(locate(location)[0])
 
 
+def concatenates(location: str) -> bool:
+    """Whether the store can join files by itself, as HDFS does without moving a byte."""
+    system, path = _in_hadoop(location)
+    return system.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def concatenate(sources: Sequence[str], target: str) -> None:
+    """Have the store join non-empty files into a new one in their folder. That may use them up."""
+    system, path = _in_hadoop(target)
+    gateway = SparkContext._gateway
+    paths = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(sources))
+    paths[:] = [_in_hadoop(source)[1] for source in sources]
+    system.create(path).close()
+    system.concat(path, paths)
+
+
+def _in_hadoop(location: str) -> tuple[JavaObject, JavaObject]:
+    context = SparkContext._active_spark_context
+    path = context._jvm.org.apache.hadoop.fs.Path(qualify(location))
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def join(folder: str, *names: str) -> str:
     """The location of ``names`` below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])

@@ -41,14 +41,36 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise SharedFolderMissing(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-    folder = OwnFolder(tempfile.gettempdir(), "ipcensus")
+    folder = OwnFolder(f"file:{tempfile.gettempdir()}", "ipcensus")
     atexit.register(folder.discard)
     return folder.location
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> OwnFolder:
-    """An empty folder in the shared folder, for the files and tables of one job."""
-    return OwnFolder(shared_folder(spark), purpose)
+    """An empty folder in the shared folder, for the files and tables of one job.
+
+    It is removed at the end of the enclosing :func:`short_lived_results`, or with the process.
+    """
+    folder = OwnFolder(shared_folder(spark), purpose)
+    _schedule_removal.get()(folder.discard)
+    return folder
+
+
+class GrowingTable:
+    """The results of all passes of a loop in one stored table, instead of a table for each."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self._reader = first.sparkSession.read.schema(first.schema)
+        self._location = new_workspace(first.sparkSession, "intermediate").location
+        self.append(first)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows with the columns of the first."""
+        rows.write.mode("append").parquet(self._location)
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        return self._reader.parquet(self._location)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -63,7 +85,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def _store(frame: DataFrame, schedule_removal: Callable[[Callable], object]) -> DataFrame:
     spark = frame.sparkSession
-    folder = new_workspace(spark, "intermediate")
+    folder = OwnFolder(shared_folder(spark), "intermediate")
     schedule_removal(folder.discard)
     # Nothing reads the shuffles behind a stored table again.
     with setting(spark, _DROP_SHUFFLE_FILES, "true"):

@@ -28,6 +28,23 @@ def test_local_locations_are_taken_literally(location):
     assert storage.locate(location)[1] == "/a b/%20"
 
 
+def test_bare_paths_belong_to_the_default_file_system(spark):
+    context = spark.sparkContext
+    hadoop = context._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    # The name is made up, and nothing connects to it.
+    hadoop.set("fs.defaultFS", "hdfs://cluster.example:8020/")
+    try:
+        assert [storage.qualify(path) for path in ("/a b/", "c", "file:/d", "s3a://e/f")] == [
+            "hdfs://cluster.example:8020/a b",
+            f"hdfs://cluster.example:8020/user/{context.sparkUser()}/c",
+            "file:/d",
+            "s3a://e/f",
+        ]
+    finally:
+        hadoop.set("fs.defaultFS", before)
+
+
 def test_an_own_folder_removes_nothing_outside_itself(tmp_path):
     own = storage.OwnFolder(str(tmp_path), "run")
     (tmp_path / "kept").touch()
