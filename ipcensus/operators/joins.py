@@ -14,11 +14,11 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from ipcensus import settings
 from ipcensus.functions.numbers import ceiling_quotient
-from ipcensus.workspace import materialize_measured
+from ipcensus.workspace import materialize_counted, materialize_measured, release
 
-# This bounds the broadcast list of salted keys. A key outside the heaviest ten thousand holds less
-# than a ten-thousandth of the rows, and joins without salt.
-_SALTED_KEYS = 10_000
+# Heavy keys are listed by a hash with this many values. That bounds the list, which is broadcast,
+# without leaving any key out; a light key that shares a value is merely salted too.
+_SALT_SLOTS = 1 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -68,25 +68,30 @@ def join_salted(
 ) -> DataFrame:
     """A shuffle join in which the rows of each heavy key are dealt out to as many tasks as needed.
 
-    Only the lookup rows of those keys are copied; all other keys join as usual.
+    The lookup rows of those keys are copied to each of these tasks.
     """
     keys = list(keys)
     group_rows = settings.GROUP_ROWS.of(rows.sparkSession)
-    heavy, measured = materialize_measured(
+    # Equal values hash alike only if they have the same type.
+    alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    slot = F.pmod(F.xxhash64(*alike), F.lit(_SALT_SLOTS)).alias("_slot")
+    heavy, slots = materialize_counted(
         rows.groupBy(keys)
         .agg(ceiling_quotient(F.count("*"), group_rows).alias("_shares"))
         .where(F.col("_shares") > 1)
-        .orderBy(F.desc("_shares"), *keys)
-        .limit(_SALTED_KEYS),
-        keys=F.count("*"),
+        .groupBy(slot)
+        .agg(F.max("_shares").alias("_shares"))
     )
-    if not measured["keys"]:
+    if not slots:
+        release(heavy)
         return rows.join(lookup.hint("merge"), keys, how)
-    shares = F.broadcast(heavy)
-    dealt = rows.join(shares, keys, "left").withColumn("_salt", _one_of("_shares", rows))
-    copied = lookup.join(shares, keys, "left").withColumn("_salt", _each_of("_shares"))
-    joined = dealt.drop("_shares").join(copied.drop("_shares").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_shares = side.select("*", slot).join(F.broadcast(heavy), "_slot", "left")
+        return with_shares.withColumn("_salt", salt).drop("_slot", "_shares")
+
+    dealt, copied = salted(rows, _one_of("_shares", rows)), salted(lookup, _each_of("_shares"))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
