@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums stay this wide until they are final: a part may overflow 64 bits where the whole does not.
+TOTAL_TYPE = "decimal(38, 0)"
+
 
 def matched_integer(text: Column, pattern: str) -> Column:
     """The text as a number if it matches a pattern of digits and white space; else null.
@@ -25,3 +28,19 @@ def ceiling_quotient(dividend: Column, divisor: int) -> Column:
 def widened(count: Column | str) -> Column:
     """A 64-bit count as a decimal, so that sums and multiples of it cannot overflow."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(20, 0)")
+
+
+def exact_sum_sql(column: str) -> str:
+    """SQL for the sum of a 64-bit column as a decimal, which no order of the rows can overflow.
+
+    Adding decimals row by row is slow, so three slices of the bits are summed as plain integers.
+    """
+    slices = {42: f"shiftright({column}, 42)"}
+    slices |= {shift: f"shiftright({column}, {shift}) & {(1 << 21) - 1}" for shift in (21, 0)}
+    terms = [f"CAST(sum({bits}) AS DECIMAL(20, 0)) * {1 << at}" for at, bits in slices.items()]
+    return f"CAST({' + '.join(terms)} AS {TOTAL_TYPE})"
+
+
+def exact_sum(column: str) -> Column:
+    """The aggregate of :func:`exact_sum_sql`."""
+    return F.expr(exact_sum_sql(column))

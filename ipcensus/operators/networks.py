@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses
 from ipcensus.functions.addresses import ADDRESS_BITS, ADDRESS_SPACE
-from ipcensus.functions.numbers import ceiling_quotient, widened
+from ipcensus.functions.numbers import ceiling_quotient, exact_sum, widened
 from ipcensus.operators.inventory import PAIR
 from ipcensus.operators.joins import Lookup, join_lookup
 from ipcensus.operators.ordering import with_dense_rank
@@ -38,7 +38,7 @@ def _in_networks(rows: DataFrame, number: str, prefix_lengths: Sequence[int]) ->
 def subnet_rollup(sightings: DataFrame, prefix_lengths: Sequence[int] = (8, 16, 24)) -> DataFrame:
     """Distinct numbers, records and events of each environment's occupied networks."""
     hosts = sightings.groupBy("environment", _ip_number()).agg(
-        F.count("*").alias("records"), F.sum("event_count").alias("total_count")
+        F.count("*").alias("records"), exact_sum("event_count").alias("total_count")
     )
     return (
         _in_networks(hosts, "ip_number", prefix_lengths)
@@ -46,7 +46,7 @@ def subnet_rollup(sightings: DataFrame, prefix_lengths: Sequence[int] = (8, 16,
         .agg(
             F.count("*").alias("addresses"),
             F.sum("records").alias("records"),
-            F.sum("total_count").alias("total_count"),
+            F.sum("total_count").cast("long").alias("total_count"),
         )
     )
 
@@ -72,7 +72,7 @@ def address_ranges(sightings: DataFrame) -> DataFrame:
     successors = runs.select((first - unseen - 1).alias("last_rank"), first.alias("next_number"))
     return (
         runs.withColumn("last_rank", last - unseen)
-        .join(successors.hint("shuffle_hash"), "last_rank", "left")
+        .join(successors, "last_rank", "left")
         .select(
             first,
             last,

@@ -25,6 +25,7 @@ def region_stage_totals(sightings: DataFrame) -> DataFrame:
             F.count_distinct("source_ip").alias("addresses"),
             *[measure.from_partials() for measure in TRAFFIC_TOTALS],
         )
+        .withColumn("total_count", F.col("total_count").cast("long"))
         .select("level", "region", "stage", "records", "addresses", "total_count", "max_rate")
     )
 
