@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ipcensus.operators.inventory import PAIR
 from ipcensus.operators.joins import join_lookup
-from ipcensus.workspace import materialize, materialize_counted
+from ipcensus.workspace import GrowingTable, materialize, materialized, release
 
 
+@materialized
 def irredundant_cover(sightings: DataFrame) -> DataFrame:
     """Each file's ``pairs`` and ``sole_pairs``, and whether it is ``retained``.
 
@@ -23,20 +24,18 @@ def irredundant_cover(sightings: DataFrame) -> DataFrame:
     """
     holdings = materialize(sightings.select("file_path", *PAIR).distinct())
     sole = materialize(_sole_holders(holdings))
-    retained = newly_retained = sole.select("file_path")
-    contested = holdings
+    retained = GrowingTable(sole.select("file_path"))
+    contested = materialized(_uncovered)(holdings, sole.select("file_path"))
     for seed in count():
-        contested, remaining = materialize_counted(_uncovered(contested, newly_retained))
-        if not remaining:
+        if contested.isEmpty():
             break
-        contested = join_lookup(contested, _nominees(contested, seed), ["file_path"], "left_semi")
-        newly_retained = materialize(_sole_holders(contested).select("file_path"))
-        retained = retained.union(newly_retained)
+        earlier, contested = contested, _after_pass(contested, seed, retained)
+        release(earlier)
 
     return (
         holdings.select("file_path", F.lit(1).alias("pairs"))
         .unionByName(sole, allowMissingColumns=True)
-        .unionByName(retained.withColumn("retained", F.lit(True)), allowMissingColumns=True)
+        .unionByName(retained.read().withColumn("retained", F.lit(True)), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             F.count("pairs").alias("pairs"),
@@ -46,6 +45,15 @@ def irredundant_cover(sightings: DataFrame) -> DataFrame:
     )
 
 
+@materialized
+def _after_pass(contested: DataFrame, seed: int, retained: GrowingTable) -> DataFrame:
+    """Retain the nominees that have become sole holders, and return what is still contested."""
+    nominated = join_lookup(contested, _nominees(contested, seed), ["file_path"], "left_semi")
+    newly_retained = materialize(_sole_holders(nominated).select("file_path"))
+    retained.append(newly_retained)
+    return _uncovered(nominated, newly_retained)
+
+
 def _sole_holders(holdings: DataFrame) -> DataFrame:
     return (
         holdings.groupBy(PAIR)

@@ -1,20 +1,22 @@
 """Connected groups of a graph, and each node's distance from the first node of its group."""
 
 import math
-from collections import defaultdict
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus import settings
-from ipcensus.operators.joins import Lookup
-from ipcensus.workspace import materialize, materialize_measured
+from ipcensus.operators.components import connected_components, spanning_stars
+from ipcensus.operators.joins import Lookup, join_lookup
+from ipcensus.workspace import GrowingTable, materialize, materialize_counted, materialized, release
 
 _DISTANCES = pa.schema([("node", pa.int64()), ("origin", pa.int64()), ("hops", pa.int32())])
 
 
+@materialized
 def distances_from_origin(links: DataFrame) -> DataFrame:
     """For undirected links between numbers ``a`` and ``b``: each ``node``, ``origin`` and ``hops``.
 
@@ -24,7 +26,8 @@ def distances_from_origin(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     group_rows = settings.GROUP_ROWS.of(spark)
-    grouped, link_count = _with_group(links)
+    links, link_count = materialize_counted(links.select("a", "b"))
+    grouped = join_lookup(links, connected_components(links).toDF("a", "group"), ["a"])
     large = Lookup.of(
         grouped.groupBy("group")
         .agg(F.count("*").alias("links"), F.min(F.least("a", "b")).alias("origin"))
@@ -42,64 +45,39 @@ def distances_from_origin(links: DataFrame) -> DataFrame:
     return walked.union(_walk_by_joins(large.join(grouped, ["group"], "left_semi"), large.table))
 
 
-def _both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
-    ends = [(one, other), (other, one)]
-    steps = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbor")) for a, b in ends]
-    return links.select(F.inline(F.array(*steps)))
-
-
-def _with_group(links: DataFrame) -> tuple[DataFrame, int]:
-    """Give the links of each connected group a common ``group``, and count all links.
-
-    This is randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): in every pass, each label
-    gives way to the one that draws the lowest lot among itself and its neighbors.
-    """
-    is_crossing = F.col("label_a") != F.col("label_b")
-    labelled = links.select("a", "b", F.col("a").alias("label_a"), F.col("b").alias("label_b"))
-    for seed in count():
-        labelled, measured = materialize_measured(
-            labelled, links=F.count("*"), crossing=F.count_if(is_crossing)
-        )
-        if not measured["crossing"]:
-            return labelled.select("a", "b", F.col("label_a").alias("group")), measured["links"]
-        own_lot, other_lot = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbor"))
-        winner = F.when(own_lot <= other_lot, F.col("node")).otherwise(F.col("neighbor"))
-        successors = Lookup.of(
-            _both_ways(labelled.where(is_crossing), "label_a", "label_b")
-            .groupBy("node")
-            .agg(F.min_by(winner, F.least(own_lot, other_lot)).alias("successor"))
-        )
-        for label in ("label_a", "label_b"):
-            labelled = successors.named(label, "successor").join(labelled, [label], "left")
-            labelled = labelled.withColumn(label, F.coalesce("successor", label)).drop("successor")
-
-
 def _walk_in_task(links: pa.Table) -> pa.Table:
-    neighbors = defaultdict(list)
-    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
-        neighbors[a].append(b)
-        neighbors[b].append(a)
-    reached = {}
-    for origin in sorted(neighbors):
-        level, hops = set() if origin in reached else {origin}, 0
-        while level:
-            reached.update({node: {"node": node, "origin": origin, "hops": hops} for node in level})
-            level = {other for node in level for other in neighbors[node] if other not in reached}
-            hops += 1
-    return pa.Table.from_pylist(list(reached.values()), _DISTANCES)
+    """Walk all groups of a batch together, a level at a time."""
+    ends = np.stack([links["a"].to_numpy(), links["b"].to_numpy()])
+    nodes, origins = spanning_stars(*ends)
+    ends = np.searchsorted(nodes, ends)
+    order = np.argsort(ends.ravel())
+    offsets = np.searchsorted(ends.ravel()[order], np.arange(len(nodes) + 1))
+    neighbors = pa.LargeListArray.from_arrays(offsets, ends[::-1].ravel()[order])
+    hops, level = np.full(len(nodes), -1, np.int32), np.flatnonzero(nodes == origins)
+    for distance in count():
+        hops[level] = distance
+        reached = neighbors.take(level).values.to_numpy()
+        level = np.unique(reached[hops[reached] < 0])
+        if not len(level):
+            return pa.table([nodes, origins, hops], schema=_DISTANCES)
 
 
 def _walk_by_joins(links: DataFrame, origins: DataFrame) -> DataFrame:
-    steps = materialize(_both_ways(links, "a", "b"))
-    level = Lookup.of(origins.select(F.col("origin").alias("node"), "origin"))
-    previous = level.table
-    reached = level.table.withColumn("hops", F.lit(0))
+    both_ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("next")) for a, b in ("ab", "ba")]
+    steps = materialize(links.select(F.inline(F.array(*both_ways))))
+    level = materialize(origins.select(F.col("origin").alias("node"), "origin"))
+    previous = materialize(level)
+    reached = GrowingTable(level.withColumn("hops", F.lit(0)))
     for hops in count(1):
-        neighbors = level.join(steps, ["node"]).select(F.col("neighbor").alias("node"), "origin")
-        # A link never skips a level, so only the last two levels can be met again.
-        met = previous.union(level.table).hint("merge")
-        previous = level.table
-        level = Lookup.of(neighbors.distinct().join(met, "node", "left_anti"))
-        if level.is_empty:
-            return reached
-        reached = reached.union(level.table.withColumn("hops", F.lit(hops)))
+        passed, previous, level = previous, level, _next_level(steps, previous, level)
+        release(passed)
+        if level.isEmpty():
+            return reached.read()
+        reached.append(level.withColumn("hops", F.lit(hops)))
+
+
+@materialized
+def _next_level(steps: DataFrame, previous: DataFrame, level: DataFrame) -> DataFrame:
+    """A link never skips a level, so only the last two levels can be met again."""
+    neighbors = join_lookup(steps, level, ["node"]).select(F.col("next").alias("node"), "origin")
+    return neighbors.distinct().join(previous.union(level).hint("merge"), "node", "left_anti")

@@ -23,7 +23,7 @@ from ipcensus.functions.numbers import ceiling_quotient
 from ipcensus.operators.graph import distances_from_origin
 from ipcensus.operators.joins import Lookup, join_lookup, join_tiled
 from ipcensus.operators.ordering import with_row_number
-from ipcensus.workspace import materialize, materialize_counted
+from ipcensus.workspace import GrowingTable, materialize, materialized, release
 
 _CONTENT = ["size", "digest_1", "digest_2"]
 _BUCKET = ["slicing", "address_id"]
@@ -51,6 +51,7 @@ class Similarity:
         return ceiling_quotient(size * self.jaccard.numerator, self.jaccard.denominator)
 
 
+@materialized
 def similar_files(records: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every two files with similar sets of address texts, with the exact overlap."""
     index = _SetIndex(records, similarity)
@@ -73,6 +74,7 @@ def similar_files(records: DataFrame, similarity: Similarity = Similarity()) ->
     )
 
 
+@materialized
 def copy_families(
     records: DataFrame, similarity: Similarity = Similarity(), crowd: int = 256
 ) -> DataFrame:
@@ -223,17 +225,16 @@ class _SetIndex:
         )
 
 
-def _with_position(rows: DataFrame, positions: Lookup) -> DataFrame:
+def _with_position(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Add the ``origin`` and ``hops`` of each row's set. A set without links is its own origin."""
     return (
-        positions.named("set_id", "origin", "hops")
-        .join(rows, ["set_id"], "left")
+        join_lookup(rows, positions.toDF("set_id", "origin", "hops"), ["set_id"], "left")
         .withColumn("origin", F.coalesce("origin", "set_id"))
         .fillna({"hops": 0})
     )
 
 
-def _positions_in_families(index: _SetIndex, crowd: int) -> Lookup:
+def _positions_in_families(index: _SetIndex, crowd: int) -> DataFrame:
     """Each linked set's origin and hops, without listing the links within a crowd of near copies.
 
     In a crowded bucket, sets are at first compared only with a few scouts. A link not yet found can
@@ -243,21 +244,35 @@ def _positions_in_families(index: _SetIndex, crowd: int) -> Lookup:
     entries = index.entries
     crowded = Lookup.of(entries.groupBy(_BUCKET).count().where(F.col("count") > crowd))
     if crowded.is_empty:
-        return Lookup.of(distances_from_origin(index.verified(index.candidates(entries, entries))))
+        return distances_from_origin(index.verified(index.candidates(entries, entries)))
 
     calm = crowded.join(entries, _BUCKET, "left_anti")
     busy = materialize(crowded.join(entries, _BUCKET, "left_semi"))
     lot = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(F.xxhash64("set_id")))
     scouts = materialize(busy.withColumn("lot", lot).where(F.col("lot") <= _SCOUTS_PER_BUCKET))
     scouted = index.candidates(scouts, busy).union(index.candidates(busy, scouts))
-    links = materialize(index.verified(index.candidates(calm, calm).union(scouted)))
-    while True:
-        positions = Lookup.of(distances_from_origin(links))
-        placed = materialize(_with_position(busy, positions))
-        shortcuts, found = materialize_counted(index.verified(_possible_shortcuts(index, placed)))
-        if not found:
-            return positions
-        links = links.union(shortcuts)
+    links = GrowingTable(index.verified(index.candidates(calm, calm).union(scouted)))
+    positions = distances_from_origin(links.read())
+    while not (shortcuts := _shortcuts(index, busy, positions)).isEmpty():
+        links.append(shortcuts)
+        earlier, positions = positions, _corrected(positions, links.read(), shortcuts)
+        release(earlier, shortcuts)
+    return positions
+
+
+@materialized
+def _shortcuts(index: _SetIndex, busy: DataFrame, positions: DataFrame) -> DataFrame:
+    return index.verified(_possible_shortcuts(index, materialize(_with_position(busy, positions))))
+
+
+@materialized
+def _corrected(positions: DataFrame, links: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """Walk only those families again that a shortcut touches."""
+    ends = shortcuts.select(F.explode(F.array("a", "b")).alias("set_id"))
+    touched = Lookup.of(_with_position(ends, positions).select("origin").distinct())
+    placed = _with_position(links.withColumn("set_id", F.col("a")), positions)
+    walked = distances_from_origin(touched.join(placed, ["origin"], "left_semi"))
+    return walked.unionByName(touched.join(positions, ["origin"], "left_anti"))
 
 
 def _possible_shortcuts(index: _SetIndex, placed: DataFrame) -> DataFrame:
