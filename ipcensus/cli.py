@@ -1,13 +1,16 @@
 """The command line: build an inventory, keep it current, check its input, or run a query."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ipcensus.errors import CensusError
+from ipcensus import storage
+from ipcensus.errors import CensusError, ObsoleteResult
 from ipcensus.operators import file_audit, inventory
 from ipcensus.plans import publish, staged
 from ipcensus.queries.catalog import QUERIES
@@ -67,6 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (parts, listing):
         options.add_argument("input_dir")
         options.add_argument("result_dir", help="a folder that does not exist yet")
+    parts.add_argument(
+        "--replace", action="store_true", help="publish a new edition of a folder made this way"
+    )
 
     sites = command("sites", _sites)
     update = command("update", _update)
@@ -75,6 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("output_dir", help="an existing folder")
     update.add_argument("--state-dir", required=True, help="where progress and pairs are kept")
     update.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    for options in (run, update):
+        options.add_argument("--set-aside-to", help="a new folder for what was ignored, as Parquet")
 
     report = command("report", _report)
     report.add_argument("name", choices=[*NAME_REPORTS, *CONTENT_REPORTS])
@@ -85,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds the Parquet tables")
     for options in (report, query):
         options.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
+        options.add_argument("--rows", type=int, help="print only so many rows, instead of all")
 
     command("queries", _list_queries)
     return parser
@@ -107,16 +116,25 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
-def _announce(publication: publish.Publication | None) -> None:
-    if publication is not None:
-        log.info("%s: %s", publication.location, publication.outcome)
+def _announce(publication: publish.Publication | None, options: argparse.Namespace) -> None:
+    if publication is None:
+        return
+    log.info("%s: %s", publication.location, publication.outcome)
+    if options.set_aside_to is not None and publication.set_aside is not None:
+        publication.set_aside.write.parquet(options.set_aside_to)
+        log.info("%s lists what was set aside", options.set_aside_to)
+    if publication.outcome is publish.Outcome.ABSENT and storage.exists(publication.location):
+        raise ObsoleteResult(f"{publication.location} is left over from an earlier run")
 
 
-def _show_or_save(result: DataFrame, folder: str | None) -> None:
-    if folder is None:
-        result.show(truncate=False)
-    else:
-        result.write.parquet(folder)
+def _show_or_save(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save_to is not None:
+        result.write.parquet(options.save_to)
+        return
+    shown = result if options.rows is None else result.limit(options.rows)
+    printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    printer.writerow(shown.columns)
+    printer.writerows(shown.toLocalIterator())
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -131,14 +149,17 @@ def _run(options: argparse.Namespace) -> None:
         sharing=staged.Sharing(options.sharing),
         cycle=options.cycle,
     )
-    _announce(staged.run_inventory(_session(options), run, options.mode))
+    _announce(staged.run_inventory(_session(options), run, options.mode), options)
 
 
 def _parts(options: argparse.Namespace) -> None:
     """Publish the inventory of a log tree as a folder of ordered CSV files."""
     reduction = inventory.reduce_listing(logs.list_logs(_session(options), options.input_dir))
     publish.warn_about_ignored(reduction)
-    publish.publish_parts(reduction.pairs, options.result_dir)
+    if options.replace:
+        log.info("%s is in force", publish.replace_parts(reduction.pairs, options.result_dir))
+    else:
+        publish.publish_parts(reduction.pairs, options.result_dir)
 
 
 def _listing(options: argparse.Namespace) -> None:
@@ -158,7 +179,7 @@ def _update(options: argparse.Namespace) -> None:
     publish.require_output_folder(options.output_dir)
     job = FileInventory(_session(options), options.input_dir, options.state_dir)
     job.catch_up(options.files_per_batch)
-    _announce(job.publish(options.output_dir))
+    _announce(job.publish(options.output_dir), options)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -168,12 +189,12 @@ def _report(options: argparse.Namespace) -> None:
         result = NAME_REPORTS[options.name](list_tree(spark, options.input_dir).files)
     else:
         result = CONTENT_REPORTS[options.name](logs.read_tree(spark, options.input_dir))
-    _show_or_save(result, options.save_to)
+    _show_or_save(result, options)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query and show or save its result."""
-    _show_or_save(QUERIES[options.name](_session(options), options.data_dir), options.save_to)
+    _show_or_save(QUERIES[options.name](_session(options), options.data_dir), options)
 
 
 def _list_queries(options: argparse.Namespace) -> None:

@@ -47,3 +47,9 @@ class SharedFolderMissing(CensusError):
     """A cluster session names no folder that all executors can reach."""
 
     exit_status = 7
+
+
+class ObsoleteResult(CensusError):
+    """A run had nothing to publish, and the result of an earlier run is still in place."""
+
+    exit_status = 8

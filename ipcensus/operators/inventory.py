@@ -3,14 +3,15 @@
 Text is compared exactly, so ``10.0.0.1`` and ``10.0.0.01`` are two addresses.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses
+from ipcensus.functions.numbers import exact_sum_sql
 from ipcensus.sources import logs
 from ipcensus.sources.chunks import read_chunks
 from ipcensus.sources.tree import Listing
@@ -30,12 +31,16 @@ class Measure:
     ``aggregate`` computes it from the pair's records, which have the columns of
     :func:`ipcensus.sources.logs.data_records`. ``merge`` names the SQL aggregate that combines the
     values of disjoint sets of files. Reducing, collecting and publishing follow from these two.
+
+    A measure that ``never_fails``, whatever the fields hold, may also see headers and refused
+    records, whose groups are dropped. That spares checking the address of every record.
     """
 
     name: str
     title: str
     aggregate: Column | str
     merge: str = "sum"
+    never_fails: bool = False
 
     def from_records(self) -> Column:
         """The aggregate over records."""
@@ -48,11 +53,11 @@ class Measure:
 
 
 TRAFFIC_TOTALS = (
-    Measure("records", "Records", "count(*)"),
-    Measure("total_count", "Count", "sum(event_count)"),
-    Measure("max_rate", "Events per Second", "max(events_per_second)", merge="max"),
+    Measure("records", "Records", "count(*)", never_fails=True),
+    Measure("total_count", "Count", exact_sum_sql("event_count"), never_fails=True),
+    Measure("max_rate", "Events per Second", "max(events_per_second)", "max", never_fails=True),
 )
-FILE_COUNT = (Measure("file_count", "Files", "count(DISTINCT file_path)"),)
+FILE_COUNT = (Measure("file_count", "Files", "count(DISTINCT file_path)", never_fails=True),)
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ class Reduction:
     pairs: DataFrame
     ignored: DataFrame
     usable: DataFrame
-    ignored_files: int
+    any_ignored: bool
     any_usable: bool
 
 
@@ -140,30 +145,36 @@ def reduce_files(
 ) -> Reduction:
     """Read log files once for both their inventory and the list of unusable files.
 
-    An unusable file passes through the aggregation as one entry under its path. Without measures,
-    addresses are checked after the aggregation, so once per pair and not once per record.
+    An unusable file passes through the aggregation as one entry without an environment, made of its
+    status and its path. So every record is grouped by its pair alone, and the address is checked
+    afterwards, once per pair.
     """
-    lines = logs.all_lines(logs.inspect_logs(files))
-    if measures:
-        lines = logs.with_numbers(_blanked_unless_valid(lines))
-    is_usable = F.col("status") == logs.USABLE
-    entry = F.when(is_usable, F.coalesce("source_ip", F.lit(""))).otherwise(F.col("file_path"))
-    lines = lines.withColumn("entry", entry)
-    keys = [*group_by, "entry", "environment", "status"]
-    entries, counts = materialize_measured(
-        _group(lines, keys, [measure.from_records() for measure in measures]),
-        usable=F.count_if(is_usable),
-        ignored=F.count_if(~is_usable),
+    is_usable, entry = F.col("status") == logs.USABLE, F.col("entry")
+    inspected = logs.inspect_logs(files).withColumns(
+        {
+            "environment": F.when(is_usable, F.col("environment")),
+            "entry": F.when(is_usable, "").otherwise(F.concat_ws(" ", "status", "file_path")),
+        }
     )
-    pairs = entries.where(is_usable & addresses.is_valid("entry")).drop("status")
-    ignored = entries.where(~is_usable).select(
-        F.col("entry").alias("file_path"), F.col("status").alias("reason")
+    lines = logs.all_lines(inspected)
+    if not all(measure.never_fails for measure in measures):
+        lines = _blanked_unless_valid(lines)
+    lines = logs.with_numbers(lines) if measures else lines
+    keys, is_pair = [*group_by, "entry", "environment"], F.col("environment").isNotNull()
+    aggregates = [measure.from_records() for measure in measures]
+    entries, counts = materialize_measured(
+        _group(lines.withColumn("entry", F.coalesce("source_ip", entry)), keys, aggregates),
+        usable=F.count_if(is_pair),
+        ignored=F.count_if(~is_pair),
     )
+    status_and_path = F.split(entry, " ", 2)
+    ignored = entries.where(~is_pair).select(status_and_path[1], status_and_path[0])
+    pairs = entries.where(is_pair & addresses.is_valid(entry))
     return Reduction(
         pairs=pairs.withColumnRenamed("entry", "source_ip"),
-        ignored=ignored,
-        usable=entries.where(is_usable).select(*group_by).distinct(),
-        ignored_files=counts["ignored"],
+        ignored=ignored.toDF("file_path", "reason"),
+        usable=entries.where(is_pair).select(*group_by).distinct(),
+        any_ignored=counts["ignored"] > 0,
         any_usable=counts["usable"] > 0,
     )
 
@@ -175,11 +186,16 @@ def _blanked_unless_valid(lines: DataFrame) -> DataFrame:
 
 
 def reduce_listing(
-    listing: Listing, measures: Sequence[Measure] = (), group_by: Sequence[str] = ()
+    listing: Listing,
+    measures: Sequence[Measure] = (),
+    group_by: Sequence[str] = (),
+    read: Callable[[Listing], DataFrame] = read_chunks,
 ) -> Reduction:
-    """:func:`reduce_files` for files in a folder tree. Only measures need every record."""
-    files = read_chunks(listing) if measures else logs.read_addresses(listing, group_by)
-    return reduce_files(files, measures, group_by)
+    """:func:`reduce_files` for files in a folder tree. Its unreadable folders count as ignored."""
+    reduction = reduce_files(read(listing), measures, group_by)
+    if listing.unreadable is None:
+        return reduction
+    return replace(reduction, ignored=reduction.ignored.union(listing.unreadable), any_ignored=True)
 
 
 def file_sightings(files: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses, csv_text
+from ipcensus.operators.joins import join_lookup
 from ipcensus.sources import logs
-from ipcensus.workspace import materialize
+from ipcensus.sources.chunks import LEGIBLE_FAULTS
+from ipcensus.workspace import materialize, materialized
 
 # Delimiters that are tried, in order of preference.
 DELIMITERS = (",", ";", "\t", "|")
@@ -25,24 +27,46 @@ ADDRESS_COLUMN_SHARE = 0.5
 _FILE = ["file_path", "environment", "status"]
 
 
+@materialized
 def salvage(files: DataFrame) -> DataFrame:
     """One row per rejected log and valid address recovered from it.
 
     ``status`` says why the file was rejected, ``repairs`` what it took to read it, and ``records``
-    how often the address occurs in it.
+    how often the address occurs in it. ``files`` is an archive or comes from ``logs.read_tree``.
+    Each chunk begins with its file's first line, so it can be read without the others.
     """
+    sources = [name for name in ("damaged_lines", "file_bytes") if name in files.columns]
     rejected = materialize(
         logs.inspect_logs(files)
-        .where(F.col("status").isin("bad_encoding", "open_quote", "no_column"))
-        .select(*_FILE, "file_bytes")
+        .where(F.col("status").isin(*LEGIBLE_FAULTS, "no_column"))
+        .select(*_FILE, "is_first", F.coalesce(*sources).alias("file_bytes"))
     )
-    column = F.transform("rows", lambda row: F.get(row, F.col("position") - 1))
-    recovered = F.explode(F.filter(column, addresses.is_valid))
+    cells = materialize(_address_counts(_with_candidates(_with_rows(_with_text(rejected)))))
+    holds_addresses = F.col("is_titled") | (F.col("share") > ADDRESS_COLUMN_SHARE)
+    addresses_in = F.sum(F.when(F.col("source_ip").isNotNull(), F.col("records")))
+    only_candidates = (
+        cells.groupBy("file_path", "is_titled", "position")
+        .agg((addresses_in / F.sum("records")).alias("share"))
+        .where(holds_addresses)
+        .groupBy("file_path")
+        .agg(F.min("position").alias("position"), F.count("*").alias("candidates"))
+        .where(F.col("candidates") == 1)
+    )
+    recovered = join_lookup(cells.dropna(), only_candidates, ["file_path", "position"], "left_semi")
+    return recovered.select(*_FILE, "repairs", "source_ip", "records")
+
+
+def _address_counts(chunks: DataFrame) -> DataFrame:
+    """The rows with each ``source_ip`` in each candidate column; null stands for anything else."""
+    field = F.get("row", F.col("position") - 1)
+    is_repeated_header = ~F.col("is_first") & (F.col("place") == 0)
+    facts = [*_FILE, "repairs", "is_titled"]
     return (
-        _with_address_column(_with_rows(_with_text(rejected)))
-        .withColumn("repairs", _repairs())
-        .select(*_FILE, "repairs", recovered.alias("source_ip"))
-        .groupBy(*_FILE, "repairs", "source_ip")
+        chunks.withColumn("repairs", _repairs())
+        .select(*facts, "is_first", "candidates", F.posexplode("rows").alias("place", "row"))
+        .where(~is_repeated_header)
+        .withColumn("position", F.explode("candidates"))
+        .groupBy(*facts, "position", F.when(addresses.is_valid(field), field).alias("source_ip"))
         .agg(F.count("*").alias("records"))
     )
 
@@ -69,9 +93,10 @@ def _with_text(files: DataFrame) -> DataFrame:
 def _with_rows(files: DataFrame) -> DataFrame:
     """Add ``rows``, the trimmed fields of every line, and the ``delimiter`` that split them."""
     text, delimiter = F.col("text"), F.col("delimiter")
-    # Once a quote is broken, no quote is trusted beyond its own line.
+    # Once a quote or the encoding is broken, no quote is trusted beyond its own line.
     each_line = F.filter(F.split(text, r"[\r\n]"), csv_text.has_record)
-    lines = F.when(F.col("has_open_quote"), each_line).otherwise(csv_text.records(text))
+    is_broken = F.col("has_open_quote") | F.col("is_recoded")
+    lines = F.when(is_broken, each_line).otherwise(csv_text.records(text))
     field_pattern = F.format_string(' *+("(?:[^"]++|"")*+"|[^%1$s]*+)[^%1$s]*+[%1$s]', delimiter)
 
     def fields(line: Column) -> Column:
@@ -79,7 +104,7 @@ def _with_rows(files: DataFrame) -> DataFrame:
         return F.transform(raw, lambda field: F.btrim(field, F.lit('" \t\r\n\v\f')))
 
     return (
-        files.withColumn("has_open_quote", csv_text.ends_in_quotes(text))
+        files.withColumn("has_open_quote", F.col("status") == "open_quote")
         .withColumn("lines", lines)
         .withColumn("delimiter", _likeliest_delimiter(F.get("lines", 0)))
         .withColumn("field_pattern", field_pattern)
@@ -100,9 +125,9 @@ def _likeliest_delimiter(line: Column) -> Column:
     return F.greatest(*candidates)["delimiter"]
 
 
-def _with_address_column(files: DataFrame) -> DataFrame:
-    """Add the ``position`` of the address column: by title or, without a header, by content."""
-    rows, first_row = F.col("rows"), F.col("first_row")
+def _with_candidates(files: DataFrame) -> DataFrame:
+    """Add the columns that may hold the addresses: the one so titled or, without a header, all."""
+    first_row = F.col("first_row")
 
     def means_address(title: Column) -> Column:
         letters = F.regexp_replace(F.lower(title), "[^a-z]", "")
@@ -110,18 +135,16 @@ def _with_address_column(files: DataFrame) -> DataFrame:
         is_slip = letters.endswith("ip") & (F.levenshtein(letters, F.lit(ADDRESS_ALIASES[0])) <= 2)
         return letters.isin(*ADDRESS_ALIASES) | is_slip
 
-    def holds_addresses(place: Column) -> Column:
-        hits = F.size(F.filter(rows, lambda row: addresses.is_valid(F.get(row, place - 1))))
-        return hits > F.size(rows) * ADDRESS_COLUMN_SHARE
-
     titled = F.nullif(F.array_position(F.transform(first_row, means_address), True), F.lit(0))
-    candidates = F.filter(F.sequence(F.lit(1), F.size(first_row)), holds_addresses)
-    only_candidate = F.when(F.size("candidates") == 1, F.get("candidates", 0))
+    candidates = F.when(F.col("is_titled"), F.array("titled")).when(
+        F.col("is_headerless"), F.sequence(F.lit(1), F.size(first_row))
+    )
     return (
-        files.withColumn("first_row", F.get(rows, 0))
+        files.withColumn("first_row", F.get("rows", 0))
         .withColumn("is_headerless", F.exists(first_row, addresses.is_valid))
-        .withColumn("candidates", F.when(F.col("is_headerless"), candidates))
-        .withColumn("position", F.coalesce(titled.cast("int"), only_candidate))
+        .withColumn("titled", titled.cast("int"))
+        .withColumn("is_titled", F.col("titled").isNotNull())
+        .withColumn("candidates", candidates)
     )
 
 

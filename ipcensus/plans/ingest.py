@@ -1,6 +1,6 @@
 """Jobs that turn raw input into tables, and keep what they refuse together with the reason."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipcensus.functions import names
@@ -20,6 +20,9 @@ RECORD_COLUMNS = (
     "events_per_second",
 )
 
+# Even if each of so many characters takes four bytes, a partition's folder name stays under 255.
+_PARTITION_CHARS = 40
+
 
 def load_records(
     spark: SparkSession, input_dir: str, record_table: str, skipped_table: str
@@ -34,17 +37,28 @@ def load_records(
     log_files = listing.where(is_log)
     records = logs.data_records(logs.inspect_logs(read_chunks(log_files)))
     # Rebalancing gives each environment few files, yet splits a large one among several tasks.
-    records = records.select(*RECORD_COLUMNS).hint("rebalance", "environment")
-    loaded = store(records, record_table, partition_by="environment")
+    records = records.select(*RECORD_COLUMNS, environment_key(F.col("environment")))
+    records = records.hint("rebalance", "environment_key")
+    loaded = store(records, record_table, partition_by="environment_key").drop("environment_key")
 
     fruitful = loaded.where(F.col("record_no") == 1).select("file_path")
     barren = log_files.with_files(log_files.files.join(fruitful, "file_path", "left_anti"))
     unusable = logs.inspect_content(read_chunks(barren)).where(F.col("status") != logs.USABLE)
     misnamed = listing.files.where(~is_log).select("file_path", F.lit("bad_name").alias("reason"))
-    store(misnamed.union(unusable.select("file_path", "status")), skipped_table)
+    skipped = misnamed.union(unusable.where("is_first").select("file_path", "status"))
+    if listing.unreadable is not None:
+        skipped = skipped.union(listing.unreadable)
+    store(skipped, skipped_table)
     return loaded
 
 
+def environment_key(environment: Column) -> Column:
+    """An environment's partition in the record table: its name, if long ending in a digest."""
+    shortened = F.concat(environment.substr(1, _PARTITION_CHARS), F.md5(environment))
+    is_short = F.length(environment) <= _PARTITION_CHARS
+    return F.when(is_short, environment).otherwise(shortened).alias("environment_key")
+
+
 def quarantine_files(files: DataFrame, quarantine_table: str) -> DataFrame:
     """Audit files, store the rejected ones with their reason, and return the audit."""
     verdicts = materialize(file_audit.audit(files))

@@ -2,25 +2,28 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus import storage
 from ipcensus.functions import dates, names
+from ipcensus.functions.numbers import TOTAL_TYPE, exact_sum
 from ipcensus.operators import inventory, publications
 from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA
-from ipcensus.operators.joins import join_lookup
+from ipcensus.operators.joins import Lookup, join_lookup
 from ipcensus.operators.ordering import with_row_number
 from ipcensus.plans.publish import publish_pairs
-from ipcensus.sinks.table import Table, materialize_with_partitions, store
+from ipcensus.sinks.table import COMPACT_AT_FOLDERS, Table, materialize_with_partitions, store
 from ipcensus.sources import feed
-from ipcensus.workspace import materialize, shared_folder
+from ipcensus.workspace import materialize, shared_folder, short_lived_results
 
 DAILY_SCHEMA = f"{PAIR_SCHEMA}, log_date date"
 LAST_SEEN_SCHEMA = f"{PAIR_SCHEMA}, last_seen timestamp"
+# The last three columns say what the pair's latest landing week has contributed.
 TOTALS_SCHEMA = (
-    f"{PAIR_SCHEMA}, first_seen timestamp, last_seen timestamp, "
-    "records bigint, total_count bigint, batches bigint"
+    f"{PAIR_SCHEMA}, first_seen timestamp, last_seen timestamp, records bigint, "
+    f"total_count {TOTAL_TYPE}, batches bigint, "
+    f"week date, week_records bigint, week_count {TOTAL_TYPE}"
 )
 
 
@@ -68,52 +71,75 @@ def weekly_totals(sightings: DataFrame) -> DataFrame:
             F.min("written_at").alias("first_seen"),
             F.max("written_at").alias("last_seen"),
             F.count("*").alias("records"),
-            F.sum("event_count").alias("total_count"),
-            F.lit(1).cast("long").alias("batches"),
+            exact_sum("event_count").alias("total_count"),
         )
     )
 
 
-def upsert_totals(table: Table, totals: DataFrame, batch: int) -> None:
-    """Fold one batch of totals into a table. A batch that was applied before changes nothing."""
-    merged = (
-        table.read()
-        .unionByName(totals)
-        .groupBy(PAIR)
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            *[F.sum(name).alias(name) for name in ("records", "total_count", "batches")],
+def _upsert_week(table: Table, totals: DataFrame, monday: date) -> None:
+    """Fold all totals of one landing week into a table, writing only the rows that change.
+
+    The table's latest week can be applied again once more of it has landed; that replaces what the
+    week contributed before. An earlier week changes nothing.
+    """
+    batch, last_batch = monday.toordinal(), table.last_batch()
+    if last_batch is not None and batch < last_batch:
+        return
+
+    def total(name: str, week_share: str) -> Column:
+        earlier = F.col(f"old.{name}") - F.coalesce(F.when(is_repeat, F.expr(week_share)), F.lit(0))
+        return F.coalesce(earlier + F.col(name), earlier, name).alias(name)
+
+    is_repeat = F.col("old.week") == monday
+    is_unchanged = is_repeat & (F.col("records") <= F.col("old.week_records"))
+    stored = table.read(matching=Lookup.of(totals.select(PAIR)))
+    changed = (
+        totals.withColumn("batches", F.lit(1))
+        .join(stored.select(*PAIR, F.struct("*").alias("old")).hint("merge"), PAIR, "left")
+        .where(F.col("old").isNull() | ~is_unchanged)
+        .select(
+            *PAIR,
+            F.least("first_seen", "old.first_seen").alias("first_seen"),
+            F.greatest("last_seen", "old.last_seen").alias("last_seen"),
+            total("records", "old.week_records"),
+            total("total_count", "old.week_count"),
+            total("batches", "1"),
+            F.lit(monday).alias("week"),
+            F.col("records").alias("week_records"),
+            F.col("total_count").alias("week_count"),
         )
     )
-    table.replace(merged, batch)
+    table.append(changed, None if batch == last_batch else batch)
 
 
 def upsert_weeks(table: Table, sightings: DataFrame) -> DataFrame:
-    """Apply each landing week that the table has not seen, oldest first, and return its rows.
+    """Bring a table of totals up to date, a landing week at a time, and return the totals.
 
-    ``sightings`` must hold the feed from its start, so that redeliveries are recognized, and end
-    with a complete week, because a week is applied only once.
+    ``sightings`` must hold the feed from its start, so that redeliveries are recognized. It may end
+    at any time of a week: the next run completes that week.
     """
+    table = table.keyed_by(PAIR)
     with storage.staging(shared_folder(table.spark)) as stage:
         # Split once, so that each batch reads its own week only.
-        totals = weekly_totals(_needed_after(table.last_batch(), sightings))
+        totals = weekly_totals(_needed_from(table.last_batch(), sightings))
         totals.write.partitionBy("landing_week").parquet(stage.path("weeks"))
+        reader = table.spark.read.schema(totals.drop("landing_week").schema)
         for entry in storage.children(stage.path("weeks")):
             column, _, monday = entry.base_name.partition("=")
             if column == "landing_week":
-                folder = stage.path("weeks", entry.base_name)
-                week = table.spark.read.schema(TOTALS_SCHEMA).parquet(folder)
-                upsert_totals(table, week, batch=date.fromisoformat(monday).toordinal())
-    return table.read()
+                with short_lived_results():
+                    week = reader.parquet(stage.path("weeks", entry.base_name))
+                    _upsert_week(table, week, date.fromisoformat(monday))
+    table.compact(COMPACT_AT_FOLDERS)
+    totals = table.read().drop("week", "week_records", "week_count")
+    return totals.withColumn("total_count", F.col("total_count").cast("long"))
 
 
-def _needed_after(batch: int | None, sightings: DataFrame) -> DataFrame:
-    """Leave out what was written before anything that has landed since a week was applied."""
+def _needed_from(batch: int | None, sightings: DataFrame) -> DataFrame:
+    """Leave out what was written before anything that has landed in a week or later."""
     if batch is None:
         return sightings
-    next_monday = datetime.fromordinal(batch).replace(tzinfo=UTC) + timedelta(weeks=1)
-    pending = sightings.where(F.col("landed_at") >= next_monday)
+    pending = sightings.where(F.col("landed_at") >= datetime.fromordinal(batch).replace(tzinfo=UTC))
     oldest = pending.agg(F.min(F.unix_micros("written_at"))).first()[0]
     return sightings.where(F.col("written_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
 

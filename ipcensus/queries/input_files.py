@@ -14,7 +14,9 @@ def load_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log tree into one typed table, so that later jobs need not parse it again."""
     workspace = new_workspace(spark, "load")
     tree = restore_tree(read_table(spark, data_dir, "log_files"), workspace.path("logs"))
-    return ingest.load_records(spark, tree, workspace.path("records"), workspace.path("skipped"))
+    loaded = ingest.load_records(spark, tree, workspace.path("records"), workspace.path("skipped"))
+    workspace.remove(tree)
+    return loaded
 
 
 LOAD_RECORD_TABLE_SQL = f"WITH {FILES} SELECT {', '.join(ingest.RECORD_COLUMNS)} FROM file_records"

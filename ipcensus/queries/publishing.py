@@ -3,7 +3,8 @@
 Those that read a folder tree first restore it from the ``log_files`` archive.
 """
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -21,8 +22,7 @@ from ipcensus.sinks.partials import PartialStore
 from ipcensus.sources.feed import read_sightings
 from ipcensus.sources.tables import SCHEMAS, read_table
 from ipcensus.sources.tree import restore_tree
-from ipcensus.storage import OwnFolder
-from ipcensus.workspace import materialize, new_workspace, small_frame
+from ipcensus.workspace import materialize, new_workspace, short_lived_results, small_frame
 
 # The files are shared among 18 workers, which three hosts reduce in equal ranges.
 WORKERS = 18
@@ -32,9 +32,13 @@ HOST_RANGES = (range(0, 6), range(6, 12), range(12, 18))
 SECOND_DELIVERY = datetime(2025, 4, 1, tzinfo=UTC)
 
 
-def _restored(spark: SparkSession, data_dir: str, purpose: str) -> tuple[OwnFolder, str]:
-    workspace = new_workspace(spark, purpose)
-    return workspace, restore_tree(read_table(spark, data_dir, "log_files"), workspace.path("logs"))
+@contextmanager
+def _run_on_archive(spark: SparkSession, data_dir: str, **settings: object) -> Iterator[staged.Run]:
+    """A run over a restored tree, which is removed at the end of the block."""
+    workspace = new_workspace(spark, "inventory")
+    tree = restore_tree(read_table(spark, data_dir, "log_files"), workspace.path("logs"))
+    yield staged.Run(tree, workspace.subfolder("output"), remove=workspace.remove, **settings)
+    workspace.remove(tree)
 
 
 def ip_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +52,8 @@ IP_INVENTORY_SQL = f"WITH {FILES} SELECT DISTINCT source_ip, environment FROM fi
 
 def publish_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the inventory of the log tree as one sorted file, and read it back."""
-    workspace, tree = _restored(spark, data_dir, "inventory")
-    run = staged.Run(tree, workspace.subfolder("output"), remove=workspace.remove)
-    return staged.run_inventory(spark, run).read()
+    with _run_on_archive(spark, data_dir) as run:
+        return staged.run_inventory(spark, run).read()
 
 
 PUBLISH_INVENTORY_SQL = f"SELECT {PUBLISHED_PLACE} AS record_no, * FROM ({IP_INVENTORY_SQL})"
@@ -58,10 +61,9 @@ PUBLISH_INVENTORY_SQL = f"SELECT {PUBLISHED_PLACE} AS record_no, * FROM ({IP_INV
 
 def publish_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same job with another aggregation: records, events and peak rate per pair."""
-    workspace, tree = _restored(spark, data_dir, "pair-totals")
-    output = workspace.subfolder("output")
-    run = staged.Run(tree, output, measures=inventory.TRAFFIC_TOTALS, remove=workspace.remove)
-    return staged.run_inventory(spark, run).read().drop("record_no")
+    with _run_on_archive(spark, data_dir, measures=inventory.TRAFFIC_TOTALS) as run:
+        totals = staged.run_inventory(spark, run).read().drop("record_no")
+    return totals.withColumn("total_count", F.col("total_count").cast("long"))
 
 
 PUBLISH_PAIR_TOTALS_SQL = f"""
@@ -73,12 +75,9 @@ FROM file_sightings GROUP BY ALL"""
 
 def reduce_to_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the logs out to the workers in path order, and store each worker's pairs."""
-    workspace, tree = _restored(spark, data_dir, "reduce")
-    output = workspace.subfolder("output")
-    sharing = staged.Sharing.POSITION
-    run = staged.Run(tree, output, WORKERS, sharing=sharing, remove=workspace.remove)
-    staged.run_inventory(spark, run, staged.Mode.REDUCE)
-    partials = PartialStore(spark, output)
+    with _run_on_archive(spark, data_dir, workers=WORKERS, sharing=staged.Sharing.POSITION) as run:
+        staged.run_inventory(spark, run, staged.Mode.REDUCE)
+    partials = PartialStore(spark, run.output_dir)
     rows = partials.read(partials.receipts(range(WORKERS)))
     return small_frame(spark, [], SCHEMAS["worker_results"]) if rows is None else rows
 
@@ -131,20 +130,13 @@ def staged_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The collected file counts per pair show that no file was lost or read into two results.
     """
-    workspace, tree = _restored(spark, data_dir, "staged")
-    whole = staged.Run(
-        tree,
-        workspace.subfolder("output"),
-        WORKERS,
-        measures=inventory.FILE_COUNT,
-        cycle="drill",
-        remove=workspace.remove,
-    )
-    first, second, third = (replace(whole, own_workers=workers) for workers in HOST_RANGES)
-    interrupted = replace(second, should_stop=lambda worker: worker == second.own_workers[3])
-    for run in (first, interrupted, third, second):
-        with suppress(RunStopped):
-            staged.run_inventory(spark, run, staged.Mode.REDUCE)
+    settings = {"workers": WORKERS, "measures": inventory.FILE_COUNT, "cycle": "drill"}
+    with _run_on_archive(spark, data_dir, **settings) as whole:
+        first, second, third = (replace(whole, own_workers=workers) for workers in HOST_RANGES)
+        interrupted = replace(second, should_stop=lambda worker: worker == second.own_workers[3])
+        for run in (first, interrupted, third, second):
+            with suppress(RunStopped), short_lived_results():
+                staged.run_inventory(spark, run, staged.Mode.REDUCE)
     return staged.run_inventory(spark, whole, staged.Mode.COLLECT).read().drop("record_no")
 
 
@@ -197,7 +189,9 @@ def export_sorted_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "listing")
     top_level = read_table(spark, data_dir, "log_files").where(~F.col("file_path").contains("/"))
     folder = restore_tree(top_level, workspace.path("logs"))
-    return publish.export_listing(spark, folder, workspace.path("result"))
+    listing = publish.export_listing(spark, folder, workspace.path("result"))
+    workspace.remove(folder)
+    return listing
 
 
 EXPORT_SORTED_LISTING_SQL = rf"""

@@ -21,6 +21,7 @@ def _replayed(
     job = make_job(spark, workspace.path("state"))
     records = read_table(spark, data_dir, "log_records")
     runner.replay_feed(records, workspace.path("inbox"), job.start)
+    workspace.remove(workspace.path("inbox"))
     return job.result()
 
 
@@ -31,6 +32,7 @@ def stream_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in runner.deliveries(read_table(spark, data_dir, "log_files"), "modified_at"):
         restore_tree(delivery, job.input_dir)
         job.catch_up()
+    workspace.remove(job.input_dir)
     job.publish(workspace.subfolder("output"), workspace.remove)
     return job.pairs.read()
 

@@ -16,16 +16,21 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ipcensus import storage
+from ipcensus.operators.joins import Lookup
 from ipcensus.workspace import materialize_measured, small_frame
 
 # Picks partitions by their value as it stands in the folder name, such as "2025-03-03".
 PartitionFilter = Callable[[str], bool]
 
+# A table or partition that a job appends to is compacted when it has this many folders.
+COMPACT_AT_FOLDERS = 200
+
 _POINTER = "_current.json"
 _COMMIT = "commit"
+_DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,7 @@ class _State:
     batch: int | None = None
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
 
 
 def _everything(partition: str) -> bool:
@@ -53,6 +59,7 @@ class Table:
 
     Given a ``schema``, it reads as empty before its first commit. With a ``key``, an appended row
     supersedes the stored row with the same key, so an upsert writes only the rows that change.
+    The table remembers its key, so readers need not know it.
     """
 
     def __init__(
@@ -83,8 +90,14 @@ class Table:
         last = self.last_batch()
         return batch is not None and last is not None and batch <= last
 
-    def read(self, partitions: PartitionFilter = _everything) -> DataFrame:
-        """The current rows. The folders of other ``partitions`` are not even listed."""
+    def read(
+        self, partitions: PartitionFilter = _everything, matching: Lookup | None = None
+    ) -> DataFrame:
+        """The current rows. The folders of other ``partitions`` are not even listed.
+
+        ``matching`` has the wanted values of some columns, which in a keyed table must be part of
+        the key. Other rows are dropped before they are shuffled.
+        """
         state = self._state()
         schema = self.schema if state.schema is None else StructType.fromJson(state.schema)
         if schema is None:
@@ -92,18 +105,32 @@ class Table:
         folders = [folder for folder in state.folders if partitions(_partition_of(folder))]
         if not folders:
             return small_frame(self.spark, [], schema)
+        hidden = [StructField(_DELETED, BooleanType()), StructField(_COMMIT, StringType())]
         rows = (
-            self.spark.read.schema(StructType([*schema, StructField(_COMMIT, StringType())]))
+            self.spark.read.schema(StructType([*schema, *hidden]))
             .option("basePath", self.location)
             .parquet(*[storage.join(self.location, folder) for folder in folders])
         )
-        if self.key and len(set(map(_commit_of, folders))) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        if matching is not None:
+            rows = matching.join(rows, matching.table.columns, "left_semi")
+        if key := state.key or self.key:
+            if len(set(map(_commit_of, folders))) > 1:
+                newest_first = Window.partitionBy(*key).orderBy(F.desc(_COMMIT))
+                rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            rows = rows.where(F.col(_DELETED).isNull())
         return rows.select(schema.names)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows."""
+    def keyed_by(self, key: Sequence[str]) -> "Table":
+        """The same table, for a writer that upserts by this key."""
+        return Table(self.spark, self.location, self.schema, self.partition_by, key)
+
+    def append(
+        self, rows: DataFrame, batch: int | None = None, deleted: DataFrame | None = None
+    ) -> None:
+        """Add rows. From a keyed table, the same commit can take the ``deleted`` rows away."""
+        if deleted is not None:
+            marks = deleted.withColumn(_DELETED, F.lit(True))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
         self._commit(rows, batch, replaced=lambda partition: False)
 
     def replace(
@@ -147,7 +174,8 @@ class Table:
             if self._state() != before:
                 raise RuntimeError(f"another writer has changed {self.location}")
             last_batch = before.batch if batch is None else batch
-            after = _State(before.version + 1, last_batch, rows.schema.jsonValue(), folders)
+            schema, key = rows.drop(_DELETED).schema.jsonValue(), before.key or list(self.key)
+            after = _State(before.version + 1, last_batch, schema, folders, key)
             storage.write_json(storage.join(self.location, _POINTER), asdict(after))
         self._discard_own_folders(still_needed=[*before.folders, *folders])
 

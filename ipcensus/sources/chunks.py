@@ -9,12 +9,12 @@ Data Analytics", SIGMOD 2019, describe this two-pass approach.)
 """
 
 import math
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,60 +27,60 @@ from ipcensus.sources import csv_bytes
 from ipcensus.sources.tree import Listing
 from ipcensus.workspace import materialize
 
-# Takes the rows that one task has read for one group, and gives the rows to pass on.
-Combiner = Callable[[Iterable[dict]], Iterable[dict]]
+# The faults of files that a lenient reader may still make sense of.
+LEGIBLE_FAULTS = ("bad_encoding", "open_quote")
 
 _BLOCKS_PER_TASK = 8
 _OPEN_COST_BYTES = 8 << 10
+_RANGES_PER_DEALER = 100_000
 _ARROW_BATCH_BYTES = 4 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
-_LINE_BREAK = re.compile(rb"[\r\n]")
 
 # Errors that belong to one file. Any other error fails the task, so that Spark tries it again.
 _UNREADABLE = (FileNotFoundError, PermissionError)
 
 _RANGE_COLUMNS = ("header_start", "header_end", "start", "end")
 _READING = "struct<ends_quoted: boolean, records: bigint, first_end: bigint>"
-_BLOCK_SUMMARY = f"length bigint, is_utf8 boolean, outside {_READING}, inside {_READING}"
+_BLOCK_SUMMARY = (
+    f"has_changed boolean, length bigint, is_utf8 boolean, outside {_READING}, inside {_READING}"
+)
 
 
-def read_chunks(
-    listing: Listing, group_by: Sequence[str] = (), combine: Combiner = iter
-) -> DataFrame:
+def read_chunks(listing: Listing, with_damaged_lines: bool = False) -> DataFrame:
     """The content of the listed files. The listing's own columns are repeated on every chunk.
 
     ``file_bytes``
         The header and a run of whole records; null if the file cannot be opened.
     ``is_first``
-        True for exactly one chunk of each file.
+        True for exactly one chunk of each file. In all others, the header is a repeat.
     ``fault``
-        Why a large file is unusable as a whole. Such a file has a single, empty chunk.
+        Why a large file is unusable as a whole. It has no records then, so its chunks are empty.
     ``records_before``
         The file's data records in earlier chunks.
+    ``damaged_lines``
+        On request, for a large file that has a fault or looks like UTF-16: its first line and a run
+        of whole lines, in the file's own encoding. Together the chunks hold every line.
 
-    Each task passes its chunks through ``combine``, once for each value of ``group_by``.
+    No record is ever cut by a file that changes after it was listed. A small one is read to its
+    real end. A large one has the fault ``changed``, or fails the job if it was inspected already.
     """
     block_bytes = settings.BLOCK_BYTES.of(listing.files.sparkSession)
     tasks = _task_count(listing, block_bytes)
     is_small = F.col("size_bytes") <= block_bytes
-    whole = dict.fromkeys(_RANGE_COLUMNS, F.lit(0).cast("long")) | {"end": F.col("size_bytes")}
+    whole = dict.fromkeys(_RANGE_COLUMNS, F.lit(None).cast("long"))
 
     ranges = _as_only_chunks(listing.files.where(is_small)).withColumns(whole)
     if listing.largest_bytes > block_bytes:
         blocks = _inspect_blocks(listing.where(~is_small), block_bytes, tasks)
         cut = _record_ranges(_settle_quotes(blocks)).select(ranges.columns)
+        if not with_damaged_lines:
+            cut = cut.where(F.col("is_first") | F.col("fault").isNull())
         ranges = ranges.unionByName(materialize(cut))
     if tasks > 1:
-        ranges = ranges.repartition(tasks)
-    if group_by:
-        ranges = ranges.sortWithinPartitions(*group_by)
-
-    def combine_groups(chunks: Iterable[dict]) -> Iterator[dict]:
-        for _, group in groupby(chunks, lambda chunk: [chunk[name] for name in group_by]):
-            yield from combine(group)
-
-    chunks = _fetch(ranges, listing.root, _read_records, "file_bytes binary", combine_groups)
-    return chunks.drop(*_RANGE_COLUMNS)
+        ranges = _dealt_by_bytes(ranges, tasks, listing.file_count + tasks * _BLOCKS_PER_TASK)
+    columns = "file_bytes binary" + ", damaged_lines binary" * with_damaged_lines
+    read = partial(_read_chunk, with_damaged_lines)
+    return _fetch(ranges, listing.root, read, columns).drop(*_RANGE_COLUMNS)
 
 
 def as_chunks(files: DataFrame) -> DataFrame:
@@ -104,6 +104,17 @@ def _task_count(listing: Listing, block_bytes: int) -> int:
     return max(1, min(waves * cores, listing.file_count + listing.total_bytes // block_bytes))
 
 
+def _dealt_by_bytes(ranges: DataFrame, tasks: int, range_count: int) -> DataFrame:
+    """Give all tasks equal work. Several dealers each share out a bounded part of the ranges."""
+    dealers = math.ceil(range_count / _RANGES_PER_DEALER)
+    dealer = F.pmod(F.xxhash64("file_path", "start"), F.lit(dealers))
+    work = F.coalesce(F.col("end") - F.col("start"), "size_bytes") + _OPEN_COST_BYTES
+    hand = Window.partitionBy(dealer)
+    middle = F.sum(work).over(hand.orderBy("file_path", "start")) - work / 2
+    task = ((dealer + middle / F.sum(work).over(hand)) * (tasks / dealers)).cast("int")
+    return ranges.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+
+
 def _inspect_blocks(listing: Listing, block_bytes: int, tasks: int) -> DataFrame:
     """Summarize each block of whole lines twice: begun ``outside`` quotes and begun ``inside``."""
     offsets = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(block_bytes))
@@ -112,6 +123,8 @@ def _inspect_blocks(listing: Listing, block_bytes: int, tasks: int) -> DataFrame
 
 
 def _summarize_block(block_bytes: int, file: pa.NativeFile, block: dict) -> dict:
+    if file.size() != block["size_bytes"]:
+        return {"has_changed": True}
     content = _read_lines(block_bytes, file, block)
     text = content.removeprefix(BYTE_ORDER_MARK) if block["offset"] == 0 else content
 
@@ -153,7 +166,10 @@ def _settle_quotes(blocks: DataFrame) -> DataFrame:
 
 
 def _record_ranges(blocks: DataFrame) -> DataFrame:
-    """Byte ranges of whole data records, at most one per block, and the range of the header."""
+    """Byte ranges of whole data records, at most one per block, and the range of the header.
+
+    The ranges of a legible file with a fault are simply its blocks.
+    """
     whole_file = Window.partitionBy("file_path")
     in_order = whole_file.orderBy("offset")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -161,7 +177,8 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
     records_begun = F.when(quoted, F.col("inside.records") - 1).otherwise(F.col("outside.records"))
     has_record = F.col("outside.records") > 0
     fault = (
-        F.when(F.bool_or(F.isnull("length")).over(whole_file), "unfetched")
+        F.when(F.bool_or("has_changed").over(whole_file), "changed")
+        .when(F.bool_or(F.isnull("length")).over(whole_file), "unfetched")
         .when(~F.bool_and("is_utf8").over(whole_file), "bad_encoding")
         .when(F.max_by("ends_quoted", "offset").over(whole_file), "open_quote")
         .when(~F.bool_or(has_record).over(whole_file), "empty")
@@ -175,8 +192,9 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
     ).withColumn("header_block", F.min(F.when(has_record, block_start)).over(whole_file))
 
     header_block, start = F.col("header_block"), F.col("start")
+    has_lines = F.col("fault").isin(*LEGIBLE_FAULTS) & (F.col("length") > 0)
     first_boundary = (
-        F.when(F.col("fault").isNotNull(), F.when(F.col("offset") == 0, 0))
+        F.when(F.col("fault").isNotNull(), F.when((F.col("offset") == 0) | has_lines, 0))
         .when(~has_record, F.lit(None))
         .when(block_start == header_block, F.col("outside.first_end"))
         .when(quoted, F.col("inside.first_end"))
@@ -188,18 +206,41 @@ def _record_ranges(blocks: DataFrame) -> DataFrame:
         "header_end": F.min(start).over(whole_file),
         "end": F.coalesce(F.lead(start).over(in_order), F.col("size_bytes")),
     }
-    is_sound = F.col("fault").isNull()
     return (
         placed.withColumn("start", block_start + first_boundary)
         .where(start.isNotNull())
         .withColumn("is_first", F.row_number().over(in_order) == 1)
-        .withColumns({name: F.when(is_sound, at).otherwise(0) for name, at in extent.items()})
+        .withColumns(extent)
     )
 
 
-def _read_records(file: pa.NativeFile, row: dict) -> dict:
-    header = _read_range(file, row["header_start"], row["header_end"])
-    return {"file_bytes": header + _read_range(file, row["start"], row["end"])}
+def _read_chunk(with_damaged_lines: bool, file: pa.NativeFile, row: dict) -> dict:
+    if row["end"] is None:
+        return {"file_bytes": file.read()}
+    if row["fault"] not in (None, *LEGIBLE_FAULTS):
+        return {"file_bytes": b""}
+    cuts = [row[name] for name in ("start", "end") if 0 < row[name] < row["size_bytes"]]
+    is_aligned = all(file.read_at(1, cut - 1) in b"\r\n" for cut in cuts)
+    if file.size() != row["size_bytes"] or not is_aligned:
+        raise OSError(f"{row['file_path']} has changed while it was read")
+    chunk = {"file_bytes": b""}
+    if row["fault"] is None:
+        header = _read_range(file, row["header_start"], row["header_end"])
+        chunk["file_bytes"] = header + _read_range(file, row["start"], row["end"])
+    if with_damaged_lines:
+        unit = csv_bytes.unit_type(file.read_at(2, 0))
+        if row["fault"] or unit.itemsize > 1:
+            chunk["damaged_lines"] = _read_damaged_lines(file, row, unit)
+    return chunk
+
+
+def _read_damaged_lines(file: pa.NativeFile, row: dict, unit: np.dtype) -> bytes:
+    size, header_end = row["size_bytes"], 0
+    while header_end < size and csv_bytes.is_blank(_read_range(file, 0, header_end), unit):
+        header_end = _line_start(file, header_end + 1, size, unit)
+    cuts = (0 if row["is_first"] else row["start"], row["end"])
+    start, end = (max(header_end, _line_start(file, cut, size, unit)) for cut in cuts)
+    return _read_range(file, 0, header_end) + _read_range(file, start, end)
 
 
 def _read_lines(block_bytes: int, file: pa.NativeFile, row: dict) -> bytes:
@@ -211,14 +252,15 @@ def _read_lines(block_bytes: int, file: pa.NativeFile, row: dict) -> bytes:
     return _read_range(file, start, _line_start(file, block_end, row["size_bytes"]))
 
 
-def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
+def _line_start(
+    file: pa.NativeFile, offset: int, limit: int, unit: np.dtype = csv_bytes.BYTE
+) -> int:
     """The first position from ``offset`` at which a line begins; ``limit`` if none lies before."""
     if offset == 0:
         return 0
-    for position in range(offset - 1, limit, _LOOK_AHEAD_BYTES):
-        found = _LINE_BREAK.search(file.read_at(_LOOK_AHEAD_BYTES, position))
-        if found:
-            return min(position + found.end(), limit)
+    for position in range(offset - 1 - (offset - 1) % unit.itemsize, limit, _LOOK_AHEAD_BYTES):
+        if end := csv_bytes.first_line_end(file.read_at(_LOOK_AHEAD_BYTES, position), unit):
+            return min(position + end, limit)
     return limit
 
 
@@ -227,11 +269,7 @@ def _read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
 
 
 def _fetch(
-    rows: DataFrame,
-    root: str,
-    read: Callable[[pa.NativeFile, dict], dict],
-    columns: str,
-    combine: Combiner = iter,
+    rows: DataFrame, root: str, read: Callable[[pa.NativeFile, dict], dict], columns: str
 ) -> DataFrame:
     """Add the ``columns`` that ``read`` takes from each row's file; null if it cannot be opened."""
     schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
@@ -247,9 +285,9 @@ def _fetch(
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
-        for row in combine(completed(batches)):
+        for row in completed(batches):
             held.append(row)
-            held_bytes += len(row["file_path"]) + len(row.get("file_bytes", b""))
+            held_bytes += sum(len(own) for own in row.values() if isinstance(own, str | bytes))
             if held_bytes >= _ARROW_BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held, arrow_schema)
                 held, held_bytes = [], 0

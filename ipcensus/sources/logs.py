@@ -5,15 +5,11 @@ folder tree, or the caller's own reader. Each row is judged and split where it l
 every file's own header takes neither a join nor a second pass.
 """
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipcensus.functions import csv_text, names
 from ipcensus.sources.chunks import as_chunks, read_chunks
-from ipcensus.sources.combiner import distinct_column
 from ipcensus.sources.feed import from_logs
 from ipcensus.sources.tree import Listing, list_tree
 
@@ -34,30 +30,16 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """The chunks of all files below ``root``. Only logs are read; other files have no bytes."""
     listing, is_log = list_tree(spark, root), names.is_log("file_path")
     others = listing.files.where(~is_log).withColumn("is_first", F.lit(True))
-    chunks = read_chunks(listing.where(is_log))
+    chunks = read_chunks(listing.where(is_log), with_damaged_lines=True)
     return chunks.unionByName(others, allowMissingColumns=True)
 
 
-def read_addresses(listing: Listing, group_by: Sequence[str] = ()) -> DataFrame:
-    """Read logs for callers that need only the unusable files and the distinct addresses.
-
-    Usable files that agree in their environment and in ``group_by`` may come merged, and without
-    their other columns and repeats. That is many times faster than reading every record.
-    """
-    keys = ["environment", *group_by]
-    return read_chunks(
-        listing.with_files(from_logs(listing.files).select("file_path", "size_bytes", *keys)),
-        group_by=keys,
-        combine=partial(distinct_column, ADDRESS_TITLE),
-    )
-
-
 def inspect_content(files: DataFrame) -> DataFrame:
     """Judge files by their content, whatever their names. A fault anywhere rejects a whole file.
 
     ``status``
         The first of ``unfetched``, ``bad_encoding``, ``open_quote``, ``empty`` and ``no_column``
-        that applies, else ``usable``.
+        that applies, else ``usable``. A reader's own ``fault`` comes before these.
     ``header``
         The fields of the first record, if the file is readable CSV.
     ``ip_position``, ``count_position``, ``rate_position``

@@ -4,11 +4,12 @@ Unlike Spark's file index, the listing includes hidden folders, underscore-led n
 files, and it stays a DataFrame, so no single process holds the names of all files.
 """
 
+import logging
 import os
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,9 +23,16 @@ from ipcensus.workspace import materialize_measured
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
-# A null size marks a folder that is still to be listed.
+UNREADABLE_FOLDER = "unreadable_folder"
+
+# A null size marks a folder: one that is forbidden, or else one that is still to be listed.
 _ENTRY = pa.struct(
-    {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+    {
+        "file_path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "is_forbidden": pa.bool_(),
+    }
 )
 _ENTRIES_PER_BATCH = 10_000
 
@@ -36,7 +44,8 @@ _ENTRIES_PER_FOLDER = 100
 class Listing:
     """Files below ``root``, with at least their relative ``file_path`` and their ``size_bytes``.
 
-    The three numbers are upper bounds that size the job which reads the files.
+    The three numbers are upper bounds that size the job which reads the files. ``unreadable`` has
+    the ``file_path`` and ``reason`` of the folders that could not be listed, if there were any.
     """
 
     root: str
@@ -44,6 +53,7 @@ class Listing:
     file_count: int
     total_bytes: int
     largest_bytes: int
+    unreadable: DataFrame | None = None
 
     def where(self, condition: Column) -> "Listing":
         """Only the files that meet a condition; the others are never opened."""
@@ -66,7 +76,7 @@ def list_entries(spark: SparkSession, folder: str, entries: Sequence[fs.FileInfo
     sizes = [entry.size for entry in entries]
     return Listing(
         storage.qualify(folder),
-        spark.createDataFrame(pa.table(files)),
+        spark.createDataFrame(pa.table(files).drop_columns("is_forbidden")),
         file_count=len(sizes),
         total_bytes=sum(sizes),
         largest_bytes=max(sizes, default=0),
@@ -79,28 +89,36 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> Listing
     A task walks a bounded number of folders and returns those it has not reached, which the next
     pass shares out anew. A subtree that holds most of the files is thus listed by many tasks.
     Each pass is stored, so that retried tasks of later jobs see the same files.
+    A folder below the root that may not be read is set aside, and the walk goes on.
     """
     if not storage.is_folder(root):
         raise InputFolderMissing(f"the input folder {root} does not exist")
     root = storage.qualify(root)
     walk = partial(_walk, root, recursive, settings.FOLDERS_PER_TASK.of(spark))
-    is_file = F.col("size_bytes").isNotNull()
+    is_file, is_forbidden = F.col("size_bytes").isNotNull(), F.col("is_forbidden")
+    is_waiting = ~is_file & ~is_forbidden
 
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     listing = None
     while True:
         entries, sizes = materialize_measured(
-            folders.mapInArrow(walk, LISTING_SCHEMA),
-            unlisted=F.count_if(~is_file),
+            folders.mapInArrow(walk, f"{LISTING_SCHEMA}, is_forbidden boolean"),
+            unlisted=F.count_if(is_waiting),
+            forbidden=F.count_if(is_forbidden),
             **_size_measures(),
         )
-        unlisted = sizes.pop("unlisted")
-        found = Listing(root, entries.where(is_file), **sizes)
+        unlisted, forbidden = sizes.pop("unlisted"), sizes.pop("forbidden")
+        found = Listing(root, entries.where(is_file).drop("is_forbidden"), **sizes)
+        if forbidden:
+            logging.getLogger(__name__).warning("cannot list %d folders in %s", forbidden, root)
+            reason = F.lit(UNREADABLE_FOLDER).alias("reason")
+            unreadable = entries.where(is_forbidden).select("file_path", reason)
+            found = replace(found, unreadable=unreadable)
         listing = found if listing is None else _combined(listing, found)
         if not unlisted:
             return listing
         tasks = min(unlisted, spark.sparkContext.defaultParallelism)
-        folders = entries.where(~is_file).select("file_path").repartition(tasks)
+        folders = entries.where(is_waiting).select("file_path").repartition(tasks)
 
 
 def _size_measures() -> dict[str, Column]:
@@ -112,12 +130,14 @@ def _size_measures() -> dict[str, Column]:
 
 
 def _combined(one: Listing, other: Listing) -> Listing:
+    unreadable = [own.unreadable for own in (one, other) if own.unreadable is not None]
     return Listing(
         one.root,
         one.files.unionByName(other.files),
         one.file_count + other.file_count,
         one.total_bytes + other.total_bytes,
         max(one.largest_bytes, other.largest_bytes),
+        reduce(DataFrame.union, unreadable) if unreadable else None,
     )
 
 
@@ -129,18 +149,24 @@ def _walk(
     waiting = deque(folder for batch in batches for folder in batch["file_path"].to_pylist())
     files = []
     while waiting and budget > 0:
-        selector = fs.FileSelector(prefix + waiting.popleft(), allow_not_found=True)
-        entries = system.get_file_info(selector)
+        folder = waiting.popleft()
+        try:
+            entries = storage.children(storage.join(root, folder))
+        except PermissionError:
+            if not folder:
+                raise
+            entries = []
+            files.append((folder, None, None, True))
         budget -= 1 + len(entries) // _ENTRIES_PER_FOLDER
         for entry in entries:
             if entry.is_file:
                 files.append(_file_entry(entry.path.removeprefix(prefix), entry))
             elif recursive and _is_real_folder(system, entry):
                 waiting.append(entry.path.removeprefix(prefix))
-            if len(files) == _ENTRIES_PER_BATCH:
+            if len(files) >= _ENTRIES_PER_BATCH:
                 yield _entry_batch(files)
                 files = []
-    yield _entry_batch(files + [(folder, None, None) for folder in waiting])
+    yield _entry_batch(files + [(folder, None, None, False) for folder in waiting])
 
 
 def _is_real_folder(system: fs.FileSystem, entry: fs.FileInfo) -> bool:
@@ -149,7 +175,7 @@ def _is_real_folder(system: fs.FileSystem, entry: fs.FileInfo) -> bool:
 
 
 def _file_entry(file_path: str, entry: fs.FileInfo) -> tuple:
-    return file_path, entry.size, entry.mtime_ns // 1000
+    return file_path, entry.size, entry.mtime_ns // 1000, False
 
 
 def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:

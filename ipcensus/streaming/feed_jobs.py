@@ -3,7 +3,7 @@
 Each keeps its tables and its progress in one ``state_dir``, is started with a stream of records and
 shows its current ``result``. Where a streaming aggregation is exact without a watermark, Spark's
 state store holds the state. The other jobs keep theirs in tables partitioned by event week, and a
-micro-batch touches only the weeks that its rows can affect.
+micro-batch reads only the weeks, and shuffles and writes only the rows, that it can affect.
 """
 
 from abc import ABC, abstractmethod
@@ -16,13 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ipcensus import storage
 from ipcensus.functions import addresses, dates, names
+from ipcensus.functions.numbers import TOTAL_TYPE
 from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA, TRAFFIC_TOTALS
-from ipcensus.sinks.table import Partitions, Table, materialize_with_partitions
+from ipcensus.operators.joins import Lookup
+from ipcensus.sinks.table import COMPACT_AT_FOLDERS, Partitions, Table, materialize_with_partitions
 from ipcensus.sources import feed
 from ipcensus.sources.tables import SCHEMAS
 from ipcensus.streaming import runner
 from ipcensus.tasks import run_through
-from ipcensus.workspace import materialize
+from ipcensus.workspace import materialize, materialize_measured
 
 
 class FeedJob(ABC):
@@ -60,25 +62,32 @@ class DistinctPairs(FeedJob):
 
     ``dropDuplicates`` would send every row of a gateway to one task. An aggregation condenses the
     rows before the shuffle, and the times of a pair's first and last batch tell whether it is new.
+    Should the clock give two batches one time, the pairs stored under that time are left out.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self.pairs = Table(spark, self._path("pairs"), f"{PAIR_SCHEMA}, ip_number bigint")
+        schema = f"{PAIR_SCHEMA}, batch_time bigint, ip_number bigint"
+        self.pairs = Table(spark, self._path("pairs"), schema)
 
     def _aggregate(self, sightings: DataFrame) -> DataFrame:
         return (
-            sightings.withColumn("batch_time", F.current_timestamp())
+            sightings.withColumn("now", F.unix_micros(F.current_timestamp()))
             .groupBy(PAIR)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg(F.min("now").alias("batch_time"), (F.min("now") == F.max("now")).alias("is_new"))
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        new = rows.where("is_new").select(*PAIR, addresses.number("source_ip").alias("ip_number"))
-        _append_changes(self.pairs, new, rows, batch)
+        new = rows.where("is_new").drop("is_new")
+        new, measured = materialize_measured(new, now=F.max("batch_time"))
+        # The statistics of the stored files answer this filter, so normally none of them is read.
+        passed_on = self.pairs.read().where(F.col("batch_time") == F.lit(measured["now"]))
+        new = new.join(passed_on, PAIR, "left_anti")
+        self.pairs.append(new.withColumn("ip_number", addresses.number("source_ip")), batch)
+        self.pairs.compact(COMPACT_AT_FOLDERS)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.read().drop("batch_time")
 
 
 class UnknownAddresses(FeedJob):
@@ -137,7 +146,7 @@ class DailyTotals(FeedJob):
         self.totals = Table(
             spark,
             self._path("totals"),
-            "environment string, log_date date, records bigint, total_count bigint, "
+            f"environment string, log_date date, records bigint, total_count {TOTAL_TYPE}, "
             "max_rate bigint, late_rows bigint",
         )
 
@@ -161,7 +170,7 @@ class DailyTotals(FeedJob):
             .fillna(0, ["records", "late_rows"])
         )
         self.totals.replace(totals, batch)
-        self.late.compact(runner.COMPACT_AT_FOLDERS)
+        self.late.compact(COMPACT_AT_FOLDERS)
 
     @staticmethod
     def _per_day(records: DataFrame) -> GroupedData:
@@ -171,16 +180,19 @@ class DailyTotals(FeedJob):
         )
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().withColumn("total_count", F.col("total_count").cast("long"))
 
 
 class PresenceSessions(FeedJob):
     """The periods in which a pair's sightings follow each other by no more than ``gap``.
 
     Sessions are stored by the week in which they end. A sighting can extend or join only sessions
-    that end at most ``gap`` before it, so all earlier weeks stay as they are.
+    of its own pair that end at most ``gap`` before it. A micro-batch merges just those, appends the
+    sessions that come out new, and marks the ones they supersede as deleted.
     """
 
+    _SESSION = (*PAIR, "session_start", "session_end", "sightings")
+
     def __init__(
         self, spark: SparkSession, state_dir: str, gap: timedelta = timedelta(hours=48)
     ) -> None:
@@ -190,6 +202,7 @@ class PresenceSessions(FeedJob):
         self.sessions = self._weekly_table(
             "sessions",
             f"{PAIR_SCHEMA}, session_start timestamp, session_end timestamp, sightings bigint",
+            key=self._SESSION,
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -210,9 +223,15 @@ class PresenceSessions(FeedJob):
             F.max("written_at").alias("session_end"),
             F.count("*").alias("sightings"),
         )
-        stored = self.sessions.read(is_reachable)
-        merged = self._merged(pieces.drop("slot").unionByName(stored.drop("week")))
-        self.sessions.replace(merged, batch, is_reachable)
+        touched = Lookup.of(fresh.select(PAIR).distinct())
+        stored = materialize(self.sessions.read(is_reachable, touched))
+        merged = materialize(self._merged(pieces.drop("slot").unionByName(stored.drop("week"))))
+        self.sessions.append(
+            merged.join(stored, [*self._SESSION], "left_anti"),
+            batch,
+            deleted=stored.join(merged, [*self._SESSION], "left_anti"),
+        )
+        self.sessions.compact(COMPACT_AT_FOLDERS)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(PAIR).orderBy("session_start")
@@ -274,7 +293,7 @@ class SpreadAlerts(FeedJob):
         )
         self.alerts.append(alerts, batch)
         for table in (self.arrivals, self.alerts):
-            table.compact(runner.COMPACT_AT_FOLDERS)
+            table.compact(COMPACT_AT_FOLDERS)
 
     @staticmethod
     def _earliest(sightings: DataFrame) -> DataFrame:
@@ -298,19 +317,20 @@ def _append_changes(table: Table, changes: DataFrame, aggregated: DataFrame, bat
         run_through(aggregated)
     else:
         table.append(changes, batch)
-        table.compact(runner.COMPACT_AT_FOLDERS)
+        table.compact(COMPACT_AT_FOLDERS)
 
 
 def _first_arrivals(ledger: Table, rows: DataFrame, batch: int) -> tuple[DataFrame, Partitions]:
     """The distinct rows that no earlier micro-batch brought, and the event weeks of all rows.
 
     They are entered into the ledger under the batch's number and read back from there, so a replay
-    finds the same rows.
+    finds the same rows. Only the ledger's rows with one of the batch's event times are compared.
     """
     rows, weeks = materialize_with_partitions(rows.distinct().select("*", _event_week()), "week")
     # A ledger compresses so well that its size on disk would suggest a broadcast.
-    known = ledger.read(weeks).hint("merge")
-    same = [rows[name].eqNullSafe(known[name]) for name in rows.columns]
-    ledger.append(_in_batch(rows.join(known, same, "left_anti"), batch), batch)
-    ledger.compact(runner.COMPACT_AT_FOLDERS)
+    known = ledger.read(weeks, Lookup.of(rows.select("written_at").distinct())).hint("merge")
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
+    first = rows.alias("new").join(known.alias("known"), same, "left_anti")
+    ledger.append(_in_batch(first, batch), batch)
+    ledger.compact(COMPACT_AT_FOLDERS)
     return ledger.read(weeks).where(F.col("batch") == batch), weeks

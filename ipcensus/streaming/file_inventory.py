@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ipcensus import storage
 from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA, reduce_listing
+from ipcensus.operators.joins import Lookup
 from ipcensus.plans.publish import Publication, publish_absence, publish_pairs, warn_about_ignored
-from ipcensus.sinks.table import Table
+from ipcensus.sinks.table import COMPACT_AT_FOLDERS, Table
 from ipcensus.sources.logs import list_logs
 from ipcensus.sources.tree import LISTING_SCHEMA, listing_of
 from ipcensus.streaming import runner
+from ipcensus.workspace import short_lived_results
 
 FILES_PER_BATCH = 1_000_000
 
@@ -43,29 +45,37 @@ class FileInventory:
             .parquet(self._notices)
         )
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Read the announced files and append the pairs that are not stored yet."""
+    def start(
+        self, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """Take in what has landed: once, or with an ``interval`` again and again until stopped."""
+        if interval is not None:
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            clock = storage.join(self.state_dir, "clock")
+            return runner.start(ticks, lambda *_: self.catch_up(files_per_batch), clock, interval)
+        with short_lived_results():
+            self.announce_new_files(files_per_batch)
         reader = self.spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", 1)
         progress_dir = storage.join(self.state_dir, "progress")
-        return runner.start(reader.parquet(self._notices), self.apply_batch, progress_dir, interval)
+        return runner.start(reader.parquet(self._notices), self.apply_batch, progress_dir)
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Take in everything that has landed since the last run, then stop."""
-        self.announce_new_files(files_per_batch)
-        self.start().awaitTermination()
+        self.start(files_per_batch=files_per_batch).awaitTermination()
 
     def apply_batch(self, notices: DataFrame, batch: int) -> None:
-        """Take in the files of one micro-batch."""
+        """Take in the files of one micro-batch. Only its own pairs are shuffled."""
         if self.pairs.has_applied(batch):
             return
         reduction = reduce_listing(listing_of(self.input_dir, notices))
-        if reduction.ignored_files:
+        if reduction.any_ignored:
             warn_about_ignored(reduction)
             self.ignored.append(reduction.ignored, batch)
-        stored = self.pairs.read().hint("merge")
-        self.pairs.append(reduction.pairs.join(stored, PAIR, "left_anti"), batch)
+        sighted = Lookup.of(reduction.pairs)
+        known = self.pairs.read(matching=sighted).hint("merge")
+        self.pairs.append(sighted.table.join(known, PAIR, "left_anti"), batch)
         for table in (self.pairs, self.ignored):
-            table.compact(runner.COMPACT_AT_FOLDERS)
+            table.compact(COMPACT_AT_FOLDERS)
 
     def publish(
         self, output_dir: str, remove: storage.Remover = storage.report_obsolete

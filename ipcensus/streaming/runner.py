@@ -20,9 +20,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A table or partition that a stream appends to is compacted when it has this many folders.
-COMPACT_AT_FOLDERS = 200
-
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The record feed as a stream of the Parquet files that land in a folder."""

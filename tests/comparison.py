@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ipcensus.queries.sql_views import FEED
+from ipcensus.sinks.table import Table
 from ipcensus.sources.tables import SCHEMAS
 
 
@@ -60,6 +61,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in columns]))
 
 
+def rows_per_folder(table: Table) -> list[int]:
+    """How many rows were written to each of a table's folders, oldest first."""
+    locations = [f"{table.location}/{folder}" for folder in table.folders()]
+    return [table.spark.read.parquet(location).count() for location in locations]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by value, nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -1,8 +1,11 @@
 """The command line and its exit statuses."""
 
+from pathlib import Path
+
 import pytest
 
 from ipcensus.cli import USAGE_STATUS, main
+from ipcensus.sinks.csv_files import current_edition
 from tests.samples import log_file, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -42,6 +45,26 @@ def test_result_folders_are_written_once(tmp_path, folder, command):
     assert main([command, folder, f"{folder}/result"]) == 5
 
 
+def test_parts_can_be_published_again(tmp_path, folder):
+    for _ in range(2):
+        assert main(["parts", folder, f"{folder}/result", "--replace"]) == 0
+    edition = Path(current_edition(f"{folder}/result"))
+    assert [path.read_text() for path in edition.glob("*.csv")] == [RESULT]
+
+
+def test_an_obsolete_result_fails_the_run_and_ignored_files_can_be_kept(spark, tmp_path):
+    folder = write_files(tmp_path, {"Combined.csv": RESULT.encode(), "A b.csv": b"Count\n"})
+    assert main(["run", folder, folder, "--set-aside-to", f"{folder}/ignored"]) == 8
+    assert spark.read.parquet(f"{folder}/ignored").collect() == [("A b.csv", "no_column")]
+
+
+@pytest.mark.parametrize("options, rows", [([], 31), (["--rows", "5"], 5)])
+def test_a_report_is_cut_short_only_on_request(tmp_path, folder, capsys, options, rows):
+    write_files(tmp_path, {f"note {number}": b"" for number in range(30)})
+    assert main(["report", "names", folder, *options]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1 + rows
+
+
 def test_updates_add_to_the_publication(tmp_path, folder):
     update = ["update", folder, folder, "--state-dir", f"{folder}/.state"]
     assert main(update) == 0

@@ -1,8 +1,18 @@
 """Recovering addresses from rejected logs. All damage here is made up for the test."""
 
+import re
+from collections import Counter
+
+import pyarrow.parquet as pq
+import pytest
+
+from ipcensus import settings
 from ipcensus.operators.salvage import salvage
+from ipcensus.queries.input_files import salvage_rejected_files
+from ipcensus.sources import chunks, logs
+from tests import brute_force
 from tests.comparison import in_order, rows_of
-from tests.samples import archive
+from tests.samples import archive, write_files
 
 SOUND = (
     'Note,Source IP,Count\r\n"a, b",10.0.0.1,5\r\nx,none,1\r\n\r\nx,10.0.0.2,7\r\nx,10.0.0.1,1\r\n'
@@ -52,3 +62,33 @@ def test_damaged_logs_give_back_exactly_their_addresses(spark):
 def test_nothing_is_guessed_and_sound_logs_are_left_alone(spark):
     files = {f"A b {number}.csv": content for number, content in enumerate(HOPELESS)}
     assert rows_of(salvage(archive(spark, {**files, "notes.txt": DAMAGED[0][1]}))) == []
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 40, 1 << 20])
+def test_a_tree_gives_the_same_rows_at_any_block_size(
+    spark, configure, monkeypatch, tmp_path, block_bytes
+):
+    configure(settings.BLOCK_BYTES, block_bytes)
+    monkeypatch.setattr(chunks, "_BLOCKS_PER_TASK", 500)
+    contents = [content for _, content in DAMAGED] + HOPELESS[1:]
+    contents += [f"\n \r\n{SOUND}".encode(name) for name in ("utf-16", "utf-16-le", "utf-16-be")]
+    # Whether a column holds mostly addresses is decided for the file, not for each chunk.
+    contents += [b"10.0.0.1\n" * size + b"word\n" * 9 for size in (9, 10)]
+    contents += [b"\n\n10.0.0.1,\xff\n10.0.0.2\n", b'10.0.0.1\n"cut\n10.0.0.1\n']
+    files = {f"A b {number}.csv": content for number, content in enumerate(contents)}
+    from_tree = salvage(logs.read_tree(spark, write_files(tmp_path, files)))
+    assert rows_of(from_tree) == rows_of(salvage(archive(spark, files)))
+
+
+def test_the_stored_logs_give_back_only_what_rejected_files_hold(spark, data_dir):
+    stored = pq.read_table(f"{data_dir}/log_files.parquet").to_pylist()
+    contents = {file["file_path"]: file["file_bytes"] for file in stored}
+    rows = salvage_rejected_files(spark, data_dir).collect()
+    assert {row.status for row in rows} == {"bad_encoding", "open_quote", "no_column"}
+    for path, status in {(row.file_path, row.status) for row in rows}:
+        assert brute_force.read_log(contents[path])[0] == status
+        text = contents[path].replace(b"\0", b"").decode("latin-1")
+        written = Counter(re.findall(r"\d+\.\d+\.\d+\.\d+", text))
+        recovered = Counter({row.source_ip: row.records for row in rows if row.file_path == path})
+        assert recovered <= written
+        assert recovered.total() >= 0.75 * written.total()

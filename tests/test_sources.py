@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from ipcensus import settings
-from ipcensus.operators import file_audit
-from ipcensus.sources import chunks, combiner, csv_bytes, logs
+from ipcensus import settings, storage
+from ipcensus.operators import file_audit, inventory
+from ipcensus.sources import chunks, csv_bytes, logs
 from ipcensus.sources.chunks import read_chunks
 from ipcensus.sources.tree import list_tree, restore_tree
 from tests import brute_force, samples
@@ -54,6 +54,46 @@ def test_a_file_that_vanishes_after_the_listing_is_unfetched(spark, tmp_path):
     assert rows_of(logs.inspect_logs(read_chunks(listing)).select("status")) == [("unfetched",)]
 
 
+@pytest.mark.parametrize(
+    "block_bytes, addresses, ignored",
+    [(1 << 20, ["10.0.0.234", "10.0.0.9"], []), (8, [], [("A b.csv", "changed")])],
+)
+def test_a_file_that_grows_after_the_listing_gives_no_cut_address(
+    spark, configure, tmp_path, block_bytes, addresses, ignored
+):
+    configure(settings.BLOCK_BYTES, block_bytes)
+    listing = list_tree(spark, samples.write_files(tmp_path, {"A b.csv": b"Source IP\n10.0.0.1\n"}))
+    (tmp_path / "A b.csv").write_bytes(b"Source IP\n10.0.0.234\n10.0.0.9\n")
+    reduction = inventory.reduce_listing(listing)
+    assert rows_of(reduction.pairs) == [(address, "A b") for address in addresses]
+    assert rows_of(reduction.ignored) == ignored
+
+
+def test_a_large_file_that_changes_after_its_inspection_fails_the_job(spark, configure, tmp_path):
+    configure(settings.BLOCK_BYTES, 8)
+    root = samples.write_files(tmp_path, {"A b.csv": b"Source IP\n10.0.0.1\n10.0.0.234\n"})
+    inspected = read_chunks(list_tree(spark, root))
+    (tmp_path / "A b.csv").write_bytes(b"Source IP\n10.0.0.234\n10.0.0.1\n")
+    with pytest.raises(PythonException, match="has changed while it was read"):
+        inspected.collect()
+
+
+def test_a_forbidden_folder_is_set_aside(spark, tmp_path, monkeypatch):
+    children = storage.children
+
+    def guarded(folder: str) -> list:
+        if folder.rstrip("/").endswith("locked"):
+            raise PermissionError(folder)
+        return children(folder)
+
+    monkeypatch.setattr(storage, "children", guarded)
+    files = {f"{folder}/{folder} x.csv": samples.log_file("10.0.0.1") for folder in ("locked", "a")}
+    root = samples.write_files(tmp_path, files)
+    reduction = inventory.reduce_listing(logs.list_logs(spark, root))
+    assert rows_of(reduction.pairs) == [("10.0.0.1", "a x")]
+    assert rows_of(reduction.ignored) == [("locked", "unreadable_folder")]
+
+
 @pytest.fixture
 def few_tasks(monkeypatch) -> None:
     """Keep blocks of a few bytes from becoming thousands of tasks."""
@@ -74,16 +114,6 @@ def scrambled_logs() -> dict[str, bytes]:
     return {f"West Live {number}.csv": content for number, content in enumerate(contents)}
 
 
-def is_telling(field: str | None) -> bool:
-    """Blank fields and the header's own never reach an inventory."""
-    return (field or "").strip(" \t") not in ("", logs.ADDRESS_TITLE)
-
-
-def verdict_and_addresses(content: bytes) -> tuple[str, set[str]]:
-    status, fields = brute_force.read_log(content)
-    return status, set(filter(is_telling, fields))
-
-
 @pytest.mark.parametrize("block_bytes", [1, 5, 23, 1 << 20])
 def test_records_and_verdicts_do_not_depend_on_the_block_size(
     spark, configure, few_tasks, tmp_path, block_bytes
@@ -112,39 +142,27 @@ def test_raw_bytes_are_split_like_a_character_reader_does():
             assert records is None or len(csv_bytes.record_ends(lines)) == len(records), text
 
 
-def test_the_combiner_keeps_each_files_verdict_and_distinct_addresses():
-    starts = ["Source IP\n", '"Source IP"\r', 'x,"y",Source IP,', '"Source "IP,Source IP\n']
-    texts = ["".join(letters) for size in range(7) for letters in product('a,"\n\r', repeat=size)]
-    contents = [*scrambled_logs().values(), *[(a + b).encode() for a in starts for b in texts]]
-    for content in contents:
-        (chunk,) = combiner.distinct_column(logs.ADDRESS_TITLE, [{"file_bytes": content}])
-        assert verdict_and_addresses(chunk["file_bytes"]) == verdict_and_addresses(content), content
-
-
-def test_the_combiner_merges_layouts_and_bounds_its_chunks(monkeypatch):
-    monkeypatch.setattr(combiner, "_PIECE_BYTES", 50)
-    monkeypatch.setattr(combiner, "_FIELDS_PER_CHUNK", 3)
-    contents = [samples.log_file("1", "2", "1"), b'Note,Source IP\r\n"a,\nb",2\r\nx,3\r\n'] * 20
-    merged = combiner.distinct_column(logs.ADDRESS_TITLE, [{"file_bytes": one} for one in contents])
-    found = [brute_force.read_log(chunk["file_bytes"])[1] for chunk in merged]
-    assert found == [["Source IP", "1", "2"], ["3"]]
-
-
 @pytest.mark.parametrize("block_bytes", [7, 1 << 20])
 def test_reading_only_addresses_loses_none(spark, configure, few_tasks, tmp_path, block_bytes):
+    def is_telling(field: str | None) -> bool:
+        """Blank fields and the header's own never reach an inventory."""
+        return (field or "").strip(" \t") not in ("", logs.ADDRESS_TITLE)
+
     configure(settings.BLOCK_BYTES, block_bytes)
     contents = enumerate(scrambled_logs().values())
     files = {f"West {number % 20} {number}.csv": content for number, content in contents}
     listing = list_tree(spark, samples.write_files(tmp_path, files))
-    lines = logs.all_lines(logs.inspect_logs(logs.read_addresses(listing)))
+    lines = logs.all_lines(logs.inspect_logs(read_chunks(listing)))
     rows = rows_of(lines.select("file_path", "status", "environment", "source_ip"))
 
-    expected = {path: verdict_and_addresses(content) for path, content in files.items()}
+    expected = {path: brute_force.read_log(content) for path, content in files.items()}
     assert {row[:2] for row in rows if row[1] != logs.USABLE} == {
         (path, status) for path, (status, _) in expected.items() if status != logs.USABLE
     }
     assert {row[2:] for row in rows if is_telling(row[3])} == {
-        (path.rpartition(" ")[0], one) for path, (_, found) in expected.items() for one in found
+        (path.rpartition(" ")[0], one)
+        for path, (_, found) in expected.items()
+        for one in filter(is_telling, found)
     }
 
 
@@ -181,3 +199,12 @@ def test_one_large_file_is_read_by_several_tasks_in_bounded_chunks(spark, config
     spread = pieces.select(F.spark_partition_id(), F.length("file_bytes")).collect()
     assert len({task for task, _ in spread}) > 1
     assert max(length for _, length in spread) < 1100
+
+
+def test_tasks_get_equal_bytes_rather_than_equal_numbers_of_files(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    files = {f"A b {number}.csv": bytes(1 << 20) for number in range(tasks)}
+    files |= {f"C d {number}.csv": b"small" for number in range(tasks)}
+    pieces = read_chunks(list_tree(spark, samples.write_files(tmp_path, files)))
+    loads = pieces.groupBy(F.spark_partition_id()).agg(F.sum(F.length("file_bytes"))).collect()
+    assert max(size for _, size in loads) < 1.1 * (1 << 20)

@@ -11,7 +11,7 @@ from ipcensus.plans import ingest, maintain
 from ipcensus.sinks.table import Table
 from ipcensus.sources import feed
 from ipcensus.workspace import materialize, small_frame
-from tests.comparison import rows_of
+from tests.comparison import rows_of, rows_per_folder
 from tests.samples import HEADER, archive, at, frame, log_file, record, write_files
 
 LOG = "West Live.csv"
@@ -36,7 +36,15 @@ def test_loading_twice_leaves_the_same_records_and_skipped_files(spark, tmp_path
             (LOG, 2, "West Live", None, 3, 1),
         ]
     assert table_rows(spark, skipped) == [("C d.csv", "open_quote"), ("notes.txt", "bad_name")]
-    assert list(tmp_path.glob("records/*/environment=West Live/*.parquet"))
+    assert list(tmp_path.glob("records/*/environment_key=West Live/*.parquet"))
+
+
+def test_environments_too_long_for_a_folder_name_are_loaded(spark, tmp_path):
+    environments = ["A " + "%20" * 60, "A " + "%20" * 61, "B " + "🙂" * 62]
+    root = write_files(tmp_path / "logs", {f"{name}.csv": log_file("1") for name in environments})
+    loaded = ingest.load_records(spark, root, str(tmp_path / "records"), str(tmp_path / "skipped"))
+    assert rows_of(loaded.select("environment")) == [(name,) for name in environments]
+    assert len(list(tmp_path.glob("records/*/environment_key=*"))) == len(environments)
 
 
 def test_rejected_files_go_to_the_quarantine(spark, tmp_path):
@@ -99,6 +107,38 @@ def test_weekly_upserts_resume_and_count_a_redelivery_once(spark, tmp_path):
         assert rows_of(totals) == [("10.0.0.1", "West Live", at(1), at(2), 2, 10, 2)]
 
 
+def test_runs_in_the_middle_of_a_week_add_up_to_one_full_run(spark, tmp_path):
+    large = 2**63 - 1
+    records = [
+        record(LOG, "10.0.0.1", at(1), count=large),
+        record(LOG, "10.0.0.2", at(8), count=None),
+        record(LOG, "10.0.0.1", at(8), count=large),
+        record(LOG, "10.0.0.3", at(8)),
+        record(LOG, "10.0.0.1", at(8), landed=at(10), count=large),
+        record(LOG, "10.0.0.2", at(0), landed=at(11), count=7),
+        record(LOG, "10.0.0.1", at(12), count=-large),
+        record(LOG, "10.0.0.3", at(15), count=None),
+    ]
+    table = Table(spark, str(tmp_path), maintain.TOTALS_SCHEMA)
+    for landed in (3, 5, 8, 8):
+        totals = maintain.upsert_weeks(table, sightings(spark, *records[:landed]))
+    assert rows_of(totals) == [
+        ("10.0.0.1", "West Live", at(1), at(12), 3, large, 2),
+        ("10.0.0.2", "West Live", at(0), at(8), 2, 7, 1),
+        ("10.0.0.3", "West Live", at(8), at(15), 2, 1, 2),
+    ]
+
+
+def test_an_upsert_writes_only_the_pairs_that_it_changes(spark, tmp_path):
+    records = [record(LOG, f"10.0.0.{host}") for host in range(200)]
+    table = Table(spark, str(tmp_path), maintain.TOTALS_SCHEMA)
+    for news in ([], [record(LOG, "10.0.0.7", at(3))], [record(LOG, "10.0.0.8", at(9))]):
+        records += news
+        maintain.upsert_weeks(table, sightings(spark, *records))
+    assert rows_per_folder(table) == [200, 1, 1]
+    assert table.read().count() == 200
+
+
 def test_an_older_version_that_lands_late_displaces_nothing(spark, tmp_path):
     records = [record(LOG, "10.0.0.2", at(1)), record(LOG, "10.0.0.1", at(0), landed=at(9))]
     active, withdrawn = tmp_path / "active", tmp_path / "withdrawn"

@@ -1,5 +1,6 @@
 """Streaming jobs under disorder, crashes and replays."""
 
+import time
 from functools import partial
 
 import pytest
@@ -11,7 +12,7 @@ from ipcensus.sinks.table import Table
 from ipcensus.sources.tables import read_table
 from ipcensus.streaming import feed_jobs, runner
 from ipcensus.streaming.file_inventory import FileInventory
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, rows_of, rows_per_folder
 from tests.samples import at, frame, log_file, record, write_files
 
 STATEMENTS = {
@@ -69,6 +70,27 @@ def test_a_late_sighting_joins_two_sessions(spark, tmp_path):
     assert sessions_after(7, 9) == [(at(5), at(9), 3)]
 
 
+def test_a_late_sighting_rewrites_only_its_own_session(spark, tmp_path):
+    job = feed_jobs.PresenceSessions(spark, str(tmp_path / "state"))
+    everyone = [record("A b.csv", f"10.0.0.{host}", at(3)) for host in range(200)]
+    for records in (everyone, [record("A b.csv", "10.0.0.7", at(2), landed=at(30))]):
+        deliver(job, tmp_path / "inbox", frame(spark, "log_records", records))
+    # The second batch holds the longer session, and the mark that deletes the shorter one.
+    assert (rows_per_folder(job.sessions), rows_per_folder(job.seen)) == ([200, 2], [200, 1])
+    before = rows_of(job.result())
+    job.sessions.compact()
+    assert (rows_per_folder(job.sessions), rows_of(job.result())) == ([200], before)
+
+
+def test_pairs_are_passed_on_once_while_the_clock_stands_still(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(at(0)))
+    job = feed_jobs.DistinctPairs(spark, str(tmp_path / "state"))
+    for hosts in ("12", "23"):
+        records = [record("A b.csv", f"10.0.0.{host}") for host in hosts]
+        deliver(job, tmp_path / "inbox", frame(spark, "log_records", records))
+    assert [row[0] for row in rows_of(job.result())] == ["10.0.0.1", "10.0.0.2", "10.0.0.3"]
+
+
 def test_an_alert_is_stored_when_complete_and_corrected_later(spark, tmp_path):
     job = feed_jobs.SpreadAlerts(spark, str(tmp_path / "state"))
 
@@ -116,3 +138,26 @@ def test_landing_files_without_pairs_end_like_a_batch_run(spark, tmp_path):
         job.catch_up()
         outcomes.append(job.publish(str(tmp_path)).outcome)
     assert outcomes == ["absent", "header_only"]
+
+
+def test_a_running_stream_picks_up_a_new_file(spark, tmp_path):
+    known = [f"10.0.0.{host}" for host in range(200)]
+    root = write_files(tmp_path / "logs", {"A b 1.csv": log_file(*known)})
+    job = FileInventory(spark, root, str(tmp_path / "state"))
+
+    def wait_for(batch: int) -> None:
+        deadline = time.monotonic() + 120
+        while not job.pairs.has_applied(batch) and stream.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    stream = job.start("1 second")
+    try:
+        wait_for(0)
+        (tmp_path / "draft").write_bytes(log_file("10.0.0.1", "10.0.1.1"))
+        (tmp_path / "draft").rename(tmp_path / "logs" / "A b 2.csv")
+        wait_for(1)
+    finally:
+        stream.stop()
+        for inner in spark.streams.active:
+            inner.awaitTermination()
+    assert rows_per_folder(job.pairs) == [200, 1]
