@@ -156,3 +156,19 @@ def test_planted_odd_files_lead_the_ranking_for_the_right_reason(spark, tmp_path
     ranked = rows_of(unusual_files.rank_unusual_files(rows, str(tmp_path)))
     assert [row[0] for row in ranked] == list(range(1, 67))
     assert all(path == f"A b {trait}.csv" for _, path, _, _, trait, *_ in ranked[:5])
+
+
+def test_stored_files_are_all_ranked_and_spoiled_ones_rise_to_the_top(spark, tmp_path, data_dir):
+    ranked = sorted(learning.score_unusual_files(spark, data_dir).collect())
+    logs = from_feed("SELECT DISTINCT file_path FROM feed WHERE environment NOTNULL", data_dir)
+    assert sorted((row.file_path,) for row in ranked) == sorted(logs)
+    assert [row.place for row in ranked] == list(range(1, len(logs) + 1))
+    assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
+
+    # The most ordinary files are corrupted on purpose.
+    ordinary = [row.file_path for row in ranked if row.records >= 50][-3:]
+    mangled = F.when(F.col("file_path").isin(ordinary), F.concat(F.lit("x"), "source_ip"))
+    records = feed.read_table(spark, data_dir, "log_records")
+    spoiled = records.withColumn("source_ip", F.coalesce(mangled, "source_ip"))
+    leaders = unusual_files.rank_unusual_files(spoiled, str(tmp_path)).where("place <= 10")
+    assert set(ordinary) <= {row.file_path for row in leaders.collect()}

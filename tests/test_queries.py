@@ -2,8 +2,10 @@
 
 import socket
 from collections import Counter
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame
 
 from ipcensus import settings
 from ipcensus.queries import record_feed
@@ -40,14 +42,35 @@ SIZE_DEPENDENT = (
 )
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def run_checked(spark, monkeypatch) -> Callable[[str, str], DataFrame]:
+    """Run a query, and check the plan of its result and of all that it writes on the way."""
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def recording_writer(frame: DataFrame):
+        plans.append(plan_of(frame))
+        return writer(frame)
+
+    def run(name: str, folder: str) -> DataFrame:
+        result = QUERIES[name](spark, folder)
+        seen = "".join([*plans, plan_of(result)])
+        assert not [operator for operator in SLOW_OPERATORS if operator in seen]
+        return result
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return run
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_statement(name)])
-def test_query_matches_its_statement(spark, request, name, folder):
+def test_query_matches_its_statement(run_checked, request, name, folder):
     folder = request.getfixturevalue(folder)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, sql_statement(name), folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_matches_sql(run_checked(name, folder), sql_statement(name), folder)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -60,10 +83,10 @@ def test_the_plan_for_large_data_gives_the_same_rows(spark, configure, many_part
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
+def test_empty_tables_give_no_rows(run_checked, tmp_path, name):
     folder = write_tables(tmp_path)
     missing_workers = WORKERS if name == "audit_partials" else 0
-    assert QUERIES[name](spark, folder).count() == missing_workers
+    assert run_checked(name, folder).count() == missing_workers
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
