@@ -56,9 +56,10 @@ def first_record(text: Column) -> Column:
 
 def lines(text: Column) -> Column:
     """The unsplit records in order, possibly with blank lines among them."""
-    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_LINE), 0)).otherwise(
-        F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
-    )
+    quoted = F.regexp_extract_all(text, F.lit(_LINE), 0)
+    line_feed = F.lit("\n")
+    uniform = F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(uniform, "\n"))
 
 
 def records(text: Column) -> Column:
@@ -98,6 +99,15 @@ def field(record: Column, position: Column) -> Column:
     )
 
 
+def field_or_empty(record: Column, position: Column) -> Column:
+    """Like :func:`field`, but empty if the record is too short. Plain records are not split."""
+    # If there are too few commas, the added one is the last, and nothing follows it.
+    comma = F.lit(",")
+    up_to_field = F.call_function("substring_index", F.concat(record, comma), comma, position)
+    quoted = F.coalesce(field(record, position), F.lit(""))
+    return F.when(record.contains('"'), quoted).otherwise(F.substring_index(up_to_field, ",", -1))
+
+
 def position_of(header: Column, titles: Sequence[str]) -> Column:
     """The place, from 1, of the first header field with one of the titles; null without one."""
     places = [F.nullif(F.array_position(header, title), F.lit(0)) for title in titles]

@@ -119,15 +119,11 @@ def with_numbers(records: DataFrame) -> DataFrame:
     """Add each record's ``event_count`` and ``events_per_second``."""
     numbers = {"event_count": F.col("count_position"), "events_per_second": F.col("rate_position")}
     # Each step is a column of its own, because Spark would repeat it in every branch of a CASE.
-    return (
-        records.withColumn("fields", csv_text.raw_fields(F.col("record")))
-        .withColumns({name: F.get("fields", position - 1) for name, position in numbers.items()})
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in numbers})
-        .withColumns({name: csv_text.integer(F.col(name)) for name in numbers})
-        .drop("fields")
-    )
+    fields = {name: csv_text.field_or_empty(F.col("record"), at) for name, at in numbers.items()}
+    integers = {name: csv_text.integer(F.col(name)) for name in numbers}
+    return records.withColumns(fields).withColumns(integers)
 
 
 def _with_address(records: DataFrame) -> DataFrame:
-    address = csv_text.field(F.col("record"), F.col("ip_position"))
+    address = csv_text.field_or_empty(F.col("record"), F.col("ip_position"))
     return records.drop("text", "file_bytes").withColumn("source_ip", F.nullif(address, F.lit("")))
