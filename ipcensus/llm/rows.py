@@ -37,9 +37,11 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each row as a struct ``doc``, joined to a stored table with at most one row per key.
 
-    Nothing but the join shuffles here, so adaptive execution can split a key with very many rows.
+    Findings grow with the corpus, so they are never broadcast. Nothing but the join shuffles here,
+    which lets adaptive execution split a key with very many rows.
     """
-    return docs.select(*row_key(), F.struct("*").alias("doc")).join(findings, ROW_KEY, how)
+    packed = docs.select(*row_key(), F.struct("*").alias("doc"))
+    return packed.join(findings.hint("merge"), ROW_KEY, how)
 
 
 def with_new_text(found: DataFrame, text: Column) -> DataFrame:

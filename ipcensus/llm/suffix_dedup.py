@@ -104,9 +104,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> Dat
         raise ValueError("repeats must be at least 16 bytes long")
     texts = keyed_bytes(docs)
     candidates = _runs_of_shared_anchors(texts, min_bytes)
-    segments = map_batches(
-        texts.join(candidates, ROW_KEY), partial(_segments, min_bytes), f"{_RUN}, text binary"
-    )
+    segments = _distinct_segments(texts, candidates, min_bytes)
     alone = map_groups(
         _in_small_buckets(segments, min_bytes, bucket_segments),
         "bucket",
@@ -114,9 +112,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> Dat
         f"{ROW_KEY_SCHEMA}, first int, count int",
         _SEGMENTS_PER_BATCH,
     )
-    presumed = candidates.select(*ROW_KEY, F.inline("runs")).select(alone.columns)
-    runs = presumed.withColumn("weight", F.lit(1)).union(alone.withColumn("weight", F.lit(-1)))
-    return windows.covered_spans(runs, ROW_KEY, min_bytes)
+    presumed = candidates.select(*ROW_KEY, F.inline("runs"))
+    return windows.covered_spans(presumed, ROW_KEY, min_bytes, without=alone)
 
 
 @materialized
@@ -125,7 +122,7 @@ def _runs_of_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     # Both sides of the join are stored, so adaptive execution can split a frequent anchor.
     shared = materialize(runs.groupBy("bucket").count().where("count > 1").select("bucket"))
     return (
-        runs.join(shared, "bucket", "left_semi")
+        runs.join(shared.hint("merge"), "bucket", "left_semi")
         .groupBy(ROW_KEY)
         .agg(F.collect_set(F.struct("bucket", "first", "count", "lead")).alias("runs"))
     )
@@ -144,6 +141,15 @@ def _anchored_runs(length: int, batch: pa.RecordBatch) -> Iterator[list]:
         yield [*keys, buckets, low + first - offsets[rows], count, anchors[first] - first]
 
 
+@materialized
+def _distinct_segments(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
+    """The segments of all candidates, each once with its number of ``copies``."""
+    found = texts.join(candidates.hint("merge"), ROW_KEY)
+    # Neighboring segments overlap and so are stored compactly, which frees the shuffled texts.
+    segments = materialize(map_batches(found, partial(_segments, length), f"{_RUN}, text binary"))
+    return _counted(segments.withColumn("copies", F.lit(1)))
+
+
 def _segments(length: int, batch: pa.RecordBatch) -> Iterator[list]:
     texts, fields = batch["text"].to_pylist(), flat_fields(batch["runs"])
     for low in range(0, len(fields[0]), _SEGMENTS_PER_BATCH):
@@ -154,17 +160,16 @@ def _segments(length: int, batch: pa.RecordBatch) -> Iterator[list]:
 
 
 def _in_small_buckets(segments: DataFrame, length: int, bucket_segments: int) -> DataFrame:
-    """The distinct segments with their number of ``copies``, no bucket holding too many."""
-    segments = _counted(segments.withColumn("copies", F.lit(1)))
+    """Split crowded buckets, first into cells of several suffixes and then into single ones."""
     settled = []
     for stride in (isqrt(length // 2), 1):
-        segments = materialize(segments)
         sizes = segments.groupBy("bucket").count()
         crowded = Lookup.of(sizes.where(F.col("count") > bucket_segments).select("bucket"))
         if crowded.is_empty:
             break
         settled.append(crowded.join(segments, ["bucket"], "left_anti"))
-        segments = _counted(_split(crowded.join(segments, ["bucket"], "left_semi"), length, stride))
+        cells = _split(crowded.join(segments, ["bucket"], "left_semi"), length, stride)
+        segments = materialize(_counted(cells))
     return reduce(DataFrame.unionByName, settled, segments)
 
 

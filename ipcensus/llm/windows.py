@@ -62,11 +62,13 @@ def runs_of(anchors: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     return Runs(rows[inside], first[inside], count[inside])
 
 
-def covered_spans(runs: DataFrame, keys: list[str], length: int) -> DataFrame:
+def covered_spans(
+    runs: DataFrame, keys: list[str], length: int, without: DataFrame | None = None
+) -> DataFrame:
     """Per key, the maximal ``spans`` that its windows of this length cover.
 
-    ``runs`` has ``first``, ``count`` and ``weight``; a run of weight -1 takes back windows of one
-    of weight 1. Repeated runs count once.
+    ``runs`` has ``first`` and ``count``; repeated ones count once. ``without`` has runs of windows
+    among them that are to be left out.
     """
 
     def merge(batch: pa.RecordBatch) -> Iterator[list]:
@@ -79,7 +81,10 @@ def covered_spans(runs: DataFrame, keys: list[str], length: int) -> DataFrame:
         )
         yield [*batch.select(keys).columns, spans]
 
-    gathered = runs.groupBy(keys).agg(
+    weighted = runs.select(*keys, "first", "count", F.lit(1).alias("weight"))
+    if without is not None:
+        weighted = weighted.union(without.select(*keys, "first", "count", F.lit(-1)))
+    gathered = weighted.groupBy(keys).agg(
         F.collect_set(F.struct("first", "count", "weight")).alias("runs")
     )
     schema = f"{gathered.select(keys).schema.toDDL()}, spans {SPANS}"
