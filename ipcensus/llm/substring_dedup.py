@@ -16,13 +16,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus.llm import windows
-from ipcensus.llm.arrays import offsets_of
+from ipcensus.llm.arrays import eight_bytes, offsets_of, paired_hash, ranges
 from ipcensus.llm.batches import map_batches
 from ipcensus.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed_bytes, or_empty, with_findings
 from ipcensus.workspace import materialize, materialized, release
@@ -33,6 +32,8 @@ SEED_WORDS = 13
 # A stretch is known by its row and by the number of words that precede it there.
 _STRETCH_KEY = [*ROW_KEY, "base"]
 _STRETCH = f"{ROW_KEY_SCHEMA}, base int"
+# ``count`` windows from word ``first`` of a stretch on, and the name of their anchor.
+_RUN = f"{_STRETCH}, first int, count int, seed bigint"
 _NAME = ["seed", "name"]
 
 
@@ -77,60 +78,97 @@ def _repeated_spans(docs: DataFrame, lengths: list[int]) -> DataFrame:
         stretches = survivors
         if stretches.isEmpty():
             return stretches.select(*ROW_KEY, F.lit(None).cast(windows.SPANS).alias("spans"))
-    later = _shared_witnesses(stretches, lengths, len(lengths) - 1).where("row_id > earliest")
-    runs = later.withColumn("first", F.col("base") + F.col("first"))
+    runs = _later_windows(stretches, lengths).withColumn("first", F.col("base") + F.col("first"))
     return windows.covered_spans(runs, ROW_KEY, lengths[-1])
 
 
 @materialized
 def _surviving_stretches(stretches: DataFrame, lengths: list[int], level: int) -> DataFrame:
-    runs = _shared_witnesses(stretches, lengths, level)
+    """The pieces of the stretches that hold the windows whose witness occurs under several ids."""
+    witnesses = map_batches(stretches, partial(_witnesses, lengths, level), f"{_RUN}, name bigint")
+    runs = _with_earliest(materialize(witnesses))
     spans = materialize(windows.covered_spans(runs, _STRETCH_KEY, lengths[-1]))
-    return map_batches(stretches.join(spans, _STRETCH_KEY), _narrow, f"{_STRETCH}, text binary")
+    found = stretches.join(spans.hint("merge"), _STRETCH_KEY)
+    return map_batches(found, _narrow, f"{_STRETCH}, text binary")
 
 
-def _shared_witnesses(stretches: DataFrame, lengths: list[int], level: int) -> DataFrame:
-    """The runs of windows whose witness occurs under several ids, with the ``earliest`` of them."""
-    schema = f"{_STRETCH}, first int, count int, seed bigint, name bigint"
-    witnesses = materialize(map_batches(stretches, partial(_witnesses, lengths, level), schema))
-    # Both sides of the join are stored, so adaptive execution can split a frequent witness.
+def _later_windows(stretches: DataFrame, lengths: list[int]) -> DataFrame:
+    """The last level: the runs of whole windows that also occur under a smaller id."""
+    runs = _whole_runs(stretches, lengths)
+    singles = runs.select("*", F.posexplode("names").alias("place", "name")).withColumns(
+        {"first": F.col("first") + F.col("place"), "count": F.lit(1)}
+    )
+    columns = [*_STRETCH_KEY, "first", "count"]
+    later = _with_earliest(singles).where("row_id > earliest").select(columns)
+    return later.union(runs.where(F.col("names").isNull()).select(columns))
+
+
+@materialized
+def _whole_runs(stretches: DataFrame, lengths: list[int]) -> DataFrame:
+    """Runs with the ``names`` of their windows; null if an earlier document has them all in a row.
+
+    Such a run holds no first occurrence, so its windows need not be compared one by one.
+    """
+    runs = map_batches(stretches, partial(_named_runs, lengths), f"{_RUN}, names array<bigint>")
+    placed = _with_earliest(materialize(runs.withColumn("name", F.xxhash64("names"))), "left")
+    names = F.when(F.col("row_id") > F.col("earliest"), None).otherwise(F.col("names"))
+    return placed.withColumn("names", names).drop("name", "earliest")
+
+
+def _with_earliest(runs: DataFrame, how: str = "inner") -> DataFrame:
+    """Join runs to the ``earliest`` id of each name that occurs under several."""
+    # With this side stored, adaptive execution can split a frequent name.
     shared = materialize(
-        witnesses.groupBy(_NAME)
+        runs.groupBy(_NAME)
         .agg(F.min("row_id").alias("earliest"), F.max("row_id").alias("latest"))
         .where("earliest < latest")
         .drop("latest")
     )
-    return witnesses.join(shared, _NAME).withColumn("weight", F.lit(1))
+    return runs.join(shared.hint("merge"), _NAME, how)
 
 
 def _witnesses(lengths: list[int], level: int, batch: pa.RecordBatch) -> Iterator[list]:
-    words, offsets = _word_hashes(batch["text"])
-    window = lengths[-1]
-    names = seeds = windows.doubled(words, 1, lengths[0])
-    places = anchors = windows.lowest_positions(seeds, window - lengths[0] + 1)
-    starts = np.arange(len(anchors))
+    seeds, anchors, offsets = _anchored_seeds(batch["text"], lengths)
+    names, places, starts = seeds, anchors, np.arange(len(anchors))
     for short, long in pairwise(lengths[: level + 1]):
         names = windows.doubled(names, short, long)
         # A witness grows to the right while its window has room there, and else to the left.
-        has_room = places + long <= starts + window
+        has_room = places + long <= starts + lengths[-1]
         places = np.where(has_room, places, np.maximum(starts, places + short - long))
-    rows, first, count = windows.runs_of(places * len(words) + anchors, offsets, window)
-    yield [
-        *batch.select(_STRETCH_KEY).take(rows).columns,
-        first - offsets[rows],
-        count,
-        seeds[anchors[first]].view(np.int64),
-        names[places[first]].view(np.int64),
-    ]
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words end to end, and the offsets of the texts among them."""
-    pieces = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
-    is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    words = pieces.values.filter(is_word).cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
-    return hashes[words.indices.to_numpy()], offsets_of(is_word)[pieces.offsets.to_numpy()]
+    rows, first, count = windows.runs_of(places * len(seeds) + anchors, offsets, lengths[-1])
+    seed, name = seeds[anchors[first]].view(np.int64), names[places[first]].view(np.int64)
+    yield [*batch.select(_STRETCH_KEY).take(rows).columns, first - offsets[rows], count, seed, name]
+
+
+def _named_runs(lengths: list[int], batch: pa.RecordBatch) -> Iterator[list]:
+    seeds, anchors, offsets = _anchored_seeds(batch["text"], lengths)
+    names = windows.doubled(seeds, lengths[0], lengths[-1]).view(np.int64)
+    rows, first, count = windows.runs_of(anchors, offsets, lengths[-1])
+    own = pa.ListArray.from_arrays(offsets_of(count), names[ranges(first, count)])
+    seed = seeds[anchors[first]].view(np.int64)
+    yield [*batch.select(_STRETCH_KEY).take(rows).columns, first - offsets[rows], count, seed, own]
+
+
+def _anchored_seeds(texts: pa.Array, lengths: list[int]) -> tuple[np.ndarray, ...]:
+    """The names at the first level, each window's anchor, and the word offsets of the texts."""
+    words, offsets = _word_hashes(texts.to_pylist())
+    seeds = windows.doubled(words, 1, lengths[0])
+    return seeds, windows.lowest_positions(seeds, lengths[-1] - lengths[0] + 1), offsets
+
+
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Up to 16 bytes, a word is its length with its first and last eight. Few words are longer."""
+    content = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(content, np.uint8)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    sizes, eights = (ends - starts).view(np.uint64), eight_bytes(data)
+    heads = eights[starts] >> (64 - 8 * np.minimum(sizes, 8))
+    tails = eights[np.maximum(starts, ends - 8)] * (sizes > 8)
+    longer = zip(starts[sizes > 16].tolist(), ends[sizes > 16].tolist())
+    heads[sizes > 16] = [xxhash.xxh3_64_intdigest(content[start:end]) for start, end in longer]
+    offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+    return paired_hash(paired_hash(sizes, heads), tails), offsets
 
 
 def _narrow(batch: pa.RecordBatch) -> Iterator[list]:

@@ -56,14 +56,21 @@ def test_texts_of_few_words_and_many_copies(spark, many_parts, length, seed_word
     assert_exact(spark, rows, length, seed_words=seed_words)
 
 
+def test_words_that_differ_in_one_byte_differ(spark):
+    words = ["a" * place + "\0" + "a" * rest for place in range(20) for rest in (0, 1, 9)]
+    rows = list(enumerate([*words, *["a" * size for size in range(1, 30)], words[-1]]))
+    assert_exact(spark, rows, 1)
+
+
 def test_doubling_ends_when_no_candidate_survives(spark, monkeypatch):
-    levels, search = [], substring_dedup._shared_witnesses
+    levels, search = [], substring_dedup._surviving_stretches
 
     def recorded(stretches, lengths, level):
         levels.append(lengths[level])
         return search(stretches, lengths, level)
 
-    monkeypatch.setattr(substring_dedup, "_shared_witnesses", recorded)
+    monkeypatch.setattr(substring_dedup, "_surviving_stretches", recorded)
+    monkeypatch.delattr(substring_dedup, "_later_windows")
     assert_exact(spark, [(i, prose(i, 200)) for i in range(5)])
     assert levels == [13]
 
