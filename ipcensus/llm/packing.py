@@ -51,7 +51,9 @@ class SumOfSquaresPacker:
 
     def best_level(self, length: int) -> int:
         """The level to put this length on, 0 for a new window. Of equal ones, the fullest."""
-        sources = np.append(np.flatnonzero(self.levels[: self.capacity - length + 1])[::-1], 0)
+        has_room = self.levels[: self.capacity - length + 1] > 0
+        has_room[0] = True
+        sources = has_room.nonzero()[0][::-1]
         targets = sources + length
         # Empty and full windows are not counted.
         leaving = (1 - 2 * self.levels[sources]) * (sources > 0)

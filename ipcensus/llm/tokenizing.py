@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,12 @@ from ipcensus.llm.arrays import offsets_of
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
+# A rare word of one token, which keeps the words of a call apart.
+_DIVIDER = "`"
+
+# The ids of some texts end to end, and how many each has.
+_Portion = tuple[np.ndarray, np.ndarray]
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -66,7 +71,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         if not self.by_word:
-            encoded = self._encode_each(texts, 1)
+            encoded = _id_lists(self._one_by_one(texts.to_pylist()))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         word_offsets, words = words.offsets.to_numpy(), words.values.dictionary_encode()
@@ -80,17 +85,31 @@ class TextEncoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self.known_words) + np.arange(len(new))
-        all_ids = pa.concat_arrays([self.known_ids, self._encode_each(new, _WORDS_PER_CALL)])
+        all_ids = pa.concat_arrays([self.known_ids, _id_lists(self._many_at_once(new))])
         if self.known_words.nbytes + new.nbytes + all_ids.nbytes <= _REMEMBERED_BYTES:
             self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new]), all_ids
         return all_ids.take(places)
 
-    def _encode_each(self, texts: pa.Array, per_call: int) -> pa.ListArray:
+    def _one_by_one(self, texts: list[str]) -> Iterator[_Portion]:
         use_one_thread()
-        lengths, portions = [], [np.zeros(0, np.uint32)]
-        for low in range(0, len(texts), per_call):
-            some = texts.slice(low, per_call).to_pylist()
-            ids = [own.ids for own in self.tokenizer.encode_batch_fast(some, False, False)]
-            lengths.extend(map(len, ids))
-            portions.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(portions))
+        for text in texts:
+            [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            yield np.array(encoding.ids, np.uint32), np.array([len(encoding)])
+
+    def _many_at_once(self, words: pa.Array) -> Iterator[_Portion]:
+        """A call costs more than a word does, so words share one unless they hold the divider."""
+        [(divider, _)] = self._one_by_one([_DIVIDER])
+        for low in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(low, _WORDS_PER_CALL).to_pylist()
+            [(ids, _)] = self._one_by_one([f" {_DIVIDER} ".join([*some, ""])])
+            ends = np.flatnonzero(ids == divider) if len(divider) == 1 else []
+            if len(ends) == len(some):
+                yield np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+            else:
+                yield from self._one_by_one(some)
+
+
+def _id_lists(portions: Iterable[_Portion]) -> pa.ListArray:
+    nothing = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    ids, lengths = map(np.concatenate, zip(nothing, *portions))
+    return pa.ListArray.from_arrays(offsets_of(lengths), ids)
