@@ -1,12 +1,14 @@
 """Run NumPy code over Arrow batches of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,16 @@ Batches = Iterator[pa.RecordBatch]
 Transform = Callable[[pa.RecordBatch], Iterable[Sequence]]
 
 
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Send an object of bounded size to each worker once, together with the code of its classes."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def small_batches(batches: Batches, size: int = 1 << 20) -> Batches:
     """Cut batches so that all rows but the last hold under ``size`` bytes and list elements."""
     for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ipcensus.llm.arrays import code_points, folding_table
-from ipcensus.llm.batches import map_batches, small_batches
+from ipcensus.llm.batches import broadcast, map_batches, small_batches
 from ipcensus.llm.qgrams import PassageIndex
 from ipcensus.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, or_empty, row_key, with_findings
 from ipcensus.workspace import materialize, materialized, small_frame
@@ -115,9 +115,8 @@ def _passages(normalize: _Normalizer, rule: LeakRule, batch: pa.RecordBatch) ->
 
 def _leaks_of_block(texts: DataFrame, block: list[Row], rule: LeakRule) -> DataFrame:
     item_ids, passages = zip(*block)
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (pa.array(item_ids, pa.int64()), PassageIndex(passages, rule.q, rule.edit_percent))
-    )
+    built = PassageIndex(passages, rule.q, rule.edit_percent)
+    shared = broadcast(texts.sparkSession, (pa.array(item_ids, pa.int64()), built))
     normalize = _Normalizer()
 
     def search(batch: pa.RecordBatch) -> Iterator[list]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipcensus.llm.arrays import bounded_cuts, offsets_of
-from ipcensus.llm.batches import map_batches, small_batches, struct_lists
+from ipcensus.llm.batches import broadcast, map_batches, small_batches, struct_lists
 from ipcensus.llm.crf import forward_backward
 from ipcensus.llm.rows import or_empty
 from ipcensus.llm.sampling import sample_per_class
@@ -115,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language. Ids may be null, and repeated rows each get their row. Each text is one chain, however
     long. Other columns are ignored, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     def label(batch: pa.RecordBatch) -> Iterator[list]:
         if shared.value.languages:

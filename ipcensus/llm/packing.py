@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ipcensus.llm.batches import Batches, map_batches, small_batches
+from ipcensus.llm.batches import Batches, broadcast, map_batches, small_batches
 from ipcensus.llm.rows import or_empty
 from ipcensus.llm.tokenizing import TextEncoder
 
@@ -107,7 +107,7 @@ def pack_documents(
     packed. Texts of any length are packed whole, other columns are ignored, and an empty table
     gives no rows.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer))
+    encoder = broadcast(docs.sparkSession, TextEncoder(tokenizer))
     # Every task gets its own copy of this counter.
     n_sequences = 0
 
