@@ -1,7 +1,8 @@
-"""Whole-array arithmetic on ranges and hashes, for use inside tasks."""
+"""Whole-array arithmetic on ranges, hashes and characters, for use inside tasks."""
 
+import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -59,6 +60,18 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return flat, offsets_of([len(text) for text in texts])
 
 
+def text_pieces(text: str, size: int, boundary: re.Pattern) -> Iterator[tuple[int, str]]:
+    """A text, also an empty one, cut at the first boundary after every ``size`` characters.
+
+    Each piece comes with its offset.
+    """
+    start = 0
+    while cut := boundary.search(text, start + size):
+        yield start, text[start : cut.start()]
+        start = cut.start()
+    yield start, text[start:]
+
+
 def folding_table(is_kept: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """For each code point its lower case, or 0 unless a NumPy string test accepts it."""
     characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")

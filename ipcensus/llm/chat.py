@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ipcensus.functions.numbers import ceiling_quotient, quotient, widened
-from ipcensus.llm.arrays import ranges
+from ipcensus.llm.arrays import ranges, text_pieces
 from ipcensus.llm.batches import map_batches, small_batches
 from ipcensus.llm.rows import or_empty
 from ipcensus.llm.tokenizing import use_one_thread
@@ -31,6 +31,10 @@ _FORMATTED = (
 )
 # What the markers and the bookkeeping of a turn are taken to weigh.
 _TURN_BYTES = 64
+# The tokenizer needs over a hundred bytes of memory per character. So a part that a single turn
+# makes longer than this is fed to it in pieces, cut before a space between two words.
+_CHARACTERS_PER_ENCODING = 2 << 20
+_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 
 
 @dataclass(frozen=True)
@@ -196,6 +200,10 @@ def _encoded(turns: list[list[str]], template: ChatTemplate, tokenizer: Tokenize
         pieces.append(head + text + template.end)
         length += len(pieces[-1])
     rendered = "".join(pieces)
-    encoding = tokenizer.encode(rendered, add_special_tokens=False)
-    mask = loss_mask(np.array(encoding.offsets), np.array(spans, np.int64).reshape(-1, 2))
-    return rendered, np.array(encoding.ids, np.int32), mask
+    ids, offsets = [], []
+    for origin, piece in text_pieces(rendered, _CHARACTERS_PER_ENCODING, _BETWEEN_WORDS):
+        encoding = tokenizer.encode(piece, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, np.int32))
+        offsets.append(np.array(encoding.offsets) + origin)
+    mask = loss_mask(np.concatenate(offsets), np.array(spans, np.int64).reshape(-1, 2))
+    return rendered, np.concatenate(ids), mask

@@ -3,6 +3,7 @@
 See Lafferty, McCallum and Pereira (ICML 2001). Chains lie end to end, divided by ``offsets``.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,11 +31,11 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, offsets: np.nd
     steps = ranges(np.zeros_like(lengths), lengths)
     bounds = offsets_of(np.bincount(steps))
     places = bounds[steps] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
-    bounds = bounds.tolist()
-    links = [
-        (slice(before, before + high - low), slice(low, high))
-        for before, low, high in zip(bounds, bounds[1:], bounds[2:])
-    ]
+
+    def neighbors(some_steps: range) -> Iterator[tuple[slice, slice]]:
+        for step in some_steps:
+            before, low, high = bounds[step : step + 3].tolist()
+            yield slice(before, before + high - low), slice(low, high)
 
     moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
     totals = np.ones_like(moves)
@@ -42,13 +43,13 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, offsets: np.nd
     evidence[places] = np.exp(np.maximum(scores - scores.max(axis=1)[:, None], _LOWEST_SCORE))
 
     beliefs = evidence / (evidence @ totals)
-    for earlier, later in links:
+    for earlier, later in neighbors(range(len(bounds) - 2)):
         reached = beliefs[earlier].dot(moves) * evidence[later]
         np.divide(reached, reached.dot(totals), out=beliefs[later])
 
     # Going back, each forward belief is corrected by what the later position turned out to be.
     counts = np.zeros(moves.shape)
-    for earlier, later in reversed(links):
+    for earlier, later in neighbors(range(len(bounds) - 2)[::-1]):
         forward = beliefs[earlier]
         surprise = beliefs[later] / forward.dot(moves)
         counts += forward.T.dot(surprise)

@@ -37,6 +37,9 @@ _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 _LETTERS = re.compile("[a-z]+")
 # As in browsers, elements nested deeper than a limit become part of their ancestor.
 _MAX_DEPTH = 100
+# Matching takes time with the square of a level's nodes, so beyond so many they are not told apart.
+# That makes the layout coarser, but leaves out no text.
+_NODES_PER_LEVEL = 128
 
 
 @dataclass(eq=False, slots=True)
@@ -87,6 +90,7 @@ class Page:
     def __init__(self, markup: str) -> None:
         self.root = Node("body")
         self._open = [_Element("body", self.root)]
+        self._level_sizes = [0] * _MAX_DEPTH
         self._pieces: list[tuple[_Element, str]] = []
         self._runs = [self._pieces]
         place = 0
@@ -96,8 +100,8 @@ class Page:
             if match[1]:
                 self._end(tag)
             elif tag in _RAW:
-                closing = re.compile(rf"</{tag}\b", re.IGNORECASE).search(markup, place)
                 if not match[3].endswith("/"):
+                    closing = re.compile(rf"</{tag}\b", re.IGNORECASE).search(markup, place)
                     place = closing.start() if closing else len(markup)
             elif tag not in ("", "html", "head", "body"):
                 self._start(tag, match[3])
@@ -130,7 +134,24 @@ class Page:
                 mark.has_headline = True
         is_empty = tag in _VOID or (tag not in _BLOCK and attributes.endswith("/") and tag != "a")
         if not is_empty and len(self._open) < _MAX_DEPTH:
-            self._open.append(_element(self._open[-1], tag, attributes))
+            element, label = _element(self._open[-1], tag, attributes)
+            if tag in _BLOCK:
+                element.node = self._child(element.node, label)
+            self._open.append(element)
+
+    def _child(self, parent: Node, label: str) -> Node:
+        """Siblings with one label share a node, unless only their place tells them apart."""
+        is_full = self._level_sizes[len(self._open)] >= _NODES_PER_LEVEL
+        if is_full or label not in ("div", "td"):
+            for sibling in reversed(parent.children):
+                if sibling.label == label:
+                    sibling.repeats += 1
+                    return sibling
+        if is_full:
+            return parent
+        self._level_sizes[len(self._open)] += 1
+        parent.children.append(Node(label, parent))
+        return parent.children[-1]
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCK:
@@ -158,33 +179,23 @@ class Page:
                 yield Block(pieces[0][0].node, text, link_chars, pieces[0][0].in_article)
 
 
-def _element(parent: _Element, tag: str, source: str) -> _Element:
+def _element(parent: _Element, tag: str, source: str) -> tuple[_Element, str]:
+    """An element in its parent's node, and its label: the tag and the first words of its names."""
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     words = _LETTERS.findall(_STATE_CLASS.sub("", names)) if attributes else []
-    node = _child(parent.node, " ".join([tag, *words[:2]])) if tag in _BLOCK else parent.node
     is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
-    element = _Element(tag, node, parent.in_article or is_article, parent.in_link or tag == "a")
+    in_article, in_link = parent.in_article or is_article, parent.in_link or tag == "a"
+    element = _Element(tag, parent.node, in_article, in_link)
     is_marked = (
         tag in _FURNITURE_TAGS
         or "hidden" in attributes
         or "display:none" in attributes.get("style", "").replace(" ", "")
         or (tag in _BLOCK and not _FURNITURE_WORDS.isdisjoint(words))
-        or not (element.in_article or _HEADER_WORDS.isdisjoint([tag, *words[:1]]))
+        or not (in_article or _HEADER_WORDS.isdisjoint([tag, *words[:1]]))
     )
     element.marks = (*parent.marks, element) if is_marked else parent.marks
-    return element
-
-
-def _child(parent: Node, label: str) -> Node:
-    """Siblings with one label share a node, unless only their place tells them apart."""
-    if label not in ("div", "td"):
-        for sibling in parent.children:
-            if sibling.label == label:
-                sibling.repeats += 1
-                return sibling
-    parent.children.append(Node(label, parent))
-    return parent.children[-1]
+    return element, " ".join([tag, *words[:2]])
 
 
 def match_trees(template: tuple, shape: tuple) -> tuple[int, dict]:

@@ -5,6 +5,7 @@ different documents. That teaches the feature weights, and the transitions betwe
 once. A document's language is the one with the most expected words.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ipcensus.llm.arrays import bounded_cuts, offsets_of
+from ipcensus.llm.arrays import bounded_cuts, offsets_of, text_pieces
 from ipcensus.llm.batches import broadcast, map_batches, small_batches, struct_lists
 from ipcensus.llm.crf import forward_backward
 from ipcensus.llm.rows import or_empty
@@ -30,6 +31,7 @@ _PREDICTIONS = (
     "spans array<struct<lang: string, start: bigint, end: bigint>>"
 )
 _CHARACTERS_PER_SCORING = 1 << 16
+_NO_LETTER = re.compile(r"\W")
 # Longer batches share the steps of forward-backward among more texts. Its memory grows with the
 # number of languages, by which this is divided.
 _BATCH_BYTES = 16 << 20
@@ -63,9 +65,9 @@ class LanguageModel:
 
     def label(self, texts: Sequence[str]) -> list:
         """The columns ``lang_pred``, ``score`` and ``spans`` for some texts."""
-        scores, starts, ends, counts = map(np.concatenate, zip(*self._scored_words(texts)))
+        scores, starts, ends, rows = map(np.concatenate, zip(*self._scored_words(texts)))
+        counts = np.bincount(rows, minlength=len(texts))
         beliefs = forward_backward(scores, self.transitions, offsets_of(counts)).labels
-        rows = np.repeat(np.arange(len(texts)), counts)
         expected = np.stack([np.bincount(rows, own, len(texts)) for own in beliefs.T], axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
         winners = np.where(counts > 0, expected.argmax(axis=1), len(self.languages))
@@ -78,12 +80,20 @@ class LanguageModel:
         return [names.take(winners), shares, struct_lists(rows[first], len(texts), **runs)]
 
     def _scored_words(self, texts: Sequence[str]) -> Iterator[tuple]:
-        for low, high in pairwise(bounded_cuts(list(map(len, texts)), _CHARACTERS_PER_SCORING)):
-            words = self.features.words(texts[low:high])
+        """Features take far more memory than scores, so they are made a few pages at a time."""
+        rows, origins, pieces = zip(
+            *(
+                (row, *piece)
+                for row, text in enumerate(texts)
+                for piece in text_pieces(text, _CHARACTERS_PER_SCORING, _NO_LETTER)
+            )
+        )
+        for low, high in pairwise(bounded_cuts(list(map(len, pieces)), _CHARACTERS_PER_SCORING)):
+            words = self.features.words(pieces[low:high])
             counts = np.diff(words.offsets)
-            origins = np.repeat(words.character_offsets[:-1] + 1, counts)
-            scores = self.features.scores(words, self.weights)
-            yield scores, words.starts - origins, words.ends - origins, counts
+            shift = np.repeat(origins[low:high] - words.character_offsets[:-1] - 1, counts)
+            places = words.starts + shift, words.ends + shift, np.repeat(rows[low:high], counts)
+            yield self.features.scores(words, self.weights), *places
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:

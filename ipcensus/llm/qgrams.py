@@ -15,6 +15,7 @@ import numpy as np
 
 from ipcensus.llm.arrays import GOLDEN, bounded_cuts, code_points, offsets_of, ranges
 
+_CHARACTERS_PER_SCAN = 1 << 20
 _HITS_PER_COUNT = 1 << 20
 _BANDS_PER_ALIGNMENT = 1 << 12
 # Fill values that are no characters, and so match nothing.
@@ -59,6 +60,11 @@ class PassageIndex:
 
     def search(self, flat: np.ndarray, offsets: np.ndarray) -> Iterator[Occurrences]:
         """The occurrences in texts given as code points. One may be reported more than once."""
+        for low in range(0, len(flat), _CHARACTERS_PER_SCAN):
+            scanned = flat[low : low + _CHARACTERS_PER_SCAN + self.longest + self.slack]
+            yield from self._verified(scanned, (offsets - low).clip(0, len(scanned)))
+
+    def _verified(self, flat: np.ndarray, offsets: np.ndarray) -> Iterator[Occurrences]:
         for texts, passages, diagonals in self._promising_bands(flat, offsets):
             for low in range(0, len(texts), _BANDS_PER_ALIGNMENT):
                 some = slice(low, low + _BANDS_PER_ALIGNMENT)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ipcensus.llm import queries
+from ipcensus.llm import chat, queries
 from ipcensus.llm.chat import ChatTemplate, format_conversations, loss_mask
 from ipcensus.llm.chat_audit import audit_conversations
 from ipcensus.llm.tables import read_table
@@ -67,6 +67,13 @@ def test_parts_join_up_to_the_encoding_of_the_whole(spark, tokenizer):
     assert sum(own >= first_special for own in whole.input_ids) == 3 * turns.count()
 
 
+def test_a_huge_turn_is_encoded_alike_in_pieces(spark, monkeypatch, tokenizer):
+    turns = table(spark, "conversations", hostile_turns()).where("conv_id = 24")
+    at_once = format_conversations(turns, tokenizer).collect()
+    monkeypatch.setattr(chat, "_CHARACTERS_PER_ENCODING", 1000)
+    assert format_conversations(turns, tokenizer).collect() == at_once
+
+
 def test_escaping_touches_nothing_but_control_strings(spark):
     escaped = ChatTemplate().escape(F.lit(r"a\n <b> [1] </s> <\/s> [INST]"))
     assert spark.range(1).select(escaped).first()[0] == r"a\n <b> [1] <\/s> <\\/s> [\INST]"

@@ -31,9 +31,10 @@ def edited(text, edits, draw):
     return text
 
 
-@pytest.mark.parametrize("q, hits_per_count", [(8, 1 << 20), (3, 50)])
-def test_the_index_finds_what_full_alignment_finds(monkeypatch, q, hits_per_count):
-    monkeypatch.setattr(qgrams, "_HITS_PER_COUNT", hits_per_count)
+@pytest.mark.parametrize("q, portion", [(8, 1 << 20), (3, 50)])
+def test_the_index_finds_what_full_alignment_finds(monkeypatch, q, portion):
+    monkeypatch.setattr(qgrams, "_HITS_PER_COUNT", portion)
+    monkeypatch.setattr(qgrams, "_CHARACTERS_PER_SCAN", 10 * portion)
     draw = random.Random(q)
 
     def letters(size):

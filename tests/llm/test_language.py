@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from ipcensus.llm import queries
+from ipcensus.llm import language, queries
 from ipcensus.llm.crf import forward_backward
 from ipcensus.llm.language import Training, identify_languages, train_language_model
 from tests.comparison import in_order, rows_of
@@ -34,7 +34,9 @@ def test_marginals_are_those_of_summing_over_all_paths():
     assert posterior.transitions == pytest.approx(moves)
 
 
-def test_switches_are_found_at_their_words(spark, model):
+@pytest.mark.parametrize("piece_characters", [1 << 16, 20])
+def test_switches_are_found_at_their_words(spark, monkeypatch, model, piece_characters):
+    monkeypatch.setattr(language, "_CHARACTERS_PER_SCORING", piece_characters)
     languages = ["aa", "cc", "bb", "aa"]
     parts = [prose(500 + i, 15, lang).strip(",.") for i, lang in enumerate(languages)]
     text = " ".join(parts)

@@ -82,6 +82,7 @@ def test_odd_pages_and_copies(spark):
         (None, "no host", "", ""),
         (3, "http://a.example", "plain &amp; simple", "plain & simple"),
         (4, "http://b.example", "<div>" * 5000 + long, long),
+        (4, "http://e.example", f"<div>{long.replace(' ', '</div><div>')}</div>", long),
         *[(5, "http://c.example", body(1), " ".join(article(1)))] * 6,
         *[(6, "//d.example", f"<article>{body(2)}<p>{i}", f"{shared} {i}") for i in range(8)],
     ]
