@@ -19,7 +19,7 @@ def sample_per_class(rows: DataFrame, label: str, lot: Column, bound: int) -> Da
 
     Counts fix the share of each label that is needed, so only about twice the bound is shuffled.
     """
-    shares = rows.groupBy(label).agg((2 * bound / F.count("*")).alias("_share"))
+    shares = rows.groupBy(label).agg((2 * bound / F.approx_count_distinct(lot)).alias("_share"))
     drawn = rows.withColumn("_lot", F.pmod(lot, 1 << 52) / (1 << 52))
     place = F.row_number().over(Window.partitionBy(label).orderBy("_lot", *rows.columns))
     return (

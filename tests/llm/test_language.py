@@ -4,10 +4,12 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ipcensus.llm import language, queries
 from ipcensus.llm.crf import forward_backward
 from ipcensus.llm.language import Training, identify_languages, train_language_model
+from ipcensus.llm.sampling import sample_per_class
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import SYLLABLES, documents, odd_texts, prose, stored
 
@@ -51,6 +53,13 @@ def test_transitions_favor_staying_in_a_language(model):
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
+def test_the_sample_is_bounded_and_copies_cannot_crowd_a_language_out(spark):
+    rows = [(i, prose(i, 5), "aa") for i in range(300)] + [(1, prose(1, 5, "bb"), "bb")] * 900
+    labelled = documents(spark, rows).select("lang", "text")
+    sample = sample_per_class(labelled, "lang", F.xxhash64("text"), 20)
+    assert rows_of(sample.groupBy("lang").count()) == [("aa", 20), ("bb", 1)]
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_texts(), (1, "123 ?! 🙂 ²")]
     result = identify_languages(documents(spark, rows), model).collect()
