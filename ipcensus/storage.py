@@ -78,7 +78,7 @@ def concatenate(sources: Sequence[str], target: str) -> None:
 
 def _in_hadoop(location: str) -> tuple[JavaObject, JavaObject]:
     context = SparkContext._active_spark_context
-    path = context._jvm.org.apache.hadoop.fs.Path(qualify(location))
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
@@ -165,7 +165,7 @@ def report_obsolete(location: str) -> None:
 
 
 class OwnFolder:
-    """A new folder with a unique name. Only what lies in such a folder is ever removed."""
+    """A new folder with a unique name. It refuses to remove anything outside itself."""
 
     def __init__(self, inside: str, prefix: str) -> None:
         self.name = f"{prefix}-{uuid.uuid4().hex}"
@@ -196,6 +196,20 @@ class OwnFolder:
         self.remove(self.location)
 
 
+class SparkFolder:
+    """A new location that only Spark writes and reads, so it may be in any store that Spark has."""
+
+    def __init__(self, inside: str, prefix: str) -> None:
+        self.location = join(inside, f"{prefix}-{uuid.uuid4().hex}")
+        self._system, self._path = _in_hadoop(self.location)
+
+    def discard(self) -> None:
+        """Remove the folder with all it holds, unless that has been done."""
+        if self._path is not None:
+            self._system.delete(self._path, True)
+            self._system = self._path = None
+
+
 @contextmanager
 def staging(inside: str) -> Iterator[OwnFolder]:
     """A hidden folder for drafts beside their destination, gone afterwards even after a failure."""

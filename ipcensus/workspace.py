@@ -15,13 +15,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from ipcensus.errors import SharedFolderMissing
 from ipcensus.settings import setting
-from ipcensus.storage import OwnFolder
+from ipcensus.storage import OwnFolder, SparkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _schedule_removal = ContextVar("schedule_removal", default=atexit.register)
-_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_folders: WeakKeyDictionary[DataFrame, SparkFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,7 +85,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def _store(frame: DataFrame, schedule_removal: Callable[[Callable], object]) -> DataFrame:
     spark = frame.sparkSession
-    folder = OwnFolder(shared_folder(spark), "intermediate")
+    folder = SparkFolder(shared_folder(spark), "intermediate")
     schedule_removal(folder.discard)
     # Nothing reads the shuffles behind a stored table again.
     with setting(spark, _DROP_SHUFFLE_FILES, "true"):
