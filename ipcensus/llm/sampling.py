@@ -1,5 +1,7 @@
 """Repeatable choices of the rows that a classifier learns from."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from ipcensus.operators.joins import join_lookup
 
 FOLDS = 5
 
+_LOTS = 1 << 52
+_ROWS_PER_LANE = 500
+
 
 def is_held_out(doc_id: Column | str = "doc_id") -> Column:
     """Whether a row is in the fifth that is kept from training. A row without an id is not."""
@@ -15,19 +20,20 @@ def is_held_out(doc_id: Column | str = "doc_id") -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, lot: Column, bound: int) -> DataFrame:
-    """The ``bound`` distinct rows of each label that draw the lowest lots, or fewer.
+    """At most ``bound`` distinct rows of each label, chosen by a hash, their ``lot``.
 
     Counts fix the share of each label that is needed, so only about twice the bound is shuffled.
+    These rows are dealt out to lanes, each of which fills its part of the bound.
     """
     shares = rows.groupBy(label).agg((2 * bound / F.approx_count_distinct(lot)).alias("_share"))
-    drawn = rows.withColumn("_lot", F.pmod(lot, 1 << 52) / (1 << 52))
-    place = F.row_number().over(Window.partitionBy(label).orderBy("_lot", *rows.columns))
+    lanes = math.ceil(bound / _ROWS_PER_LANE)
+    lane = F.col("_lot") % lanes
+    place = F.row_number().over(Window.partitionBy(label, lane).orderBy("_lot", *rows.columns))
     return (
-        join_lookup(drawn, shares, [label])
-        .where("_lot < _share")
-        .groupBy(rows.columns)
-        .agg(F.min("_lot").alias("_lot"))
+        join_lookup(rows.withColumn("_lot", F.pmod(lot, _LOTS)), shares, [label])
+        .where(F.col("_lot") < F.col("_share") * _LOTS)
+        .distinct()
         .withColumn("_place", place)
-        .where(F.col("_place") <= bound)
+        .where(F.col("_place") * lanes <= bound + lane)
         .select(rows.columns)
     )
