@@ -64,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--last-worker", type=int, help="last share of this run; by default the last")
     run.add_argument("--sharing", choices=list(staged.Sharing), default=staged.Sharing.HASH)
     run.add_argument("--cycle", help="a label common to the runs that belong together")
+    run.add_argument("--trace-to", help="a table for what became of each path, and its worker")
 
     parts = command("parts", _parts)
     listing = command("listing", _listing)
@@ -148,6 +149,7 @@ def _run(options: argparse.Namespace) -> None:
         measures=MEASURES[options.measures],
         sharing=staged.Sharing(options.sharing),
         cycle=options.cycle,
+        trace_table=options.trace_to,
     )
     _announce(staged.run_inventory(_session(options), run, options.mode), options)
 

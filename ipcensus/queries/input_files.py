@@ -1,9 +1,12 @@
 """Queries about the input files: what arrived, what can be read, and what is missing or doubled."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ipcensus.operators import file_audit, salvage
 from ipcensus.plans import ingest
+from ipcensus.plans.archive import Archive
+from ipcensus.queries.publishing import SECOND_DELIVERY
 from ipcensus.queries.sql_views import ENVIRONMENT, FILES, IS_VALID
 from ipcensus.sources.tables import read_table
 from ipcensus.sources.tree import restore_tree
@@ -22,6 +25,25 @@ def load_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_RECORD_TABLE_SQL = f"WITH {FILES} SELECT {', '.join(ingest.RECORD_COLUMNS)} FROM file_records"
 
 
+def pack_log_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the tree into a lossless archive after each of two deliveries, and list its files."""
+    workspace = new_workspace(spark, "pack")
+    archive = Archive(spark, workspace.path("archive"))
+    files = read_table(spark, data_dir, "log_files").where(F.col("file_bytes").isNotNull())
+    is_early = F.col("modified_at") < SECOND_DELIVERY
+    for delivery in (files.where(is_early), files.where(~is_early)):
+        archive.pack(restore_tree(delivery, workspace.path("logs")))
+    workspace.remove(workspace.path("logs"))
+    return archive.manifest()
+
+
+PACK_LOG_TREE_SQL = f"""
+SELECT file_path, make_timestamp(epoch_us(modified_at)) AS modified_at,
+       octet_length(file_bytes) AS size_bytes, sha256(file_bytes) AS sha256,
+       if(epoch(log_files.modified_at) < {SECOND_DELIVERY.timestamp()}, 1, 2) AS run_no
+FROM log_files WHERE file_bytes IS NOT NULL"""
+
+
 def classify_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files are named like logs, and the region, stage and part of each."""
     return file_audit.classify_names(read_table(spark, data_dir, "log_files"))

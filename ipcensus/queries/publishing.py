@@ -7,22 +7,32 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ipcensus import storage
 from ipcensus.errors import RunStopped
 from ipcensus.functions import addresses
 from ipcensus.operators import inventory
-from ipcensus.operators.inventory import PAIR
+from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA
 from ipcensus.plans import publish, staged
 from ipcensus.queries.sql_views import FEED, FILES, IS_VALID, PUBLISHED_PLACE
-from ipcensus.sinks.csv_files import read_published_folder
+from ipcensus.sinks.csv_files import read_published_file, read_published_folder
 from ipcensus.sinks.partials import PartialStore
+from ipcensus.sinks.table import Table, store
 from ipcensus.sources.feed import read_sightings
 from ipcensus.sources.tables import SCHEMAS, read_table
-from ipcensus.sources.tree import restore_tree
-from ipcensus.workspace import materialize, new_workspace, short_lived_results, small_frame
+from ipcensus.sources.tree import list_tree, restore_tree
+from ipcensus.workspace import (
+    GrowingTable,
+    materialize,
+    new_workspace,
+    short_lived_results,
+    small_frame,
+)
 
 # The files are shared among 18 workers, which three hosts reduce in equal ranges.
 WORKERS = 18
@@ -31,6 +41,9 @@ HOST_RANGES = (range(0, 6), range(6, 12), range(12, 18))
 # Files modified from this instant on arrive after the first publication.
 SECOND_DELIVERY = datetime(2025, 4, 1, tzinfo=UTC)
 
+# In the traced run, folders of this name may not be listed.
+GUARDED_FOLDER = "_retry"
+
 
 @contextmanager
 def _run_on_archive(spark: SparkSession, data_dir: str, **settings: object) -> Iterator[staged.Run]:
@@ -167,6 +180,99 @@ SELECT source_ip, environment, min(modified_at) >= DATE '{SECOND_DELIVERY.date()
 FROM file_sightings JOIN files USING (file_path, environment) GROUP BY ALL"""
 
 
+def follow_log_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five runs as logs are rotated out, with the pairs that the output folder holds after each."""
+    workspace = new_workspace(spark, "rotation")
+    files, is_old = read_table(spark, data_dir, "log_files"), F.col("modified_at") < SECOND_DELIVERY
+    old = restore_tree(files.where(is_old), workspace.path("logs", "old"))
+    new = restore_tree(files.where(~is_old), workspace.path("logs", "new"))
+    empty, output = workspace.subfolder("empty"), workspace.subfolder("output")
+    runs = [
+        (old, staged.Mode.REDUCE),
+        (new, staged.Mode.REDUCE_COLLECT),
+        (new, staged.Mode.REDUCE),
+        (empty, staged.Mode.REDUCE),
+        (empty, staged.Mode.COLLECT),
+    ]
+    found = GrowingTable(small_frame(spark, [], f"run_no int, {PAIR_SCHEMA}, is_published boolean"))
+    for run_no, (tree, mode) in enumerate(runs, 1):
+        with short_lived_results():
+            run = staged.Run(tree, output, WORKERS, remove=workspace.remove)
+            staged.run_inventory(spark, run, mode)
+            found.append(_pairs_in_output(spark, run).select(F.lit(run_no).alias("run_no"), "*"))
+    workspace.remove(workspace.path("logs"))
+    in_partials = (~F.bool_and("is_published")).alias("in_partials")
+    in_publication = F.bool_or("is_published").alias("in_publication")
+    return found.read().groupBy("run_no", *PAIR).agg(in_partials, in_publication)
+
+
+def _pairs_in_output(spark: SparkSession, run: staged.Run) -> DataFrame:
+    pairs = small_frame(spark, [], f"{PAIR_SCHEMA}, is_published boolean")
+    partials = PartialStore(spark, run.output_dir)
+    if (waiting := partials.read(partials.receipts(range(run.workers)))) is not None:
+        pairs = pairs.union(waiting.select(*PAIR, F.lit(False)))
+    if storage.exists(result := storage.join(run.output_dir, publish.RESULT_NAME)):
+        pairs = pairs.union(read_published_file(spark, result, PAIR).select(*PAIR, F.lit(True)))
+    return pairs
+
+
+FOLLOW_LOG_ROTATION_SQL = f"""
+WITH {FILES}
+SELECT DISTINCT run_no, source_ip, environment, run_no <> 2 AS in_partials,
+       run_no > 1 AS in_publication
+FROM file_sightings JOIN files USING (file_path, environment)
+JOIN (VALUES (1, true), (2, false), (3, false)) AS runs(run_no, reads_old)
+  ON reads_old = (modified_at < DATE '{SECOND_DELIVERY.date()}')"""
+
+
+def trace_staged_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce and collect on a store that guards its retry folders, and trace every path."""
+
+    def list_folder(folder: str) -> list[fs.FileInfo]:
+        if folder.endswith(f"/{GUARDED_FOLDER}"):
+            raise PermissionError(f"{folder} belongs to the uploader")
+        return storage.children(folder)
+
+    def write_table(pairs: DataFrame, output_dir: str, *details: object) -> None:
+        store(pairs, storage.join(output_dir, "inventory"))
+
+    trace_table = new_workspace(spark, "trace").path("trace")
+    with _run_on_archive(
+        spark,
+        data_dir,
+        workers=WORKERS,
+        sharing=staged.Sharing.POSITION,
+        trace_table=trace_table,
+        list_files=partial(list_tree, list_folder=list_folder),
+        write_result=write_table,
+    ) as run:
+        for mode in (staged.Mode.REDUCE, staged.Mode.COLLECT):
+            with short_lived_results():
+                staged.run_inventory(spark, run, mode)
+    return Table(spark, trace_table).read().drop("reason")
+
+
+TRACE_STAGED_RUN_SQL = f"""
+WITH {FILES},
+placed AS (
+    SELECT *, regexp_extract(file_path, '^((?:[^/]*/)*?{GUARDED_FOLDER})/', 1) AS guarded
+    FROM files),
+yields AS (
+    SELECT file_path, count(*) AS n, count(DISTINCT source_ip) FILTER ({IS_VALID}) AS valid
+    FROM file_records GROUP BY ALL)
+SELECT file_path AS path,
+       CASE status WHEN 'usable' THEN 'read' WHEN 'bad_name' THEN status ELSE 'ignored' END
+           AS outcome,
+       if(status <> 'bad_name', (row_number() OVER (
+           PARTITION BY status <> 'bad_name' ORDER BY file_path) - 1) % {WORKERS}, NULL)::INT
+           AS worker_no,
+       if(status = 'usable', coalesce(n, 0), NULL) AS records,
+       if(status = 'usable', coalesce(valid, 0), NULL) AS addresses
+FROM placed LEFT JOIN yields USING (file_path) WHERE guarded = ''
+UNION ALL BY NAME
+SELECT DISTINCT guarded AS path, 'unlisted' AS outcome FROM placed WHERE guarded <> ''"""
+
+
 def publish_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one inventory per top-level folder, and report each one's outcome."""
     workspace = new_workspace(spark, "sites")
@@ -224,6 +330,30 @@ SELECT {PUBLISHED_PLACE} AS record_no, *
 FROM (SELECT DISTINCT source_ip, environment, ip_number FROM sightings)"""
 
 
+def publish_rolling_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the last two weeks' pairs every week in one place, and read each edition back."""
+    workspace = new_workspace(spark, "rolling")
+    sightings, result = read_sightings(spark, data_dir), workspace.path("inventory")
+    found = GrowingTable(small_frame(spark, [], f"week_start date, record_no long, {PAIR_SCHEMA}"))
+    for monday in publish.publish_rolling(sightings, result, remove=workspace.remove):
+        with short_lived_results():
+            rows = read_published_folder(spark, result, PAIR)
+            found.append(rows.select(F.lit(monday).alias("week_start"), "*"))
+    return found.read()
+
+
+PUBLISH_ROLLING_INVENTORY_SQL = f"""
+WITH {FEED},
+listed AS (
+    SELECT DISTINCT week_start + days AS week_start, source_ip, environment, ip_number
+    FROM sightings, (VALUES (0), (7)) AS later(days))
+SELECT week_start,
+       row_number() OVER (PARTITION BY week_start ORDER BY ip_number, environment, source_ip)
+           AS record_no,
+       source_ip, environment
+FROM listed SEMI JOIN sightings USING (week_start)"""
+
+
 def combine_file_and_feed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One inventory from the archived files and the record feed, with each source's file count."""
     return inventory.count_files_by_source(

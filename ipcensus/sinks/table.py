@@ -81,6 +81,10 @@ class Table:
         """The folders that hold the current rows, relative to the table."""
         return self._state().folders
 
+    def partitions(self) -> list[str]:
+        """The partition values that have rows, sorted as text."""
+        return sorted(set(map(_partition_of, self.folders())))
+
     def last_batch(self) -> int | None:
         """The number of the last batch committed, if any."""
         return self._state().batch

@@ -83,6 +83,24 @@ def read_chunks(listing: Listing, with_damaged_lines: bool = False) -> DataFrame
     return _fetch(ranges, listing.root, read, columns).drop(*_RANGE_COLUMNS)
 
 
+def read_blocks(listing: Listing, tasks: int) -> DataFrame:
+    """Any files byte for byte, as the ``content`` from each ``start`` on, read by so many tasks.
+
+    An empty file has one empty block. Content is null if the file is gone or has another size now.
+    """
+    block_bytes, size = settings.BLOCK_BYTES.of(listing.files.sparkSession), F.col("size_bytes")
+
+    def read(file: pa.NativeFile, row: dict) -> dict:
+        is_as_listed = file.size() == row["size_bytes"]
+        return {"content": _read_range(file, row["start"], row["end"]) if is_as_listed else None}
+
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(block_bytes))
+    ranges = listing.files.withColumn("start", F.explode(starts))
+    ranges = ranges.withColumn("end", F.least(F.col("start") + block_bytes, size))
+    dealt = _dealt_by_bytes(ranges, tasks, listing.file_count + listing.total_bytes // block_bytes)
+    return _fetch(dealt, listing.root, read, "content binary").drop("end")
+
+
 def as_chunks(files: DataFrame) -> DataFrame:
     """Give whole files from any other reader the columns of chunks. Chunks stay as they are."""
     if "is_first" in files.columns:
@@ -106,7 +124,7 @@ def _task_count(listing: Listing, block_bytes: int) -> int:
 
 def _dealt_by_bytes(ranges: DataFrame, tasks: int, range_count: int) -> DataFrame:
     """Give all tasks equal work. Several dealers each share out a bounded part of the ranges."""
-    dealers = math.ceil(range_count / _RANGES_PER_DEALER)
+    dealers = 1 + range_count // _RANGES_PER_DEALER
     dealer = F.pmod(F.xxhash64("file_path", "start"), F.lit(dealers))
     work = F.coalesce(F.col("end") - F.col("start"), "size_bytes") + _OPEN_COST_BYTES
     hand = Window.partitionBy(dealer)

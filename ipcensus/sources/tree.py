@@ -7,7 +7,7 @@ files, and it stays a DataFrame, so no single process holds the names of all fil
 import logging
 import os
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -25,6 +25,9 @@ LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
 UNREADABLE_FOLDER = "unreadable_folder"
 
+# Gives the entries directly in a folder, or raises PermissionError. It is called in tasks.
+FolderLister = Callable[[str], Sequence[fs.FileInfo]]
+
 # A null size marks a folder: one that is forbidden, or else one that is still to be listed.
 _ENTRY = pa.struct(
     {
@@ -83,7 +86,12 @@ def list_entries(spark: SparkSession, folder: str, entries: Sequence[fs.FileInfo
     )
 
 
-def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> Listing:
+def list_tree(
+    spark: SparkSession,
+    root: str,
+    recursive: bool = True,
+    list_folder: FolderLister = storage.children,
+) -> Listing:
     """List the files below a folder. Links to folders are not followed.
 
     A task walks a bounded number of folders and returns those it has not reached, which the next
@@ -94,7 +102,7 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> Listing
     if not storage.is_folder(root):
         raise InputFolderMissing(f"the input folder {root} does not exist")
     root = storage.qualify(root)
-    walk = partial(_walk, root, recursive, settings.FOLDERS_PER_TASK.of(spark))
+    walk = partial(_walk, list_folder, root, recursive, settings.FOLDERS_PER_TASK.of(spark))
     is_file, is_forbidden = F.col("size_bytes").isNotNull(), F.col("is_forbidden")
     is_waiting = ~is_file & ~is_forbidden
 
@@ -142,7 +150,11 @@ def _combined(one: Listing, other: Listing) -> Listing:
 
 
 def _walk(
-    root: str, recursive: bool, budget: int, batches: Iterator[pa.RecordBatch]
+    list_folder: FolderLister,
+    root: str,
+    recursive: bool,
+    budget: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     system, base = storage.locate(root)
     prefix = storage.join(base, "")
@@ -151,7 +163,7 @@ def _walk(
     while waiting and budget > 0:
         folder = waiting.popleft()
         try:
-            entries = storage.children(storage.join(root, folder))
+            entries = list_folder(storage.join(root, folder))
         except PermissionError:
             if not folder:
                 raise
@@ -186,10 +198,13 @@ def restore_tree(files: DataFrame, root: str) -> str:
     """Write rows of ``file_path`` and ``file_bytes`` as files below ``root``, and return ``root``.
 
     Every file appears whole, so a retried task does no harm. A file without bytes is restored
-    empty: it keeps its place in listings and is unusable either way.
+    empty: it keeps its place in listings and is unusable either way. On a mounted file system,
+    files also get back their ``modified_at``, if the rows have one.
     """
     root = storage.qualify(storage.make_folder(root))
-    contents = files.select("file_path", "file_bytes")
+    has_times = "modified_at" in files.columns and storage.is_mounted(storage.locate(root)[0])
+    micros = F.unix_micros("modified_at") if has_times else F.lit(None).cast("long")
+    contents = files.select("file_path", "file_bytes", micros.alias("micros"))
     cores = files.sparkSession.sparkContext.defaultParallelism
     if contents.rdd.getNumPartitions() < cores:
         contents = contents.repartition(cores, "file_path")
@@ -203,3 +218,5 @@ def _restore_file(system: fs.FileSystem, base: str, file: dict) -> None:
     path = storage.join(base, file["file_path"])
     system.create_dir(path.rpartition("/")[0])
     storage.write_whole(system, path, file["file_bytes"] or b"")
+    if file["micros"] is not None:
+        os.utime(path, ns=(file["micros"] * 1000,) * 2)

@@ -24,6 +24,8 @@ SIZE_DEPENDENT = (
     "publish_sorted_parts",
     "export_sorted_listing",
     "load_record_table",
+    "trace_staged_run",
+    "pack_log_tree",
     "duplicate_files",
     "missing_file_parts",
     "address_sort_keys",

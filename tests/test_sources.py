@@ -78,18 +78,15 @@ def test_a_large_file_that_changes_after_its_inspection_fails_the_job(spark, con
         inspected.collect()
 
 
-def test_a_forbidden_folder_is_set_aside(spark, tmp_path, monkeypatch):
-    children = storage.children
-
+def test_a_forbidden_folder_is_set_aside(spark, tmp_path):
     def guarded(folder: str) -> list:
-        if folder.rstrip("/").endswith("locked"):
+        if folder.endswith("locked"):
             raise PermissionError(folder)
-        return children(folder)
+        return storage.children(folder)
 
-    monkeypatch.setattr(storage, "children", guarded)
     files = {f"{folder}/{folder} x.csv": samples.log_file("10.0.0.1") for folder in ("locked", "a")}
     root = samples.write_files(tmp_path, files)
-    reduction = inventory.reduce_listing(logs.list_logs(spark, root))
+    reduction = inventory.reduce_listing(list_tree(spark, root, list_folder=guarded))
     assert rows_of(reduction.pairs) == [("10.0.0.1", "a x")]
     assert rows_of(reduction.ignored) == [("locked", "unreadable_folder")]
 
