@@ -7,7 +7,8 @@ the tokens that each span covers.
 
 import copy
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ipcensus.functions.numbers import ceiling_quotient, quotient, widened
-from ipcensus.llm.arrays import ranges, text_pieces
+from ipcensus.llm.arrays import offsets_of, text_pieces
 from ipcensus.llm.batches import map_batches, small_batches
 from ipcensus.llm.rows import or_empty
 from ipcensus.llm.tokenizing import use_one_thread
@@ -36,6 +37,8 @@ _TURN_BYTES = 64
 _CHARACTERS_PER_ENCODING = 2 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 
+_Span = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -97,9 +100,10 @@ class ChatTemplate:
         return tokenizer
 
     def _opening(self) -> str:
-        return "|".join(
-            rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self.controls
-        )
+        """A pattern for the first character of a control string, whether escaped or not."""
+        halves = [(re.escape(control[0]), re.escape(control[1:])) for control in self.controls]
+        rests = "|".join(rf"(?<={first})\\*+{rest}" for first, rest in halves)
+        return f"[{''.join(first for first, _ in halves)}](?={rests})"
 
 
 def format_conversations(
@@ -122,7 +126,10 @@ def format_conversations(
     def encode(batch: pa.RecordBatch) -> Iterator[list]:
         use_one_thread()
         results = [_encoded(own, template, shared.value) for own in batch["turns"].to_pylist()]
-        yield [batch["conv_id"], batch["part"], *map(list, zip(*results))]
+        rendered, *per_token = zip(*results)
+        offsets = offsets_of([len(ids) for ids in per_token[0]])
+        lists = [pa.ListArray.from_arrays(offsets, np.concatenate(own)) for own in per_token]
+        yield [batch["conv_id"], batch["part"], rendered, *lists]
 
     def escaped(turn: Column) -> Column:
         return F.array(template.escape(turn["role"]), template.escape(turn["text"]))
@@ -140,13 +147,13 @@ def format_conversations(
     return map_batches(conversations, encode, _FORMATTED, partial(small_batches, size=1024))
 
 
-def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """Which tokens overlap a span. Both are ascending rows of start and end."""
-    spans = spans[spans[:, 0] < spans[:, 1]]
-    firsts = np.searchsorted(offsets[:, 1], spans[:, 0], "right")
-    ends = np.searchsorted(offsets[:, 0], spans[:, 1], "left")
-    mask = np.zeros(len(offsets), bool)
-    mask[ranges(firsts, ends - firsts)] = True
+def loss_mask(n_tokens: int, offsets: Callable[[int], _Span], spans: Iterable[_Span]) -> np.ndarray:
+    """Which tokens overlap a span. ``offsets`` gives each token's characters, which ascend."""
+    tokens, mask, last = range(n_tokens), np.zeros(n_tokens, bool), 0
+    for start, end in sorted(span for span in spans if span[0] < span[1]):
+        first = bisect_right(tokens, start, last, key=lambda token: offsets(token)[1])
+        last = bisect_left(tokens, end, first, key=lambda token: offsets(token)[0])
+        mask[first:last] = True
     return mask
 
 
@@ -200,10 +207,10 @@ def _encoded(turns: list[list[str]], template: ChatTemplate, tokenizer: Tokenize
         pieces.append(head + text + template.end)
         length += len(pieces[-1])
     rendered = "".join(pieces)
-    ids, offsets = [], []
+    ids, masks = [], []
     for origin, piece in text_pieces(rendered, _CHARACTERS_PER_ENCODING, _BETWEEN_WORDS):
         encoding = tokenizer.encode(piece, add_special_tokens=False)
+        shifted = [(start - origin, end - origin) for start, end in spans]
         ids.append(np.array(encoding.ids, np.int32))
-        offsets.append(np.array(encoding.offsets) + origin)
-    mask = loss_mask(np.concatenate(offsets), np.array(spans, np.int64).reshape(-1, 2))
-    return rendered, np.concatenate(ids), mask
+        masks.append(loss_mask(len(encoding), encoding.token_to_chars, shifted))
+    return rendered, np.concatenate(ids), np.concatenate(masks)

@@ -4,7 +4,6 @@ import hashlib
 import random
 from collections import defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,9 +86,9 @@ def test_the_end_marker_can_be_trained(spark, tokenizer):
 
 
 def test_the_mask_is_the_overlap_of_tokens_and_spans():
-    offsets = np.array([(0, 2), (2, 3), (2, 3), (3, 7), (7, 8), (8, 12)])
-    spans = np.array([(2, 3), (5, 5), (9, 10)])
-    assert loss_mask(offsets, spans).tolist() == [False, True, True, False, False, True]
+    offsets = [(0, 2), (2, 3), (2, 3), (3, 7), (7, 8), (8, 12)]
+    mask = loss_mask(len(offsets), offsets.__getitem__, [(2, 3), (5, 5), (9, 10), (10, 11)])
+    assert mask.tolist() == [False, True, True, False, False, True]
 
 
 def test_unsafe_templates_are_refused(tokenizer):
