@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -34,7 +34,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
-_LETTERS = re.compile("[a-z]+")
+# A word of a name, without the number that may follow it. Generated names such as c3ad91 have none.
+_NAME_WORD = re.compile(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])")
+_NUMBERING = re.compile(r"[-_]\d+")
 # As in browsers, elements nested deeper than a limit become part of their ancestor.
 _MAX_DEPTH = 100
 # Matching takes time with the square of a level's nodes, so beyond so many they are not told apart.
@@ -66,7 +68,8 @@ class Node:
 class _Element:
     tag: str
     node: Node
-    in_article: bool = False
+    article: Node | None = None
+    in_main: bool = False
     in_link: bool = False
     # The elements, from the root down to this one, that are marked as furniture.
     marks: tuple["_Element", ...] = ()
@@ -80,8 +83,8 @@ class Block(NamedTuple):
     node: Node
     text: str
     link_chars: int
-    # Whether the page's own markup says that it belongs to the article.
-    in_article: bool
+    # The element around it that the page's own markup declares an article, if any.
+    article: Node | None
 
 
 class Page:
@@ -134,10 +137,7 @@ class Page:
                 mark.has_headline = True
         is_empty = tag in _VOID or (tag not in _BLOCK and attributes.endswith("/") and tag != "a")
         if not is_empty and len(self._open) < _MAX_DEPTH:
-            element, label = _element(self._open[-1], tag, attributes)
-            if tag in _BLOCK:
-                element.node = self._child(element.node, label)
-            self._open.append(element)
+            self._open.append(_element(self._open[-1], tag, attributes, self._child))
 
     def _child(self, parent: Node, label: str) -> Node:
         """Siblings with one label share a node, unless only their place tells them apart."""
@@ -176,26 +176,34 @@ class Page:
             pieces = [piece for piece in run if not (piece[0].marks and is_furniture(piece[0]))]
             if text := " ".join("".join(html.unescape(own) for _, own in pieces).split()):
                 link_chars = sum(len(own.strip()) for element, own in pieces if element.in_link)
-                yield Block(pieces[0][0].node, text, link_chars, pieces[0][0].in_article)
+                yield Block(pieces[0][0].node, text, link_chars, pieces[0][0].article)
 
 
-def _element(parent: _Element, tag: str, source: str) -> tuple[_Element, str]:
-    """An element in its parent's node, and its label: the tag and the first words of its names."""
+def _element(
+    parent: _Element, tag: str, source: str, child_of: Callable[[Node, str], Node]
+) -> _Element:
+    """An element from its tag and attributes. A block element gets its node from ``child_of``."""
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = _LETTERS.findall(_STATE_CLASS.sub("", names)) if attributes else []
+    words = _NAME_WORD.findall(_STATE_CLASS.sub("", names)) if attributes else []
     is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
-    in_article, in_link = parent.in_article or is_article, parent.in_link or tag == "a"
-    element = _Element(tag, parent.node, in_article, in_link)
+    in_main = parent.in_main or is_article or tag == "main" or attributes.get("role") == "main"
     is_marked = (
         tag in _FURNITURE_TAGS
+        # An article within an article is a comment on it.
+        or (tag == "article" and parent.article is not None)
         or "hidden" in attributes
         or "display:none" in attributes.get("style", "").replace(" ", "")
         or (tag in _BLOCK and not _FURNITURE_WORDS.isdisjoint(words))
-        or not (in_article or _HEADER_WORDS.isdisjoint([tag, *words[:1]]))
+        or not (in_main or _HEADER_WORDS.isdisjoint([tag, *words[:1]]))
     )
+    # Numbers in a name, as in post-17, tell pages apart and not places.
+    label = " ".join([tag, *_NUMBERING.sub("", names).split()[:1]])
+    node = child_of(parent.node, label) if tag in _BLOCK else parent.node
+    article = parent.article or (node if is_article else None)
+    element = _Element(tag, node, article, in_main, parent.in_link or tag == "a")
     element.marks = (*parent.marks, element) if is_marked else parent.marks
-    return element, " ".join([tag, *words[:2]])
+    return element
 
 
 def match_trees(template: tuple, shape: tuple) -> tuple[int, dict]:

@@ -156,13 +156,14 @@ def _outlines(batch: pa.RecordBatch) -> Iterator[list]:
     for markup in batch["html"].to_pylist():
         page = Page(markup)
         numbers = {node: number for number, node in enumerate(page.root.walk())}
-        headlines = [own for own in page.blocks if own.in_article and _tag(own.node) == "h1"]
+        headlines = [own for own in page.blocks if own.article and _tag(own.node) == "h1"]
         stories.append(_digest("\n".join(own.text for own in headlines or page.blocks)))
         shapes.append(json.dumps(page.root.shape()))
         blocks.append([])
         for block in page.blocks:
-            (node, text, link_chars, in_article), (region, weight) = block, _region(block)
-            facts = _digest(text), len(text), link_chars, _tag(node) in PROSE, in_article
+            (node, text, link_chars, article), (region, weight) = block, _region(block)
+            is_prose = _tag(node) in PROSE or _tag(node) in ("td", "th")
+            facts = _digest(text), len(text), link_chars, is_prose, article is not None
             blocks[-1].append((numbers[node], numbers[region], weight, *facts))
     yield [batch["host"], stories, shapes, blocks]
 
@@ -217,8 +218,8 @@ def _main_text(aligner: _Aligner, row: dict) -> str:
     region = row["region"] if row["region"] in weights else heaviest
     inside = [block for block in varying if names[block.node].startswith(region)]
     # Where the region lies in or around a declared article, that element gives its exact extent.
-    if any(block.in_article for block in inside):
-        return " ".join(block.text for block in varying if block.in_article)
+    if articles := {block.article for block in inside if block.article}:
+        return " ".join(block.text for block in varying if block.article in articles)
     return " ".join(
         block.text
         for block in varying

@@ -31,7 +31,7 @@ def unmarked_page(seed):
     optional = "<section><p>Sale today</p></section>" * (seed % 3 == 0)
     remarks = "".join(f"<div class=r><p>{prose(-seed * 50 - i, 25)}</p></div>" for i in range(6))
     return (
-        f"{optional}<div><a href=/>Home</a></div><div class=a1>{body(seed)}"
+        f"{optional}<div><a href=/>Home</a></div><div class=c3ad91 id=post-{seed}>{body(seed)}"
         f"<div class=b2>Buy product {seed % 2}</div><p>Thanks for reading.</p>"
         f"<ul><li><a href=x>{prose(seed + 77, 6)}</a></ul></div>"
         f"<div class=c3>{remarks}</div><div><p>{DISCLAIMER}</p></div>"
@@ -43,7 +43,8 @@ def marked_page(seed):
     return (
         f"<title>{noise}</title><header><h1>{noise}</h1></header><nav>{noise}</nav>"
         f"<div class='page has-sidebar'><article>{body(seed)}<div class=ad-slot>{noise}</div>"
-        f"<form>{noise}</form><p hidden>{noise}</p></article><aside>{noise}</aside></div>"
+        f"<form>{noise}</form><p hidden>{noise}</p><article>{noise}</article></article>"
+        f"<aside>{noise}</aside></div><div><article><p>{prose(seed + 50, 9)}</p></article></div>"
         f"<section id=comments><article><p>{noise}</p></article></section><footer>{noise}</footer>"
     )
 
@@ -97,6 +98,7 @@ def test_odd_pages_and_copies(spark):
         ("<p>1 &lt; 2 < 3 &amp;lt; &#x1F642;&nbsp;!", ["1 < 2 < 3 &lt; 🙂 !"]),
         ('<script>"</p>"</SCRIPT>a<!-- <p>b --><img alt="x>y">c<style>p{}', ["ac"]),
         ("<div>a<p>b</p>c</div></span>d<a href='", ["a", "b", "c", "d"]),
+        ("<header>a</header><main><header><h1>b</h1></header>c</main>", ["b", "c"]),
         ("<form><h1>A</h1><p>framed text</p></form>", ["A", "framed text"]),
     ],
 )
