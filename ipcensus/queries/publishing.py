@@ -218,10 +218,10 @@ def _pairs_in_output(spark: SparkSession, run: staged.Run) -> DataFrame:
 
 FOLLOW_LOG_ROTATION_SQL = f"""
 WITH {FILES}
-SELECT DISTINCT run_no, source_ip, environment, run_no <> 2 AS in_partials,
+SELECT DISTINCT run_no, source_ip, environment, run_no IN (1, 3) AS in_partials,
        run_no > 1 AS in_publication
 FROM file_sightings JOIN files USING (file_path, environment)
-JOIN (VALUES (1, true), (2, false), (3, false)) AS runs(run_no, reads_old)
+JOIN (VALUES (1, true), (2, false), (3, false), (4, false)) AS runs(run_no, reads_old)
   ON reads_old = (modified_at < DATE '{SECOND_DELIVERY.date()}')"""
 
 
