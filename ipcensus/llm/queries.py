@@ -10,6 +10,7 @@ from ipcensus.llm import (
     chat,
     chat_audit,
     decontamination,
+    insults,
     language,
     packing,
     quality,
@@ -66,7 +67,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, with insults learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return toxicity.score_toxicity(docs, toxicity.learn_insults(docs, labels)).select(
+    return toxicity.score_toxicity(docs, insults.learn_insults(docs, labels)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

@@ -1,7 +1,7 @@
 """Score documents for toxicity, clause by clause, with :mod:`ipcensus.llm.abuse_grammar`.
 
-The grammar's patterns are fixed. Which words insult, and how surely, is learned from labelled
-documents, so that the same grammar serves languages for which it has no list.
+The grammar's patterns are fixed. Which words insult, and how surely, is learned by
+:mod:`ipcensus.llm.insults`, so that the same grammar serves languages for which it has no list.
 """
 
 import math
@@ -10,18 +10,13 @@ from collections.abc import Iterator, Mapping
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus.llm import abuse_grammar as grammar
 from ipcensus.llm.batches import map_batches
 from ipcensus.llm.rows import or_empty
-from ipcensus.llm.sampling import sample_per_class
 from ipcensus.llm.transducers import best_path, compose
-from ipcensus.operators.joins import join_lookup
-from ipcensus.workspace import materialize, short_lived_results
-
-EXAMPLES_PER_LABEL = 10_000
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r"[^\W\d_]+(?=n['’]t\b)|n['’]t\b|[^\W\d_]+|,")
@@ -29,94 +24,6 @@ _SCORES = (
     "doc_id bigint, score double, "
     "matches array<struct<clause: string, pattern: string, weight: double>>"
 )
-# An entry's weight starts from this many imagined uses: harmless ones, unless it is a known insult.
-_PRIOR_USES = 3
-# An entry must be the best explanation of at least this many different toxic texts.
-_MIN_VOTES = 2
-
-
-def known_insults() -> dict[str, float]:
-    """The built-in insults with their weights, for use without any labels."""
-    return dict.fromkeys(grammar.INSULTS.split(), grammar.INSULT_WEIGHT)
-
-
-def learn_insults(
-    docs: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL
-) -> dict[str, float]:
-    """Words and stems that insult, each weighted by the share of its uses that are in toxic texts.
-
-    At most ``examples_per_label`` toxic and as many harmless documents are used, which also bounds
-    the result. Every toxic one votes for its single most telling entry; that keeps out the rare
-    words that merely stand near an insult. Labels with a null ``doc_id`` or ``toxic`` are ignored,
-    and of conflicting ones the toxic wins. Without labels, the result is :func:`known_insults`.
-    """
-    verdicts = (
-        labels.select("doc_id", "toxic")
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-    )
-    with short_lived_results():
-        verdicts = materialize(verdicts)
-        # A sampled document stands for all those of its label that were left out.
-        sizes = dict(verdicts.groupBy("toxic").count().collect())
-        toxic_scale, harmless_scale = (
-            max(1, sizes.get(label, 0) / examples_per_label) for label in (True, False)
-        )
-        chosen = sample_per_class(verdicts, "toxic", F.xxhash64("doc_id"), examples_per_label)
-        examples = materialize(
-            join_lookup(docs.select("doc_id", "text"), chosen, ["doc_id"])
-            .select("toxic", "text")
-            .distinct()
-            .select("toxic", F.xxhash64("text").alias("example"), _distinct_words().alias("words"))
-        )
-        weights = materialize(_entry_weights(examples, harmless_scale / toxic_scale))
-        known = weights.where(F.col("entry").isin(list(known_insults())))
-        elected = _elected(examples.where("toxic"), weights.where("weight > 0.5"))
-        return known_insults() | dict(known.union(elected).collect())
-
-
-def _distinct_words() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-
-
-def _entries(word: Column) -> Column:
-    """One row for the word and for each of its stems."""
-    stems = [
-        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit(grammar.STEM_MARK)))
-        for length in grammar.STEM_LENGTHS
-    ]
-    return F.explode(F.array(word, *stems)).alias("entry")
-
-
-def _entry_weights(examples: DataFrame, harmless_scale: float) -> DataFrame:
-    prior = F.when(F.col("entry").isin(list(known_insults())), grammar.INSULT_WEIGHT).otherwise(0)
-    toxic, harmless = F.sum("toxic"), F.sum("harmless") * harmless_scale
-    return (
-        examples.select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("harmless"))
-        .select(_entries(F.col("word")), "toxic", "harmless")
-        .dropna()
-        .groupBy("entry")
-        .agg(((toxic + _PRIOR_USES * prior) / (toxic + harmless + _PRIOR_USES)).alias("weight"))
-    )
-
-
-def _elected(toxic_examples: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Of equally telling entries, a text votes for a whole word, or else for the longest stem."""
-    entry = F.col("entry")
-    merit = F.struct("weight", ~entry.endswith(grammar.STEM_MARK), F.length(entry), entry)
-    words = toxic_examples.select("example", F.explode("words").alias("word"))
-    return (
-        join_lookup(words.select("example", _entries(F.col("word"))), candidates, ["entry"])
-        .groupBy("example")
-        .agg(F.max(merit).alias("vote"))
-        .groupBy("vote.entry", "vote.weight")
-        .count()
-        .where(F.col("count") >= _MIN_VOTES)
-        .drop("count")
-    )
 
 
 class ClauseScorer:

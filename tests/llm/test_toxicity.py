@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from ipcensus.llm import queries
-from ipcensus.llm.toxicity import ClauseScorer, known_insults, learn_insults, score_toxicity
+from ipcensus.llm.insults import known_insults, learn_insults
+from ipcensus.llm.toxicity import ClauseScorer, score_toxicity
 from ipcensus.llm.transducers import Arc, Transducer, best_path, compose, tabulated
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import documents, odd_texts, prose, stored, table
@@ -61,6 +62,15 @@ def test_stems_are_learned_and_bystanders_are_not(spark):
     assert rows_of(score_toxicity(unseen, insults).where("score >= 0.5").select("doc_id")) == [(1,)]
 
 
+def test_a_word_that_harmless_texts_use_too_needs_company(spark):
+    rows = [(i, f"{prose(i, 30)}. {'blarg' * (i < 15)}") for i in range(100)]
+    rows += [(i, f"{prose(i, 30)}. blarg. blargs. blarged") for i in range(100, 125)]
+    labels = table(spark, "labels", [(doc_id, 1, int(doc_id >= 100)) for doc_id, _ in rows])
+    docs = documents(spark, rows)
+    flagged = score_toxicity(docs, learn_insults(docs, labels)).where("score >= 0.5")
+    assert rows_of(flagged.select("doc_id")) == [(i,) for i in range(100, 125)]
+
+
 def test_odd_rows_are_scored_to_their_end(spark):
     rows = [*odd_texts(), (1, f"{prose(1, 50_000)}. You idiot")]
     scores = score_toxicity(documents(spark, rows), known_insults()).drop("matches")
