@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus.llm import mcd
-from ipcensus.llm.rows import ROW_KEY, WORD, or_empty, row_key, with_findings
+from ipcensus.llm.rows import ROW_KEY, or_empty, row_key, with_findings
 from ipcensus.operators.joins import Lookup, join_lookup
 from ipcensus.workspace import materialize, materialized
 
@@ -27,6 +27,8 @@ FEATURES = {
     "log1p(1 - n_letters / word_chars)": 0.05,
 }
 
+# In Java's patterns, white space is just space, tab, LF, VT, FF and CR.
+_WORD = r"\S+"
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WORDS = 3
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -86,8 +88,8 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in named.items()])
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     return _let(all_words, lambda words: _let(worded_lines, lambda lines: counts(words, lines)))
 
 
@@ -97,31 +99,37 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Most texts are spared it by distinct hashes."""
+    """Sorting brings equal windows together: all of them by a hash, then the suspects by words."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + shift] for shift in range(_REPEAT_WORDS)]
 
-    def placed(start: Column) -> Column:
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def words_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND((1 << 31) - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    def n_covered(ordered: Column) -> Column:
+    last = F.size(words) - _REPEAT_WORDS
+    hashed = F.transform(F.sequence(F.lit(0), last), hash_and_start)
+    suspects = _with_twins(hashed, lambda packed: F.shiftright(packed, 32))
+    repeated = _with_twins(F.transform(suspects, words_and_start), lambda entry: entry["words"])
+    covers = F.transform(repeated["start"], lambda at: F.sequence(at, at + _REPEAT_WORDS - 1))
+    return F.when(last > 0, F.size(F.array_distinct(F.flatten(covers)))).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key, which is what they sort by first, with another."""
+
+    def twinned(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["words"] == before["words"]) | (entry["words"] == after["words"])
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
 
-        repeated = F.filter(ordered, has_twin)["start"]
-        covers = F.transform(repeated, lambda start: F.sequence(start, start + _REPEAT_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(covers)))
+        return F.filter(ordered, has_twin)
 
-    last = F.size(words) - _REPEAT_WORDS
-    starts = F.sequence(F.lit(0), last)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    return (
-        F.when(last < 1, 0)
-        .when(F.size(F.array_distinct(hashes)) > last, 0)
-        .otherwise(_let(F.sort_array(F.transform(starts, placed)), n_covered))
-    )
+    return _let(F.sort_array(entries), twinned)
 
 
 def _group(*columns: str) -> Column:

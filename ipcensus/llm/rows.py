@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 ROW_KEY = ["row_id", "row_digest"]
 ROW_KEY_SCHEMA = "row_id bigint, row_digest bigint"
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def or_empty(text: Column | str = "text") -> Column:
     """A text with null read as the empty string."""
