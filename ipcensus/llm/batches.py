@@ -59,6 +59,9 @@ def map_batches(
         for batch in batching(batches):
             for columns in transform(batch):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would keep its peak memory from the executor's next tasks.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return frame.mapInArrow(apply, fields)
 
