@@ -91,7 +91,7 @@ def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Data
     items = benchmark.select(F.col("item_id").cast("long"), or_empty().alias("text"))
     cut = partial(_passages, _Normalizer(), rule)
     passages = map_batches(items, cut, "item_id bigint, passage string").distinct()
-    waiting = passages.toLocalIterator()
+    waiting = materialize(passages).toLocalIterator()
     leaks = [small_frame(docs.sparkSession, [], _LEAKS)]
     while block := list(islice(waiting, rule.block_passages)):
         leaks.append(_leaks_of_block(texts, block, rule))
