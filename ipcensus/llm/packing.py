@@ -3,7 +3,7 @@
 Each task packs its own stream of documents online, so nothing is shuffled. A document goes into
 the window whose fill level leaves the least sum of squared counts of partly filled windows (Csirik,
 Johnson, Kenyon, Orlin, Shor and Weber, JACM 2006). That keeps gaps of many sizes on offer, and so
-lets later documents close windows exactly. When a round of documents ends, its emptiest windows are
+lets later documents close windows exactly. When a batch of documents ends, its emptiest windows are
 cut up to fill the gaps of the others.
 """
 
@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 4096
 # A gap shorter than this is padded rather than filled with a scrap of some document.
 MIN_FILL = 8
 
-_ROUND_BYTES = 8 << 20
+_BATCH_BYTES = 8 << 20
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, ids binary"
@@ -138,14 +138,14 @@ def pack_documents(
         .sortWithinPartitions("doc_id", "text")
         .withColumn("stream", F.spark_partition_id())
     )
-    return map_batches(streams, pack, _PIECES, _rounds)
+    return map_batches(streams, pack, _PIECES, _large_batches)
 
 
-def _rounds(batches: Batches) -> Batches:
+def _large_batches(batches: Batches) -> Batches:
     held = []
     for batch in small_batches(batches):
         held.append(batch)
-        if sum(own.nbytes for own in held) >= _ROUND_BYTES:
+        if sum(own.nbytes for own in held) >= _BATCH_BYTES:
             yield pa.concat_batches(held)
             held = []
     if held:

@@ -79,7 +79,7 @@ class TextEncoder:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        # Asking this way round builds the hash table over the shorter list.
+        # Asking in this direction builds the hash table over the shorter list.
         asked = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from ipcensus.llm.tables import SCHEMAS
 from tests.comparison import in_order
 
+LOWEST_ID = -(2**63)
+
 SYLLABLES = {
     "aa": "ka ki ku ta te to na ni mo ra ri su yo ha".split(),
     "bb": "schw erg ung lich ber ach pf ölz keit tz ür".split(),
@@ -76,7 +78,7 @@ def odd_texts() -> list[tuple]:
         (907, prose(907, 90)),
         (908, prose(908, 70)),
         (908, prose(909, 70), None, None),
-        (-(2**63), prose(910, 60)),
+        (LOWEST_ID, prose(910, 60)),
         (911, prose(911, 40_000)),
     ]
 

@@ -87,6 +87,13 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer):
     )
 
 
+def test_a_repeated_task_packs_alike_whatever_the_order_of_its_rows(spark, tokenizer):
+    docs = documents(spark, [(i % 50, prose(i, 5 + i % 40)) for i in range(200)]).coalesce(1)
+    orders = (docs.sortWithinPartitions("text", ascending=rising) for rising in (True, False))
+    one, other = (rows_of(pack_documents(own, tokenizer, 2, capacity=256)) for own in orders)
+    assert one == other
+
+
 def test_documents_can_be_kept_whole(spark, tokenizer):
     docs = documents(spark, [(i, prose(i, 5 + i % 40)) for i in range(400)])
     pieces = pack_documents(docs, tokenizer, 2, capacity=256, min_fill=256).collect()

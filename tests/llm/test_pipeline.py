@@ -1,13 +1,17 @@
 """The decisions of every stage reach the packed sequences."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from ipcensus.llm import queries
+from ipcensus.llm.tables import read_table
 from ipcensus.llm.tokenizing import load_tokenizer
-from tests.llm.corpus import CLASHING, arrow_table, document_rows, prose
+from tests.llm.corpus import CLASHING, LOWEST_ID, arrow_table, document_rows, odd_texts, prose
 
 
 def write_corpus(folder, texts, items):
@@ -43,5 +47,25 @@ def test_only_clean_text_is_packed(spark, tmp_path):
     assert packed == {doc_id: [*tokenizer.encode(text).ids, 2] for doc_id, text in clean.items()}
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.drop_outliers, [None, None, LOWEST_ID, 907, 907, 908, 908, 911]),
+        (
+            corpus_pipeline.drop_near_duplicates,
+            [None, None, LOWEST_ID, 900, 903, 904, 907, 908, 908, 911],
+        ),
+        (corpus_pipeline.cut_repeats, [row[0] for row in odd_texts()]),
+        (corpus_pipeline.drop_contaminated, [row[0] for row in odd_texts() if row[0] != 907]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
+    folder = write_corpus(tmp_path, odd_texts(), [(None, None), (1, prose(907, 40))])
+    docs = read_table(spark, folder, "documents")
+    result = stage(spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).count() == 0
