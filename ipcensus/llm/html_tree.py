@@ -33,6 +33,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 # A word of a name, without the number that may follow it. Generated names such as c3ad91 have none.
 _NAME_WORD = re.compile(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])")
@@ -174,11 +175,16 @@ class Page:
 
         for run in self._runs:
             pieces = [piece for piece in run if not (piece[0].marks and is_furniture(piece[0]))]
-            if text := " ".join("".join(html.unescape(own) for _, own in pieces).split()):
+            if text := " ".join("".join(_unescaped(own) for _, own in pieces).split()):
                 link_chars = sum(len(own.strip()) for element, own in pieces if element.in_link)
                 yield Block(pieces[0][0].node, text, link_chars, pieces[0][0].article)
 
 
+def _unescaped(text: str) -> str:
+    """Eight digits are already beyond Unicode, and Python refuses to convert thousands."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _element(
     parent: _Element, tag: str, source: str, child_of: Callable[[Node, str], Node]
 ) -> _Element:

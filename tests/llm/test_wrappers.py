@@ -99,6 +99,7 @@ def test_odd_pages_and_copies(spark):
         ('<script>"</p>"</SCRIPT>a<!-- <p>b --><img alt="x>y">c<style>p{}', ["ac"]),
         ("<div>a<p>b</p>c</div></span>d<a href='", ["a", "b", "c", "d"]),
         ("<header>a</header><main><header><h1>b</h1></header>c</main>", ["b", "c"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
         ("<form><h1>A</h1><p>framed text</p></form>", ["A", "framed text"]),
     ],
 )
