@@ -100,12 +100,16 @@ def field(record: Column, position: Column) -> Column:
 
 
 def field_or_empty(record: Column, position: Column) -> Column:
-    """Like :func:`field`, but empty if the record is too short. Plain records are not split."""
+    """Like :func:`field`, but empty if the record is too short.
+
+    The record is split only if a quote stands in the field or before it.
+    """
     # If there are too few commas, the added one is the last, and nothing follows it.
     comma = F.lit(",")
     up_to_field = F.call_function("substring_index", F.concat(record, comma), comma, position)
     quoted = F.coalesce(field(record, position), F.lit(""))
-    return F.when(record.contains('"'), quoted).otherwise(F.substring_index(up_to_field, ",", -1))
+    has_quote = record.contains('"') & up_to_field.contains('"')
+    return F.when(has_quote, quoted).otherwise(F.substring_index(up_to_field, ",", -1))
 
 
 def position_of(header: Column, titles: Sequence[str]) -> Column:

@@ -76,8 +76,10 @@ def read_chunks(listing: Listing, with_damaged_lines: bool = False) -> DataFrame
         if not with_damaged_lines:
             cut = cut.where(F.col("is_first") | F.col("fault").isNull())
         ranges = ranges.unionByName(materialize(cut))
-    if tasks > 1:
+    if listing.total_bytes > block_bytes:
         ranges = _dealt_by_bytes(ranges, tasks, listing.file_count + tasks * _BLOCKS_PER_TASK)
+    elif tasks > 1:
+        ranges = ranges.repartition(tasks)
     columns = "file_bytes binary" + ", damaged_lines binary" * with_damaged_lines
     read = partial(_read_chunk, with_damaged_lines)
     return _fetch(ranges, listing.root, read, columns).drop(*_RANGE_COLUMNS)

@@ -198,7 +198,8 @@ def test_one_large_file_is_read_by_several_tasks_in_bounded_chunks(spark, config
     assert max(length for _, length in spread) < 1100
 
 
-def test_tasks_get_equal_bytes_rather_than_equal_numbers_of_files(spark, tmp_path):
+def test_tasks_get_equal_bytes_rather_than_equal_numbers_of_files(spark, configure, tmp_path):
+    configure(settings.BLOCK_BYTES, 1 << 20)
     tasks = spark.sparkContext.defaultParallelism
     files = {f"A b {number}.csv": bytes(1 << 20) for number in range(tasks)}
     files |= {f"C d {number}.csv": b"small" for number in range(tasks)}
