@@ -61,11 +61,13 @@ def _address_counts(chunks: DataFrame) -> DataFrame:
     field = F.get("row", F.col("position") - 1)
     is_repeated_header = ~F.col("is_first") & (F.col("place") == 0)
     facts = [*_FILE, "repairs", "is_titled"]
+    # From a plain explode, Spark would infer filters that parse every chunk again and again.
     return (
         chunks.withColumn("repairs", _repairs())
-        .select(*facts, "is_first", "candidates", F.posexplode("rows").alias("place", "row"))
+        .select(*facts, "is_first", "candidates", F.posexplode_outer("rows").alias("place", "row"))
         .where(~is_repeated_header)
-        .withColumn("position", F.explode("candidates"))
+        .withColumn("position", F.explode_outer("candidates"))
+        .where(F.col("position").isNotNull())
         .groupBy(*facts, "position", F.when(addresses.is_valid(field), field).alias("source_ip"))
         .agg(F.count("*").alias("records"))
     )
