@@ -1,8 +1,8 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
 
-import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,51 +40,64 @@ def use_one_thread() -> None:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
-def drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether words are independent, because the tokenizer cuts at white space and forgets it."""
+def _keeps_apart(tokenizer: Tokenizer, words: Sequence[str], gaps: Sequence[str]) -> bool:
+    """Whether words with any of these gaps are cut into the same pieces as each word alone."""
 
     def pieces(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    added = [token["content"] for token in json.loads(tokenizer.to_str())["added_tokens"]]
-    if tokenizer.pre_tokenizer is None or any(token.split() != [token] for token in added):
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or re.search(r"[\s.,]", added):
         return False
-    words = ["Word", "word", "'s", "12", "3", "?!", ".", "\u0301é", "字"]
     separate = [piece for word in words for piece in pieces(word)]
-    return all(pieces(gap + gap.join(words) + gap) == separate for gap in [*" \t\n\v\f\r", " \n "])
+    return all(pieces(gap + gap.join(words) + gap) == separate for gap in gaps)
 
 
 class TextEncoder:
     """Encodes whole texts, without added special tokens.
 
-    Where words are independent it remembers their ids, up to a fixed size. A broadcast encoder
-    keeps that memory from task to task.
+    If the tokenizer cuts at white space and forgets it, words are independent. Their ids are then
+    remembered, up to a fixed size, and a broadcast encoder keeps them from task to task.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.by_word = drops_white_space(tokenizer)
+        words = ["Word", "word", "'s", "12", "3", "?!", ".", "\u0301é", "字"]
+        self.by_word = _keeps_apart(tokenizer, words, [*" \t\n\v\f\r", " \n "])
+        self.cuts_off_marks = all(_keeps_apart(tokenizer, ["word", mark], [""]) for mark in ".,")
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab() if suffix else {}
+        self.ends_word = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
+        self.ends_word[list(vocabulary.values())] = [own.endswith(suffix) for own in vocabulary]
         self.known_words = pa.array([], pa.string())
         self.known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
-        if not self.by_word:
+        if self.by_word:
+            encoded = _word_by_word(texts.cast(pa.string()), self._word_ids)
+        else:
             encoded = _id_lists(self._one_by_one(texts.to_pylist()))
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        word_offsets, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-        encoded = self._look_up(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets]
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """A known word with a full stop or comma behind it need not be encoded again."""
+        if not self.cuts_off_marks:
+            return self._look_up(words)
+        spaced = pc.replace_substring_regex(words, "([a-z])([.,])$", r"\1 \2")
+        return _word_by_word(spaced, self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         # Asking in this direction builds the hash table over the shorter list.
         asked = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.known_words) + np.arange(len(new))
+        missing = np.flatnonzero(places < 0)
+        # Words of letters alone are cheaper to encode, so they are brought together.
+        missing = missing[pc.sort_indices(pc.utf8_is_alpha(words.take(missing))).to_numpy()]
+        new = words.take(missing)
+        places[missing] = len(self.known_words) + np.arange(len(new))
         all_ids = pa.concat_arrays([self.known_ids, _id_lists(self._many_at_once(new))])
         if self.known_words.nbytes + new.nbytes + all_ids.nbytes <= _REMEMBERED_BYTES:
             self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new]), all_ids
@@ -101,6 +114,12 @@ class TextEncoder:
         [(divider, _)] = self._one_by_one([_DIVIDER])
         for low in range(0, len(words), _WORDS_PER_CALL):
             some = words.slice(low, _WORDS_PER_CALL).to_pylist()
+            if len(self.ends_word) and all(map(str.isalpha, some)):
+                # Such words need no divider if the vocabulary marks where each of them ends.
+                [(ids, _)] = self._one_by_one([" ".join(some)])
+                if len(ends := np.flatnonzero(self.ends_word[ids])) == len(some):
+                    yield ids, np.diff(ends, prepend=-1)
+                    continue
             [(ids, _)] = self._one_by_one([f" {_DIVIDER} ".join([*some, ""])])
             ends = np.flatnonzero(ids == divider) if len(divider) == 1 else []
             if len(ends) == len(some):
@@ -109,6 +128,14 @@ class TextEncoder:
                 yield from self._one_by_one(some)
 
 
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Each text's ids, put together from those of the distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    distinct = words.values.dictionary_encode()
+    encoded = ids_of(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(encoded.offsets.take(words.offsets), encoded.values)
+
+
 def _id_lists(portions: Iterable[_Portion]) -> pa.ListArray:
     nothing = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     ids, lengths = map(np.concatenate, zip(nothing, *portions))

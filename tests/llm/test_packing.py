@@ -42,7 +42,7 @@ def fill_levels(pieces):
     return list(levels.values())
 
 
-TRICKY = [" ", "\n", "\x1c", "\xa0", "\u0301", "'s", "Σ", "İ", "<|endoftext|>", "a", "1", "`"]
+TRICKY = [*" \n\x1c\xa0\u0301Σİa1`!.,", "'s", "<|endoftext|>"]
 
 
 @settings(max_examples=150, deadline=None, database=None)
