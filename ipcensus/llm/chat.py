@@ -27,8 +27,10 @@ from ipcensus.operators.joins import join_lookup
 
 PART_BYTES = 1 << 20
 
+_PART = ["conv_id", "part", "is_whole"]
 _FORMATTED = (
-    "conv_id bigint, part bigint, formatted string, input_ids array<int>, loss_mask array<boolean>"
+    "conv_id bigint, part bigint, is_whole boolean, formatted string, input_ids array<int>, "
+    "loss_mask array<boolean>"
 )
 # What the markers and the bookkeeping of a turn are taken to weigh.
 _TURN_BYTES = 64
@@ -116,6 +118,7 @@ def format_conversations(
 
     A conversation of more than ``part_bytes`` is cut between turns into parts that different tasks
     encode. No token spans a marker, so in the order of ``part`` they join up to the whole exactly.
+    ``is_whole`` is true for all other conversations, which have one row each.
 
     Turns are ordered by ``turn``, nulls first, then by role and text; a repeated row is another
     turn. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Texts
@@ -129,7 +132,7 @@ def format_conversations(
         rendered, *per_token = zip(*results)
         offsets = offsets_of([len(ids) for ids in per_token[0]])
         lists = [pa.ListArray.from_arrays(offsets, np.concatenate(own)) for own in per_token]
-        yield [batch["conv_id"], batch["part"], rendered, *lists]
+        yield [*batch.select(_PART).columns, rendered, *lists]
 
     def escaped(turn: Column) -> Column:
         return F.array(template.escape(turn["role"]), template.escape(turn["text"]))
@@ -141,7 +144,7 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     conversations = (
         _with_part(cleaned, part_bytes)
-        .groupBy("conv_id", "part")
+        .groupBy(_PART)
         .agg(F.transform(in_order, escaped).alias("turns"))
     )
     return map_batches(conversations, encode, _FORMATTED, partial(small_batches, size=1024))
@@ -194,7 +197,7 @@ def _with_part(turns: DataFrame, part_bytes: int) -> DataFrame:
     lowest = F.col("lowest")
     part = quotient((F.col("turn") - lowest) * F.col("parts"), F.col("highest") - lowest + 1)
     joined = join_lookup(turns, oversized, ["key"], "left")
-    return joined.withColumn("part", F.coalesce(part, F.lit(0)))
+    return joined.withColumns({"part": F.coalesce(part, F.lit(0)), "is_whole": F.isnull("parts")})
 
 
 def _encoded(turns: list[list[str]], template: ChatTemplate, tokenizer: Tokenizer) -> tuple:

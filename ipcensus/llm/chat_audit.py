@@ -25,6 +25,7 @@ _DIGESTS = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
+_DIGESTED = ("turns", "loss")
 _ROWS_PER_BATCH = 4096
 
 
@@ -34,19 +35,22 @@ def audit_conversations(
     """A row per conversation, read back from the output of ``format_conversations`` alone.
 
     ``turns_sha256`` covers role, line break, text and line break of each parsed turn.
-    ``loss_sha256`` and ``loss_chars`` cover the decoded tokens under the mask. A digest cannot be
-    computed in pieces, so the parts of a conversation stream through it one after another.
+    ``loss_sha256`` and ``loss_chars`` cover the decoded tokens under the mask. A whole
+    conversation is digested where it lies. A digest cannot be computed in pieces, so the texts of
+    a conversation in parts are shuffled, and stream through it one after another.
     """
 
     def listed(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
+    is_whole = F.col("is_whole")
     parts = (
         with_trained_texts(formatted, tokenizer, template)
         .withColumn("turns", template.turns(F.col("formatted")))
         .select(
             "conv_id",
             "part",
+            is_whole,
             F.concat_ws("", F.transform("turns", listed)).alias("turns"),
             F.concat_ws("", "trained_texts").alias("loss"),
             F.size("turns").alias("n_turns"),
@@ -54,6 +58,8 @@ def audit_conversations(
             F.size("input_ids").alias("n_tokens"),
         )
         .withColumn("loss_chars", F.length("loss"))
+        .withColumns({f"{name}_sha256": F.when(is_whole, F.sha2(name, 256)) for name in _DIGESTED})
+        .withColumns({name: F.when(~is_whole, F.col(name)) for name in _DIGESTED})
     )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(_digest_batches, from_arrow_schema(_DIGESTS))
@@ -68,8 +74,10 @@ def _digest_batches(batches: Batches) -> Batches:
 
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
     totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens"], 0)
-    hashes = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+    hashes = {name: hashlib.sha256() for name in _DIGESTED}
     for part in parts:
+        if part["is_whole"]:
+            return part
         for name in totals:
             totals[name] += part[name]
         for name, running in hashes.items():
