@@ -5,10 +5,9 @@ the assistant's turns are sorted spans, and so are the offsets of the tokens; bi
 the tokens that each span covers.
 """
 
-import copy
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ipcensus.functions.numbers import ceiling_quotient, quotient, widened
 from ipcensus.llm.arrays import offsets_of, text_pieces
-from ipcensus.llm.batches import map_batches, small_batches
+from ipcensus.llm.batches import broadcast, map_batches, small_batches
+from ipcensus.llm.offset_codecs import Codec, Offsets, Vocabulary, codec_of
 from ipcensus.llm.rows import or_empty
-from ipcensus.llm.tokenizing import use_one_thread
 from ipcensus.operators.joins import join_lookup
 
 PART_BYTES = 1 << 20
@@ -34,7 +32,7 @@ _FORMATTED = (
 )
 # What the markers and the bookkeeping of a turn are taken to weigh.
 _TURN_BYTES = 64
-# The tokenizer needs over a hundred bytes of memory per character. So a part that a single turn
+# A tokenizer may need over a hundred bytes of memory per character. So a part that a single turn
 # makes longer than this is fed to it in pieces, cut before a space between two words.
 _CHARACTERS_PER_ENCODING = 2 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
@@ -92,14 +90,12 @@ class ChatTemplate:
 
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), parse)
 
-    def equip(self, tokenizer: Tokenizer) -> Tokenizer:
-        """A copy of the tokenizer in which the markers are special tokens."""
-        tokenizer = copy.deepcopy(tokenizer)
-        tokenizer.add_special_tokens(self.markers)
-        added = tokenizer.get_added_tokens_decoder().values()
-        if unescaped := {token.content for token in added if token.special} - set(self.controls):
+    def equip(self, tokenizer: Vocabulary) -> Codec:
+        """A codec for the tokenizer in which the markers are special tokens."""
+        codec = codec_of(tokenizer, self.markers)
+        if unescaped := codec.special_tokens - set(self.controls):
             raise ValueError(f"the template must reserve {sorted(unescaped)}")
-        return tokenizer
+        return codec
 
     def _opening(self) -> str:
         """A pattern for the first character of a control string, whether escaped or not."""
@@ -110,7 +106,7 @@ class ChatTemplate:
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer: Tokenizer,
+    tokenizer: Vocabulary,
     template: ChatTemplate = ChatTemplate(),
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
@@ -124,10 +120,9 @@ def format_conversations(
     turn. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Texts
     of any length are kept whole, other columns are ignored, and an empty table gives no rows.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(template.equip(tokenizer))
+    shared = broadcast(turns.sparkSession, template.equip(tokenizer))
 
     def encode(batch: pa.RecordBatch) -> Iterator[list]:
-        use_one_thread()
         results = [_encoded(own, template, shared.value) for own in batch["turns"].to_pylist()]
         rendered, *per_token = zip(*results)
         offsets = offsets_of([len(ids) for ids in per_token[0]])
@@ -150,7 +145,7 @@ def format_conversations(
     return map_batches(conversations, encode, _FORMATTED, partial(small_batches, size=1024))
 
 
-def loss_mask(n_tokens: int, offsets: Callable[[int], _Span], spans: Iterable[_Span]) -> np.ndarray:
+def loss_mask(n_tokens: int, offsets: Offsets, spans: Iterable[_Span]) -> np.ndarray:
     """Which tokens overlap a span. ``offsets`` gives each token's characters, which ascend."""
     tokens, mask, last = range(n_tokens), np.zeros(n_tokens, bool), 0
     for start, end in sorted(span for span in spans if span[0] < span[1]):
@@ -161,16 +156,16 @@ def loss_mask(n_tokens: int, offsets: Callable[[int], _Span], spans: Iterable[_S
 
 
 def with_trained_texts(
-    formatted: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()
+    formatted: DataFrame, tokenizer: Vocabulary, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Add ``trained_texts``: each run of tokens under the mask, decoded and unescaped."""
-    shared = formatted.sparkSession.sparkContext.broadcast(template.equip(tokenizer))
+    shared = broadcast(formatted.sparkSession, template.equip(tokenizer))
 
     @F.arrow_udf("array<string>")
     def decoded(all_ids: pa.Array, masks: pa.Array) -> pa.Array:
         def runs(ids: np.ndarray, mask: np.ndarray) -> list[str]:
             edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-            return [shared.value.decode(run.tolist()) for run in np.split(ids, edges)[1::2]]
+            return [shared.value.decode(run) for run in np.split(ids, edges)[1::2]]
 
         columns = (column.to_numpy(zero_copy_only=False) for column in (all_ids, masks))
         return pa.array(map(runs, *columns), pa.list_(pa.string()))
@@ -200,7 +195,7 @@ def _with_part(turns: DataFrame, part_bytes: int) -> DataFrame:
     return joined.withColumns({"part": F.coalesce(part, F.lit(0)), "is_whole": F.isnull("parts")})
 
 
-def _encoded(turns: list[list[str]], template: ChatTemplate, tokenizer: Tokenizer) -> tuple:
+def _encoded(turns: list[list[str]], template: ChatTemplate, codec: Codec) -> tuple:
     pieces, spans, length = [], [], 0
     for role, text in turns:
         head = template.start + role + template.separator
@@ -212,8 +207,8 @@ def _encoded(turns: list[list[str]], template: ChatTemplate, tokenizer: Tokenize
     rendered = "".join(pieces)
     ids, masks = [], []
     for origin, piece in text_pieces(rendered, _CHARACTERS_PER_ENCODING, _BETWEEN_WORDS):
-        encoding = tokenizer.encode(piece, add_special_tokens=False)
+        own, offsets = codec.encode(piece)
         shifted = [(start - origin, end - origin) for start, end in spans]
-        ids.append(np.array(encoding.ids, np.int32))
-        masks.append(loss_mask(len(encoding), encoding.token_to_chars, shifted))
+        ids.append(own)
+        masks.append(loss_mask(len(own), offsets, shifted))
     return rendered, np.concatenate(ids), np.concatenate(masks)

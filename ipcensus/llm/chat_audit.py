@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from ipcensus.llm.batches import Batches, small_batches
 from ipcensus.llm.chat import ChatTemplate, with_trained_texts
+from ipcensus.llm.offset_codecs import Vocabulary
 
 _DIGESTS = pa.schema(
     {
@@ -30,7 +30,7 @@ _ROWS_PER_BATCH = 4096
 
 
 def audit_conversations(
-    formatted: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()
+    formatted: DataFrame, tokenizer: Vocabulary, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """A row per conversation, read back from the output of ``format_conversations`` alone.
 

@@ -20,6 +20,7 @@ from ipcensus.llm import (
     toxicity,
     wrappers,
 )
+from ipcensus.llm.offset_codecs import load_ranks
 from ipcensus.llm.sampling import is_held_out
 from ipcensus.llm.tables import read_table
 from ipcensus.llm.tokenizing import load_tokenizer
@@ -27,7 +28,7 @@ from ipcensus.llm.tokenizing import load_tokenizer
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 # Byte-level, so that token ids decode to exactly the text they came from.
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations with the default template, and read their digests back."""
-    tokenizer = load_tokenizer(CHAT_TOKENIZER)
+    tokenizer = load_ranks(CHAT_TOKENIZER)
     return chat_audit.audit_conversations(chat.format_conversations(turns, tokenizer), tokenizer)
 
 

@@ -22,14 +22,16 @@ _DIVIDER = "`"
 _Portion = tuple[np.ndarray, np.ndarray]
 
 
-def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
-    """Read a tokenizer on the machine of the application; tasks get it by broadcast.
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A relative name lies in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    if os.path.isabs(name):
+        return name
+    return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
-    A relative name is looked up in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
-    """
-    if not os.path.isabs(name):
-        name = os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
-    tokenizer = Tokenizer.from_file(name)
+
+def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
+    """Read a tokenizer on the machine of the application; tasks get it by broadcast."""
+    tokenizer = Tokenizer.from_file(tokenizer_path(name, folder))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer

@@ -5,11 +5,14 @@ import random
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ipcensus.llm import chat, queries
 from ipcensus.llm.chat import ChatTemplate, format_conversations, loss_mask
 from ipcensus.llm.chat_audit import audit_conversations
+from ipcensus.llm.offset_codecs import load_ranks
 from ipcensus.llm.tables import read_table
 from ipcensus.llm.tokenizing import load_tokenizer
 from tests.comparison import in_order, rows_of
@@ -20,7 +23,22 @@ DIGEST_COLUMNS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha2
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return load_tokenizer(queries.CHAT_TOKENIZER)
+    return load_tokenizer("byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module")
+def ranks():
+    return load_ranks(queries.CHAT_TOKENIZER)
+
+
+@pytest.fixture(scope="module")
+def codecs(tokenizer, ranks):
+    return ChatTemplate().equip(tokenizer), ChatTemplate().equip(ranks)
+
+
+@pytest.fixture(params=["tokenizer", "ranks"])
+def vocabulary(request):
+    return request.getfixturevalue(request.param)
 
 
 def digests(turns):
@@ -47,13 +65,32 @@ def hostile_turns():
 
 
 @pytest.mark.parametrize("part_bytes", [1 << 20, 100])
-def test_turns_and_loss_are_read_back_exactly(spark, many_parts, tokenizer, part_bytes):
+def test_turns_and_loss_are_read_back_exactly(spark, many_parts, vocabulary, part_bytes):
     turns = table(spark, "conversations", hostile_turns())
-    formatted = format_conversations(turns, tokenizer, part_bytes=part_bytes)
-    audited = audit_conversations(formatted, tokenizer)
+    formatted = format_conversations(turns, vocabulary, part_bytes=part_bytes)
+    audited = audit_conversations(formatted, vocabulary)
     assert rows_of(audited.select(DIGEST_COLUMNS)) == in_order(digests(hostile_turns()))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*ChatTemplate().markers, *" \n\t\xa0aZ1é字🙂<.", "'s", "the"])))
+def test_both_forms_of_a_vocabulary_give_the_same_tokens_and_offsets(codecs, pieces):
+    def tokens(codec):
+        ids, offsets = codec.encode("".join(pieces))
+        markers = {codec.encode(marker)[0].item(): marker for marker in ChatTemplate().markers}
+        return [(markers.get(own, own), *offsets(place)) for place, own in enumerate(ids)]
+
+    assert tokens(codecs[0]) == tokens(codecs[1])
+
+
+@pytest.mark.parametrize("character", [" ", "\n", "a"])
+def test_a_huge_run_of_one_character_survives(codecs, character):
+    text = character * 1_200_000 + "x"
+    ids, offsets = codecs[1].encode(text)
+    assert codecs[1].decode(ids) == text
+    assert offsets(len(ids) - 1)[1] == len(text)
+
+
 def test_parts_join_up_to_the_encoding_of_the_whole(spark, tokenizer):
     turns = table(spark, "conversations", hostile_turns()).where("conv_id = 3")
     [whole] = format_conversations(turns, tokenizer).collect()
@@ -78,9 +115,9 @@ def test_escaping_touches_nothing_but_control_strings(spark):
     assert spark.range(1).select(escaped).first()[0] == r"a\n <b> [1] <\/s> <\\/s> [\INST]"
 
 
-def test_the_end_marker_can_be_trained(spark, tokenizer):
+def test_the_end_marker_can_be_trained(spark, vocabulary):
     turns = table(spark, "conversations", [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")])
-    [row] = format_conversations(turns, tokenizer, ChatTemplate(trains_end=True)).collect()
+    [row] = format_conversations(turns, vocabulary, ChatTemplate(trains_end=True)).collect()
     assert row.formatted.endswith("<|im_start|>assistant<|im_sep|>hello<|im_end|>")
     assert row.loss_mask == [False] * (len(row.input_ids) - 2) + [True, True]
 

@@ -22,7 +22,7 @@ def tokenizer():
     return load_tokenizer(queries.PACKING_TOKENIZER)
 
 
-@pytest.fixture(scope="module", params=[queries.PACKING_TOKENIZER, queries.CHAT_TOKENIZER])
+@pytest.fixture(scope="module", params=[queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def encoder(request):
     encoder = TextEncoder(load_tokenizer(request.param))
     assert encoder.by_word == (request.param == queries.PACKING_TOKENIZER)
