@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ipcensus.llm.arrays import offsets_of
+from ipcensus.llm.plain_words import PlainWords, pieces
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -17,6 +18,8 @@ _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 128
 # A rare word of one token, which keeps the words of a call apart.
 _DIVIDER = "`"
+# The marks that often cling to the end of a word.
+_MARKS = ".,:;!?#$%&*"
 
 # The ids of some texts end to end, and how many each has.
 _Portion = tuple[np.ndarray, np.ndarray]
@@ -44,16 +47,11 @@ def use_one_thread() -> None:
 
 def _keeps_apart(tokenizer: Tokenizer, words: Sequence[str], gaps: Sequence[str]) -> bool:
     """Whether words with any of these gaps are cut into the same pieces as each word alone."""
-
-    def pieces(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
     added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if tokenizer.pre_tokenizer is None or re.search(r"[\s.,]", added):
+    if tokenizer.pre_tokenizer is None or re.search(rf"[\s{_MARKS}]", added):
         return False
-    separate = [piece for word in words for piece in pieces(word)]
-    return all(pieces(gap + gap.join(words) + gap) == separate for gap in gaps)
+    separate = [piece for word in words for piece in pieces(tokenizer, word)]
+    return all(pieces(tokenizer, gap + gap.join(words) + gap) == separate for gap in gaps)
 
 
 class TextEncoder:
@@ -67,11 +65,8 @@ class TextEncoder:
         self.tokenizer = tokenizer
         words = ["Word", "word", "'s", "12", "3", "?!", ".", "\u0301é", "字"]
         self.by_word = _keeps_apart(tokenizer, words, [*" \t\n\v\f\r", " \n "])
-        self.cuts_off_marks = all(_keeps_apart(tokenizer, ["word", mark], [""]) for mark in ".,")
-        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = tokenizer.get_vocab() if suffix else {}
-        self.ends_word = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
-        self.ends_word[list(vocabulary.values())] = [own.endswith(suffix) for own in vocabulary]
+        self.cuts_off_marks = all(_keeps_apart(tokenizer, ["word", mark], [""]) for mark in _MARKS)
+        self.plain = PlainWords.of(tokenizer)
         self.known_words = pa.array([], pa.string())
         self.known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -84,11 +79,11 @@ class TextEncoder:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        """A known word with a full stop or comma behind it need not be encoded again."""
-        if not self.cuts_off_marks:
+        """A known word with marks behind it need not be encoded again."""
+        if not (self.plain and self.cuts_off_marks):
             return self._look_up(words)
-        spaced = pc.replace_substring_regex(words, "([a-z])([.,])$", r"\1 \2")
-        return _word_by_word(spaced, self._look_up)
+        marked = f"([{self.plain.letters}])([{_MARKS}]+)$"
+        return _word_by_word(pc.replace_substring_regex(words, marked, r"\1 \2"), self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         # Asking in this direction builds the hash table over the shorter list.
@@ -96,15 +91,21 @@ class TextEncoder:
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         missing = np.flatnonzero(places < 0)
-        # Words of letters alone are cheaper to encode, so they are brought together.
-        missing = missing[pc.sort_indices(pc.utf8_is_alpha(words.take(missing))).to_numpy()]
         new = words.take(missing)
         places[missing] = len(self.known_words) + np.arange(len(new))
-        all_ids = pa.concat_arrays([self.known_ids, _id_lists(self._many_at_once(new))])
+        all_ids = pa.concat_arrays([self.known_ids, self._new_ids(new)])
         if self.known_words.nbytes + new.nbytes + all_ids.nbytes <= _REMEMBERED_BYTES:
             self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new]), all_ids
         return all_ids.take(places)
 
+    def _new_ids(self, words: pa.Array) -> pa.ListArray:
+        if not self.plain:
+            return _id_lists(self._many_at_once(words))
+        is_plain = pc.match_substring_regex(words, f"^[{self.plain.letters}]+$")
+        others = self._many_at_once(words.filter(pc.invert(is_plain)))
+        encoded = _id_lists([*others, self.plain.encode(words.filter(is_plain).to_pylist())])
+        return encoded.take(np.argsort(pc.sort_indices(is_plain), stable=True))
+
     def _one_by_one(self, texts: list[str]) -> Iterator[_Portion]:
         use_one_thread()
         for text in texts:
@@ -116,12 +117,6 @@ class TextEncoder:
         [(divider, _)] = self._one_by_one([_DIVIDER])
         for low in range(0, len(words), _WORDS_PER_CALL):
             some = words.slice(low, _WORDS_PER_CALL).to_pylist()
-            if len(self.ends_word) and all(map(str.isalpha, some)):
-                # Such words need no divider if the vocabulary marks where each of them ends.
-                [(ids, _)] = self._one_by_one([" ".join(some)])
-                if len(ends := np.flatnonzero(self.ends_word[ids])) == len(some):
-                    yield ids, np.diff(ends, prepend=-1)
-                    continue
             [(ids, _)] = self._one_by_one([f" {_DIVIDER} ".join([*some, ""])])
             ends = np.flatnonzero(ids == divider) if len(divider) == 1 else []
             if len(ends) == len(some):

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from ipcensus.llm import queries
 from ipcensus.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
+from ipcensus.llm.plain_words import PlainWords
 from ipcensus.llm.tokenizing import TextEncoder, load_tokenizer
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, odd_texts, prose, stored
@@ -42,7 +43,7 @@ def fill_levels(pieces):
     return list(levels.values())
 
 
-TRICKY = [*" \n\x1c\xa0\u0301Σİa1`!.,", "'s", "<|endoftext|>"]
+TRICKY = [*" \n\x1c\xa0\u0301ΣİaÉЖ1`!.,$", "'s", "<|endoftext|>"]
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -53,6 +54,28 @@ def test_remembered_words_give_the_tokenizers_own_ids(encoder, texts):
         assert [*own, 2] == ids_of(encoder.tokenizer, text)
 
 
+def test_plain_words_are_merged_as_the_tokenizer_merges_them(tokenizer):
+    plain, draw = PlainWords.of(tokenizer), random.Random(0)
+    assert set("aZéÑßЖ") <= set(plain.letters) and "İ" not in plain.letters
+    stems = sorted({token.removesuffix("</w>") for token in tokenizer.get_vocab()})
+    stems = [stem for stem in stems if not stem.strip(plain.letters)]
+    words = [*stems, *plain.letters, "a" * 1001, "ab" * 500]
+    for parts in (stems, plain.letters, "aabé"):
+        words += ["".join(draw.choices(parts, k=draw.randint(2, 8))) for _ in range(10_000)]
+    ids, lengths = plain.encode(words)
+    expected = [own.ids for own in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
+def test_other_tokenizers_get_no_shortcut():
+    assert PlainWords.of(load_tokenizer("byte_bpe_50k.json")) is None
+    merges_less = load_tokenizer(queries.PACKING_TOKENIZER)
+    merges_less.model.ignore_merges = True
+    encoder, text = TextEncoder(merges_less), "Plain words, 12 more."
+    assert encoder.by_word and encoder.plain is None
+    assert [*encoder.encode(pa.array([text]))[0], 2] == ids_of(merges_less, text)
+
+
 def test_each_placement_minimizes_the_sum_of_squares():
     draw, packer, levels = random.Random(0), SumOfSquaresPacker(20), Counter()
 
