@@ -1,15 +1,15 @@
 """Find the documents that contain a passage of a benchmark, verbatim or with a few edits.
 
 Texts are compared in lower case, with each run of anything but letters and digits as one space.
-Items are cut into overlapping passages, so that a leaked part of one is found too. The passages are
-indexed in blocks of bounded size, and every document is searched where it lies, by
-:mod:`ipcensus.llm.qgrams`.
+A window at every offset of an item is looked for, so that a leaked part is found wherever it
+starts. Items are indexed in blocks of bounded size, and every document is searched where it lies,
+by :mod:`ipcensus.llm.qgrams`.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +24,31 @@ from ipcensus.workspace import materialize, materialized, small_frame
 
 _LEAKS = f"{ROW_KEY_SCHEMA}, item_id bigint, edits int"
 _BYTES_PER_SEARCH = 1 << 19
+# A long item is indexed as several passages, which overlap so that each window lies whole in one.
+_WINDOWS_PER_PASSAGE = 400
+_CHARACTERS_PER_BLOCK = 2_000_000
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak: a passage of an item, with edits to a share of its characters."""
 
-    # A shorter item is one passage. Passages start every half length, so any one and a half
-    # lengths of an item hold a whole one.
+    # Windows of both lengths start at every offset, and a shorter item is one window. The short one
+    # finds brief quotes, and the long one bears more edits in one place.
     passage_chars: int = 100
+    quote_chars: int = field(default=70, kw_only=True)
     edit_percent: int = 10
     # Shorter items, such as "yes", would be found everywhere and prove nothing.
     min_item_chars: int = 20
     q: int = 8
-    # The passages that are indexed and broadcast at a time; each block is a pass over the corpus.
+    # The most passages indexed and broadcast at a time; each block is a pass over the corpus.
     block_passages: int = 20_000
 
+    @property
+    def windows(self) -> tuple[int, int]:
+        """The lengths of the windows that are looked for."""
+        return self.quote_chars, self.passage_chars
+
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
@@ -82,6 +91,8 @@ class _Normalizer:
         flat, offsets = code_points(texts.to_pylist())
         flat = self.table.take(flat)
         surplus = np.flatnonzero((flat[1:] | flat[:-1]) == 0) + 1
+        # A text keeps its opening gap, however the text before it ends.
+        surplus = surplus[~np.isin(surplus, offsets)]
         return np.delete(flat, surplus), offsets - np.searchsorted(surplus, offsets)
 
 
@@ -93,7 +104,7 @@ def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Data
     passages = map_batches(items, cut, "item_id bigint, passage string").distinct()
     waiting = materialize(passages).toLocalIterator()
     leaks = [small_frame(docs.sparkSession, [], _LEAKS)]
-    while block := list(islice(waiting, rule.block_passages)):
+    for block in _blocks(waiting, rule.block_passages):
         leaks.append(_leaks_of_block(texts, block, rule))
     by_row = reduce(DataFrame.union, leaks).groupBy(ROW_KEY)
     item_ids = F.sort_array(F.collect_set("item_id"))
@@ -102,20 +113,31 @@ def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Data
 
 def _passages(normalize: _Normalizer, rule: LeakRule, batch: pa.RecordBatch) -> Iterator[list]:
     flat, offsets = normalize(batch["text"])
-    rows, passages = [], []
+    rows, passages, overlap = [], [], max(rule.windows) - 1
     for row, (low, high) in enumerate(pairwise(offsets)):
         item = flat[low:high].tobytes().decode("utf-32-le").strip("\0")
         if len(item) >= max(rule.min_item_chars, rule.q):
-            last = max(0, len(item) - rule.passage_chars)
-            for start in [*range(0, last, rule.passage_chars // 2), last]:
+            for start in range(0, max(1, len(item) - overlap), _WINDOWS_PER_PASSAGE):
                 rows.append(row)
-                passages.append(item[start : start + rule.passage_chars])
+                passages.append(item[start : start + _WINDOWS_PER_PASSAGE + overlap])
     yield [batch["item_id"].take(np.array(rows, np.int64)), passages]
 
 
+def _blocks(passages: Iterator[Row], most_passages: int) -> Iterator[list[Row]]:
+    block, characters = [], 0
+    for row in passages:
+        block.append(row)
+        characters += len(row.passage)
+        if len(block) >= most_passages or characters >= _CHARACTERS_PER_BLOCK:
+            yield block
+            block, characters = [], 0
+    if block:
+        yield block
+
+
 def _leaks_of_block(texts: DataFrame, block: list[Row], rule: LeakRule) -> DataFrame:
     item_ids, passages = zip(*block)
-    built = PassageIndex(passages, rule.q, rule.edit_percent)
+    built = PassageIndex(passages, rule.q, rule.edit_percent, rule.windows)
     shared = broadcast(texts.sparkSession, (pa.array(item_ids, pa.int64()), built))
     normalize = _Normalizer()
 

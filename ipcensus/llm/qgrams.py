@@ -1,9 +1,10 @@
 """Find passages in texts despite a few edits: a q-gram filter, then banded alignment.
 
-A passage of m characters that occurs with at most k edits leaves at least m + 1 - q(k + 1) of its
+A window of m characters that occurs with at most k edits leaves at least m + 1 - q(k + 1) of its
 q-grams intact (Jokinen and Ukkonen, MFCS 1991), and they lie on k + 1 neighboring diagonals. Shared
-q-grams are therefore counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006),
-and only the bands that reach this bound are aligned. The filter loses no occurrence.
+q-grams are therefore counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006).
+Along each band, the window at every offset of the passage is held to this bound, and only those
+that reach it are aligned. The filter loses no occurrence.
 """
 
 import sys
@@ -18,8 +19,9 @@ from ipcensus.llm.arrays import GOLDEN, bounded_cuts, code_points, offsets_of, r
 _CHARACTERS_PER_SCAN = 1 << 20
 _HITS_PER_COUNT = 1 << 20
 _BANDS_PER_ALIGNMENT = 1 << 12
-# Fill values that are no characters, and so match nothing.
-_NO_TEXT, _NO_PASSAGE = sys.maxunicode + 1, sys.maxunicode + 2
+_SPANS_PER_TABLE = 1 << 10
+# A fill value that is no character, and so matches nothing.
+_NO_TEXT = sys.maxunicode + 1
 
 
 class Occurrences(NamedTuple):
@@ -30,23 +32,42 @@ class Occurrences(NamedTuple):
     edits: np.ndarray
 
 
+class _Bands(NamedTuple):
+    """Bands of a text and a passage, each with its lowest diagonal and its lowest hit key."""
+
+    texts: np.ndarray
+    passages: np.ndarray
+    diagonals: np.ndarray
+    keys: np.ndarray
+
+    def take(self, some: np.ndarray | slice) -> "_Bands":
+        return _Bands(*(column[some] for column in self))
+
+
 class PassageIndex:
     """The q-grams of some passages, each at least ``q`` long, with their edit budgets.
 
-    A budget is ``edit_percent`` of the passage's length, but never so much that no q-gram need
-    survive.
+    A passage occurs where any window of it does, at any offset and of any length in ``windows``.
+    Without ``windows``, or if it is shorter, the whole passage is the window. A budget is
+    ``edit_percent`` of the window's length, but never so much that no q-gram need survive.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, edit_percent: int) -> None:
+    def __init__(
+        self, passages: Sequence[str], q: int, edit_percent: int, windows: Sequence[int] = ()
+    ) -> None:
         self.q = q
         self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = np.minimum(self.lengths * edit_percent // 100, self.lengths // q - 1)
-        self.bounds = self.lengths + 1 - q * (self.budgets + 1)
-        self.longest, self.slack = int(self.lengths.max()), int(self.budgets.max())
+        self.longest = int(self.lengths.max())
+        windows = sorted(set(windows)) or [self.longest]
+        self.windows_per_run = max(1, windows[0] // 2)
+        # These have a row per passage and a column per window length.
+        self.windows = np.minimum(self.lengths[:, None], windows)
+        self.budgets = np.minimum(self.windows * edit_percent // 100, self.windows // q - 1)
+        self.bounds = self.windows + 1 - q * (self.budgets + 1)
+        self.least_bounds, self.slack = self.bounds.min(axis=1), int(self.budgets.max())
 
         flat, offsets = code_points(passages)
-        self.characters = np.full((len(passages), self.longest), _NO_PASSAGE, np.uint32)
-        self.characters[np.arange(self.longest) < self.lengths[:, None]] = flat
+        self.characters, self.offsets = flat, offsets
 
         # Unequal q-grams may share a slot. That only adds hits, which alignment sorts out.
         self.slot_bits = min(23, len(flat).bit_length() + 5)
@@ -65,12 +86,10 @@ class PassageIndex:
             yield from self._verified(scanned, (offsets - low).clip(0, len(scanned)))
 
     def _verified(self, flat: np.ndarray, offsets: np.ndarray) -> Iterator[Occurrences]:
-        for texts, passages, diagonals in self._promising_bands(flat, offsets):
-            for low in range(0, len(texts), _BANDS_PER_ALIGNMENT):
-                some = slice(low, low + _BANDS_PER_ALIGNMENT)
-                edits = self._edits(flat, offsets, texts[some], passages[some], diagonals[some])
-                found = edits <= self.budgets[passages[some]]
-                yield Occurrences(texts[some][found], passages[some][found], edits[found])
+        for hits, bands in self._promising_bands(flat, offsets):
+            for low in range(0, len(bands.texts), _BANDS_PER_ALIGNMENT):
+                some = bands.take(slice(low, low + _BANDS_PER_ALIGNMENT))
+                yield self._best_windows(flat, offsets, hits, some)
 
     def _slots(self, flat: np.ndarray) -> np.ndarray:
         hashes, reach = flat.astype(np.uint64), 1
@@ -81,9 +100,10 @@ class PassageIndex:
         return (hashes * GOLDEN >> np.uint64(64 - self.slot_bits)).view(np.int64)
 
     def _promising_bands(self, flat: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Text, passage and lowest diagonal of each band that meets its passage's bound.
+        """The sorted keys of the hits, and the bands that have enough of them for a window.
 
         Diagonals are counted in bins of ``slack + 1``, and a band is any two neighboring bins.
+        Keys sort by passage, bin and place in the passage.
         """
         slots = self._slots(flat)
         places = np.flatnonzero(self.is_used[slots])
@@ -101,33 +121,100 @@ class PassageIndex:
             grams = ranges(firsts[some], counts[some])
             diagonals = np.repeat(spaced[some], counts[some]) - self.gram_places[grams]
             bins = self.gram_passages[grams] * n_bins + diagonals // width
-            bins, hits = np.unique(bins, return_counts=True)
-            hits[:-1] += hits[1:] * (np.diff(bins) == 1)
-            passages, bins = np.divmod(bins[hits >= self.bounds[bins // n_bins]], n_bins)
+            hits = np.sort(bins * self.longest + self.gram_places[grams])
+            bins = hits // self.longest
+            edges = np.flatnonzero(np.diff(bins, prepend=-1, append=-1))
+            bins, sizes = bins[edges[:-1]], np.diff(edges)
+            sizes[:-1] += sizes[1:] * (np.diff(bins) == 1)
+            kept = bins[sizes >= self.least_bounds[bins // n_bins]]
+            passages, bins = np.divmod(kept, n_bins)
             texts = np.searchsorted(offsets + shifts, bins * width + margin, "right") - 1
-            yield texts, passages, bins * width - shifts[texts]
+            yield hits, _Bands(texts, passages, bins * width - shifts[texts], kept * self.longest)
+
+    def _best_windows(
+        self, flat: np.ndarray, offsets: np.ndarray, hits: np.ndarray, bands: _Bands
+    ) -> Occurrences:
+        """For each text and passage, the least edits of any window that is within its budget.
+
+        Neighboring windows form a run. None of them has fewer edits than the core that they share,
+        so a run is settled once its core is over budget or no better than a window already found.
+        """
+        runs, kinds, firsts, sizes = self._promising_runs(hits, bands)
+        windows, budgets, bounds = (
+            values[runs.passages, kinds] for values in (self.windows, self.budgets, self.bounds)
+        )
+        floors = self._edits(flat, offsets, runs, firsts + sizes - 1, windows - sizes + 1)
+        pairs = runs.texts * len(self.lengths) + runs.passages
+        pairs, pair_of = np.unique(pairs, return_inverse=True)
+        best = np.full(len(pairs), self.slack + 1, np.int32)
+        for low, high in pairwise([0, 1, self.windows_per_run]):
+            unsettled = np.flatnonzero((floors <= budgets) & (floors < best[pair_of]))
+            counts = np.minimum(sizes[unsettled], high) - low
+            own, starts = np.repeat(unsettled, counts), ranges(firsts[unsettled] + low, counts)
+            passes = self._shared_grams(hits, runs.keys[own], starts, windows[own]) >= bounds[own]
+            own, starts = own[passes], starts[passes]
+            edits = self._edits(flat, offsets, runs.take(own), starts, windows[own])
+            fits = edits <= budgets[own]
+            np.minimum.at(best, pair_of[own[fits]], edits[fits])
+        found = best <= self.slack
+        return Occurrences(*np.divmod(pairs[found], len(self.lengths)), best[found])
+
+    def _promising_runs(self, hits: np.ndarray, bands: _Bands) -> tuple:
+        """Band, window column, first offset and window count of each run that meets its bound."""
+        n_windows = (self.lengths[bands.passages, None] - self.windows[bands.passages] + 1).ravel()
+        n_runs = -(-n_windows // self.windows_per_run)
+        own, kinds = np.divmod(np.repeat(np.arange(len(n_runs)), n_runs), self.windows.shape[1])
+        firsts = ranges(np.zeros_like(n_runs), n_runs) * self.windows_per_run
+        sizes = np.minimum(np.repeat(n_windows, n_runs) - firsts, self.windows_per_run)
+        cells = bands.passages[own], kinds
+        shared = self._shared_grams(hits, bands.keys[own], firsts, self.windows[cells] + sizes - 1)
+        kept = shared >= self.bounds[cells]
+        return bands.take(own[kept]), kinds[kept], firsts[kept], sizes[kept]
+
+    def _shared_grams(
+        self, hits: np.ndarray, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """How many hits in the two bins of each band lie within a span of its passage."""
+        lows = keys + starts + np.array([[0], [self.longest]])
+        highs = lows + lengths - self.q + 1
+        return (np.searchsorted(hits, highs) - np.searchsorted(hits, lows)).sum(axis=0)
 
     def _edits(
         self,
         flat: np.ndarray,
         offsets: np.ndarray,
-        texts: np.ndarray,
-        passages: np.ndarray,
-        diagonals: np.ndarray,
+        bands: _Bands,
+        starts: np.ndarray,
+        lengths: np.ndarray,
     ) -> np.ndarray:
-        """The least edit distance of each passage to a piece of its text near its band."""
+        """The least edit distance of a span of each passage to its text near its band."""
         # Between its q-grams, an alignment may stray from the band by its budget.
-        steps = np.arange(4 * self.slack + 2, dtype=np.int32)
-        places = (diagonals - self.slack)[:, None] + np.arange(self.longest + len(steps))
-        is_inside = (offsets[texts, None] <= places) & (places < offsets[texts + 1, None])
-        regions = np.where(is_inside, flat.take(places, mode="clip"), _NO_TEXT)
-        characters, lengths = self.characters[passages], self.lengths[passages]
-
-        edits = np.empty(len(texts), np.int32)
-        costs = np.zeros((len(texts), len(steps)), np.int32)
-        for row in range(lengths.max()):
-            reached = costs + (regions[:, row : row + len(steps)] != characters[:, row, None])
-            np.minimum(reached[:, :-1], costs[:, 1:] + 1, out=reached[:, :-1])
-            costs = np.minimum.accumulate(reached - steps, axis=1) + steps
-            edits[lengths == row + 1] = costs[lengths == row + 1].min(axis=1)
+        width = 4 * self.slack + 2
+        edits, order = np.empty(len(starts), np.int32), np.argsort(lengths)
+        for low in range(0, len(order), _SPANS_PER_TABLE):
+            some = order[low : low + _SPANS_PER_TABLE]
+            texts, passages, diagonals, _ = bands.take(some)
+            along = starts[some] + np.arange(lengths[some].max() + width)[:, None]
+            places = diagonals - self.slack + along
+            is_inside = (offsets[texts] <= places) & (places < offsets[texts + 1])
+            regions = np.where(is_inside, flat.take(places, mode="clip"), _NO_TEXT)
+            spans = self.characters.take(self.offsets[passages] + along[:-width], mode="clip")
+            edits[some] = _banded_distances(spans, lengths[some], regions, width)
         return edits
+
+
+def _banded_distances(
+    spans: np.ndarray, lengths: np.ndarray, regions: np.ndarray, width: int
+) -> np.ndarray:
+    """The least edits of each column of ``spans`` to a piece of its region, within a band."""
+    edits = np.empty(len(lengths), np.int32)
+    costs = np.zeros((width, len(lengths)), np.min_scalar_type(len(regions)))
+    for row, wanted in enumerate(spans):
+        reached = costs + (regions[row : row + width] != wanted)
+        np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
+        # Any number of inserted characters is a sum of powers of two.
+        for gap in (1 << bit for bit in range((width - 1).bit_length())):
+            np.minimum(reached[gap:], reached[:-gap] + gap, out=reached[gap:])
+        costs, ends = reached, lengths == row + 1
+        edits[ends] = costs[:, ends].min(axis=0)
+    return edits

@@ -1,6 +1,7 @@
 """The q-gram filter loses no passage that full alignment finds."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -58,6 +59,50 @@ def test_the_index_finds_what_full_alignment_finds(monkeypatch, q, portion):
     }
 
 
+@pytest.mark.parametrize("q, portion", [(8, 1 << 20), (3, 50)])
+def test_the_index_finds_the_best_window_at_any_offset(monkeypatch, q, portion):
+    monkeypatch.setattr(qgrams, "_HITS_PER_COUNT", portion)
+    monkeypatch.setattr(qgrams, "_CHARACTERS_PER_SCAN", 10 * portion)
+    draw, windows = random.Random(q), (24, 32)
+    passages = ["".join(draw.choices("abc", k=size)) for size in (20, 28, 70)] + ["ab" * 20]
+    texts = []
+    for passage in draw.choices(passages, [1, 1, 6, 1], k=60):
+        start = draw.randrange(max(1, len(passage) - 30))
+        quote = edited(passage[start : start + draw.randrange(22, 40)], draw.randrange(6), draw)
+        texts.append("c" * draw.choice([0, 7]) + quote + "b" * draw.choice([0, 7]))
+    found, expected = {}, {}
+    for occurrences in qgrams.PassageIndex(passages, q, 10, windows).search(*code_points(texts)):
+        for text, passage, edits in zip(*occurrences):
+            found[text, passage] = min(edits, found.get((text, passage), edits))
+    for (i, text), (j, passage), window in product(enumerate(texts), enumerate(passages), windows):
+        size = min(window, len(passage))
+        pieces = {passage[start : start + size] for start in range(len(passage) - size + 1)}
+        edits = min(least_edits(piece, text) for piece in pieces)
+        if edits <= min(size // 10, size // q - 1):
+            expected[i, j] = min(edits, expected.get((i, j), edits))
+    assert len(found) > 25
+    assert found == expected
+
+
+def test_a_quote_is_found_at_every_offset_of_an_item(spark):
+    item = prose(1, 170).lower().replace(",", "").replace(".", "")
+    quotes = [
+        (size, item[start : start + size])
+        for size in (70, 100, 120)
+        for start in range(len(item) - size + 1)
+    ]
+    flags = flag_contaminated(documents(spark, quotes), table(spark, "benchmark", [(1, item)]))
+    assert rows_of(flags) == in_order((size, True, [1], 0) for size, _ in quotes)
+
+
+def test_a_long_quote_bears_edits_that_crowd_in_its_middle(spark):
+    item = prose(1, 60).lower().replace(",", "").replace(".", "")
+    # Made up for the test: quotes that are deliberately corrupted.
+    quotes = [(edits, item[25:70] + "z" * edits + item[70 + edits : 125]) for edits in (10, 11)]
+    flags = flag_contaminated(documents(spark, quotes), table(spark, "benchmark", [(1, item)]))
+    assert rows_of(flags) == [(10, True, [1], 10), (11, False, [], None)]
+
+
 @pytest.mark.parametrize("block_passages", [20_000, 5])
 def test_leaks_are_found_in_any_disguise_and_place(spark, block_passages):
     long, short, nameless = prose(1, 60, "cc"), prose(2, 8, "bb"), prose(3, 20, "bb")
