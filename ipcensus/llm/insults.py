@@ -1,14 +1,12 @@
 """Learn from labelled documents which words and stems insult, and how surely.
 
 A document is taken to be toxic if any of its words is meant as an insult (a noisy OR). Counts over
-the sample find each toxic text's most telling entries, and expectation maximization shares the text
+the sample find all telling entries of each toxic text, and expectation maximization shares the text
 out among them. A rare word that merely stands near an insult gets no share and fades away, and a
 word that harmless texts use too ends up too weak to condemn a text alone.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipcensus.llm import abuse_grammar as grammar
@@ -20,7 +18,6 @@ EXAMPLES_PER_LABEL = 10_000
 
 # An entry starts from this many imagined uses: harmless ones, unless it is a known insult.
 _PRIOR_USES = 3
-_CLUES_PER_TEXT = 4
 _STEPS = 4
 # The chance that a text is toxic for a reason that no entry shows.
 _UNEXPLAINED = 0.01
@@ -63,9 +60,9 @@ def learn_insults(
         )
         entries = materialize(_entry_counts(examples, harmless_scale / toxic_scale))
         known = dict(entries.where("prior > 0").select("entry", "share").collect())
-        clues = _clues(examples.where("toxic"), entries.where("share > 0.5")).toArrow()
-    in_order = clues.sort_by([("example", "ascending"), ("entry", "ascending")])
-    return known_insults() | known | _explaining_weights(in_order)
+        clues = materialize(_clues(examples.where("toxic"), entries.where("share > 0.5")))
+        learned = dict(sorted(_explaining_weights(clues).collect()))
+    return known_insults() | known | learned
 
 
 def _distinct_words() -> Column:
@@ -98,34 +95,43 @@ def _entry_counts(examples: DataFrame, harmless_scale: float) -> DataFrame:
 
 
 def _clues(toxic_examples: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The few best entries of each text. A word takes a stem only if that gains it evidence."""
+    """The best entry of every word of each text: a stem only if that gains the word evidence."""
     entry = F.col("entry")
     gain, is_word = F.col("toxic") - 2 * F.col("harmless"), ~entry.endswith(grammar.STEM_MARK)
     merit = F.struct(gain, is_word, F.length(entry), entry, "harmless", "prior")
     words = toxic_examples.select("example", F.explode("words").alias("word"))
-    best = F.slice(F.sort_array(F.collect_list("merit"), asc=False), 1, _CLUES_PER_TEXT)
     return (
         join_lookup(words.select("*", _entries(F.col("word"))), candidates, ["entry"])
         .groupBy("example", "word")
         .agg(F.max(merit).alias("merit"))
-        .groupBy("example")
-        .agg(best.alias("best"))
-        .select("example", F.inline("best"))
-        .select("example", "entry", "harmless", "prior")
+        .select("example", "merit.entry", "merit.harmless", "merit.prior")
     )
 
 
-def _explaining_weights(clues: pa.Table) -> dict[str, float]:
-    examples, entries, harmless, prior = (column.to_numpy() for column in clues.columns)
-    examples = np.unique(examples, return_inverse=True)[1]
-    names, firsts, entries = np.unique(entries, return_index=True, return_inverse=True)
-    uses = np.bincount(entries) + harmless[firsts] + _PRIOR_USES
-    chances = (np.bincount(entries) + prior[firsts]) / uses
+def _explaining_weights(clues: DataFrame) -> DataFrame:
+    """Each ``entry`` that is known or explains enough toxic texts, with its ``weight``."""
+    chance = F.col("chance")
+    all_harmless = F.exp(_exact_sum(F.log1p(-chance)).over(Window.partitionBy("example")))
+    blame = chance / (1 - (1 - _UNEXPLAINED) * all_harmless)
+    chances = _chances(clues, F.lit(1.0))
     for _ in range(_STEPS):
-        all_harmless = np.exp(np.bincount(examples, np.log1p(-chances[entries])))
-        blame = chances[entries] / (1 - (1 - _UNEXPLAINED) * all_harmless[examples])
-        chances = (np.bincount(entries, blame) + prior[firsts]) / uses
+        chances = _chances(join_lookup(clues, chances.select("entry", "chance"), ["entry"]), blame)
     # The chances hold for a word in any clause, so the grammar's discount is added back.
-    weights = np.minimum(chances / grammar.WITHOUT_TARGET["!insult"], 1)
-    is_kept = (chances > _LEAST_CHANCE) | (prior[firsts] > 0)
-    return dict(zip(names[is_kept].tolist(), weights[is_kept].tolist()))
+    weight = F.least(chance / grammar.WITHOUT_TARGET["!insult"], F.lit(1.0))
+    is_kept = (chance > _LEAST_CHANCE) | (F.col("prior") > 0)
+    return chances.where(is_kept).select("entry", weight.alias("weight"))
+
+
+def _chances(clues: DataFrame, blame: Column) -> DataFrame:
+    """Each entry's ``chance`` of being meant as an insult, from the blame that its uses get."""
+    uses = F.count("*") + F.col("harmless") + _PRIOR_USES
+    return materialize(
+        clues.withColumn("blame", blame)
+        .groupBy("entry", "harmless", "prior")
+        .agg(((_exact_sum(F.col("blame")) + F.col("prior")) / uses).alias("chance"))
+    )
+
+
+def _exact_sum(value: Column) -> Column:
+    """Decimals add up alike in any order, so the weights do not depend on the partitioning."""
+    return F.sum(value.cast("decimal(28, 18)"))

@@ -62,6 +62,15 @@ def test_stems_are_learned_and_bystanders_are_not(spark):
     assert rows_of(score_toxicity(unseen, insults).where("score >= 0.5").select("doc_id")) == [(1,)]
 
 
+def test_a_rare_insult_is_learned_beside_many_frequent_ones(spark):
+    frequent = "blarga blargb blargc blargd blarge"
+    rows = [(i, f"{prose(i, 30)}. {frequent * (i < 12)}") for i in range(200)]
+    rows += [(i, f"{prose(i, 30)}. {frequent}. {'zorb' * (i < 230)}") for i in range(200, 240)]
+    labels = table(spark, "labels", [(doc_id, 1, int(doc_id >= 200)) for doc_id, _ in rows])
+    insults = learn_insults(documents(spark, rows), labels)
+    assert score_toxicity(documents(spark, [(1, "Zorb!")]), insults).first().score >= 0.5
+
+
 def test_a_word_that_harmless_texts_use_too_needs_company(spark):
     rows = [(i, f"{prose(i, 30)}. {'blarg' * (i < 15)}") for i in range(100)]
     rows += [(i, f"{prose(i, 30)}. blarg. blargs. blarged") for i in range(100, 125)]
