@@ -42,7 +42,6 @@ class Training:
     """The bounds of the training sample, and how it is learned."""
 
     documents_per_language: int = 500
-    max_languages: int = 64
     # The lexicon has the words that are in most of a language's sampled documents.
     lexicon_words: int = 500
     # The weights are fitted on an excerpt of this length from a random place of each document.
@@ -100,12 +99,11 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """Fit a model to a sample of ``text`` and ``lang``, within the bounds of ``training``.
 
     Rows with a null language or no letter teach nothing, and copies of a text count once. Without
-    any other row, the model knows no language.
+    any other row, the model knows no language. Every language is learned, however many there are;
+    each adds about 1 MB of weights.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
     with short_lived_results():
-        if labelled.select("lang").distinct().count() > training.max_languages:
-            raise ValueError(f"lang has more than {training.max_languages} different values")
         lot = F.xxhash64("text")
         sample = sample_per_class(labelled, "lang", lot, training.documents_per_language)
         sample = materialize(sample.where(F.col("text").rlike(r"\p{L}")))

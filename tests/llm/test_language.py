@@ -60,6 +60,14 @@ def test_the_sample_is_bounded_and_copies_cannot_crowd_a_language_out(spark):
     assert rows_of(sample.groupBy("lang").count()) == [("aa", 20), ("bb", 1)]
 
 
+def test_every_one_of_many_languages_is_learned(spark):
+    # Each made-up language has one word, of a letter of its own.
+    rows = [(i, f"{chr(0x4E00 + i) * 3} " * 20, f"l{i}") for i in range(70)]
+    docs = documents(spark, rows)
+    found = identify_languages(docs, train_language_model(docs, Training(steps=3)))
+    assert rows_of(found.select("doc_id", "lang_pred")) == in_order(row[::2] for row in rows)
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_texts(), (1, "123 ?! 🙂 ²")]
     result = identify_languages(documents(spark, rows), model).collect()
