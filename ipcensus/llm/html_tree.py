@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -38,7 +39,7 @@ _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 # A word of a name, without the number that may follow it. Generated names such as c3ad91 have none.
 _NAME_WORD = re.compile(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])")
 _NUMBERING = re.compile(r"[-_]\d+")
-# As in browsers, elements nested deeper than a limit become part of their ancestor.
+# Block elements nested deeper than this share their ancestor's node, but keep their own marks.
 _MAX_DEPTH = 100
 # Matching takes time with the square of a level's nodes, so beyond so many they are not told apart.
 # That makes the layout coarser, but leaves out no text.
@@ -65,6 +66,16 @@ class Node:
             yield from child.walk()
 
 
+@dataclass(eq=False, slots=True)
+class _Mark:
+    """An element that is marked as furniture, and what it holds."""
+
+    tag: str
+    outer: "_Mark | None"
+    chars: int = 0
+    has_headline: bool = False
+
+
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
@@ -72,10 +83,11 @@ class _Element:
     article: Node | None = None
     in_main: bool = False
     in_link: bool = False
-    # The elements, from the root down to this one, that are marked as furniture.
-    marks: tuple["_Element", ...] = ()
-    chars: int = 0
-    has_headline: bool = False
+    # The innermost mark on this element or around it.
+    mark: _Mark | None = None
+    # How many block elements are open here, and the innermost one's place among the open elements.
+    level: int = 0
+    block_place: int = 0
 
 
 class Block(NamedTuple):
@@ -94,6 +106,9 @@ class Page:
     def __init__(self, markup: str) -> None:
         self.root = Node("body")
         self._open = [_Element("body", self.root)]
+        self._places: dict[str, list[int]] = defaultdict(list)
+        self._marks: list[_Mark] = []
+        self._chars = 0
         self._level_sizes = [0] * _MAX_DEPTH
         self._pieces: list[tuple[_Element, str]] = []
         self._runs = [self._pieces]
@@ -115,8 +130,9 @@ class Page:
     def _add_text(self, text: str) -> None:
         if text:
             self._pieces.append((self._open[-1], text))
-            for element in (self._open[0], *self._open[-1].marks):
-                element.chars += len(text)
+            self._chars += len(text)
+            if mark := self._open[-1].mark:
+                mark.chars += len(text)
 
     def _break_block(self) -> None:
         if self._pieces:
@@ -126,23 +142,32 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK:
             self._break_block()
-            for element in self._open[:0:-1]:
-                if element.tag == "p" or element.tag in _CLOSED_BY.get(tag, ()):
-                    self._end(element.tag)
-                elif element.tag in _BLOCK:
-                    break
+            closed = ("p", *_CLOSED_BY.get(tag, ()))
+            while (inner := self._open[self._open[-1].block_place].tag) in closed:
+                self._end(inner)
         if tag == "br":
             self._add_text(" ")
-        elif tag == "h1":
-            for mark in self._open[-1].marks:
-                mark.has_headline = True
+        elif tag == "h1" and (mark := self._open[-1].mark):
+            mark.has_headline = True
         is_empty = tag in _VOID or (tag not in _BLOCK and attributes.endswith("/") and tag != "a")
-        if not is_empty and len(self._open) < _MAX_DEPTH:
-            self._open.append(_element(self._open[-1], tag, attributes, self._child))
+        if not is_empty:
+            self._push(_element(self._open[-1], tag, attributes, self._child))
+
+    def _push(self, element: _Element) -> None:
+        parent, is_block = self._open[-1], element.tag in _BLOCK
+        element.level = parent.level + is_block
+        element.block_place = len(self._open) if is_block else parent.block_place
+        if element.mark is not parent.mark:
+            self._marks.append(element.mark)
+        self._places[element.tag].append(len(self._open))
+        self._open.append(element)
 
     def _child(self, parent: Node, label: str) -> Node:
         """Siblings with one label share a node, unless only their place tells them apart."""
-        is_full = self._level_sizes[len(self._open)] >= _NODES_PER_LEVEL
+        level = self._open[-1].level + 1
+        if level >= _MAX_DEPTH:
+            return parent
+        is_full = self._level_sizes[level] >= _NODES_PER_LEVEL
         if is_full or label not in ("div", "td"):
             for sibling in reversed(parent.children):
                 if sibling.label == label:
@@ -150,31 +175,36 @@ class Page:
                     return sibling
         if is_full:
             return parent
-        self._level_sizes[len(self._open)] += 1
+        self._level_sizes[level] += 1
         parent.children.append(Node(label, parent))
         return parent.children[-1]
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCK:
             self._break_block()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                del self._open[depth:]
-                return
-            if self._open[depth].tag in _BLOCK and tag not in _BLOCK:
-                return
+        places = self._places.get(tag)
+        # The end of an inline element closes no block.
+        if places and (tag in _BLOCK or places[-1] > self._open[-1].block_place):
+            for _ in range(len(self._open) - places[-1]):
+                self._places[self._open.pop().tag].pop()
+
+    def _furniture(self) -> set[_Mark]:
+        """A mark on what holds the headline and most of the text is a mark on a mere frame."""
+        for mark in reversed(self._marks):
+            if mark.outer:
+                mark.outer.chars += mark.chars
+                mark.outer.has_headline |= mark.has_headline
+        furniture = set()
+        for mark in self._marks:
+            is_frame = mark.has_headline and 2 * mark.chars > self._chars and mark.tag != "header"
+            if not is_frame or mark.outer in furniture:
+                furniture.add(mark)
+        return furniture
 
     def _blocks(self) -> Iterator[Block]:
-        def is_furniture(element: _Element) -> bool:
-            """A mark on what holds the headline and most of the text is a mark on a mere frame."""
-            return any(
-                not (mark.has_headline and 2 * mark.chars > self._open[0].chars)
-                or mark.tag == "header"
-                for mark in element.marks
-            )
-
+        furniture = self._furniture()
         for run in self._runs:
-            pieces = [piece for piece in run if not (piece[0].marks and is_furniture(piece[0]))]
+            pieces = [piece for piece in run if piece[0].mark not in furniture]
             if text := " ".join("".join(_unescaped(own) for _, own in pieces).split()):
                 link_chars = sum(len(own.strip()) for element, own in pieces if element.in_link)
                 yield Block(pieces[0][0].node, text, link_chars, pieces[0][0].article)
@@ -207,9 +237,8 @@ def _element(
     label = " ".join([tag, *_NUMBERING.sub("", names).split()[:1]])
     node = child_of(parent.node, label) if tag in _BLOCK else parent.node
     article = parent.article or (node if is_article else None)
-    element = _Element(tag, node, article, in_main, parent.in_link or tag == "a")
-    element.marks = (*parent.marks, element) if is_marked else parent.marks
-    return element
+    mark = _Mark(tag, parent.mark) if is_marked else parent.mark
+    return _Element(tag, node, article, in_main, parent.in_link or tag == "a", mark)
 
 
 def match_trees(template: tuple, shape: tuple) -> tuple[int, dict]:

@@ -107,6 +107,18 @@ def test_markup_is_read_like_a_browser_would(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<span><section>"])
+@pytest.mark.parametrize("depth", [98, 99, 5000])
+def test_marks_hold_at_any_depth(opening, depth):
+    page = Page(
+        f"{opening * depth}<nav>menu</nav><article><p>story</p>"
+        "<div class=comments><div>first</div>second</div>end</article><footer>legal</footer>rest"
+    )
+    blocks = [(block.text, block.article is not None) for block in page.blocks]
+    assert blocks == [("story", True), ("end", True), ("rest", False)]
+    assert match_trees(page.root.shape(), page.root.shape())[0] == len(list(page.root.walk()))
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> <tr> <br> x".split())))
 def test_no_nesting_loses_text(pieces):
