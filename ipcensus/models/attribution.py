@@ -10,11 +10,12 @@ predict the same.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcensus.functions import addresses, names
 from ipcensus.operators.joins import join_lookup
+from ipcensus.operators.slices import in_slices, key_id, once_per_key
 from ipcensus.sinks.table import store
 from ipcensus.workspace import materialize
 
@@ -25,19 +26,36 @@ VOTES = {32: 4_000_000_000, 24: 2_000_000_000, 16: 1_000_000_000, 0: 1_000_000}
 _CLUE = ["prefix_length", "network_number"]
 
 
-def file_clues(records: DataFrame) -> DataFrame:
-    """The distinct clues of each file, and for each the least ``written_at`` that shows it."""
+def file_addresses(records: DataFrame) -> DataFrame:
+    """Each file's ``file_id``, when it was ``begun_at``, and its ``ip_numbers``, per slice."""
     number = F.when(addresses.is_valid("source_ip"), addresses.number("source_ip"))
-    length = F.col("prefix_length")
-    network = F.when(length == 0, 0).otherwise(addresses.network(F.col("ip_number"), length))
-    return (
-        records.select("file_path", "written_at", number.alias("ip_number"))
-        .withColumn("prefix_length", F.explode(F.lit(list(VOTES))))
-        .withColumn("network_number", network)
-        .where(F.col("network_number").isNotNull())
-        .groupBy("file_path", *_CLUE)
-        .agg(F.min("written_at").alias("written_at"))
+    numbered = records.select("file_path", "written_at", number.alias("ip_number"))
+    return materialize(
+        in_slices(numbered, "file_path", ["ip_number"], begun_at=F.min("written_at"))
+        .groupBy("file_path", "slice", "cut_id")
+        .agg(
+            F.min(F.coalesce("begun_at", "written_at")).alias("begun_at"),
+            F.collect_set("ip_number").alias("ip_numbers"),
+        )
+        .select("file_path", key_id().alias("file_id"), "begun_at", "ip_numbers")
+    )
+
+
+def file_clues(files: DataFrame, *columns: str) -> DataFrame:
+    """The distinct clues of each of the :func:`file_addresses`, with some of its ``columns``."""
+
+    def networks(length: int) -> Column:
+        numbers = F.col("ip_numbers") if length else F.array(F.lit(0).cast("long"))
+        masked = F.transform(numbers, lambda number: addresses.network(number, length))
+        return F.array_distinct(masked)
+
+    by_length = F.map_from_arrays(F.lit(list(VOTES)), F.array(*map(networks, VOTES)))
+    clues = (
+        files.select("file_id", *columns, F.explode(by_length).alias("prefix_length", "networks"))
+        .withColumn("network_number", F.explode("networks"))
+        .drop("networks")
     )
+    return once_per_key(clues, "file_id")
 
 
 def train(labelled_clues: DataFrame) -> DataFrame:
@@ -59,9 +77,9 @@ def predict(clues: DataFrame, model: DataFrame) -> DataFrame:
     """Each file's ``predicted_environment`` and its share of the votes as ``confidence``."""
     return (
         join_lookup(clues, model, _CLUE, "left")
-        .groupBy("file_path", "environment")
+        .groupBy("file_id", "environment")
         .agg(F.sum("votes").alias("votes"))
-        .groupBy("file_path")
+        .groupBy("file_id")
         .agg(
             F.max(F.struct("votes", "environment"))["environment"].alias("predicted_environment"),
             (F.max("votes") / F.sum("votes")).alias("confidence"),
@@ -71,16 +89,13 @@ def predict(clues: DataFrame, model: DataFrame) -> DataFrame:
 
 def attribute_files(records: DataFrame, train_before: datetime, model_table: str) -> DataFrame:
     """Train on the logs begun before an instant, store the model, and predict all other files."""
-    clues = materialize(file_clues(records))
     is_log = names.is_log("file_path")
     label = F.when(is_log, names.environment("file_path"))
-    training_files = clues.where(
-        (F.col("prefix_length") == 0) & (F.col("written_at") < train_before) & is_log
-    ).select("file_path", label.alias("environment"))
-    labelled = join_lookup(clues.drop("written_at"), training_files, ["file_path"], "left")
-
-    model = store(train(labelled.where(F.col("environment").isNotNull())), model_table)
-    others = labelled.where(F.col("environment").isNull()).drop("environment")
-    return predict(others, model).select(
-        "file_path", label.alias("named_environment"), "predicted_environment", "confidence"
-    )
+    files = file_addresses(records).withColumn("environment", label)
+    is_training = F.coalesce(is_log & (F.col("begun_at") < train_before), F.lit(False))
+    model = store(train(file_clues(files.where(is_training), "environment")), model_table)
+
+    others = files.where(~is_training)
+    paths = others.select("file_id", "file_path", F.col("environment").alias("named_environment"))
+    predicted = predict(file_clues(others), model)
+    return paths.distinct().join(predicted.hint("merge"), "file_id").drop("file_id")
