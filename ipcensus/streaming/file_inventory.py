@@ -5,18 +5,19 @@ by tasks, new files are announced in small Parquet notices, and the stream runs
 Files must arrive whole, for example by a rename, and are read once.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ipcensus import storage
 from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA, reduce_listing
-from ipcensus.operators.joins import Lookup
 from ipcensus.plans.publish import Publication, publish_absence, publish_pairs, warn_about_ignored
 from ipcensus.sinks.table import COMPACT_AT_FOLDERS, Table
 from ipcensus.sources.logs import list_logs
 from ipcensus.sources.tree import LISTING_SCHEMA, listing_of
 from ipcensus.streaming import runner
-from ipcensus.workspace import short_lived_results
+from ipcensus.workspace import materialize_counted, release, short_lived_results
 
 FILES_PER_BATCH = 1_000_000
 
@@ -35,15 +36,21 @@ class FileInventory:
         self._notices = storage.make_folder(storage.join(self.state_dir, "notices"))
 
     def announce_new_files(self, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Look for logs that have no notice yet. Each notice becomes one micro-batch."""
+        """Look for logs that have no notice yet.
+
+        Each notice becomes one micro-batch, and each of those scans the stored pairs, so there are
+        no more notices than ``files_per_batch`` calls for.
+        """
         found = list_logs(self.spark, self.input_dir).files
-        (
-            found.join(self._announced(), "file_path", "left_anti")
-            .hint("rebalance")
-            .write.option("maxRecordsPerFile", files_per_batch)
-            .mode("append")
-            .parquet(self._notices)
-        )
+        new, files = materialize_counted(found.join(self._announced(), "file_path", "left_anti"))
+        if files:
+            (
+                new.repartition(math.ceil(files / files_per_batch))
+                .write.option("maxRecordsPerFile", files_per_batch)
+                .mode("append")
+                .parquet(self._notices)
+            )
+        release(new)
 
     def start(
         self, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -71,9 +78,8 @@ class FileInventory:
         if reduction.any_ignored:
             warn_about_ignored(reduction)
             self.ignored.append(reduction.ignored, batch)
-        sighted = Lookup.of(reduction.pairs)
-        known = self.pairs.read(matching=sighted).hint("merge")
-        self.pairs.append(sighted.table.join(known, PAIR, "left_anti"), batch)
+        known = self.pairs.read(matching=reduction.pairs).hint("merge")
+        self.pairs.append(reduction.pairs.join(known, PAIR, "left_anti"), batch)
         for table in (self.pairs, self.ignored):
             table.compact(COMPACT_AT_FOLDERS)
 

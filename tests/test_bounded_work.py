@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ipcensus import settings
+from ipcensus.operators import joins
 from ipcensus.queries.catalog import QUERIES
+from ipcensus.streaming.file_inventory import FileInventory
 from tests.comparison import rows_of
-from tests.samples import at, record, write_tables
+from tests.samples import at, log_file, record, write_files, write_tables
 
 HOSTS = [f"10.0.0.{host}" for host in range(100)]
 
@@ -40,3 +42,18 @@ def test_cut_files_are_attributed_like_whole_ones(spark, configure, data_dir):
     whole = rows_of(QUERIES["attribute_misnamed_files"](spark, data_dir))
     configure(settings.TASK_ROWS, 2048)
     assert rows_of(QUERIES["attribute_misnamed_files"](spark, data_dir)) == whole
+
+
+def test_files_that_land_together_are_one_batch(spark, tmp_path, many_parts):
+    files = {f"A b {n}.csv": log_file(host) for n, host in enumerate(HOSTS)}
+    job = FileInventory(spark, write_files(tmp_path / "logs", files), str(tmp_path / "state"))
+    job.catch_up()
+    assert (job.pairs.last_batch(), job.pairs.read().count()) == (0, len(HOSTS))
+
+
+@pytest.mark.parametrize("room, most_rows", [(1 << 20, 1500), (0, 20_000)])
+def test_screening_keeps_every_match(spark, configure, room, most_rows):
+    configure(settings.BROADCAST_BYTES, room)
+    keys = spark.range(0, 20_000, 40).selectExpr("int(id) AS id")
+    passed = rows_of(joins.screened(spark.range(20_000), keys))
+    assert set(rows_of(keys)) <= set(passed) and len(passed) <= most_rows
