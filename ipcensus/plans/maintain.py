@@ -10,7 +10,7 @@ from ipcensus.functions import dates, names
 from ipcensus.functions.numbers import TOTAL_TYPE, exact_sum
 from ipcensus.operators import inventory, publications
 from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA
-from ipcensus.operators.joins import Lookup, join_lookup
+from ipcensus.operators.joins import join_lookup
 from ipcensus.operators.ordering import with_row_number
 from ipcensus.plans.publish import publish_pairs
 from ipcensus.sinks.table import COMPACT_AT_FOLDERS, Table, materialize_with_partitions, store
@@ -64,7 +64,8 @@ def insert_new_pairs(table: Table, sightings: DataFrame) -> DataFrame:
 def weekly_totals(sightings: DataFrame) -> DataFrame:
     """Totals per pair and ``landing_week``. A record counts in the week it was first delivered."""
     return (
-        sightings.groupBy(*feed.RECORD_IDENTITY)
+        feed.with_deliveries_together(sightings.select(*feed.RECORD_IDENTITY, "landed_at"))
+        .groupBy(*feed.RECORD_IDENTITY, "slice")
         .agg(dates.utc_week(F.min("landed_at")).alias("landing_week"))
         .groupBy("landing_week", "source_ip", names.environment("file_path").alias("environment"))
         .agg(
@@ -92,7 +93,7 @@ def _upsert_week(table: Table, totals: DataFrame, monday: date) -> None:
 
     is_repeat = F.col("old.week") == monday
     is_unchanged = is_repeat & (F.col("records") <= F.col("old.week_records"))
-    stored = table.read(matching=Lookup.of(totals.select(PAIR)))
+    stored = table.read(matching=totals.select(PAIR))
     changed = (
         totals.withColumn("batches", F.lit(1))
         .join(stored.select(*PAIR, F.struct("*").alias("old")).hint("merge"), PAIR, "left")

@@ -1,13 +1,15 @@
 """Jobs store, shuffle and hold no more than they need, and cutting up work changes no row."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from ipcensus import settings
 from ipcensus.operators import joins
-from ipcensus.queries.catalog import QUERIES
+from ipcensus.queries.catalog import QUERIES, sql_statement
 from ipcensus.streaming.file_inventory import FileInventory
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import at, log_file, record, write_files, write_tables
 
 HOSTS = [f"10.0.0.{host}" for host in range(100)]
@@ -57,3 +59,36 @@ def test_screening_keeps_every_match(spark, configure, room, most_rows):
     keys = spark.range(0, 20_000, 40).selectExpr("int(id) AS id")
     passed = rows_of(joins.screened(spark.range(20_000), keys))
     assert set(rows_of(keys)) <= set(passed) and len(passed) <= most_rows
+
+
+@pytest.fixture
+def plans(spark, monkeypatch, configure) -> list[str]:
+    """The plans of all that is written, with tasks so small that files are cut."""
+    configure(settings.TASK_ROWS, 128)
+    seen, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def recording_writer(rows):
+        seen.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return seen
+
+
+def shuffles_before_grouping(plans: list[str]) -> bool:
+    halves = [plan.split("REPARTITION_BY_NUM") for plan in plans]
+    return any("Aggregate" in own[0] and "Aggregate" not in own[-1] for own in halves)
+
+
+def assert_right_in_bounded_tasks(spark, name: str, folder: str, plans: list[str]) -> None:
+    result = QUERIES[name](spark, folder)
+    result.write.format("noop").mode("append").save()
+    assert_matches_sql(result, sql_statement(name), folder)
+    assert shuffles_before_grouping(plans)
+
+
+def test_a_large_upsert_does_not_shuffle_the_whole_table(spark, configure, odd_dir, plans):
+    configure(settings.BROADCAST_BYTES, 1000)
+    assert_right_in_bounded_tasks(spark, "upsert_pair_totals", odd_dir, plans)
+    assert not re.search("SortMergeJoin.*LeftSemi", "".join(plans))
