@@ -17,7 +17,7 @@ def fit_slopes(records: DataFrame) -> DataFrame:
     # Doubles, because products of counts exceed 64 bits.
     x = count.cast("double")
     return (
-        without_redeliveries(from_logs(records.where((count > 0) & (rate >= 0))))
+        from_logs(without_redeliveries(records.where((count > 0) & (rate >= 0))))
         .groupBy("environment")
         .agg((F.sum(x * rate) / F.sum(x * x)).alias("slope"))
     )

@@ -92,3 +92,7 @@ def test_a_large_upsert_does_not_shuffle_the_whole_table(spark, configure, odd_d
     configure(settings.BROADCAST_BYTES, 1000)
     assert_right_in_bounded_tasks(spark, "upsert_pair_totals", odd_dir, plans)
     assert not re.search("SortMergeJoin.*LeftSemi", "".join(plans))
+
+
+def test_rates_are_fitted_in_bounded_tasks(spark, odd_dir, plans):
+    assert_right_in_bounded_tasks(spark, "fill_missing_rates", odd_dir, plans)
