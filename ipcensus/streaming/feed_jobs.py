@@ -223,16 +223,31 @@ class PresenceSessions(FeedJob):
             F.max("written_at").alias("session_end"),
             F.count("*").alias("sightings"),
         )
-        touched = Lookup.of(fresh.select(PAIR).distinct())
-        stored = materialize(self.sessions.read(is_reachable, touched))
-        merged = materialize(self._merged(pieces.drop("slot").unionByName(stored.drop("week"))))
+        stored = materialize(self.sessions.read(is_reachable, self._within_reach(fresh)))
+        pieces = pieces.drop("slot").withColumn("is_new", F.lit(True))
+        earlier = stored.drop("week").withColumn("is_new", F.lit(False))
+        # A session with a new piece has more sightings than any stored one that it covers.
+        merged = materialize(self._merged(pieces.unionByName(earlier)))
+        unchanged = merged.where(~F.col("is_new"))
         self.sessions.append(
-            merged.join(stored, [*self._SESSION], "left_anti"),
+            merged.where("is_new").drop("is_new"),
             batch,
-            deleted=stored.join(merged, [*self._SESSION], "left_anti"),
+            deleted=stored.join(unchanged.hint("merge"), [*self._SESSION], "left_anti"),
         )
         self.sessions.compact(COMPACT_AT_FOLDERS)
 
+    def _within_reach(self, sightings: DataFrame) -> DataFrame:
+        """The pairs and stored weeks in which a session may end that the sightings change."""
+        weeks = F.lit(self.sessions.partitions()).cast("array<date>")
+        reach = F.timestamp_micros(F.unix_micros("written_at") - dates.micros(self.gap))
+        return (
+            sightings.select(*PAIR, dates.utc_week(reach).alias("first_week"))
+            .where(F.col("first_week") <= F.array_max(weeks))
+            .withColumn("week", F.explode(weeks))
+            .where(F.col("week") >= F.col("first_week"))
+            .drop("first_week")
+        )
+
     def _merged(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(PAIR).orderBy("session_start")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -245,6 +260,7 @@ class PresenceSessions(FeedJob):
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 F.sum("sightings").alias("sightings"),
+                F.bool_or("is_new").alias("is_new"),
             )
             .drop("session")
             .withColumn("week", dates.utc_week("session_end"))
@@ -327,10 +343,19 @@ def _first_arrivals(ledger: Table, rows: DataFrame, batch: int) -> tuple[DataFra
     finds the same rows. Only the ledger's rows with one of the batch's event times are compared.
     """
     rows, weeks = materialize_with_partitions(rows.distinct().select("*", _event_week()), "week")
-    # A ledger compresses so well that its size on disk would suggest a broadcast.
-    known = ledger.read(weeks, Lookup.of(rows.select("written_at").distinct())).hint("merge")
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
-    first = rows.alias("new").join(known.alias("known"), same, "left_anti")
+    first = _not_entered(ledger, weeks, rows) if any(map(weeks, ledger.partitions())) else rows
     ledger.append(_in_batch(first, batch), batch)
     ledger.compact(COMPACT_AT_FOLDERS)
     return ledger.read(weeks).where(F.col("batch") == batch), weeks
+
+
+def _not_entered(ledger: Table, weeks: Partitions, rows: DataFrame) -> DataFrame:
+    """The rows that a ledger lacks. Only those with an event time that both have are shuffled."""
+    times = Lookup.of(rows.select("written_at").distinct())
+    shared = Lookup.of(ledger.read(weeks, times.table).select("written_at").distinct())
+    # A ledger compresses so well that its size on disk would suggest a broadcast.
+    known = ledger.read(weeks, shared).hint("merge")
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
+    doubtful = shared.join(rows, ["written_at"], "left_semi")
+    cleared = doubtful.alias("new").join(known.alias("known"), same, "left_anti")
+    return shared.join(rows, ["written_at"], "left_anti").unionByName(cleared).select(rows.columns)

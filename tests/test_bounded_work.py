@@ -8,9 +8,11 @@ from pyspark.sql import DataFrameWriter
 from ipcensus import settings
 from ipcensus.operators import joins
 from ipcensus.queries.catalog import QUERIES, sql_statement
+from ipcensus.sources import feed
+from ipcensus.streaming.feed_jobs import PresenceSessions
 from ipcensus.streaming.file_inventory import FileInventory
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import at, log_file, record, write_files, write_tables
+from tests.samples import at, frame, log_file, record, write_files, write_tables
 
 HOSTS = [f"10.0.0.{host}" for host in range(100)]
 
@@ -96,3 +98,14 @@ def test_a_large_upsert_does_not_shuffle_the_whole_table(spark, configure, odd_d
 
 def test_rates_are_fitted_in_bounded_tasks(spark, odd_dir, plans):
     assert_right_in_bounded_tasks(spark, "fill_missing_rates", odd_dir, plans)
+
+
+def test_one_late_sighting_does_not_merge_all_sessions_again(spark, tmp_path, stored_rows):
+    job = PresenceSessions(spark, str(tmp_path))
+    early = [record("A b.csv", host, at(day)) for host in HOSTS for day in (3, 17, 31)]
+    later = [record("A b.csv", host, at(60)) for host in HOSTS]
+    for batch, records in enumerate([early, [*later, record("A b.csv", HOSTS[0], at(4))]]):
+        stored_rows.clear()
+        job.apply_batch(feed.sightings(frame(spark, "log_records", records)), batch)
+    assert max(stored_rows) < 2 * len(HOSTS)
+    assert job.result().count() == 4 * len(HOSTS)
