@@ -1,14 +1,17 @@
 """Jobs store, shuffle and hold no more than they need, and cutting up work changes no row."""
 
+import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from ipcensus import settings
 from ipcensus.operators import joins
 from ipcensus.queries.catalog import QUERIES, sql_statement
-from ipcensus.sources import feed
+from ipcensus.sources import chunks, feed
 from ipcensus.streaming.feed_jobs import PresenceSessions
 from ipcensus.streaming.file_inventory import FileInventory
 from tests.comparison import assert_matches_sql, rows_of
@@ -109,3 +112,32 @@ def test_one_late_sighting_does_not_merge_all_sessions_again(spark, tmp_path, st
         job.apply_batch(feed.sightings(frame(spark, "log_records", records)), batch)
     assert max(stored_rows) < 2 * len(HOSTS)
     assert job.result().count() == 4 * len(HOSTS)
+
+
+def with_peak_bytes(call, *arguments) -> tuple[object, int]:
+    tracemalloc.start()
+    try:
+        return call(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def summary_of(text: bytes) -> dict:
+    block = {"offset": 0, "size_bytes": len(text)}
+    return chunks._summarize_block(len(text), pa.BufferReader(text), block)
+
+
+def test_a_block_is_inspected_in_less_memory_than_its_size():
+    text = b'10.0.0.1,"A b"\n' * 600_000
+    summary, peak = with_peak_bytes(summary_of, text)
+    assert summary["outside"]["records"] == 600_000 and peak < len(text)
+
+
+def test_a_block_inspected_in_pieces_has_the_same_summary(monkeypatch):
+    # Made-up text with broken quotes and bad bytes.
+    chance, signs = random.Random(3), [*(bytes([sign]) for sign in b'a ,""\r\n\n'), b"\xff"]
+    marks = [b"", "\ufeff".encode()] * 300
+    texts = [mark + b"".join(chance.choices(signs, k=30)) for mark in marks]
+    whole = list(map(summary_of, texts))
+    monkeypatch.setattr(chunks, "_SCAN_BYTES", 2)
+    assert list(map(summary_of, texts)) == whole
