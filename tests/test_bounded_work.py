@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ipcensus import settings
+from ipcensus.models import profiles
 from ipcensus.operators import joins
 from ipcensus.queries.catalog import QUERIES, sql_statement
 from ipcensus.sources import chunks, feed
@@ -141,3 +142,12 @@ def test_a_block_inspected_in_pieces_has_the_same_summary(monkeypatch):
     whole = list(map(summary_of, texts))
     monkeypatch.setattr(chunks, "_SCAN_BYTES", 2)
     assert list(map(summary_of, texts)) == whole
+
+
+def test_address_features_are_built_in_bounded_tasks(spark, configure, odd_dir, plans):
+    sightings = feed.read_sightings(spark, odd_dir)
+    features = profiles.address_features(sightings)
+    features.write.format("noop").mode("append").save()
+    assert shuffles_before_grouping(plans)
+    configure(settings.TASK_ROWS, settings.TASK_ROWS.default)
+    assert rows_of(features) == rows_of(profiles.address_features(sightings))
