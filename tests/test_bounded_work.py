@@ -151,3 +151,7 @@ def test_address_features_are_built_in_bounded_tasks(spark, configure, odd_dir,
     assert shuffles_before_grouping(plans)
     configure(settings.TASK_ROWS, settings.TASK_ROWS.default)
     assert rows_of(features) == rows_of(profiles.address_features(sightings))
+
+
+def test_pairs_are_traced_in_bounded_tasks(spark, odd_dir, plans):
+    assert_right_in_bounded_tasks(spark, "pair_lineage", odd_dir, plans)
