@@ -11,7 +11,9 @@ from pyspark.sql import DataFrameWriter
 from ipcensus import settings
 from ipcensus.models import profiles
 from ipcensus.operators import joins
+from ipcensus.plans import staged
 from ipcensus.queries.catalog import QUERIES, sql_statement
+from ipcensus.sinks.partials import PartialStore
 from ipcensus.sources import chunks, feed
 from ipcensus.streaming.feed_jobs import PresenceSessions
 from ipcensus.streaming.file_inventory import FileInventory
@@ -155,3 +157,12 @@ def test_address_features_are_built_in_bounded_tasks(spark, configure, odd_dir,
 
 def test_pairs_are_traced_in_bounded_tasks(spark, odd_dir, plans):
     assert_right_in_bounded_tasks(spark, "pair_lineage", odd_dir, plans)
+
+
+def test_collecting_stores_each_pair_once(spark, tmp_path, stored_rows):
+    rows = [(worker, host, "A b") for worker in range(4) for host in [*HOSTS, "nobody"]]
+    staged.import_partials(frame(spark, "worker_results", rows), PartialStore(spark, str(tmp_path)))
+    publication = staged.run_inventory(spark, staged.Run(None, str(tmp_path), 4), "collect")
+    assert max(stored_rows) == len(HOSTS) + 1
+    assert publication.read().count() == len(HOSTS)
+    assert rows_of(publication.set_aside.select("worker_no")) == [(0,), (1,), (2,), (3,)]
