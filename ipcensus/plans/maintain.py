@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ipcensus import storage
@@ -10,8 +10,8 @@ from ipcensus.functions import dates, names
 from ipcensus.functions.numbers import TOTAL_TYPE, exact_sum
 from ipcensus.operators import inventory, publications
 from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA
-from ipcensus.operators.joins import join_lookup
 from ipcensus.operators.ordering import with_row_number
+from ipcensus.operators.slices import in_slices
 from ipcensus.plans.publish import publish_pairs
 from ipcensus.sinks.table import COMPACT_AT_FOLDERS, Table, materialize_with_partitions, store
 from ipcensus.sources import feed
@@ -151,15 +151,17 @@ def apply_rewrites(records: DataFrame, inventory_table: str, withdrawn_table: st
     A file's current version is the one written last, whenever it landed. Returns every pair with
     the files that ever held it, those that still do, and its ``status``.
     """
-    versions = records.groupBy("file_path").agg(F.max("written_at").alias("current_version"))
+    written = records.select("file_path", "source_ip", "written_at")
+    newest_in_slice = F.max("held_until").over(Window.partitionBy("file_path", "slice"))
     holdings = (
-        feed.sightings(records)
-        .groupBy(*PAIR, "file_path")
+        in_slices(written, "file_path", ["source_ip"], newest=F.max("written_at"))
+        .groupBy("file_path", "slice", "source_ip", "newest")
         .agg(F.max("written_at").alias("held_until"))
+        .withColumn("current_version", F.coalesce("newest", newest_in_slice))
     )
     is_active = F.col("current_files") > 0
     pairs = materialize(
-        join_lookup(holdings, versions, ["file_path"])
+        feed.sightings(holdings)
         .groupBy(PAIR)
         .agg(
             F.count("*").alias("files_ever"),

@@ -166,3 +166,7 @@ def test_collecting_stores_each_pair_once(spark, tmp_path, stored_rows):
     assert max(stored_rows) == len(HOSTS) + 1
     assert publication.read().count() == len(HOSTS)
     assert rows_of(publication.set_aside.select("worker_no")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_rewrites_are_applied_in_bounded_tasks(spark, odd_dir, plans):
+    assert_right_in_bounded_tasks(spark, "apply_file_rewrites", odd_dir, plans)
