@@ -1,5 +1,6 @@
 """Jobs store, shuffle and hold no more than they need, and cutting up work changes no row."""
 
+import gc
 import random
 import re
 import tracemalloc
@@ -17,6 +18,7 @@ from ipcensus.sinks.partials import PartialStore
 from ipcensus.sources import chunks, feed
 from ipcensus.streaming.feed_jobs import PresenceSessions
 from ipcensus.streaming.file_inventory import FileInventory
+from ipcensus.tasks import for_each_row
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import at, frame, log_file, record, write_files, write_tables
 
@@ -170,3 +172,13 @@ def test_collecting_stores_each_pair_once(spark, tmp_path, stored_rows):
 
 def test_rewrites_are_applied_in_bounded_tasks(spark, odd_dir, plans):
     assert_right_in_bounded_tasks(spark, "apply_file_rewrites", odd_dir, plans)
+
+
+def test_a_worker_holds_few_large_rows_at_a_time(spark):
+    def check_batch(row: dict) -> None:
+        batches = [holder for holder in gc.get_referrers(row) if isinstance(holder, list)]
+        if max(map(len, batches)) > 4:
+            raise MemoryError("too many rows are held")
+
+    rows = spark.range(12, numPartitions=1).selectExpr("repeat(string(id), 1048576) AS content")
+    for_each_row(rows, check_batch)
