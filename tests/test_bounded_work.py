@@ -182,3 +182,7 @@ def test_a_worker_holds_few_large_rows_at_a_time(spark):
 
     rows = spark.range(12, numPartitions=1).selectExpr("repeat(string(id), 1048576) AS content")
     for_each_row(rows, check_batch)
+
+
+def test_talkers_are_totalled_in_bounded_tasks(spark, odd_dir, plans):
+    assert_right_in_bounded_tasks(spark, "top_talkers", odd_dir, plans)
