@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ipcensus.functions import addresses
 from ipcensus.operators.joins import join_lookup
 from ipcensus.operators.ordering import with_row_number
+from ipcensus.operators.slices import in_slices, key_id, once_per_key
 from ipcensus.sinks.table import store
-from ipcensus.sources.feed import from_logs, without_redeliveries
+from ipcensus.sources.feed import RECORD_IDENTITY, from_logs
 from ipcensus.workspace import materialize
 
 # For each trait: the least spread assumed between files, and the spread of a single record's value.
@@ -38,43 +39,67 @@ def file_traits(records: DataFrame) -> DataFrame:
     An address is foreign if most of the files that show its /24 belong to another environment.
     A count is bad if it is missing or negative.
     """
-    count, rows = F.col("event_count"), F.col("records")
+    slices = materialize(_slice_totals(records))
+    subnets = slices.select("file_id", "environment", F.inline("subnets"))
+    foreign = (
+        join_lookup(subnets, _subnet_homes(subnets), ["subnet"])
+        .where(F.col("home") != F.col("environment"))
+        .groupBy("file_id")
+        .agg(F.sum("records").alias("foreign"))
+    )
+    rows = F.col("records")
+    return (
+        slices.groupBy("file_id", *_FILE)
+        .agg(*_totals())
+        .join(foreign.hint("merge"), "file_id", "left")
+        .select(
+            *_FILE,
+            rows,
+            (F.col("invalid") / rows).alias("invalid_share"),
+            (F.coalesce("foreign", F.lit(0)) / rows).alias("foreign_share"),
+            ((F.col("top_address") - 1) / rows).alias("top_address_share"),
+            (1 - F.col("counts") / rows).alias("bad_count_share"),
+            F.try_divide("log_counts", "counts").alias("mean_log_count"),
+            F.log(rows).alias("log_records"),
+        )
+    )
+
+
+def _totals() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("records", "invalid", "counts", "log_counts")]
+    return [*sums, F.max("top_address").alias("top_address")]
+
+
+def _slice_totals(records: DataFrame) -> DataFrame:
+    """One row per slice of a log, with its totals and the records of each of its ``subnets``."""
+    count = F.col("event_count")
     subnet = addresses.network(addresses.number("source_ip"), 24)
-    per_address = materialize(
-        without_redeliveries(from_logs(records))
-        .groupBy(*_FILE, "source_ip")
+    has_subnet = F.col("subnet").isNotNull()
+    subnets = F.collect_list(F.when(has_subnet, F.struct("subnet", "records")))
+    slices = (
+        in_slices(records.select(*RECORD_IDENTITY), "file_path", ["source_ip"])
+        .distinct()
+        .groupBy("file_path", "slice", "cut_id", "source_ip")
         .agg(
             F.count("*").alias("records"),
             F.count_if(count >= 0).alias("counts"),
             F.sum(F.log1p(F.when(count >= 0, count))).alias("log_counts"),
         )
         .withColumn("subnet", F.when(addresses.is_valid("source_ip"), subnet))
+        .withColumn("invalid", F.when(has_subnet, 0).otherwise(F.col("records")))
+        .withColumn("top_address", F.col("records"))
+        .groupBy("file_path", "slice", "cut_id", "subnet")
+        .agg(*_totals())
+        .groupBy("file_path", "slice", "cut_id")
+        .agg(*_totals(), subnets.alias("subnets"))
     )
-
-    def share(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0)) / F.sum(rows)
-
-    return (
-        join_lookup(per_address, _subnet_homes(per_address), ["subnet"], "left")
-        .groupBy(_FILE)
-        .agg(
-            F.sum(rows).alias("records"),
-            share(F.col("subnet").isNull()).alias("invalid_share"),
-            share(F.col("home") != F.col("environment")).alias("foreign_share"),
-            ((F.max(rows) - 1) / F.sum(rows)).alias("top_address_share"),
-            (1 - F.sum("counts") / F.sum(rows)).alias("bad_count_share"),
-            F.try_divide(F.sum("log_counts"), F.sum("counts")).alias("mean_log_count"),
-            F.log(F.sum(rows)).alias("log_records"),
-        )
-    )
+    return from_logs(slices).withColumn("file_id", key_id())
 
 
-def _subnet_homes(per_address: DataFrame) -> DataFrame:
+def _subnet_homes(subnets: DataFrame) -> DataFrame:
     files = F.col("count")
     return (
-        per_address.where(F.col("subnet").isNotNull())
-        .select("subnet", *_FILE)
-        .distinct()
+        once_per_key(subnets.drop("records"), "file_id")
         .groupBy("subnet", F.col("environment").alias("home"))
         .count()
         .withColumn("all_files", F.sum(files).over(Window.partitionBy("subnet")))

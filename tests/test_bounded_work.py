@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ipcensus import settings
-from ipcensus.models import profiles
+from ipcensus.models import profiles, unusual_files
 from ipcensus.operators import joins
 from ipcensus.plans import staged
 from ipcensus.queries.catalog import QUERIES, sql_statement
@@ -186,3 +186,14 @@ def test_a_worker_holds_few_large_rows_at_a_time(spark):
 
 def test_talkers_are_totalled_in_bounded_tasks(spark, odd_dir, plans):
     assert_right_in_bounded_tasks(spark, "top_talkers", odd_dir, plans)
+
+
+def test_scoring_stores_no_row_per_file_and_address(spark, copies_dir, stored_rows):
+    assert QUERIES["score_unusual_files"](spark, copies_dir).count() == max(stored_rows) == 20
+
+
+def test_cut_files_have_the_traits_of_whole_ones(spark, configure, odd_dir):
+    records = feed.read_table(spark, odd_dir, "log_records")
+    whole = rows_of(unusual_files.file_traits(records))
+    configure(settings.TASK_ROWS, 128)
+    assert rows_of(unusual_files.file_traits(records)) == list(map(pytest.approx, whole))
