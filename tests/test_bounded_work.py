@@ -197,3 +197,14 @@ def test_cut_files_have_the_traits_of_whole_ones(spark, configure, odd_dir):
     whole = rows_of(unusual_files.file_traits(records))
     configure(settings.TASK_ROWS, 128)
     assert rows_of(unusual_files.file_traits(records)) == list(map(pytest.approx, whole))
+
+
+def test_a_chunk_is_held_only_once():
+    text = log_file(*HOSTS * 5000)
+    row = {"header_start": 0, "header_end": 34, "start": 34, "fault": None}
+    row |= {"end": len(text), "size_bytes": len(text)}
+    chunk, peak = with_peak_bytes(chunks._read_chunk, False, pa.BufferReader(text), row)
+    assert chunk["file_bytes"] == text and peak < 1.5 * len(text)
+    batch = chunks._uncopied_batch(chunk, pa.schema({"file_bytes": "binary", "fault": "string"}))
+    assert batch.to_pylist() == [{"file_bytes": text, "fault": None}]
+    assert batch["file_bytes"].buffers()[2].address == pa.py_buffer(chunk["file_bytes"]).address
