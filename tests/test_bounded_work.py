@@ -208,3 +208,7 @@ def test_a_chunk_is_held_only_once():
     batch = chunks._uncopied_batch(chunk, pa.schema({"file_bytes": "binary", "fault": "string"}))
     assert batch.to_pylist() == [{"file_bytes": text, "fault": None}]
     assert batch["file_bytes"].buffers()[2].address == pa.py_buffer(chunk["file_bytes"]).address
+
+
+def test_spikes_are_found_in_bounded_tasks(spark, odd_dir, plans):
+    assert_right_in_bounded_tasks(spark, "traffic_spikes", odd_dir, plans)
