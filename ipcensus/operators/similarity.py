@@ -23,7 +23,14 @@ from ipcensus.functions.numbers import ceiling_quotient
 from ipcensus.operators.graph import distances_from_origin
 from ipcensus.operators.joins import Lookup, join_lookup, join_tiled
 from ipcensus.operators.ordering import with_row_number
-from ipcensus.workspace import GrowingTable, materialize, materialized, release
+from ipcensus.operators.slices import in_slices, task_count
+from ipcensus.workspace import (
+    GrowingTable,
+    materialize,
+    materialize_measured,
+    materialized,
+    release,
+)
 
 _CONTENT = ["size", "digest_1", "digest_2"]
 _BUCKET = ["slicing", "address_id"]
@@ -109,8 +116,15 @@ class _SetIndex:
     def __init__(self, records: DataFrame, similarity: Similarity) -> None:
         self.similarity = similarity
         self.slice_members = max(2, settings.GROUP_ROWS.of(records.sparkSession) // 256)
-        first_written = F.min("written_at").alias("first_written")
-        members = materialize(records.groupBy("file_path", "source_ip").agg(first_written))
+        written = records.select("file_path", "source_ip", "written_at")
+        members = materialize(
+            in_slices(written, "file_path", ["source_ip"])
+            .groupBy("file_path", "slice")
+            .agg(
+                F.min("written_at").alias("first_written"),
+                F.collect_set("source_ip").alias("texts"),
+            )
+        )
         files = materialize(self._digested(members))
         self.sets = with_row_number(
             files.groupBy(_CONTENT).agg(
@@ -122,7 +136,7 @@ class _SetIndex:
         )
         self.files = join_lookup(files, self.sets.select(*_CONTENT, "set_id"), _CONTENT)
         representatives = self.sets.select("first.file_path", "set_id", "size")
-        texts = members.where(F.col("source_ip").isNotNull()).select("file_path", "source_ip")
+        texts = members.select("file_path", "texts")
         self.slices = Lookup.of(self._sliced(join_lookup(texts, representatives, ["file_path"])))
 
         common = F.col("common")
@@ -136,15 +150,17 @@ class _SetIndex:
 
     def _digested(self, members: DataFrame) -> DataFrame:
         """Each large enough file with its set's size and a 128-bit digest that ignores order."""
-        is_member = F.col("source_ip").isNotNull()
 
         def digest(seed: int) -> Column:
-            return F.bit_xor(F.when(is_member, F.xxhash64(F.lit(seed), "source_ip")))
+            def add(so_far: Column, text: Column) -> Column:
+                return so_far.bitwiseXOR(F.xxhash64(F.lit(seed), text))
+
+            return F.bit_xor(F.aggregate("texts", F.lit(0).cast("long"), add))
 
         return (
             members.groupBy("file_path")
             .agg(
-                F.count_if(is_member).alias("size"),
+                F.sum(F.size("texts")).alias("size"),
                 F.min("first_written").alias("first_written"),
                 digest(1).alias("digest_1"),
                 digest(2).alias("digest_2"),
@@ -156,28 +172,53 @@ class _SetIndex:
         """The number of slices for a set of this size, a power of two."""
         return F.pow(2, F.ceil(F.log2(ceiling_quotient(size, self.slice_members)))).cast("long")
 
-    def _sliced(self, members: DataFrame) -> DataFrame:
-        """Slices with their ``common`` addresses, those that other sets have too, rarest first.
+    def _with_frequency(self, members: DataFrame, row_count: int) -> DataFrame:
+        """Add the ``count`` of the sets that have each address, and its ``address_id``.
 
-        Two sets are compared in the slicing of the smaller, so a set is cut in every slicing that a
-        similar smaller set can have.
+        Only frequent addresses are looked up. The many others are counted where their rows meet.
         """
         # Numbers intersect much faster than texts. The lookup is stored, so they stay fixed.
-        frequencies = Lookup.of(
+        frequent = Lookup.of(
             members.groupBy("source_ip")
             .count()
-            .where(F.col("count") > 1)
+            .where(F.col("count") > self.slice_members // 16)
+            .withColumn("address_id", -1 - F.monotonically_increasing_id())
+        )
+        address = Window.partitionBy("source_ip")
+        # A retried task gets the same addresses and sorts them alike, so it gives the same numbers.
+        rare = (
+            frequent.join(members, ["source_ip"], "left_anti")
+            .repartition(task_count(members.sparkSession, row_count), "source_ip")
+            .sortWithinPartitions("source_ip")
             .withColumn("address_id", F.monotonically_increasing_id())
+            .select(
+                *members.columns,
+                F.count("*").over(address).alias("count"),
+                F.min("address_id").over(address).alias("address_id"),
+            )
         )
+        return rare.unionByName(frequent.join(members, ["source_ip"]))
+
+    def _sliced(self, sets: DataFrame) -> DataFrame:
+        """Slices with their ``common`` addresses, those that other sets have too, rarest first.
+
+        Two sets are compared in the slicing of the smaller, so a set is cut in every slicing that a
+        similar smaller set can have.
+        """
+        sets, measured = materialize_measured(sets.drop("file_path"), rows=F.sum(F.size("texts")))
+        members = sets.select("set_id", "size", F.explode("texts").alias("source_ip"))
+        row_count = measured["rows"] or 0
         size = F.col("size")
         coarsest, finest = self._slicing(self.similarity.least_shared(size)), self._slicing(size)
         halvings = range(math.ceil(math.log2(1 / self.similarity.jaccard)) + 1)
         slicings = F.array(*[F.greatest(F.shiftright(finest, step), coarsest) for step in halvings])
-        ranked = F.when(F.col("count").isNotNull(), F.struct("count", "address_id"))
+        ranked = F.when(F.col("count") > 1, F.struct("count", "address_id"))
         return (
-            frequencies.join(members.drop("file_path"), ["source_ip"], "left")
+            self._with_frequency(members, row_count)
             .withColumn("slicing", F.explode(F.array_distinct(slicings)))
             .withColumn("slice", F.pmod(F.xxhash64("source_ip"), "slicing"))
+            .drop("source_ip")
+            .repartition(task_count(sets.sparkSession, row_count), "set_id", "slicing", "slice")
             .groupBy("set_id", "slicing", "slice", "size")
             .agg(
                 F.count("*").alias("members"),
