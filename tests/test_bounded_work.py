@@ -216,3 +216,7 @@ def test_spikes_are_found_in_bounded_tasks(spark, odd_dir, plans):
 
 def test_families_store_no_row_per_file_and_address(spark, copies_dir, stored_rows):
     assert QUERIES["file_copy_families"](spark, copies_dir).count() == max(stored_rows) == 20
+
+
+def test_similar_files_are_found_in_bounded_tasks(spark, odd_dir, plans):
+    assert_right_in_bounded_tasks(spark, "similar_files", odd_dir, plans)
