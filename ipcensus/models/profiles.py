@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ipcensus.functions import dates
 from ipcensus.operators.inventory import PAIR
-from ipcensus.operators.slices import in_slices
+from ipcensus.operators.slices import slices_and_keys
 from ipcensus.sinks.table import store
 from ipcensus.workspace import materialize_counted, small_frame
 
@@ -19,9 +19,9 @@ _CENTER_SCHEMA = ", ".join(["cluster int", *[f"{feature} double" for feature in
 def address_features(sightings: DataFrame) -> DataFrame:
     """Per address, logarithms of its active days, its environments and its greatest event count."""
     dated = sightings.select(*PAIR, dates.utc_date("written_at").alias("log_date"), "event_count")
+    sliced, keys = slices_and_keys(dated, "source_ip", ["environment", "log_date", "event_count"])
     return (
-        in_slices(dated, "source_ip", ["environment", "log_date", "event_count"])
-        .groupBy(*PAIR, "log_date", "slice")
+        sliced.groupBy(*keys, "environment", "log_date")
         .agg(F.max("event_count").alias("peak"))
         .groupBy("source_ip")
         .agg(
