@@ -19,7 +19,8 @@ _CENTER_SCHEMA = ", ".join(["cluster int", *[f"{feature} double" for feature in
 def address_features(sightings: DataFrame) -> DataFrame:
     """Per address, logarithms of its active days, its environments and its greatest event count."""
     dated = sightings.select(*PAIR, dates.utc_date("written_at").alias("log_date"), "event_count")
-    sliced, keys = slices_and_keys(dated, "source_ip", ["environment", "log_date", "event_count"])
+    cut_by = ["environment", "log_date", "event_count"]
+    sliced, keys, _ = slices_and_keys(dated, "source_ip", cut_by)
     return (
         sliced.groupBy(*keys, "environment", "log_date")
         .agg(F.max("event_count").alias("peak"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ipcensus.functions import dates, names
 from ipcensus.functions.numbers import widened
 from ipcensus.operators.inventory import PAIR, TRAFFIC_TOTALS, build_inventory
-from ipcensus.sources.feed import without_redeliveries
-from ipcensus.workspace import materialize
+from ipcensus.operators.slices import bounded_shuffles, in_bounded_tasks
+from ipcensus.sources.feed import without_redeliveries_counted
+from ipcensus.workspace import materialize_counted
 
 
 def region_stage_totals(sightings: DataFrame) -> DataFrame:
@@ -30,21 +31,25 @@ def region_stage_totals(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _counted_events(sightings: DataFrame) -> DataFrame:
-    return without_redeliveries(sightings.where(F.col("event_count") > 0))
+def _counted_events(sightings: DataFrame) -> tuple[DataFrame, int]:
+    return without_redeliveries_counted(sightings.where(F.col("event_count") > 0))
 
 
 def top_talkers(sightings: DataFrame, places: int = 10) -> DataFrame:
     """The addresses with the most events in each environment, and their share of its events.
 
     Spark turns the filter on the row number into a top-k in every task before the shuffle, so a
-    large environment is not sorted in one place.
+    large environment is not sorted in one place. Each of those tasks sorts all its totals, so they
+    get a bounded number of them.
     """
-    totals = materialize(
-        _counted_events(sightings).groupBy(PAIR).agg(F.sum("event_count").alias("total_count"))
-    )
+    events, deliveries = _counted_events(sightings)
+    with bounded_shuffles(sightings.sparkSession, deliveries):
+        totals, pairs = materialize_counted(
+            events.groupBy(PAIR).agg(F.sum("event_count").alias("total_count"))
+        )
     loudest_first = Window.partitionBy("environment").orderBy(F.desc("total_count"), "source_ip")
-    ranked = totals.withColumn("place", F.row_number().over(loudest_first))
+    shared_out = in_bounded_tasks(totals, pairs, PAIR)
+    ranked = shared_out.withColumn("place", F.row_number().over(loudest_first))
     top = ranked.where(F.col("place") <= places)
     overall = totals.groupBy("environment").agg(F.sum(widened("total_count")).alias("events"))
     share = F.col("total_count") / F.col("events").cast("double")
@@ -57,11 +62,9 @@ def traffic_spikes(
     sightings: DataFrame, factor: int = 10, history_days: int = 7, least_days: int = 3
 ) -> DataFrame:
     """Days on which a pair sent over ``factor`` times the median of its preceding active days."""
-    days = (
-        _counted_events(sightings)
-        .groupBy(*PAIR, dates.utc_date("written_at").alias("log_date"))
-        .agg(F.sum("event_count").alias("day_count"))
-    )
+    events, _ = _counted_events(sightings)
+    log_date = dates.utc_date("written_at").alias("log_date")
+    days = events.groupBy(*PAIR, log_date).agg(F.sum("event_count").alias("day_count"))
     recent = Window.partitionBy(PAIR).orderBy("log_date").rowsBetween(-history_days, -1)
     known = F.size("history")
     lower, upper = (F.get("history", F.shiftright(place, 1)) for place in (known - 1, known))

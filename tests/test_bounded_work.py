@@ -220,3 +220,18 @@ def test_families_store_no_row_per_file_and_address(spark, copies_dir, stored_ro
 
 def test_similar_files_are_found_in_bounded_tasks(spark, odd_dir, plans):
     assert_right_in_bounded_tasks(spark, "similar_files", odd_dir, plans)
+
+
+def tasks_of_shuffles_by_pair(plans: list[str]) -> list[int]:
+    shuffle = r"Exchange hashpartitioning\(source_ip#\d+, environment#.*?, (\d+)\)"
+    return [int(tasks) for tasks in re.findall(shuffle, "".join(plans))]
+
+
+def test_tasks_that_total_and_rank_pairs_multiply_with_the_input(spark, tmp_path, plans):
+    records = [record(f"A b{n}.csv", host) for n in range(40) for host in HOSTS]
+    folder = write_tables(tmp_path, log_records=records)
+    before = spark.conf.getAll
+    assert_right_in_bounded_tasks(spark, "top_talkers", folder, plans)
+    totalling, ranking = tasks_of_shuffles_by_pair(plans)
+    assert min(totalling, ranking) * settings.TASK_ROWS.of(spark) >= len(records)
+    assert spark.conf.getAll == before
