@@ -15,7 +15,7 @@ from ipcensus.operators import joins
 from ipcensus.plans import staged
 from ipcensus.queries.catalog import QUERIES, sql_statement
 from ipcensus.sinks.partials import PartialStore
-from ipcensus.sources import chunks, feed
+from ipcensus.sources import chunks, feed, tree
 from ipcensus.streaming.feed_jobs import PresenceSessions
 from ipcensus.streaming.file_inventory import FileInventory
 from ipcensus.tasks import for_each_row
@@ -235,3 +235,32 @@ def test_tasks_that_total_and_rank_pairs_multiply_with_the_input(spark, tmp_path
     totalling, ranking = tasks_of_shuffles_by_pair(plans)
     assert min(totalling, ranking) * settings.TASK_ROWS.of(spark) >= len(records)
     assert spark.conf.getAll == before
+
+
+def test_a_large_file_reaches_python_in_pieces(spark, tmp_path, monkeypatch):
+    # Made-up content that is no text, of sizes around the edges of pieces.
+    sizes = [0, 1, (1 << 20) - 1, 1 << 20, (1 << 20) + 1, 5 << 20, 7]
+    files = {f"A b {size}.csv": random.Random(size).randbytes(size) for size in sizes}
+    rows = [(path, at(0), content) for path, content in {**files, "lost": None}.items()]
+    widest, frame_type = [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def measuring(sent, *arguments):
+        binary = [name for name, kind in sent.dtypes if kind == "binary"]
+        widest.extend(sent.selectExpr(f"max(length({name}))").first()[0] for name in binary)
+        return map_in_arrow(sent, *arguments)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", measuring)
+    tree.restore_tree(frame(spark, "log_files", rows * 2).coalesce(1), str(tmp_path))
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {**files, "lost": b""}
+    assert max(widest) <= 1 << 20
+
+
+def test_a_reader_lets_go_of_the_files_it_has_passed_on(spark, tmp_path, monkeypatch):
+    files = {f"A b {n}.csv": bytes(1 << 20) for n in range(32)}
+    rows, root = spark.createDataFrame([], "file_path string"), write_files(tmp_path, files)
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, fetch, schema: fetch)
+    fetch = chunks._fetch(rows, root, lambda file, _: {"content": file.read()}, "content binary")
+    batches = fetch([pa.record_batch({"file_path": list(files)})])
+    fetched, peak = with_peak_bytes(sum, map(len, batches))
+    assert fetched == len(files) and peak < 16 << 20
