@@ -8,7 +8,7 @@ from ipcensus.functions.numbers import widened
 from ipcensus.operators.inventory import PAIR, TRAFFIC_TOTALS, build_inventory
 from ipcensus.operators.slices import bounded_shuffles, in_bounded_tasks
 from ipcensus.sources.feed import without_redeliveries_counted
-from ipcensus.workspace import materialize_counted
+from ipcensus.workspace import materialize, materialize_counted
 
 
 def region_stage_totals(sightings: DataFrame) -> DataFrame:
@@ -62,13 +62,13 @@ def traffic_spikes(
     sightings: DataFrame, factor: int = 10, history_days: int = 7, least_days: int = 3
 ) -> DataFrame:
     """Days on which a pair sent over ``factor`` times the median of its preceding active days."""
-    events, _ = _counted_events(sightings)
+    events, deliveries = _counted_events(sightings)
     log_date = dates.utc_date("written_at").alias("log_date")
     days = events.groupBy(*PAIR, log_date).agg(F.sum("event_count").alias("day_count"))
     recent = Window.partitionBy(PAIR).orderBy("log_date").rowsBetween(-history_days, -1)
     known = F.size("history")
     lower, upper = (F.get("history", F.shiftright(place, 1)) for place in (known - 1, known))
-    return (
+    spikes = (
         days.withColumn("history", F.collect_list("day_count").over(recent))
         .where(known >= least_days)
         .withColumn("history", F.sort_array("history"))
@@ -77,3 +77,5 @@ def traffic_spikes(
         .withColumn("baseline", F.col("twice_median").cast("double") / 2)
         .select(*PAIR, "log_date", "day_count", "baseline")
     )
+    with bounded_shuffles(sightings.sparkSession, deliveries):
+        return materialize(spikes)

@@ -264,3 +264,16 @@ def test_a_reader_lets_go_of_the_files_it_has_passed_on(spark, tmp_path, monkeyp
     batches = fetch([pa.record_batch({"file_path": list(files)})])
     fetched, peak = with_peak_bytes(sum, map(len, batches))
     assert fetched == len(files) and peak < 16 << 20
+
+
+def test_tasks_that_total_and_compare_days_multiply_with_the_input(spark, tmp_path, plans):
+    counts = [11 if day % 10 == 9 else 1 for day in range(40)]
+    records = [
+        record("A b.csv", host, at(day), count=count)
+        for host in HOSTS
+        for day, count in enumerate(counts)
+    ]
+    folder = write_tables(tmp_path, log_records=records)
+    assert_right_in_bounded_tasks(spark, "traffic_spikes", folder, plans)
+    comparing, totalling = tasks_of_shuffles_by_pair(plans)
+    assert min(comparing, totalling) * settings.TASK_ROWS.of(spark) >= len(records)
