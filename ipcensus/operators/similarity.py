@@ -4,14 +4,15 @@
 2. Each set's addresses are ordered rarest first. Two similar sets must share one of the first fifth
    of their addresses (prefix filtering: Xiao et al., "Efficient Similarity Joins for Near Duplicate
    Detection", WWW 2008). Only these are join keys, which keeps gateways out of the join.
-3. Candidates that pass the size and position bounds are verified on their whole sets.
+3. Candidates that pass the size and position bounds are held against one more upper bound on their
+   overlap, from short bitmaps of their sets. Only those that remain are verified on whole sets.
 
 A large set is cut into slices by a hash of the address. If two sets are similar, so is at least one
 pair of their corresponding slices, so steps 2 and 3 never hold more than a slice in one row.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from ipcensus import settings
 from ipcensus.functions.numbers import ceiling_quotient
 from ipcensus.operators.graph import distances_from_origin
-from ipcensus.operators.joins import Lookup, join_lookup, join_tiled
+from ipcensus.operators.joins import Lookup, join_lookup, join_tiled, screened
 from ipcensus.operators.ordering import with_row_number
-from ipcensus.operators.slices import in_slices, task_count
+from ipcensus.operators.slices import in_slices, key_id, task_count
 from ipcensus.workspace import (
     GrowingTable,
     materialize,
@@ -35,7 +36,9 @@ from ipcensus.workspace import (
 _CONTENT = ["size", "digest_1", "digest_2"]
 _BUCKET = ["slicing", "address_id"]
 _ENTRY = ["set_id", "size", "members", "remaining"]
+_FILE_SLICE = ["file_id", "slicing", "slice"]
 _SCOUTS_PER_BUCKET = 4
+_BITMAP_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -119,31 +122,36 @@ class _SetIndex:
         written = records.select("file_path", "source_ip", "written_at")
         members = materialize(
             in_slices(written, "file_path", ["source_ip"])
-            .groupBy("file_path", "slice")
+            .groupBy("file_path", "slice", "cut_id")
             .agg(
                 F.min("written_at").alias("first_written"),
                 F.collect_set("source_ip").alias("texts"),
             )
+            .select("file_path", key_id().alias("file_id"), "first_written", "texts")
         )
         files = materialize(self._digested(members))
         self.sets = with_row_number(
             files.groupBy(_CONTENT).agg(
-                F.min(F.struct("first_written", "file_path")).alias("first"),
+                F.min(F.struct("first_written", "file_path", "file_id")).alias("first"),
                 F.count("*").alias("copies"),
             ),
             ["first.first_written", "first.file_path"],
             "set_id",
         )
-        self.files = join_lookup(files, self.sets.select(*_CONTENT, "set_id"), _CONTENT)
-        representatives = self.sets.select("first.file_path", "set_id", "size")
-        texts = members.select("file_path", "texts")
-        self.slices = Lookup.of(self._sliced(join_lookup(texts, representatives, ["file_path"])))
+        numbered = self.sets.select(*_CONTENT, "set_id", F.col("first.file_id").alias("first_id"))
+        self.files, measured = materialize_measured(
+            join_lookup(files, numbered, _CONTENT)
+            .withColumn("is_copy", F.col("file_id") != F.col("first_id"))
+            .drop("digest_1", "digest_2", "first_id"),
+            members=F.sum(F.when(~F.col("is_copy"), F.col("size"))),
+        )
+        self.slices = materialize(self._sliced(self._originals(members), measured["members"] or 0))
 
         common = F.col("common")
         spare = F.size(common) - similarity.least_shared(F.col("members"))
         rarest = F.slice(common, 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
         self.entries = (
-            self.slices.table.select("*", F.posexplode(rarest).alias("place", "address_id"))
+            self.slices.select("*", F.posexplode(rarest).alias("place", "address_id"))
             .withColumn("remaining", F.size(common) - F.col("place"))
             .select(*_BUCKET, *_ENTRY)
         )
@@ -158,7 +166,7 @@ class _SetIndex:
             return F.bit_xor(F.aggregate("texts", F.lit(0).cast("long"), add))
 
         return (
-            members.groupBy("file_path")
+            members.groupBy("file_path", "file_id")
             .agg(
                 F.sum(F.size("texts")).alias("size"),
                 F.min("first_written").alias("first_written"),
@@ -168,6 +176,23 @@ class _SetIndex:
             .where(F.col("size") >= self.similarity.least_members)
         )
 
+    def _originals(self, members: DataFrame) -> DataFrame:
+        """The ``texts`` of each set's earliest file, with the set's ``size``.
+
+        Only copies and cut files are looked up; any other file's row holds all there is to know.
+        """
+        is_cut, held = F.col("file_id") < 0, F.size("texts")
+        special = self.files.where(is_cut | F.col("is_copy"))
+        known = Lookup.of(special.select("file_id", "size", "is_copy"))
+        originals = (
+            known.join(members.select("file_id", "texts"), ["file_id"], "left")
+            .where(~F.col("is_copy").eqNullSafe(True))
+            .select("file_id", F.coalesce("size", held).alias("size"), "texts")
+            .where(F.col("size") >= self.similarity.least_members)
+        )
+        # They are read several times, and each reading would repeat a shuffle.
+        return originals if known.is_broadcast else materialize(originals)
+
     def _slicing(self, size: Column) -> Column:
         """The number of slices for a set of this size, a power of two."""
         return F.pow(2, F.ceil(F.log2(ceiling_quotient(size, self.slice_members)))).cast("long")
@@ -199,31 +224,38 @@ class _SetIndex:
         )
         return rare.unionByName(frequent.join(members, ["source_ip"]))
 
-    def _sliced(self, sets: DataFrame) -> DataFrame:
+    def _sliced(self, originals: DataFrame, row_count: int) -> DataFrame:
         """Slices with their ``common`` addresses, those that other sets have too, rarest first.
 
         Two sets are compared in the slicing of the smaller, so a set is cut in every slicing that a
         similar smaller set can have.
         """
-        sets, measured = materialize_measured(sets.drop("file_path"), rows=F.sum(F.size("texts")))
-        members = sets.select("set_id", "size", F.explode("texts").alias("source_ip"))
-        row_count = measured["rows"] or 0
-        size = F.col("size")
+        members = originals.select("file_id", "size", F.explode("texts").alias("source_ip"))
+        size, tasks = F.col("size"), task_count(originals.sparkSession, row_count)
         coarsest, finest = self._slicing(self.similarity.least_shared(size)), self._slicing(size)
         halvings = range(math.ceil(math.log2(1 / self.similarity.jaccard)) + 1)
         slicings = F.array(*[F.greatest(F.shiftright(finest, step), coarsest) for step in halvings])
         ranked = F.when(F.col("count") > 1, F.struct("count", "address_id"))
+        # Each set's number is sent to where its slices are built, so they need not move again.
+        numbers = (
+            self.sets.select("first.file_id", "set_id", "size")
+            .withColumn("slicing", F.explode(F.array_distinct(slicings)))
+            .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slicing") - 1)))
+            .repartition(tasks, *_FILE_SLICE)
+        )
         return (
             self._with_frequency(members, row_count)
             .withColumn("slicing", F.explode(F.array_distinct(slicings)))
             .withColumn("slice", F.pmod(F.xxhash64("source_ip"), "slicing"))
-            .drop("source_ip")
-            .repartition(task_count(sets.sparkSession, row_count), "set_id", "slicing", "slice")
-            .groupBy("set_id", "slicing", "slice", "size")
+            .drop("source_ip", "size")
+            .repartition(tasks, *_FILE_SLICE)
+            .groupBy(_FILE_SLICE)
             .agg(
                 F.count("*").alias("members"),
                 F.sort_array(F.collect_list(ranked))["address_id"].alias("common"),
             )
+            .join(numbers.hint("shuffle_hash"), _FILE_SLICE)
+            .select("set_id", "slicing", "slice", "size", "members", "common")
         )
 
     def candidates(
@@ -253,19 +285,60 @@ class _SetIndex:
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are truly similar, with their ``shared`` members and ``jaccard``."""
-        slices = candidates.distinct()
+        common, shared = F.col("common"), F.col("shared")
+        likely = self._reaching(candidates.distinct(), _bitmap(common), _most_shared)
+        similar = self._reaching(likely.select("a", "b", "slicing"), common, _exactly_shared)
+        jaccard = shared / (F.col("size_a") + F.col("size_b") - shared)
+        return similar.select("a", "b", shared, jaccard.alias("jaccard"))
+
+    def _reaching(
+        self, pairs: DataFrame, content: Column, shared: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """The pairs that have enough ``shared`` members, going by this content of their slices."""
+        slices = materialize(pairs)
+        # The slices of sets that are in no pair stay where they are.
+        compared = slices.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        needed = Lookup.of(
+            screened(self.slices, compared).select(
+                "set_id", "slicing", "slice", "size", content.alias("content")
+            )
+        )
         for side, keys in (("a", ["a", "slicing"]), ("b", ["b", "slicing", "slice"])):
-            own = [f"{name}_{side}" for name in ("size", "members", "common")]
-            slices = self.slices.named(side, "slicing", "slice", *own).join(slices, keys)
-        shared, size_a, size_b = F.col("shared"), F.col("size_a"), F.col("size_b")
+            own = [f"{name}_{side}" for name in ("size", "content")]
+            slices = needed.named(side, "slicing", "slice", *own).join(slices, keys)
         return (
-            slices.groupBy("a", "b", size_a, size_b)
-            .agg(F.sum(F.size(F.array_intersect("common_a", "common_b"))).alias("shared"))
-            .where(self.similarity.is_reached(shared, size_a, size_b))
-            .select("a", "b", shared, (shared / (size_a + size_b - shared)).alias("jaccard"))
+            slices.groupBy("a", "b", "slicing", "size_a", "size_b")
+            .agg(F.sum(shared(F.col("content_a"), F.col("content_b"))).alias("shared"))
+            .where(self.similarity.is_reached(F.col("shared"), F.col("size_a"), F.col("size_b")))
         )
 
 
+def _bitmap(members: Column) -> Column:
+    """The number of ``members``, and ``words`` in which each of them has flipped one bit."""
+
+    def word(place: Column) -> Column:
+        def flip(so_far: Column, member: Column) -> Column:
+            bit = F.pmod(F.hash(member), F.lit(64 * _BITMAP_WORDS))
+            mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+            return F.when(F.shiftright(bit, 6) == place, so_far.bitwiseXOR(mask)).otherwise(so_far)
+
+        return F.aggregate(members, F.lit(0).cast("long"), flip)
+
+    words = F.transform(F.sequence(F.lit(0), F.lit(_BITMAP_WORDS - 1)), word)
+    return F.struct(F.size(members).alias("members"), words.alias("words"))
+
+
+def _most_shared(one: Column, other: Column) -> Column:
+    """Each bit in which two bitmaps differ takes a member that only one of the sets has."""
+    by_word = F.zip_with(one["words"], other["words"], lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.aggregate(by_word, F.lit(0), lambda so_far, bits: so_far + bits)
+    return F.shiftright(one["members"] + other["members"] - differing, 1)
+
+
+def _exactly_shared(one: Column, other: Column) -> Column:
+    return F.size(F.array_intersect(one, other))
+
+
 def _with_position(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Add the ``origin`` and ``hops`` of each row's set. A set without links is its own origin."""
     return (

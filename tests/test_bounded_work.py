@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from ipcensus import settings
 from ipcensus.models import profiles, unusual_files
-from ipcensus.operators import joins
+from ipcensus.operators import joins, similarity
 from ipcensus.plans import staged
 from ipcensus.queries.catalog import QUERIES, sql_statement
 from ipcensus.sinks.partials import PartialStore
@@ -277,3 +277,39 @@ def test_tasks_that_total_and_compare_days_multiply_with_the_input(spark, tmp_pa
     assert_right_in_bounded_tasks(spark, "traffic_spikes", folder, plans)
     comparing, totalling = tasks_of_shuffles_by_pair(plans)
     assert min(comparing, totalling) * settings.TASK_ROWS.of(spark) >= len(records)
+
+
+@pytest.fixture
+def few_similar_dir(tmp_path) -> str:
+    """Two hundred unrelated logs, and an exact and a near copy of the first."""
+    sets = {f"A b {n}.csv": [f"10.0.{n}.{host}" for host in range(25)] for n in range(200)}
+    sets |= {"A b same.csv": sets["A b 0.csv"], "A b near.csv": sets["A b 0.csv"][1:]}
+    records = [record(path, host) for path, hosts in sets.items() for host in hosts]
+    return write_tables(tmp_path, log_records=records)
+
+
+def test_unrelated_sets_are_not_shuffled_for_joins(spark, configure, few_similar_dir, plans):
+    configure(settings.TASK_ROWS, 1024)
+    configure(settings.BROADCAST_BYTES, 4000)
+    assert_right_in_bounded_tasks(spark, "similar_files", few_similar_dir, plans)
+    joined = [plan for plan in plans if "SortMergeJoin" in plan]
+    assert not any(re.search("texts#|common(_[ab])?#|content_[ab]#", plan) for plan in joined)
+    assert sum("remaining_a#" in plan for plan in joined) == 1
+
+
+def test_similar_files_are_found_without_any_broadcast(spark, configure, few_similar_dir, plans):
+    configure(settings.BROADCAST_BYTES, 0)
+    assert_right_in_bounded_tasks(spark, "similar_files", few_similar_dir, plans)
+
+
+def test_bitmaps_never_understate_an_overlap_and_rule_out_unrelated_sets(spark):
+    chance = random.Random(7)
+    sizes = [(size, pool) for size in (0, 1, 30, 300, 3000) for pool in (size + 3, 10**9)] * 10
+    sets = [[chance.sample(range(-2, pool), size) for _ in "ab"] for size, pool in sizes]
+    pairs = spark.createDataFrame(sets, "a array<bigint>, b array<bigint>")
+    most = similarity._most_shared(similarity._bitmap(pairs.a), similarity._bitmap(pairs.b))
+    for a, b, bound in pairs.select("*", most).collect():
+        shared = len(set(a) & set(b))
+        assert shared <= bound <= len(a)
+        if len(a) in (30, 300) and not shared:
+            assert bound < 0.8 * len(a)
