upsert_pair_totals: read the stored totals once for all weeks

Symptom: Every weekly upsert scanned all earlier commits, so rows read grew with the square of the number of weeks.
Evidence: On 6.0M records it read 28,472,592 rows in 41 scans and 73 stages and shuffled 612 MB; 9.6M of those rows were the stored table, and each later week's totals were read three times.
Fix: Join the pending weeks to the stored rows once and take running totals per pair, in tasks sized by the input. Each week is still its own atomic, resumable commit. weekly_totals and with_deliveries_together now also return the number of deliveries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1926 -> 1628 s, shuffle 6.90 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 1.85 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7040 -> 6914 s, shuffle 42.26 -> 34.61 GB, spill 0.00 -> 0.00 GB, read 30.53 -> 12.07 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1672 -> 1510 s, shuffle 6.15 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 1.69 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,7 +11,7 @@ from ipcensus.functions.numbers import TOTAL_TYPE, exact_sum
 from ipcensus.operators import inventory, publications
 from ipcensus.operators.inventory import PAIR, PAIR_SCHEMA
 from ipcensus.operators.ordering import with_row_number
-from ipcensus.operators.slices import in_slices
+from ipcensus.operators.slices import bounded_shuffles, in_slices
 from ipcensus.plans.publish import publish_pairs
 from ipcensus.sinks.table import COMPACT_AT_FOLDERS, Table, materialize_with_partitions, store
 from ipcensus.sources import feed
@@ -61,11 +61,15 @@ def insert_new_pairs(table: Table, sightings: DataFrame) -> DataFrame:
     return merged
 
 
-def weekly_totals(sightings: DataFrame) -> DataFrame:
-    """Totals per pair and ``landing_week``. A record counts in the week it was first delivered."""
-    return (
-        feed.with_deliveries_together(sightings.select(*feed.RECORD_IDENTITY, "landed_at"))
-        .groupBy(*feed.RECORD_IDENTITY, "slice")
+def weekly_totals(sightings: DataFrame) -> tuple[DataFrame, int]:
+    """Totals per pair and ``landing_week``, and the number of deliveries behind them.
+
+    A record counts in the week it was first delivered.
+    """
+    records = sightings.select(*feed.RECORD_IDENTITY, "landed_at")
+    together, deliveries = feed.with_deliveries_together(records)
+    totals = (
+        together.groupBy(*feed.RECORD_IDENTITY, "slice")
         .agg(dates.utc_week(F.min("landed_at")).alias("landing_week"))
         .groupBy("landing_week", "source_ip", names.environment("file_path").alias("environment"))
         .agg(
@@ -75,29 +79,45 @@ def weekly_totals(sightings: DataFrame) -> DataFrame:
             exact_sum("event_count").alias("total_count"),
         )
     )
+    return totals, deliveries
 
 
-def _upsert_week(table: Table, totals: DataFrame, monday: date) -> None:
-    """Fold all totals of one landing week into a table, writing only the rows that change.
+def _running_totals(table: Table, totals: DataFrame) -> DataFrame:
+    """The row that each ``week`` leaves in a table, for the pairs that the week changes.
 
     The table's latest week can be applied again once more of it has landed; that replaces what the
     week contributed before. An earlier week changes nothing.
     """
-    batch, last_batch = monday.toordinal(), table.last_batch()
-    if last_batch is not None and batch < last_batch:
-        return
+    week = F.col("landing_week")
+    if (last_batch := table.last_batch()) is not None:
+        # Stored, because the table's rows are screened by these pairs before they are joined.
+        totals = materialize(totals.where(week.isNull() | (week >= date.fromordinal(last_batch))))
+    in_order = Window.partitionBy(PAIR).orderBy(week.asc_nulls_last())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def total(name: str, week_share: str) -> Column:
         earlier = F.col(f"old.{name}") - F.coalesce(F.when(is_repeat, F.expr(week_share)), F.lit(0))
         return F.coalesce(earlier + F.col(name), earlier, name).alias(name)
 
-    is_repeat = F.col("old.week") == monday
-    is_unchanged = is_repeat & (F.col("records") <= F.col("old.week_records"))
+    is_repeat = F.col("old.week") == F.col("first_week")
+    is_unchanged = (F.col("old.week") == week) & (F.col("records") <= F.col("old.week_records"))
     stored = table.read(matching=totals.select(PAIR))
-    changed = (
-        totals.withColumn("batches", F.lit(1))
-        .join(stored.select(*PAIR, F.struct("*").alias("old")).hint("merge"), PAIR, "left")
+    return (
+        totals.join(stored.select(*PAIR, F.struct("*").alias("old")).hint("merge"), PAIR, "left")
         .where(F.col("old").isNull() | ~is_unchanged)
+        .select(
+            *PAIR,
+            "old",
+            week.alias("week"),
+            F.col("records").alias("week_records"),
+            F.col("total_count").alias("week_count"),
+            F.min(week).over(so_far).alias("first_week"),
+            F.min("first_seen").over(so_far).alias("first_seen"),
+            F.max("last_seen").over(so_far).alias("last_seen"),
+            F.sum("records").over(so_far).alias("records"),
+            F.sum("total_count").over(so_far).alias("total_count"),
+            F.count("*").over(so_far).alias("batches"),
+        )
         .select(
             *PAIR,
             F.least("first_seen", "old.first_seen").alias("first_seen"),
@@ -105,12 +125,17 @@ def _upsert_week(table: Table, totals: DataFrame, monday: date) -> None:
             total("records", "old.week_records"),
             total("total_count", "old.week_count"),
             total("batches", "1"),
-            F.lit(monday).alias("week"),
-            F.col("records").alias("week_records"),
-            F.col("total_count").alias("week_count"),
+            "week",
+            "week_records",
+            "week_count",
         )
     )
-    table.append(changed, None if batch == last_batch else batch)
+
+
+def _upsert_week(table: Table, changed: DataFrame, monday: date) -> None:
+    """Commit the rows that one landing week changes. The table's latest week may come again."""
+    batch = monday.toordinal()
+    table.append(changed, None if batch == table.last_batch() else batch)
 
 
 def upsert_weeks(table: Table, sightings: DataFrame) -> DataFrame:
@@ -120,17 +145,20 @@ def upsert_weeks(table: Table, sightings: DataFrame) -> DataFrame:
     at any time of a week: the next run completes that week.
     """
     table = table.keyed_by(PAIR)
-    with storage.staging(shared_folder(table.spark)) as stage:
-        # Split once, so that each batch reads its own week only.
-        totals = weekly_totals(_needed_from(table.last_batch(), sightings))
-        totals.write.partitionBy("landing_week").parquet(stage.path("weeks"))
-        reader = table.spark.read.schema(totals.drop("landing_week").schema)
+    with storage.staging(shared_folder(table.spark)) as stage, short_lived_results():
+        totals, deliveries = weekly_totals(_needed_from(table.last_batch(), sightings))
+        # Merge with the stored rows and split once, so that each batch reads its own week only.
+        with bounded_shuffles(table.spark, deliveries):
+            changed = _running_totals(table, totals)
+            changed.write.partitionBy("week").parquet(stage.path("weeks"))
+        reader = table.spark.read.schema(changed.drop("week").schema)
         for entry in storage.children(stage.path("weeks")):
-            column, _, monday = entry.base_name.partition("=")
-            if column == "landing_week":
-                with short_lived_results():
-                    week = reader.parquet(stage.path("weeks", entry.base_name))
-                    _upsert_week(table, week, date.fromisoformat(monday))
+            column, _, value = entry.base_name.partition("=")
+            if column == "week":
+                monday = date.fromisoformat(value)
+                rows = reader.parquet(stage.path("weeks", entry.base_name))
+                rows = rows.withColumn("week", F.lit(monday)).select(changed.columns)
+                _upsert_week(table, rows, monday)
     table.compact(COMPACT_AT_FOLDERS)
     totals = table.read().drop("week", "week_records", "week_count")
     return totals.withColumn("total_count", F.col("total_count").cast("long"))

@@ -29,9 +29,12 @@ def sightings(records: DataFrame) -> DataFrame:
     return from_logs(records).where(addresses.is_valid("source_ip"))
 
 
-def with_deliveries_together(records: DataFrame) -> DataFrame:
-    """Add a ``slice``, so that grouping by it and by the record takes tasks of bounded size."""
-    return _together_and_counted(records)[0]
+def with_deliveries_together(records: DataFrame) -> tuple[DataFrame, int]:
+    """Add a ``slice``, so that grouping by it and by the record takes tasks of bounded size.
+
+    Also returns the number of all deliveries, by which later steps can size their tasks.
+    """
+    return _together_and_counted(records)
 
 
 def _together_and_counted(records: DataFrame) -> tuple[DataFrame, int]:

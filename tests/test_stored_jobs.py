@@ -139,6 +139,53 @@ def test_an_upsert_writes_only_the_pairs_that_it_changes(spark, tmp_path):
     assert table.read().count() == 200
 
 
+def test_upserts_read_the_stored_totals_once_for_all_weeks(spark, tmp_path, monkeypatch):
+    reads, read = [], Table.read
+
+    def counted_read(table: Table, *arguments, **options):
+        reads.append(len(table.folders()))
+        return read(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "read", counted_read)
+    seen = sightings(spark, *[record(LOG, "10.0.0.1", at(7 * week)) for week in range(4)])
+    totals = maintain.upsert_weeks(Table(spark, str(tmp_path), maintain.TOTALS_SCHEMA), seen)
+    assert rows_of(totals) == [("10.0.0.1", "West Live", at(0), at(21), 4, 4, 4)]
+    # Once before the first of the four commits, and once for the result.
+    assert reads == [0, 4]
+
+
+def test_upserts_of_nulls_and_repeats_resume_after_a_stop(spark, tmp_path, monkeypatch):
+    # Made-up records with missing values and copies.
+    records = [
+        record(LOG, None),
+        *[record(LOG, "10.0.0.1", at(1), count=None, rate=None)] * 2,
+        record(LOG, "10.0.0.2", at(1), count=4),
+        record(LOG, "10.0.0.1", at(2), count=None),
+        record(LOG, "10.0.0.2", at(8), count=None),
+        record(LOG, "10.0.0.1", at(8), count=None),
+        record(LOG, "10.0.0.1", at(0), landed=at(15), count=5),
+    ]
+    table, append = Table(spark, str(tmp_path), maintain.TOTALS_SCHEMA), Table.append
+
+    def stop_at_the_third_week(table: Table, rows, batch: int | None) -> None:
+        if batch == at(14).toordinal():
+            raise RuntimeError("made-up crash")
+        append(table, rows, batch)
+
+    assert rows_of(maintain.upsert_weeks(table, sightings(spark, records[0]))) == []
+    maintain.upsert_weeks(table, sightings(spark, *records[:4]))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(Table, "append", stop_at_the_third_week)
+        maintain.upsert_weeks(table, sightings(spark, *records))
+    settled = ("10.0.0.2", "West Live", at(1), at(8), 2, 4, 2)
+    assert [row[:7] for row in rows_of(table.read())] == [
+        ("10.0.0.1", "West Live", at(1), at(8), 3, None, 2),
+        settled,
+    ]
+    totals = maintain.upsert_weeks(table, sightings(spark, *records))
+    assert rows_of(totals) == [("10.0.0.1", "West Live", at(0), at(8), 4, 5, 3), settled]
+
+
 def test_an_older_version_that_lands_late_displaces_nothing(spark, tmp_path):
     records = [record(LOG, "10.0.0.2", at(1)), record(LOG, "10.0.0.1", at(0), landed=at(9))]
     active, withdrawn = tmp_path / "active", tmp_path / "withdrawn"
