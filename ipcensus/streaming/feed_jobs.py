@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -223,7 +223,8 @@ class PresenceSessions(FeedJob):
             F.max("written_at").alias("session_end"),
             F.count("*").alias("sightings"),
         )
-        stored = materialize(self.sessions.read(is_reachable, self._within_reach(fresh)))
+        touched = self._within_reach(_entries(self.seen, weeks, batch))
+        stored = materialize(self.sessions.read(is_reachable, touched))
         pieces = pieces.drop("slot").withColumn("is_new", F.lit(True))
         earlier = stored.drop("week").withColumn("is_new", F.lit(False))
         # A session with a new piece has more sightings than any stored one that it covers.
@@ -339,23 +340,41 @@ def _append_changes(table: Table, changes: DataFrame, aggregated: DataFrame, bat
 def _first_arrivals(ledger: Table, rows: DataFrame, batch: int) -> tuple[DataFrame, Partitions]:
     """The distinct rows that no earlier micro-batch brought, and the event weeks of all rows.
 
-    They are entered into the ledger under the batch's number and read back from there, so a replay
-    finds the same rows. Only the ledger's rows with one of the batch's event times are compared.
+    All distinct rows, redelivered ones too, are entered into the ledger under the batch's number.
+    They are compared there with the entries of lower numbers, so a replay finds the same rows.
     """
-    rows, weeks = materialize_with_partitions(rows.distinct().select("*", _event_week()), "week")
-    first = _not_entered(ledger, weeks, rows) if any(map(weeks, ledger.partitions())) else rows
-    ledger.append(_in_batch(first, batch), batch)
-    ledger.compact(COMPACT_AT_FOLDERS)
-    return ledger.read(weeks).where(F.col("batch") == batch), weeks
+    older_weeks, observed = ledger.partitions(), Observation()
+    rows = _in_batch(rows.distinct().select("*", _event_week()), batch)
+    rows = rows.observe(observed, F.collect_set(F.col("week").cast("string")).alias("weeks"))
+    _append_changes(ledger, rows, rows, batch)
+    weeks = Partitions(observed.get["weeks"])
+    entries = _entries(ledger, weeks, batch)
+    if weeks.isdisjoint(older_weeks):
+        return entries, weeks
+    return _not_entered(ledger, older_weeks, entries, batch), weeks
 
 
-def _not_entered(ledger: Table, weeks: Partitions, rows: DataFrame) -> DataFrame:
-    """The rows that a ledger lacks. Only those with an event time that both have are shuffled."""
-    times = Lookup.of(rows.select("written_at").distinct())
-    shared = Lookup.of(ledger.read(weeks, times.table).select("written_at").distinct())
+def _entries(ledger: Table, weeks: Partitions, batch: int) -> DataFrame:
+    return ledger.read(weeks).where(F.col("batch") == batch).drop("batch")
+
+
+def _not_entered(ledger: Table, older_weeks: list[str], rows: DataFrame, batch: int) -> DataFrame:
+    """The rows that a ledger lacked before a batch, when it had only the ``older_weeks``.
+
+    Rows of other weeks are not compared, and only those with an event time that both sides have
+    are shuffled.
+    """
+
+    def earlier(matching: Lookup | DataFrame) -> DataFrame:
+        return ledger.read(weeks, matching).where(F.col("batch") < batch)
+
+    compared = rows.where(F.col("week").cast("string").isin(older_weeks))
+    times = compared.select("written_at", "week").distinct()
+    times, weeks = materialize_with_partitions(times, "week")
+    shared = Lookup.of(earlier(times.drop("week")).select("written_at").distinct())
     # A ledger compresses so well that its size on disk would suggest a broadcast.
-    known = ledger.read(weeks, shared).hint("merge")
+    known = earlier(shared).hint("merge")
     same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
-    doubtful = shared.join(rows, ["written_at"], "left_semi")
+    doubtful = shared.join(compared, ["written_at"], "left_semi")
     cleared = doubtful.alias("new").join(known.alias("known"), same, "left_anti")
     return shared.join(rows, ["written_at"], "left_anti").unionByName(cleared).select(rows.columns)

@@ -16,7 +16,7 @@ from ipcensus.plans import staged
 from ipcensus.queries.catalog import QUERIES, sql_statement
 from ipcensus.sinks.partials import PartialStore
 from ipcensus.sources import chunks, feed, tree
-from ipcensus.streaming.feed_jobs import PresenceSessions
+from ipcensus.streaming.feed_jobs import DailyTotals, PresenceSessions
 from ipcensus.streaming.file_inventory import FileInventory
 from ipcensus.tasks import for_each_row
 from tests.comparison import assert_matches_sql, rows_of
@@ -119,6 +119,16 @@ def test_one_late_sighting_does_not_merge_all_sessions_again(spark, tmp_path, st
     assert job.result().count() == 4 * len(HOSTS)
 
 
+def test_daily_totals_store_the_records_of_a_batch_once(spark, tmp_path, stored_rows):
+    job = DailyTotals(spark, str(tmp_path))
+    for batch in range(2):
+        stored_rows.clear()
+        records = [record("A b.csv", host, at(batch)) for host in HOSTS]
+        job.apply_batch(feed.sightings(frame(spark, "log_records", records)), batch)
+        assert sum(stored_rows) < 2 * len(HOSTS)
+    assert rows_of(job.result().select("records")) == [(len(HOSTS),)] * 2
+
+
 def with_peak_bytes(call, *arguments) -> tuple[object, int]:
     tracemalloc.start()
     try:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ipcensus.queries import streams
 from ipcensus.sinks.table import Table
+from ipcensus.sources import feed
 from ipcensus.sources.tables import read_table
 from ipcensus.streaming import feed_jobs, runner
 from ipcensus.streaming.file_inventory import FileInventory
@@ -113,6 +114,27 @@ def test_late_rows_go_to_the_side_output(spark, tmp_path):
     assert rows_of(job.result().select("records", "late_rows")) == [(1, 2)]
 
 
+def test_redelivered_nulls_count_once_across_a_replay(spark, tmp_path, monkeypatch):
+    job = feed_jobs.DailyTotals(spark, str(tmp_path))
+
+    def apply(batch: int, *records: tuple) -> None:
+        job.apply_batch(feed.sightings(frame(spark, "log_records", records)), batch)
+
+    def crash(*arguments) -> None:
+        raise RuntimeError("made-up crash")
+
+    # Made-up records with missing values, all of one event time.
+    blank = record("A b.csv", "10.0.0.1", count=None, rate=None)
+    counted = record("A b.csv", "10.0.0.1", count=5, rate=None, number=2)
+    apply(0, blank, blank)
+    apply(1, record("A b.csv", None))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(job.totals, "replace", crash)
+        apply(2, blank, counted)
+    apply(2, blank, counted)
+    assert rows_of(job.result()) == [("A b", at().date(), 2, 5, None, 0)]
+
+
 def test_landing_files_are_read_once_across_a_crash(spark, tmp_path, monkeypatch):
     logs, state = tmp_path / "logs", str(tmp_path / "state")
     write_files(logs, {".in/_a b.csv": log_file("10.0.0.2"), "C d.csv": b"Count\n1\n"})
