stream_presence_sessions: find new and superseded sessions in one pass

Symptom: Each micro-batch stored the touched and the merged sessions, read both twice and joined them to find the superseded ones. Finding the touched sessions scanned all its sightings twice.
Evidence: On 6.0M records, before this change and the preceding one to the ledger, it read 52,134,212 rows in 51 scans and 68 stages, shuffled 402 MB and held up to 84 MB in a task.
Fix: Take new sessions and deletion marks from the same ordered window and commit them in one write with Table.append_flagged. Look for touched sessions only from the weeks of sightings that can reach one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1773 -> 1543 s, shuffle 4.53 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.02 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 8207 -> 6241 s, shuffle 26.46 -> 27.13 GB, spill 4.89 -> 0.84 GB, read 36.44 -> 20.95 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 906 -> 910 MB; with hot keys, at 1 GB of input CPU 1713 -> 1177 s, shuffle 3.97 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.74 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -140,6 +140,11 @@ class Table:
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._commit(rows, batch, replaced=lambda partition: False)
 
+    def append_flagged(self, rows: DataFrame, is_deleted: str, batch: int | None = None) -> None:
+        """:meth:`append` in one pass over rows whose column ``is_deleted`` says which ones go."""
+        marked = rows.withColumn(_DELETED, F.when(F.col(is_deleted), True))
+        self.append(marked.drop(is_deleted), batch)
+
     def replace(
         self, rows: DataFrame, batch: int | None = None, partitions: PartitionFilter = _everything
     ) -> None:

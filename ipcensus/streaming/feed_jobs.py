@@ -224,25 +224,22 @@ class PresenceSessions(FeedJob):
             F.count("*").alias("sightings"),
         )
         touched = self._within_reach(_entries(self.seen, weeks, batch))
-        stored = materialize(self.sessions.read(is_reachable, touched))
+        stored = self.sessions.read(is_reachable, touched)
         pieces = pieces.drop("slot").withColumn("is_new", F.lit(True))
         earlier = stored.drop("week").withColumn("is_new", F.lit(False))
-        # A session with a new piece has more sightings than any stored one that it covers.
-        merged = materialize(self._merged(pieces.unionByName(earlier)))
-        unchanged = merged.where(~F.col("is_new"))
-        self.sessions.append(
-            merged.where("is_new").drop("is_new"),
-            batch,
-            deleted=stored.join(unchanged.hint("merge"), [*self._SESSION], "left_anti"),
-        )
+        changes = self._merged(pieces.unionByName(earlier))
+        self.sessions.append_flagged(changes, "is_superseded", batch)
         self.sessions.compact(COMPACT_AT_FOLDERS)
 
     def _within_reach(self, sightings: DataFrame) -> DataFrame:
         """The pairs and stored weeks in which a session may end that the sightings change."""
         weeks = F.lit(self.sessions.partitions()).cast("array<date>")
         reach = F.timestamp_micros(F.unix_micros("written_at") - dates.micros(self.gap))
+        # Sightings are stored by week, so the weeks that lie out of reach are not read at all.
+        is_near = F.datediff("week", F.array_max(weeks)) <= (timedelta(weeks=1) + self.gap).days
         return (
-            sightings.select(*PAIR, dates.utc_week(reach).alias("first_week"))
+            sightings.where(is_near)
+            .select(*PAIR, dates.utc_week(reach).alias("first_week"))
             .where(F.col("first_week") <= F.array_max(weeks))
             .withColumn("week", F.explode(weeks))
             .where(F.col("week") >= F.col("first_week"))
@@ -250,20 +247,43 @@ class PresenceSessions(FeedJob):
         )
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
+        """The sessions with a new piece, and each stored one that ``is_superseded`` by them."""
         in_order = Window.partitionBy(PAIR).orderBy("session_start")
-        reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        begins_session = F.col("pause") > dates.micros(self.gap)
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        start, end, sightings = map(F.col, ("session_start", "session_end", "sightings"))
+        is_new, is_first, is_last = map(F.col, ("is_new", "is_first", "is_last"))
+
+        def are_apart(earlier: Column, later: Column) -> Column:
+            pause = dates.micros_between(earlier, later)
+            return F.coalesce(pause > dates.micros(self.gap), F.lit(True))
+
+        def at_first_piece(value: Column) -> Column:
+            return F.last(F.when(is_first, value), ignorenulls=True).over(so_far)
+
+        # The running values at a session's last piece describe the whole session.
+        whole = (is_last, "began", "reached", "total", F.lit(False))
+        superseded = (~is_new, start, end, sightings, F.lit(True))
+        columns = ("is_change", "session_start", "session_end", "sightings", "is_superseded")
         return (
-            pieces.withColumn("pause", dates.micros_between(reached, "session_start"))
-            .withColumn("session", F.count_if(begins_session).over(in_order))
-            .groupBy(*PAIR, "session")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                F.sum("sightings").alias("sightings"),
-                F.bool_or("is_new").alias("is_new"),
+            pieces.select(
+                "*",
+                are_apart(F.max(end).over(before), start).alias("is_first"),
+                F.lead(start).over(in_order).alias("next_start"),
+                F.max(end).over(so_far).alias("reached"),
+                F.sum(sightings).over(so_far).alias("counted"),
+            )
+            .select(
+                "*",
+                are_apart(F.col("reached"), F.col("next_start")).alias("is_last"),
+                at_first_piece(start).alias("began"),
+                (F.col("counted") - at_first_piece(F.col("counted") - sightings)).alias("total"),
             )
-            .drop("session")
+            # A stored session that stands alone stays as it is.
+            .where(is_new | ~(is_first & is_last))
+            .select(*PAIR, F.stack(F.lit(2), *whole, *superseded).alias(*columns))
+            .where("is_change")
+            .drop("is_change")
             .withColumn("week", dates.utc_week("session_end"))
         )
 

@@ -119,6 +119,17 @@ def test_one_late_sighting_does_not_merge_all_sessions_again(spark, tmp_path, st
     assert job.result().count() == 4 * len(HOSTS)
 
 
+def test_sessions_are_merged_without_intermediate_copies(spark, tmp_path, stored_rows):
+    job = PresenceSessions(spark, str(tmp_path))
+    for batch in range(2):
+        stored_rows.clear()
+        records = [record("A b.csv", host, at(batch)) for host in HOSTS]
+        job.apply_batch(feed.sightings(frame(spark, "log_records", records)), batch)
+    # The sightings, then the longer sessions with the marks that delete the shorter ones.
+    assert [rows for rows in stored_rows if rows >= len(HOSTS)] == [len(HOSTS), 2 * len(HOSTS)]
+    assert rows_of(job.result()) == sorted((host, "A b", at(0), at(1), 2) for host in HOSTS)
+
+
 def test_daily_totals_store_the_records_of_a_batch_once(spark, tmp_path, stored_rows):
     job = DailyTotals(spark, str(tmp_path))
     for batch in range(2):

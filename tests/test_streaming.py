@@ -83,6 +83,24 @@ def test_a_late_sighting_rewrites_only_its_own_session(spark, tmp_path):
     assert (rows_per_folder(job.sessions), rows_of(job.result())) == ([200], before)
 
 
+def test_sessions_bear_nulls_repeats_and_gaps_at_the_limit(spark, tmp_path):
+    job = feed_jobs.PresenceSessions(spark, str(tmp_path))
+
+    def sessions_after(batch: int, *times) -> list[tuple]:
+        # Made-up records: each sighting comes twice, and once more without an address.
+        addresses = ("10.0.0.1", "10.0.0.1", None)
+        records = [record("A b.csv", one, written) for written in times for one in addresses]
+        job.apply_batch(feed.sightings(frame(spark, "log_records", records)), batch)
+        return [row[2:] for row in rows_of(job.result())]
+
+    apart = at(10, microseconds=1)
+    assert sessions_after(0, None, at(2), at(4), at(6)) == [(at(2), at(6), 3)]
+    # One lies within the stored session, and one extends it into the next week. Then a replay.
+    for _ in range(2):
+        sessions = sessions_after(1, None, at(3), at(4), at(8), apart)
+        assert sessions == [(at(2), at(8), 5), (apart, apart, 1)]
+
+
 def test_pairs_are_passed_on_once_while_the_clock_stands_still(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(at(0)))
     job = feed_jobs.DistinctPairs(spark, str(tmp_path / "state"))
